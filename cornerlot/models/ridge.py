@@ -1,0 +1,114 @@
+"""Ridge regression for several penalties from a single pass over the data."""
+
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cornerlot.models.linear import LinearModel, training_rows
+from cornerlot.operators.encoding import Encoder
+from cornerlot.settings import BROADCAST_ROWS
+from cornerlot.storage import checkpoint
+
+_TOLERANCE = 1e-13
+_MOST_STEPS = 10_000
+
+
+def fit_ridge(encoded: DataFrame, encoder: Encoder, label: str, penalties: Sequence[float]) -> list[LinearModel]:
+    """For each positive penalty, the model minimising mean squared error plus penalty times the squared weights.
+
+    The loss depends on the rows only through sums of products, taken per combination of categories.
+    Those sums are about as large as the model, so one aggregation serves every penalty. If there are
+    too many combinations to collect, MLlib iterates over the rows instead. No rows give no models.
+    """
+    hot_slots = [block.hot_slot for block in encoder.blocks if block.hot_slot]
+    numeric = {slot: value for block in encoder.blocks for slot, value in enumerate(block.values, block.start)}
+    factors = ["1D", *[f"coalesce({value}, 0D)" for value in numeric.values()], f"double({label})"]
+    pairs = list(combinations_with_replacement(range(len(factors)), 2))
+    sums = checkpoint(
+        encoded.selectExpr(*hot_slots, *[f"{factor} AS f{number}" for number, factor in enumerate(factors)])
+        .groupBy(*hot_slots)
+        .agg(*[F.expr(f"sum(f{i} * f{j}) AS s_{i}_{j}") for i, j in pairs])
+        .where("s_0_0 > 0")
+    )
+    if not sums.rows:
+        return []
+    if sums.rows > BROADCAST_ROWS.of(encoded):
+        return _fit_iteratively(encoded, encoder, label, penalties)
+    equations = _NormalEquations(sums.frame.toArrow(), len(hot_slots), list(numeric), encoder.width)
+    return [LinearModel(encoder, *equations.solve(penalty)) for penalty in penalties]
+
+
+class _NormalEquations:
+    """The equations of a least-squares fit, kept sparse.
+
+    The unknowns are the weights by slot, then the intercept, then a dummy that stays 0 for rows
+    without a category.
+    """
+
+    def __init__(self, sums: pa.Table, categorical: int, numeric_slots: list[int], width: int):
+        self._width, self._dense = width, [width, *numeric_slots]
+        self._hot = [column.fill_null(width + 1).to_numpy() for column in sums.columns[:categorical]]
+        rows, factors = sums["s_0_0"].to_numpy().sum(), range(len(self._dense) + 1)
+
+        def mean_products(i: int, j: int) -> np.ndarray:
+            return sums[f"s_{min(i, j)}_{max(i, j)}"].to_numpy() / rows
+
+        overall = np.array([[mean_products(i, j).sum() for j in factors] for i in factors])
+        by_group = np.column_stack([mean_products(0, j) for j in factors])
+        self._overall, self._by_group = overall[:-1, :-1], by_group[:, :-1]
+        self._right_side = self._gather(overall[:-1, -1], by_group[:, -1])
+        self._diagonal = self._gather(np.diag(self._overall), by_group[:, 0])
+
+    def solve(self, penalty: float) -> tuple[list[float], float]:
+        """The weights and the unpenalised intercept."""
+        shrinkage = np.full(self._width + 2, float(penalty))
+        shrinkage[self._width] = 0
+        unknowns = _conjugate_gradients(
+            lambda guess: self._times(guess) + shrinkage * guess, self._right_side, self._diagonal + shrinkage
+        )
+        return unknowns[: self._width].tolist(), float(unknowns[self._width])
+
+    def _times(self, unknowns: np.ndarray) -> np.ndarray:
+        dense = unknowns[self._dense]
+        offsets = sum((unknowns[slots] for slots in self._hot), np.zeros(len(self._by_group)))
+        return self._gather(
+            self._overall @ dense + self._by_group.T @ offsets, self._by_group @ dense + self._by_group[:, 0] * offsets
+        )
+
+    def _gather(self, of_dense: np.ndarray, of_groups: np.ndarray) -> np.ndarray:
+        size = self._width + 2
+        result = sum((np.bincount(slots, of_groups, size) for slots in self._hot), np.zeros(size))
+        result[self._dense], result[-1] = of_dense, 0
+        return result
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system given as a product, with its diagonal as preconditioner."""
+    solution, residual, direction = np.zeros_like(target), target.copy(), target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(_MOST_STEPS):
+        if error <= _TOLERANCE**2 * first_error:
+            return solution
+        image = times(direction)
+        step = error / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    raise ArithmeticError("the ridge fit did not converge; use a greater penalty")
+
+
+def _fit_iteratively(encoded: DataFrame, encoder: Encoder, label: str, penalties: Sequence[float]) -> list[LinearModel]:
+    rows = training_rows(encoded, encoder, label)
+    models = []
+    for penalty in penalties:
+        # MLlib divides the penalty by the label's deviation.
+        strength = penalty * (rows.measured["deviation"] or 0.0)
+        fitted = LinearRegression(regParam=strength, standardization=False, solver="l-bfgs", tol=1e-12, maxIter=1000).fit(rows.frame)
+        models.append(LinearModel(encoder, fitted.coefficients.toArray().tolist(), fitted.intercept))
+    return models
