@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double, present
+from cornerlot.models.fitting import fit_ridge
 from cornerlot.models.linear import LinearModel
-from cornerlot.models.ridge import fit_ridge
 from cornerlot.models.success import LOCAL_PLAN
 from cornerlot.operators.encoding import SITE_PLAN, Encoder
 from cornerlot.session import concurrently

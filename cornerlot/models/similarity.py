@@ -1,6 +1,7 @@
 """Sites with similar surroundings: segments of all sites, and earlier look-alikes of a new one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from cornerlot.operators.encoding import STANDARD, Encoder
 from cornerlot.operators.enrichment import SITE_FEATURES
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.partitioning import spread
-from cornerlot.operators.spaces import Space
+from cornerlot.operators.spaces import FeatureSpace
+from cornerlot.session import concurrently
 from cornerlot.storage import checkpoint
 
 _PLAN = dict.fromkeys(SITE_FEATURES, STANDARD)
@@ -28,49 +30,57 @@ def comparable_sites(newer: DataFrame, earlier: DataFrame, k: int = 5) -> DataFr
     """For each complete newer site, the ``k`` complete earlier ones that are closest in the scaled features."""
     is_complete = " AND ".join(f"{present(name)} IS NOT NULL" for name in SITE_FEATURES)
     newer, earlier = newer.where(is_complete), earlier.where(is_complete)
-    encoder = Encoder.fit(earlier, _PLAN)
-    known = encoder.encode(earlier).select("site_id", "target_is_successful", *_AXES)
-    targets = checkpoint(keep_first(known, _AXES, ["site_id"], k)).frame
-    probes = encoder.encode(spread(newer, "site_id")).select("site_id", *_AXES)
-    return NearestSearch(targets, Space(_AXES), k, tie_break="site_id").search(probes, ["site_id"]).selectExpr(
+    space = FeatureSpace({name: sigma or 1.0 for name, (_, sigma) in Encoder.fit(earlier, _PLAN).scales.items()})
+    known = earlier.select("site_id", "target_is_successful", *SITE_FEATURES)
+    targets = space.place(checkpoint(keep_first(known, SITE_FEATURES, ["site_id"], k)).frame)
+    probes = space.place(spread(newer.select("site_id", *SITE_FEATURES), "site_id"))
+    return NearestSearch(targets, space, k, tie_break="site_id").search(probes, ["site_id"]).selectExpr(
         "site_id", "rank_no", "near_site_id AS comparable_id", "distance", "near_target_is_successful AS comparable_success"
     )
 
 
-def segment_sites(sites: DataFrame, segments: int = 8, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """K-means over the scaled features, a missing one counting as average.
+def segment_sites(sites: DataFrame, segments: int = 8, starts: int = 3) -> tuple[DataFrame, DataFrame]:
+    """K-means over the scaled features, a missing one counting as average; the best of several starts is kept.
 
     Returns each site's ``segment`` and ``distance`` to that segment's mean, and a table of the
     segments with their ``site_count`` and mean, both scaled and in the features' own units.
     """
     encoder = Encoder.fit(sites, _PLAN)
-    points = encoder.encode(sites).selectExpr("site_id", *[f"coalesce({axis}, 0D) AS {axis}" for axis in _AXES])
-    distinct = checkpoint(points.groupBy(*_AXES).count())
+    points = checkpoint(encoder.encode(sites).selectExpr("site_id", *[f"coalesce({a}, 0D) AS {a}" for a in _AXES]))
+    vectors = points.frame.select(array_to_vector(F.array(*_AXES)).alias("features"))
     centres, summary = [[0.0] * len(_AXES)], []
-    if distinct.rows:
-        vectors = distinct.frame.select(array_to_vector(F.array(*_AXES)).alias("features"), "count")
-        fitted = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01).fit(vectors)
-        centres, summary = _use_all(distinct.frame, fitted.clusterCenters(), min(segments, distinct.rows))
+    if points.rows:
+        fits = [partial(KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=0.02).fit, vectors) for seed in range(starts)]
+        best = min(concurrently(sites.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+        centres, summary = _use_all(points.frame, best.clusterCenters(), segments)
 
     means = [row[2:] for row in summary] or centres
-    assigned = points.selectExpr("*", f"{_closest(centres)} AS segment").selectExpr(
+    assigned = points.frame.selectExpr("*", f"{_closest(centres)} AS segment").selectExpr(
         "site_id", "segment", f"sqrt({_squared_distances(means)}[segment]) AS distance"
     )
     return assigned, sites.sparkSession.createDataFrame(_describe(summary, encoder))
 
 
 def _use_all(points: DataFrame, centres: Centres, wanted: int) -> tuple[Centres, list[Row]]:
-    """Centres that all have points, and each one's size and mean. K-means alone may leave some unused."""
-    means = [F.expr(f"sum({axis} * count) / sum(count) AS {axis}") for axis in _AXES]
+    """Centres that all have points, and each one's size and mean.
+
+    K-means may leave centres unused. Each is replaced by the point farthest from any centre, until
+    there are ``wanted`` or every point is a centre.
+    """
+    means = [F.expr(f"avg({axis}) AS {axis}") for axis in _AXES]
     while True:
         grouped = points.groupBy(F.expr(f"{_closest(centres)} AS segment"))
-        summary = sorted(grouped.agg(F.expr("sum(count) AS site_count"), *means).collect())
-        if len(summary) == len(centres) >= wanted:
+        summary = sorted(grouped.agg(F.expr("count(*) AS site_count"), *means).collect())
+        if len(summary) < len(centres):
+            centres = [centres[row.segment] for row in summary]
+            continue
+        if len(centres) == wanted:
+            return centres, summary
+        apart = points.selectExpr(*_AXES, f"array_min({_squared_distances(centres)}) AS gap2").where("gap2 > 1e-18")
+        farthest = apart.orderBy(F.desc("gap2"), *_AXES).drop("gap2").first()
+        if farthest is None:
             return centres, summary
-        centres = [centres[row.segment] for row in summary]
-        if len(centres) < wanted:
-            farthest_first = F.expr(f"array_min({_squared_distances(centres)})").desc()
-            centres.append(points.orderBy(farthest_first, *_AXES).select(*_AXES).first())
+        centres = [*centres, farthest]
 
 
 def _describe(summary: Sequence[Row], encoder: Encoder) -> pa.Table:

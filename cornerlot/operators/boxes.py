@@ -22,8 +22,8 @@ _BOXES_PER_BOX = 4
 _PAIRS_AT_ONCE = 32_768
 
 # For halving only, groups are laid side by side along the first axis, farther apart than the globe is wide.
+# They keep their order, so that the range of groups in a box is narrow.
 _GROUP_SPACING = 2.0**25
-_GROUP_PLACES = 1_048_573
 
 
 class Halving:
@@ -34,7 +34,8 @@ class Halving:
     """
 
     def __init__(self, points: Points, axes: Sequence[str], depth: int, value_width: float = 0.0):
-        self._axes = axes
+        self._axes, self._groups = axes, np.unique(points.get(GROUP, 0))
+        self._labels = np.max(points.get(LABEL, 0)) + 1
         self._value_scale = value_width and value_width / (np.ptp(points[VALUE]) or 1)
         layout = self._layout(points)
         count = layout.shape[1]
@@ -60,7 +61,7 @@ class Halving:
 
     def _layout(self, points: Points) -> np.ndarray:
         first, *others = (points[axis] for axis in self._axes)
-        place = (points.get(GROUP, 0) % _GROUP_PLACES * 31 + points.get(LABEL, 0)) % _GROUP_PLACES
+        place = self._groups.searchsorted(points.get(GROUP, 0)) * self._labels + points.get(LABEL, 0)
         stretched = [points[VALUE] * self._value_scale] if self._value_scale else []
         return np.stack([first + place * _GROUP_SPACING, *others, *stretched])
 

@@ -53,11 +53,12 @@ def connected_components(links: DataFrame) -> Checkpoint:
     if tasks == 1:
         return checkpoint(merged.drop("block"))
 
-    seen = checkpoint(merged.selectExpr("*", "min(root) OVER (PARTITION BY node) AS lowest")).frame
+    of_node = "OVER (PARTITION BY node ORDER BY root)"
+    seen = checkpoint(merged.selectExpr("*", f"min(root) {of_node} AS lowest", f"row_number() {of_node} AS place")).frame
     between_tasks = seen.where("root != lowest").groupBy(F.expr("root AS node"), F.expr("lowest AS other"))
     upper = connected_components(between_tasks.agg(F.expr("min(block) AS block")))
     final = upper.frame.selectExpr("node AS root", "root AS final")
-    relabelled = lookup_join(seen.where("root = lowest"), final, ["root"], lookup_rows=upper.rows)
+    relabelled = lookup_join(seen.where("place = 1"), final, ["root"], lookup_rows=upper.rows)
     return checkpoint(relabelled.selectExpr("node", "coalesce(final, root) AS root"))
 
 

@@ -18,7 +18,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str] = (), output: str = "so
     if order_by:
         order = [quoted(name) for name in order_by]
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    partition, position = f"int(_serial >> {_POSITION_BITS})", f"(_serial & {2**_POSITION_BITS - 1})"
+    partition, position = f"int(shiftright(_serial, {_POSITION_BITS}))", f"(_serial & {2**_POSITION_BITS - 1})"
     stored = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"), last=f"max({partition})")
     number = position
     if stored.measured["last"]:

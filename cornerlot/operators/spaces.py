@@ -6,12 +6,12 @@ In a joined row the probing point keeps its column names and the point it met ha
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cornerlot.functions.geodesy import CANADA_LAMBERT, EARTH_RADIUS_M, LambertConic, haversine
-from cornerlot.functions.values import double
+from cornerlot.functions.values import double, quoted
 
 # Cells are this much wider than needed, so that floating-point noise cannot hide a match at a border.
 _CELL_MARGIN_M = 0.01
@@ -41,6 +41,29 @@ class Space:
         return float(distance)
 
 
+class FeatureSpace(Space):
+    """Numeric columns, each measured in its own unit, such as its standard deviation.
+
+    Distances come from the columns' own differences, so that equal steps up and down tie exactly.
+    """
+
+    def __init__(self, units: Mapping[str, float]):
+        self._units = {quoted(name): double(unit) for name, unit in units.items()}
+        self.derived_axes = tuple(f"axis_{number}" for number in range(len(units)))
+        super().__init__(self.derived_axes)
+        steps = [f"({quoted(name)} - {quoted('near_' + name)}) / {double(unit)}" for name, unit in units.items()]
+        self._distance = f"sqrt({' + '.join(f'pow({step}, 2)' for step in steps)})"
+
+    @property
+    def distance(self) -> str:
+        return self._distance
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add the axes to rows that have all the columns."""
+        scaled = [f"{name} / {unit} AS {axis}" for axis, (name, unit) in zip(self.axes, self._units.items())]
+        return points.selectExpr("*", *scaled)
+
+
 class Surface(Space, ABC):
     """A space of places, in metres, with a grid whose cells are two search radii wide."""
 
@@ -140,7 +163,7 @@ class Plane(Surface):
         side = double(2 * (radius + _CELL_MARGIN_M))
         west, south = (f"(floor({axis} / {side} - 0.5D) & 4294967295)" for axis in self.axes)
         corners = points.selectExpr("*", "explode(array(0, 1, 2, 3)) AS corner")
-        return corners.selectExpr("* EXCEPT (corner)", self._cell(f"{west} + (corner & 1)", f"{south} + (corner >> 1)"))
+        return corners.selectExpr("* EXCEPT (corner)", self._cell(f"{west} + corner % 2", f"{south} + corner div 2"))
 
     @staticmethod
     def _cell(column: str, row: str) -> str:

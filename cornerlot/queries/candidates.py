@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cornerlot.models.success import score_candidates
 from cornerlot.operators import selection
-from cornerlot.operators.enrichment import Market
 from cornerlot.operators.polygons import residents_in_circle
 from cornerlot.operators.spots import COORDINATES
-from cornerlot.queries.inputs import current_areas
+from cornerlot.queries.inputs import current_areas, standing_market
 from cornerlot.sources.tables import load
 from cornerlot.storage import new_folder
 
 
-def standing_market(spark: SparkSession, data_dir: str) -> Market:
-    """The stored stores, stops and census areas, ready to describe sites."""
-    return Market(load(spark, data_dir, "stores"), load(spark, data_dir, "transit_stops"), current_areas(spark, data_dir))
-
-
 def candidate_site_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every proposed location with the same five features as the existing stores."""
     return standing_market(spark, data_dir).describe_sites(_candidate_points(spark, data_dir)).drop(*COORDINATES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cornerlot.operators.enrichment import Market
 from cornerlot.sources.census import census_areas
 from cornerlot.sources.replies import parse_answers, parse_pages
 from cornerlot.sources.tables import load
@@ -20,6 +21,12 @@ def current_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_areas(load(spark, data_dir, "census_areas"))
 
 
+def standing_market(spark: SparkSession, data_dir: str) -> Market:
+    """The stored stores, stops and census areas, ready to describe sites."""
+    stores, stops = load(spark, data_dir, "stores"), load(spark, data_dir, "transit_stops")
+    return Market(stores, stops, current_areas(spark, data_dir))
+
+
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored search replies, parsed."""
     return parse_pages(load(spark, data_dir, "listing_pages"))

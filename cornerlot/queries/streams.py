@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerlot.queries.candidates import standing_market
+from cornerlot.queries.inputs import standing_market
 from cornerlot.sources.tables import load
 from cornerlot.storage import new_folder
 from cornerlot.streaming import crawl, sites

@@ -2,10 +2,14 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from datetime import datetime
 
+import duckdb
 from pyspark.sql import DataFrame
 
+from cornerlot.sources.tables import SCHEMAS, table_path
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
@@ -27,11 +31,26 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     )
 
 
-def assert_matches_sql(actual: DataFrame, duck, sql: str) -> None:
+def connect(data_dir: str):
+    """An in-memory DuckDB connection with a view of each table in the folder."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+    return connection
+
+
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a folder of tables."""
+    with closing(connect(data_dir)) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the columns and rows of the DuckDB statement."""
-    expected = duck.sql(sql)
-    assert actual.columns == list(expected.columns)
-    assert_same_rows(actual, expected.fetchall(), tolerance=1e-5)
+    with closing(connect(data_dir)) as connection:
+        expected = connection.sql(sql)
+        assert actual.columns == list(expected.columns)
+        assert_same_rows(actual, expected.fetchall(), tolerance=1e-5)
 
 
 def _is_same(a, b, tolerance: float) -> bool:

@@ -1,11 +1,10 @@
 import os
 
-import duckdb
 import pytest
 
 from cornerlot import settings
 from cornerlot.session import start_session
-from cornerlot.sources.tables import SCHEMAS, table_path
+from tests.made_up import write_town
 
 # Limits so low that a few hundred rows take the paths meant for billions.
 _TIGHT_LIMITS = {
@@ -55,12 +54,13 @@ def any_limits(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    """The folder of the sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-    return connection
+def town(spark, tmp_path_factory):
+    """A folder of small, made-up tables full of odd rows."""
+    folder = str(tmp_path_factory.mktemp("town"))
+    write_town(folder)
+    return folder
