@@ -33,4 +33,4 @@ FIGURES = {
 }
 
 # Residents in steps of 2^-24, which add up exactly, so that places with the same areas tie in rankings.
-RESIDENTS = "rint(coalesce(population_2021, 0D) * 16777216) / 16777216"
+RESIDENTS = "rint(coalesce(population_2021, 0D) * 16777216) / 16777216 AS residents"

@@ -3,12 +3,8 @@
 In each polygon the first ring is the outline and the others are holes, whichever way they wind.
 """
 
-from cornerlot.functions.geodesy import LambertConic
 from cornerlot.functions.values import let, strict_json
 
-# A surface below this many square metres is floating-point noise from a shape that encloses nothing.
-_SMALLEST_SURFACE = "1e-4"
-
 
 def polygons(geojson: str) -> str:
     """The polygons of a GeoJSON Polygon or MultiPolygon; NULL for any other, malformed or empty geometry."""
@@ -37,18 +33,10 @@ def vertices(parts: str) -> str:
     return f"flatten(flatten({parts}))"
 
 
-def bounds(points: str, x: str = "point[0]", y: str = "point[1]") -> list[str]:
-    """The columns ``west``, ``east``, ``south`` and ``north`` of an array whose elements are called ``point``."""
-    sides = (("west", "min", x), ("east", "max", x), ("south", "min", y), ("north", "max", y))
-    return [f"array_{end}(transform({points}, point -> {axis})) AS {side}" for side, end, axis in sides]
-
-
-def projected(parts: str, projection: LambertConic) -> str:
-    """The same nesting with every vertex as ``[x, y]`` in metres."""
-    polar = f"array({projection.radius('vertex[1]')}, {projection.bearing('vertex[0]')})"
-    x, y = projection.easting("polar[0]", "polar[1]"), projection.northing("polar[0]", "polar[1]")
-    vertex = let("polar", polar, f"array({x}, {y})")
-    return f"transform({parts}, part -> transform(part, ring -> transform(ring, vertex -> {vertex})))"
+def bounds(points: str) -> list[str]:
+    """The columns ``west``, ``east``, ``south`` and ``north`` of an array of vertices."""
+    sides = (("west", "min", 0), ("east", "max", 0), ("south", "min", 1), ("north", "max", 1))
+    return [f"array_{end}(transform({points}, point -> point[{axis}])) AS {side}" for side, end, axis in sides]
 
 
 def edges(ring: str) -> str:
@@ -58,39 +46,6 @@ def edges(ring: str) -> str:
     return f"transform({ring}, (corner, place) -> {edge})"
 
 
-def ring_moments(ring: str, origin: str) -> str:
-    """The shoelace sums of a ring: its signed ``surface``, and ``mx`` and ``my``, that times its centroid.
-
-    They are taken about ``origin``, a nearby vertex; about the far corner of a map grid they would
-    cancel to within centimetres.
-    """
-    start = (
-        f"struct(get({ring}, size({ring}) - 1)[0] - {origin}[0] AS x, get({ring}, size({ring}) - 1)[1] - {origin}[1] AS y,"
-        " 0D AS surface, 0D AS mx, 0D AS my)"
-    )
-    x, y = f"(corner[0] - {origin}[0])", f"(corner[1] - {origin}[1])"
-    triangle = f"(sums.x * {y} - {x} * sums.y) / 2"
-    step = (
-        f"struct({x} AS x, {y} AS y, sums.surface + {triangle} AS surface,"
-        f" sums.mx + (sums.x + {x}) / 3 * {triangle} AS mx, sums.my + (sums.y + {y}) / 3 * {triangle} AS my)"
-    )
-    return f"aggregate({ring}, {start}, (sums, corner) -> {step})"
-
-
-def centroid(parts: str) -> str:
-    """The area-weighted centroid and surface ``(x, y, surface)`` of plane polygons; NULL if they enclose nothing."""
-    sign = "if(ring_no = 0, 1, -1) * sign(own.surface)"
-    signed = let("own", ring_moments("ring", "origin"), f"array({sign} * own.surface, {sign} * own.mx, {sign} * own.my)")
-    rings = f"flatten(transform(shape, part -> transform(part, (ring, ring_no) -> {signed})))"
-    centre = "struct(origin[0] + total[1] / total[0] AS x, origin[1] + total[2] / total[0] AS y, total[0] AS surface)"
-    summed = (
-        f"aggregate({rings}, array(0D, 0D, 0D),"
-        " (total, one) -> array(total[0] + one[0], total[1] + one[1], total[2] + one[2]),"
-        f" total -> if(total[0] > {_SMALLEST_SURFACE}, {centre}, NULL))"
-    )
-    return let("shape", parts, let("origin", f"get({vertices('shape')}, 0)", summed))
-
-
 def contains_point(rings: str, x: str, y: str) -> str:
     """Whether a point is inside or on a polygon's outline and not strictly inside a hole.
 

@@ -15,7 +15,6 @@ from cornerlot.operators.cleaning import keep_first
 from cornerlot.operators.encoding import STANDARD, Encoder
 from cornerlot.operators.enrichment import SITE_FEATURES
 from cornerlot.operators.nearest import NearestSearch
-from cornerlot.operators.partitioning import spread
 from cornerlot.operators.spaces import FeatureSpace
 from cornerlot.session import concurrently
 from cornerlot.storage import checkpoint
@@ -32,9 +31,13 @@ def comparable_sites(newer: DataFrame, earlier: DataFrame, k: int = 5) -> DataFr
     newer, earlier = newer.where(is_complete), earlier.where(is_complete)
     space = FeatureSpace({name: sigma or 1.0 for name, (_, sigma) in Encoder.fit(earlier, _PLAN).scales.items()})
     known = earlier.select("site_id", "target_is_successful", *SITE_FEATURES)
-    targets = space.place(checkpoint(keep_first(known, SITE_FEATURES, ["site_id"], k)).frame)
-    probes = space.place(spread(newer.select("site_id", *SITE_FEATURES), "site_id"))
-    return NearestSearch(targets, space, k, tie_break="site_id").search(probes, ["site_id"]).selectExpr(
+    eligible = space.place(keep_first(known, SITE_FEATURES, ["site_id"], k))
+    search, probes = concurrently(
+        newer.sparkSession,
+        lambda: NearestSearch(checkpoint(eligible), space, k, tie_break="site_id"),
+        lambda: checkpoint(space.place(newer.select("site_id", *SITE_FEATURES))),
+    )
+    return search.search(probes, ["site_id"]).selectExpr(
         "site_id", "rank_no", "near_site_id AS comparable_id", "distance", "near_target_is_successful AS comparable_success"
     )
 

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerlot.functions import geometry
 from cornerlot.functions.demographics import AREA_TERMS, DEMOGRAPHIC_FEATURES, FIGURES, RESIDENTS
-from cornerlot.functions.values import is_located, quoted, rounded
+from cornerlot.functions.values import is_located, rounded
 from cornerlot.operators.cleaning import drop_missing_coordinates
-from cornerlot.operators.partitioning import computed_once, spread
+from cornerlot.operators.partitioning import spread
 from cornerlot.operators.radius import RadiusSearch, pairs_within
+from cornerlot.operators.shapes import with_centroids
 from cornerlot.operators.spaces import CENSUS_PLANE, Plane
 from cornerlot.operators.spots import Spots
 from cornerlot.session import concurrently
@@ -28,28 +28,21 @@ def project_points(points: DataFrame, plane: Plane = CENSUS_PLANE) -> DataFrame:
     return points.withColumns({a: F.expr(f"if({is_located()}, {sql}, NULL)") for a, sql in zip(plane.axes, position)})
 
 
-def with_centroids(areas: DataFrame, plane: Plane = CENSUS_PLANE) -> DataFrame:
-    """Add the centroid ``x``, ``y`` and the ``area_sqkm`` of the projected geometry, NULL if it is unusable."""
-    centroid = geometry.centroid(geometry.projected(geometry.polygons("geojson"), plane.projection))
-    return computed_once(spread(areas, "area_id"), "centroid", centroid).selectExpr(
-        "* EXCEPT (centroid)", "centroid.x", "centroid.y", "centroid.surface / 1e6 AS area_sqkm"
-    )
-
-
-def centred(areas: DataFrame, plane: Plane = CENSUS_PLANE) -> DataFrame:
-    """The areas that have a centroid, with ``x``, ``y`` and ``residents``, which is 0 if unknown."""
-    placed = with_centroids(areas, plane).where("x IS NOT NULL")
-    return placed.selectExpr("* EXCEPT (geojson, area_sqkm)", f"{RESIDENTS} AS residents")
+def centred(areas: DataFrame, *keep: str, plane: Plane = CENSUS_PLANE) -> DataFrame:
+    """``area_id``, the expressions ``keep``, and ``x`` and ``y`` of the areas that have a centroid."""
+    placed = with_centroids(areas.selectExpr("area_id", "geojson", *keep), plane)
+    return placed.where("x IS NOT NULL").drop("area_sqkm")
 
 
 def resident_points(areas: DataFrame) -> DataFrame:
-    """One row per distinct centroid of ``centred`` areas, with all their ``residents``."""
-    return areas.groupBy("x", "y").agg(F.expr("sum(residents) AS residents"))
+    """One row per distinct centroid, with the ``residents`` of its areas; an unknown population counts as 0."""
+    return centred(areas, RESIDENTS).groupBy("x", "y").agg(F.expr("sum(residents) AS residents"))
 
 
 def summarise_areas(areas: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
     """Per group: ``areas``, any ``more`` aggregates, ``population`` and the three unrounded features."""
-    sums = _sum_terms(areas, by, *more)
+    terms = [f"sum({term}) AS {name}" for name, term in AREA_TERMS.items()]
+    sums = areas.groupBy(*by).agg(*map(F.expr, [*terms, *more]))
     others = [name for name in sums.columns if name not in AREA_TERMS and name not in by]
     return sums.selectExpr(*by, "areas", *others, *[f"{sql} AS {name}" for name, sql in FIGURES.items()])
 
@@ -59,7 +52,9 @@ class Catchments:
 
     def __init__(self, areas: DataFrame, radii: Sequence[int] = (CATCHMENT_RADIUS_M,), plane: Plane = CENSUS_PLANE):
         self._radii, self._plane = radii, plane
-        points = checkpoint(_sum_terms(centred(areas, plane), plane.axes)).frame
+        terms = centred(areas, *[f"{term} AS {name}" for name, term in AREA_TERMS.items()], plane=plane)
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in AREA_TERMS]
+        points = checkpoint(terms.groupBy(*plane.axes).agg(*sums)).frame
         self._search = RadiusSearch(points, plane, radii, dict.fromkeys(AREA_TERMS, "sum"))
 
     def demographics(self, spots: Spots) -> DataFrame:
@@ -67,37 +62,35 @@ class Catchments:
         sums = self._search.totals(spots.probes(self._plane), spots.keys)
         return sums.selectExpr(*spots.keys, *_rounded_features())
 
-    def by_radius(self, spots: Spots) -> DataFrame:
-        """Per spot, a map ``catchments`` from each radius with an area in range to its figures."""
+    def sums_by_radius(self, spots: Spots) -> DataFrame:
+        """Per spot with an area in range, a struct ``within_<radius>`` of the summed terms for each radius."""
         per_ring = self._search.neighbours(spots.probes(self._plane)).groupBy(*spots.keys, "ring")
-        sums = (
-            per_ring.agg(*[F.expr(f"sum(near_{name}) AS {name}") for name in AREA_TERMS])
-            .selectExpr("*", f"explode(array({', '.join(map(str, self._radii))})) AS radius_m")
-            .where("ring <= radius_m")
-            .groupBy(*spots.keys, "radius_m")
-            .agg(*[F.expr(f"sum({name}) AS {name}") for name in AREA_TERMS])
-        )
-        figures = f"struct(areas, {FIGURES['population']} AS population, {', '.join(_rounded_features())})"
-        catchments = f"map_from_entries(collect_list(struct(radius_m, {figures}))) AS catchments"
-        return sums.groupBy(*spots.keys).agg(F.expr(catchments))
+        sums = per_ring.agg(*[F.expr(f"sum(near_{name}) AS {name}") for name in AREA_TERMS])
+
+        def within(radius: int) -> str:
+            fields = [f"sum(if(ring <= {radius}, {name}, 0)) AS {name}" for name in AREA_TERMS]
+            return f"struct({', '.join(fields)}) AS within_{radius}"
+
+        return sums.groupBy(*spots.keys).agg(*[F.expr(within(radius)) for radius in self._radii])
 
 
 def radius_sweep(stores: DataFrame, areas: DataFrame, radii: Sequence[int] = (500, 1000, 2000)) -> DataFrame:
     """One row per located store and radius, with the number of areas, their population and the features."""
     stores = _store_points(stores)
     spots, catchments = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: Catchments(areas, radii))
-    each = ", ".join(f"{radius}, try_element_at(catchments, {radius})" for radius in radii)
+    each = ", ".join(f"{radius}, within_{radius}" for radius in radii)
+    figures = ["coalesce(areas, 0) AS areas", f"{FIGURES['population']} AS population", *_rounded_features()]
     return (
-        spots.attach(stores, catchments.by_radius(spots))
-        .selectExpr("store_id", f"stack({len(radii)}, {each}) AS (radius_m, figures)")
-        .select("store_id", "radius_m", "figures.*")
-        .fillna({"areas": 0})
+        spots.attach(stores, catchments.sums_by_radius(spots))
+        .selectExpr("store_id", f"stack({len(radii)}, {each}) AS (radius_m, sums)")
+        .select("store_id", "radius_m", "sums.*")
+        .selectExpr("store_id", "radius_m", *figures)
     )
 
 
 def areas_within_radius(stores: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
     """The link table ``(store_id, area_id, distance_m)`` of every store and area of its catchment."""
-    centroids = checkpoint(centred(areas).select("area_id", "x", "y"))
+    centroids = checkpoint(centred(areas))
     probes = CENSUS_PLANE.place(spread(_store_points(stores), "store_id"))
     links = pairs_within(probes, centroids.frame, CENSUS_PLANE, radius_m, target_rows=centroids.rows)
     return links.selectExpr("store_id", "near_area_id AS area_id", "sqrt(gap2) AS distance_m")
@@ -107,7 +100,7 @@ def shared_demand(stores: DataFrame, areas: DataFrame, radius_m: float = CATCHME
     """Per ``store_id``, the residents in reach, and its share if each area is split among the stores reaching it."""
     stores, plane = _store_points(stores), CENSUS_PLANE
     spots, homes = concurrently(
-        stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(resident_points(centred(areas))).frame
+        stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(resident_points(areas)).frame
     )
     rivals = RadiusSearch(spots.targets(plane), plane, [radius_m], {"weight": "sum"})
     reached = rivals.totals(spread(homes, *plane.axes), homes.columns)
@@ -121,10 +114,5 @@ def _store_points(stores: DataFrame) -> DataFrame:
     return drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
 
 
-def _sum_terms(areas: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
-    sums = [f"coalesce(sum({term}), 0) AS {name}" for name, term in AREA_TERMS.items()]
-    return areas.groupBy(*map(quoted, by)).agg(*map(F.expr, [*sums, *more]))
-
-
 def _rounded_features() -> list[str]:
     return [f"{rounded(FIGURES[name])} AS {name}" for name in DEMOGRAPHIC_FEATURES]

@@ -54,16 +54,11 @@ def count_within(stores: DataFrame, radii: Mapping[str, float] | None = None) ->
     return spots.attach(stores, StoreCounter(spots, radii).competitors())
 
 
-def count_at_listing(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
-    """Per ``store_id``, the competitors that were listed no later than the store itself."""
-    dated = drop_missing_coordinates(stores).selectExpr(
-        "store_id", "latitude", "longitude", "unix_micros(listed_at) AS since"
-    )
-    spots = Spots(dated, by=["since"])
+def counts_at_the_time(spots: Spots, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
+    """For store spots that are also keyed by the instant ``since``, the competitors listed by then."""
     search = RadiusSearch(spots.targets(GLOBE), GLOBE, [radius_m], {"weight": "sum"}, compared="since")
     earlier = search.neighbours(spots.probes(GLOBE)).where("at_most")
-    counts = earlier.groupBy(*spots.keys).agg(F.expr(f"sum(near_weight) - 1 AS {COMPETITOR_COUNT}"))
-    return spots.attach(dated, counts).select("store_id", COMPETITOR_COUNT)
+    return earlier.groupBy(*spots.keys).agg(F.expr(f"sum(near_weight) - 1 AS {COMPETITOR_COUNT}"))
 
 
 def competitor_strength(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
@@ -155,6 +150,6 @@ def _closest_stores(stores: DataFrame, spots: Spots, k: int, same: str | None =
     Ties go to the lower id, so only the ``k`` lowest ids of a spot can be anyone's answer.
     """
     eligible = checkpoint(keep_first(stores.select("store_id", *spots.keys), spots.keys, ["store_id"], k))
-    search = NearestSearch(GLOBE.place(eligible.frame), GLOBE, k, tie_break="store_id", same=same)
+    search = NearestSearch(eligible.map(GLOBE.place), GLOBE, k, tie_break="store_id", same=same)
     closest = "sort_array(collect_list(struct(rank_no, near_store_id AS id, distance))) AS closest"
-    return search.search(spots.probes(GLOBE), spots.keys).groupBy(*spots.keys).agg(F.expr(closest))
+    return search.search(spots.counted(GLOBE), spots.keys).groupBy(*spots.keys).agg(F.expr(closest))

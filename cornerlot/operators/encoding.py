@@ -196,8 +196,12 @@ class Encoder:
 
         SQL has no constructor for vectors, but ``from_json`` reads their stored form, inside the JVM.
         """
-        values = f"transform({self.entries()}, entry -> coalesce(entry.slot_value, {double(missing)}))"
-        stored = f"struct(0Y AS type, {self.width} AS size, {self.entries()}.slot AS indices, {values} AS values)"
+        entries = [entry for block in self.blocks for entry in block.entries]
+        indices = ", ".join(f"if({slot} IS NULL, array(), array({slot}))" for slot, _ in entries)
+        values = ", ".join(
+            f"if({slot} IS NULL, array(), array(coalesce({value}, {double(missing)})))" for slot, value in entries
+        )
+        stored = f"struct(0Y AS type, {self.width} AS size, concat({indices}) AS indices, concat({values}) AS values)"
         holder = StructType([StructField("vector", VectorUDT())])
         return F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), holder)["vector"]
 

@@ -13,10 +13,10 @@ from cornerlot.operators.cleaning import (
     nan_to_null,
     require_columns,
 )
-from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter
+from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter, counts_at_the_time
 from cornerlot.operators.spaces import CENSUS_PLANE, Plane
 from cornerlot.operators.spots import COORDINATES, Spots
-from cornerlot.operators.transit import TRANSIT_DISTANCE, StopFinder
+from cornerlot.operators.transit import TRANSIT_DISTANCE, StopFinder, distances_at_the_time
 from cornerlot.session import concurrently
 
 COMPETITION_FEATURES = (COMPETITOR_COUNT, TRANSIT_DISTANCE)
@@ -42,6 +42,16 @@ def competition_features(stores: DataFrame, stops: DataFrame) -> DataFrame:
     return spots.attach(stores, *features)
 
 
+def competition_at_listing(stores: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per ``store_id``, both competition features from the stores and stops known at its ``listed_at``."""
+    dated = drop_missing_coordinates(stores).selectExpr("store_id", *COORDINATES, "unix_micros(listed_at) AS since")
+    spots = Spots(dated, by=["since"])
+    features = concurrently(
+        stores.sparkSession, lambda: counts_at_the_time(spots), lambda: distances_at_the_time(spots, stops)
+    )
+    return spots.attach(dated, *features).select("store_id", *COMPETITION_FEATURES)
+
+
 def demographic_features(
     stores: DataFrame, areas: DataFrame, radius_m: int = CATCHMENT_RADIUS_M, plane: Plane = CENSUS_PLANE
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cornerlot.functions.demographics import RESIDENTS
 from cornerlot.functions.geodesy import haversine
 from cornerlot.functions.values import brand, double, is_located, present
-from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred, resident_points
-from cornerlot.operators.cleaning import drop_missing_coordinates, fill_category, keep_first
+from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred
+from cornerlot.operators.cleaning import drop_missing_coordinates, fill_category
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.ordering import medians
 from cornerlot.operators.partitioning import lookup_join, spread
@@ -24,9 +25,9 @@ def underserved_areas(stores: DataFrame, areas: DataFrame, top: int = 10, radius
     spots, placed = concurrently(
         spark,
         lambda: Spots(stores),
-        lambda: checkpoint(centred(areas).select("area_id", "region_code", "x", "y", "residents")).frame,
+        lambda: checkpoint(centred(areas, "region_code", RESIDENTS)).frame,
     )
-    homes = checkpoint(resident_points(placed)).frame
+    homes = checkpoint(placed.groupBy("x", "y").agg(F.expr("sum(residents) AS residents"))).frame
     # People and stores go into one table of targets, so that one join totals both.
     targets = homes.selectExpr("x", "y", "residents", "0L AS store_count").union(
         spots.targets(plane).selectExpr("x", "y", "0D", "weight")
@@ -45,16 +46,17 @@ def underserved_areas(stores: DataFrame, areas: DataFrame, top: int = 10, radius
 def transit_coverage(areas: DataFrame, stops: DataFrame, walk_m: float = SHORT_WALK_M) -> DataFrame:
     """Per region, the residents within ``walk_m`` planar metres of a stop, and the mean walk per resident."""
     plane, keys = CENSUS_PLANE, ["region_code", "x", "y"]
+    placed = centred(areas, "region_code", RESIDENTS)
     homes, search = concurrently(
         areas.sparkSession,
-        lambda: checkpoint(centred(areas).groupBy(*keys).agg(F.expr("sum(residents) AS residents"))).frame,
-        lambda: NearestSearch(Spots(located_stops(stops)).targets(plane).select("x", "y"), plane),
+        lambda: checkpoint(placed.groupBy(*keys).agg(F.expr("sum(residents) AS residents"))),
+        lambda: NearestSearch(Spots(located_stops(stops)).counted(plane), plane),
     )
     walks = search.search(homes, keys).groupBy("region_code").agg(
         F.expr(f"sum(if(distance <= {double(walk_m)}, residents, 0)) AS covered"),
         F.expr("try_divide(sum(distance * residents), sum(residents)) AS mean_distance_m"),
     )
-    regions = homes.groupBy("region_code").agg(F.expr("sum(residents) AS population"))
+    regions = homes.frame.groupBy("region_code").agg(F.expr("sum(residents) AS population"))
     return regions.join(walks, "region_code", "left").selectExpr(
         "region_code",
         "population",
@@ -71,7 +73,7 @@ def market_grid(stores: DataFrame, stops: DataFrame, areas: DataFrame, cell_m: f
         plane.place(drop_missing_coordinates(stores))
         .selectExpr("x", "y", "true AS is_store", "target_is_successful", f"{present('target_rating')} AS rating")
         .unionByName(plane.place(located_stops(stops).distinct()).selectExpr("x", "y", "true AS is_stop"), True)
-        .unionByName(centred(areas).select("x", "y", "population_2021"), True)
+        .unionByName(centred(areas, "population_2021"), True)
     )
     cells = [F.expr(f"floor({axis} / {double(cell_m)}) AS cell_{axis}") for axis in plane.axes]
     return points.groupBy(*cells).agg(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from cornerlot.operators.boxes import GROUP, VALUE, BoxedPoints, Points
 from cornerlot.operators.spaces import Space, as_targets
 from cornerlot.operators.tiles import Tiles, as_points
+from cornerlot.storage import Checkpoint
 
 # Targets this much beyond the k-th stay in play, so that the reported distance decides close calls.
 _TIE_MARGIN = 1e-6
@@ -23,7 +24,7 @@ class NearestSearch:
     the answers. That is two shuffles, for a store downtown as for one in a city without stops.
 
     Args:
-        targets: points in ``space``, from a scan or a checkpoint, with few rows per position.
+        targets: points in ``space``, with few rows per position.
         tie_break: the target column whose lower value wins at equal distance.
         same: an integer column, never NULL, in which a probe and a target must agree.
         since: a numeric column, never NULL; a target counts only if its value is at most the probe's.
@@ -31,7 +32,7 @@ class NearestSearch:
 
     def __init__(
         self,
-        targets: DataFrame,
+        targets: Checkpoint,
         space: Space,
         k: int = 1,
         *,
@@ -44,17 +45,17 @@ class NearestSearch:
         self._space, self._k = space, k
         self._order = "distance" + (f", near_{tie_break}" if tie_break else "")
         self._roles = [f"{column} AS {role}" for role, column in ((GROUP, same), (VALUE, since)) if column]
-        self._answer = targets.drop(*space.derived_axes)
-        self._tiles = Tiles(targets.selectExpr("*", *self._roles), space.axes)
+        self._answer = targets.frame.drop(*space.derived_axes)
+        self._tiles = Tiles(targets.map(self._with_roles), space.axes, per_task=4)
 
-    def search(self, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def search(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
         """Up to ``k`` rows per probe: its columns, the target's as ``near_``, ``distance`` and ``rank_no``.
 
-        ``keys`` identify a probe. Probes are read several times, like the targets.
+        ``keys`` identify a probe.
         """
         axes, k, extents = self._space.axes, self._k, self._tiles.extents
         sampled = BoxedPoints(self._tiles.sample, axes) if self._tiles.rows else None
-        asking, answer_columns = probes.drop(*self._space.derived_axes), self._answer.columns
+        asking, answer_columns = probes.frame.drop(*self._space.derived_axes), self._answer.columns
         asking_columns = asking.columns
         schema = StructType([*asking.schema, *as_targets(self._answer).schema])
 
@@ -69,7 +70,10 @@ class NearestSearch:
             sides = visitors.select(asking_columns).take(probe), targets.select(answer_columns).take(target)
             return pa.table([column for side in sides for column in side.columns], names=schema.names)
 
-        answers = self._tiles.join(probes.selectExpr("*", *self._roles), route, compare, schema)
+        answers = self._tiles.join(probes.map(self._with_roles), route, compare, schema)
         rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {self._order}) AS rank_no"
         measured = answers.selectExpr("*", f"{self._space.distance} AS distance")
         return measured.selectExpr("*", rank).where(f"rank_no <= {k}")
+
+    def _with_roles(self, points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", *self._roles)

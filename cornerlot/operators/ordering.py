@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str] = (), output: str = "so
         sizes = dict(stored.frame.groupBy(F.expr(partition)).count().collect())
         starts = accumulate((sizes.get(index, 0) for index in range(stored.measured["last"])), initial=0)
         number = f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + {position}"
-    return Checkpoint(stored.frame.selectExpr("* EXCEPT (_serial)", f"{number} AS {quoted(output)}"), stored.rows, {})
+    return stored.map(lambda frame: frame.selectExpr("* EXCEPT (_serial)", f"{number} AS {quoted(output)}"))
 
 
 def running_weight(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:

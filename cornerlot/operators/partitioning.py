@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from cornerlot.functions.values import quoted
+from cornerlot.functions.values import double, quoted
 from cornerlot.settings import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
 
 # Keys beyond this many hold under 1% of the rows each; they join unsalted, under adaptive skew handling.
 _SALTED_KEYS = 100
+_SAMPLES_PER_HOT_KEY = 100
 
 # A task smaller than this share of TASK_ROWS costs more to schedule than it saves.
 _SMALLEST_TASK_SHARE = 0.02
@@ -35,15 +36,26 @@ def task_count(frame: DataFrame, rows: int) -> int:
     return max(1, math.ceil(rows / largest), min(cores, worthwhile))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Salts:
-    """For the hash of each key that is too heavy for one task, the number of pieces to split it into."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Salts:
+    """For the hash of each key that is too heavy for one task, the number of pieces to split it into.
+
+    Sizes are estimated from a sample, unless each row stands for as many as its ``weight`` says.
+    """
     limit = HOT_KEY_ROWS.of(rows)
+    if weight is None:
+        share = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
+        rows, weight = rows.sample(share, seed=1), double(1 / share)
     most_pieces = 4 * rows.sparkSession.sparkContext.defaultParallelism
     sizes = rows.groupBy(F.expr(f"{_hash(keys)} AS key_hash")).agg(F.expr(f"sum({weight}) AS size"))
     heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(_SALTED_KEYS).collect()
     return {key_hash: min(most_pieces, math.ceil(4 * size / limit)) for key_hash, size in heaviest}
 
 
+def is_small(frame: DataFrame, rows: int | None) -> bool:
+    """Whether a table has been counted and may be broadcast."""
+    return rows is not None and rows <= BROADCAST_ROWS.of(frame)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -59,7 +71,7 @@ def lookup_join(
     the rows of hot keys are dealt over several tasks, each with its own copy of that key's lookup
     rows. ``salts`` spares the pass that finds the hot keys. ``how`` is inner, left, semi or anti.
     """
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS.of(rows):
+    if is_small(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if salts is None:
         salts = hot_keys(rows, keys)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions import geometry
-from cornerlot.functions.values import double, let
-from cornerlot.operators.catchments import CATCHMENT_RADIUS_M
+from cornerlot.functions.values import double
+from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first
-from cornerlot.operators.partitioning import computed_once, lookup_join, spread
+from cornerlot.operators.partitioning import lookup_join, spread
+from cornerlot.operators.shapes import SMALLEST_SURFACE, measured_rings
 from cornerlot.operators.spaces import CENSUS_PLANE
 from cornerlot.operators.spots import Spots
 from cornerlot.session import concurrently
@@ -53,11 +54,13 @@ def home_area(stores: DataFrame, areas: DataFrame) -> DataFrame:
     Degrees are treated as plane coordinates. Outlines belong to an area, and so do the rims of its holes.
     """
     facts = [name for name in areas.columns if name != "geojson"]
-    spots, slabs = concurrently(
-        stores.sparkSession,
-        lambda: Spots(stores),
-        lambda: BoxGrid(_slabs(_shapes(keep_first(areas, ["geojson"], ["area_id"])), facts), "size(flatten(rings))"),
-    )
+
+    def file_slabs() -> BoxGrid:
+        shapes = checkpoint(keep_first(areas, ["geojson"], ["area_id"])).frame
+        enclosing = spread(shapes, "area_id").join(centred(shapes), "area_id", "semi")
+        return BoxGrid(_slabs(enclosing, facts), "size(flatten(rings))")
+
+    spots, slabs = concurrently(stores.sparkSession, lambda: Spots(stores), file_slabs)
     met = slabs.join(spots.spread, "longitude", "latitude")
     inside = met.where(geometry.contains_point("rings", "longitude", "latitude")).select(*spots.keys, *facts)
     return spots.attach(stores, keep_first(inside, spots.keys, ["area_id"]))
@@ -70,9 +73,11 @@ def residents_in_circle(sites: DataFrame, areas: DataFrame, radius_m: float = CA
     part of a triangle inside the circle has a closed form.
     """
     sites = drop_missing_coordinates(sites)
-    settled = areas.groupBy("geojson").agg(F.expr("sum(population_2021) AS population")).where("population > 0")
+    shapes = areas.groupBy("geojson").agg(F.expr("min(area_id) AS area_id"), F.expr("sum(population_2021) AS people"))
     spots, rings = concurrently(
-        sites.sparkSession, lambda: Spots(sites), lambda: BoxGrid(_rings(_shapes(settled), radius_m), "size(edges)")
+        sites.sparkSession,
+        lambda: Spots(sites),
+        lambda: BoxGrid(_rings(checkpoint(shapes.where("people > 0")).frame, radius_m), "size(edges)"),
     )
     radius, squared = double(radius_m), double(radius_m**2)
     farthest = f"hypot(greatest(x - west, east - x) - {radius}, greatest(y - south, north - y) - {radius})"
@@ -92,13 +97,6 @@ def residents_in_circle(sites: DataFrame, areas: DataFrame, radius_m: float = CA
     return spots.attach(sites, totals).withColumn("residents", F.expr("if(residents > 1e-6, residents, 0D)"))
 
 
-def _shapes(areas: DataFrame) -> DataFrame:
-    """The areas that enclose something, with their ``polygons``, ``projected`` polygons and ``centroid``."""
-    shapes = computed_once(spread(checkpoint(areas).frame, "geojson"), "polygons", geometry.polygons("geojson"))
-    shapes = computed_once(shapes, "projected", geometry.projected("polygons", CENSUS_PLANE.projection))
-    return computed_once(shapes, "centroid", geometry.centroid("projected")).where("centroid IS NOT NULL")
-
-
 def _slabs(shapes: DataFrame, facts: list[str]) -> DataFrame:
     """Each polygon as one or more slabs of latitude, each with those edges of its ``rings`` that reach it."""
     vertices = "size(flatten(polygon))"
@@ -109,7 +107,7 @@ def _slabs(shapes: DataFrame, facts: list[str]) -> DataFrame:
 
     reaching = "edge -> greatest(edge.y1, edge.y2) >= south AND least(edge.y1, edge.y2) <= north"
     return (
-        shapes.selectExpr(*facts, "explode(polygons) AS polygon")
+        shapes.selectExpr(*facts, f"explode({geometry.polygons('geojson')}) AS polygon")
         .where(f"{vertices} > 0")
         .selectExpr("*", slabs, *geometry.bounds("flatten(polygon)"))
         .selectExpr("*", "explode(sequence(0, slabs - 1)) AS slab")
@@ -120,17 +118,13 @@ def _slabs(shapes: DataFrame, facts: list[str]) -> DataFrame:
 
 def _rings(shapes: DataFrame, radius_m: float) -> DataFrame:
     """Each projected ring with its edges, its box widened by the radius, and residents per signed square metre."""
-    margins = {"west": -radius_m, "east": radius_m, "south": -radius_m, "north": radius_m}
-    surface = let("origin", "get(ring, 0)", f"{geometry.ring_moments('ring', 'origin')}.surface")
+    radius = double(radius_m)
+    box = {"west": f"min(x1) - {radius}", "east": f"max(x1) + {radius}"}
+    box |= {"south": f"min(y1) - {radius}", "north": f"max(y1) + {radius}"}
+    edges = "collect_list(if(x1 != x2 OR y1 != y2, struct(x1, y1, x2, y2), NULL)) AS edges"
     return (
-        shapes.selectExpr("population / centroid.surface AS density", "explode(projected) AS polygon")
-        .selectExpr("density", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr("*", f"explode(filter(array({surface}), surface -> surface != 0)) AS surface")
-        .selectExpr("*", *geometry.bounds("ring"))
-        .selectExpr(
-            "density * if(ring_no = 0, 1, -1) * sign(surface) AS density",
-            "surface",
-            f"filter({geometry.edges('ring')}, edge -> edge.x1 != edge.x2 OR edge.y1 != edge.y2) AS edges",
-            *[f"{side} + {double(margin)} AS {side}" for side, margin in margins.items()],
-        )
+        measured_rings(shapes, CENSUS_PLANE, edges, *[f"{sql} AS {side}" for side, sql in box.items()])
+        .selectExpr("*", "sum(sense * surface) OVER (PARTITION BY area_id) AS whole")
+        .where(f"whole > {SMALLEST_SURFACE} AND sense != 0")
+        .selectExpr("sense * people / whole AS density", "surface", "edges", *box)
     )

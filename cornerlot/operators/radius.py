@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from cornerlot.functions.values import double
 from cornerlot.operators.boxes import GROUP, LABEL, VALUE, BoxedPoints, Points
-from cornerlot.operators.partitioning import lookup_join
+from cornerlot.operators.partitioning import is_small, lookup_join
 from cornerlot.operators.spaces import Surface, as_targets
 from cornerlot.operators.tiles import Tiles, as_points
 from cornerlot.settings import CROWDED_CELL_ROWS
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
-_ARRAY_FUNCTIONS = {"sum": np.add, "min": np.minimum, "max": np.maximum}
+_ARRAY_FUNCTIONS = {"sum": np.add, "min": np.minimum, "bit_or": np.bitwise_or}
 
 
 def pairs_within(
@@ -35,7 +35,10 @@ def pairs_within(
     around it. Giving ``target_rows`` lets few targets be broadcast.
     """
     keys = ["cell", *same]
-    filed = as_targets(surface.in_cell(targets, radius), keep=keys).sortWithinPartitions(*keys)
+    filed = as_targets(surface.in_cell(targets, radius), keep=keys)
+    if is_small(filed, target_rows):
+        # Side by side in the broadcast table, a cell's targets are read without cache misses.
+        filed = filed.sortWithinPartitions(*keys)
     candidates = lookup_join(surface.around(probes, radius), filed, keys, "inner", lookup_rows=target_rows)
     pairs = candidates.selectExpr("* EXCEPT (cell)", f"{surface.gap2} AS gap2")
     return pairs.where(f"gap2 <= {double(surface.gap(radius) ** 2)}")
@@ -50,7 +53,7 @@ class RadiusSearch:
     Args:
         targets: points placed on ``surface``, from a scan or a checkpoint.
         radii: one or more distances; the greatest limits the search.
-        merge: target columns, never NULL, each with the function (sum, min or max) that combines it.
+        merge: target columns, never NULL, each with the function (sum, min or bit_or) that combines it.
         same: columns in which a probe and a target must agree.
         label: a target column, never NULL, whose different values are never combined in one row.
         compared: a numeric column of both sides, never NULL; ``at_most`` then tells whether the
@@ -74,7 +77,7 @@ class RadiusSearch:
         self._same, self._label, self._compared = list(same), label, compared
         self._reach, self._keys = max(radii), ["cell", *same]
         self._sparse = targets.select(*surface.axes, *same, *filter(None, (label, compared)), *merge)
-        self._tiles = None
+        self._tiles, self._value_width = None, 2 * self._reach if compared else 0.0
 
         filed = surface.in_cell(self._sparse, self._reach)
         sizes = filed.groupBy(*self._keys).count()
@@ -86,7 +89,7 @@ class RadiusSearch:
             numbered = sizes.where(is_crowded).selectExpr(*self._keys, f"monotonically_increasing_id() AS {GROUP}")
             self._crowded_cells = checkpoint(numbered)
             self._sparse = self._in_crowded_cells(filed, "anti").drop("cell")
-            self._tiles = Tiles(self._crowd_members(filed), surface.axes, 2 * self._reach if compared else 0.0)
+            self._tiles = Tiles(self._crowd_members(filed), surface.axes, per_task=1, value_width=self._value_width)
 
     def neighbours(self, probes: DataFrame) -> DataFrame:
         """Rows to aggregate: a probe's columns, ``ring`` and the ``near_`` columns of one or more targets.
@@ -113,14 +116,13 @@ class RadiusSearch:
     def _in_crowded_cells(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, self._crowded_cells.frame, self._keys, how, lookup_rows=self._crowded_cells.rows)
 
-    def _crowd_members(self, rows: DataFrame) -> DataFrame:
+    def _crowd_members(self, rows: DataFrame) -> Checkpoint:
         value = [f"{self._compared} AS {VALUE}"] if self._compared else []
-        return checkpoint(self._in_crowded_cells(rows, "inner").selectExpr("* EXCEPT (cell)", *value)).frame
+        return checkpoint(self._in_crowded_cells(rows, "inner").selectExpr("* EXCEPT (cell)", *value))
 
     def _in_crowds(self, probes: DataFrame, schema: StructType) -> DataFrame:
         surface, extents, label, merge = self._surface, self._tiles.extents, self._label, self._merge
-        probe_columns, radii = probes.columns, np.array(self._radii, dtype=float)
-        value_width = 2 * self._reach if self._compared else 0.0
+        probe_columns, radii, value_width = probes.columns, np.array(self._radii, dtype=float), self._value_width
         rims = np.array([surface.gap(radius) ** 2 for radius in radii])
 
         def route(points: Points) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

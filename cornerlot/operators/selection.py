@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double
-from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred, resident_points
+from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, resident_points
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first
 from cornerlot.operators.competition import COMPETITOR_RADIUS_M
 from cornerlot.operators.partitioning import lookup_join, task_count
@@ -36,7 +36,7 @@ def expansion_plan(
     spots, homes = concurrently(
         candidates.sparkSession,
         lambda: Spots(candidates.where("city IS NOT NULL"), by=["city"], candidate_id="min(candidate_id)"),
-        lambda: checkpoint(resident_points(centred(areas)).where("residents > 0")),
+        lambda: checkpoint(resident_points(areas).where("residents > 0")),
     )
     links = pairs_within(spots.probes(plane, "candidate_id"), homes.frame, plane, radius_m, target_rows=homes.rows)
     uncovered = checkpoint(links.drop("latitude", "longitude", "gap2")).frame
@@ -72,7 +72,7 @@ def spaced_shortlist(
     spots, homes = concurrently(
         candidates.sparkSession,
         lambda: Spots(sites, id="min(candidate_id)"),
-        lambda: checkpoint(resident_points(centred(areas))).frame,
+        lambda: checkpoint(resident_points(areas)).frame,
     )
     search = RadiusSearch(homes, CENSUS_PLANE, [radius_m], {"residents": "sum"})
     reached = spots.frame.join(search.totals(spots.probes(CENSUS_PLANE, "id"), ["id"]), "id", "left")
@@ -100,7 +100,7 @@ def _accept_in_order(undecided: Checkpoint, spacing_m: float) -> Checkpoint:
         undecided = checkpoint(undecided.frame.join(decided, "id", "anti"))
         if not undecided.rows:
             break
-    return Checkpoint(reduce(DataFrame.union, [one.frame for one in passes]), sum(one.rows for one in passes), {})
+    return Checkpoint(reduce(DataFrame.union, [one.frame for one in passes]), sum(one.rows for one in passes))
 
 
 def _sweep_blocks(undecided: Checkpoint, spacing_m: float, shift: float) -> DataFrame:

@@ -9,7 +9,7 @@ from cornerlot.functions.values import is_located, quoted
 from cornerlot.operators.partitioning import hot_keys, lookup_join, spread
 from cornerlot.operators.spaces import Surface
 from cornerlot.settings import HOT_KEY_ROWS
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
 COORDINATES = ("latitude", "longitude")
 
@@ -37,13 +37,17 @@ class Spots:
         self._salts = hot_keys(stored.frame, self.keys, "weight") if is_skewed else {}
 
     def targets(self, surface: Surface) -> DataFrame:
-        """The spots as points to be searched."""
+        """The spots as the targets of a radius search."""
         return surface.place(self.frame)
 
     def probes(self, surface: Surface, *measures: str) -> DataFrame:
-        """The keys and the named measures as points to search from."""
+        """The keys and the named measures as the probes of a radius search."""
         return surface.place(self.spread.select(*self.keys, *measures))
 
+    def counted(self, surface: Surface, *measures: str) -> Checkpoint:
+        """The keys and the named measures as points for either side of a nearest-neighbour search."""
+        return Checkpoint(surface.place(self.frame.select(*self.keys, *measures)), self.count)
+
     def attach(self, rows: DataFrame, *features: DataFrame) -> DataFrame:
         """Add per-spot ``features`` to the rows the spots came from. Rows without a match get NULLs."""
         names = list(rows.columns)

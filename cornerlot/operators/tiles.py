@@ -17,10 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cornerlot.operators.boxes import GROUP, VALUE, Halving, Level, NestedBoxes, Points
-from cornerlot.operators.partitioning import task_count
+from cornerlot.operators.partitioning import spread, task_count
 from cornerlot.settings import BROADCAST_ROWS, TASK_ROWS
+from cornerlot.storage import Checkpoint
 
-_TILES_PER_TASK = 4
+_TILE = StructField("tile", LongType())
+_CALLS_PER_TASK = 4
 _SAMPLES_PER_TILE = 256
 _FEWEST_SAMPLES_PER_TILE = 8
 
@@ -34,19 +36,19 @@ def as_points(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> dict[str,
 
 
 class Tiles:
-    """``targets`` cut into tiles of similar size. They should come from a scan or a checkpoint.
+    """``targets`` cut into tiles of similar size, ``per_task`` for each task that their number is worth.
 
     ``sample`` holds the sampled targets and ``extents`` the exact box of every tile. Neither has
     more entries than the broadcast limit. With no targets, ``rows`` is 0 and both are None.
     """
 
-    def __init__(self, targets: DataFrame, axes: Sequence[str], value_width: float = 0.0):
-        self._axes, self.rows = axes, targets.count()
+    def __init__(self, targets: Checkpoint, axes: Sequence[str], per_task: int, value_width: float = 0.0):
+        self._axes, self.rows = axes, targets.rows
         self.sample = self.extents = None
         if not self.rows:
             return
-        wanted = _TILES_PER_TASK * task_count(targets, self.rows)
-        self.sample = self._sample(targets, self.rows, wanted)
+        wanted = per_task * task_count(targets.frame, self.rows)
+        self.sample = self._sample(targets, wanted)
         possible = max(1, len(self.sample[axes[0]]) // _FEWEST_SAMPLES_PER_TILE)
         depth = min(wanted, possible).bit_length() - 1
         halving = Halving(self.sample, axes, depth, value_width)
@@ -55,12 +57,12 @@ class Tiles:
             for batch in batches:
                 yield batch.append_column("tile", pa.array(halving.locate(as_points(batch, axes))))
 
-        self._tiled = targets.mapInArrow(add_tile, StructType([*targets.schema, StructField("tile", LongType())]))
+        self._tiled = targets.frame.mapInArrow(add_tile, StructType([*targets.frame.schema, _TILE]))
         self.extents = NestedBoxes(self._measure(2**depth), axes)
 
     def join(
         self,
-        probes: DataFrame,
+        probes: Checkpoint,
         route: Router,
         compare: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
@@ -71,16 +73,16 @@ class Tiles:
         dealt over the copies; a tile with too many targets is sharded and visited shard by shard.
         Visiting probes have their ``reach`` as one more column.
         """
-        probe_rows = probes.count() if self.rows else 0
-        if not probe_rows:
-            return probes.sparkSession.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        frame = probes.frame
+        if not probes.rows or not self.rows:
+            return frame.sparkSession.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         axes, sizes = self._axes, self.extents.levels[0].count
-        sample = self._sample(probes, probe_rows, len(sizes))
-        visits = np.bincount(route(sample)[1], minlength=len(sizes)) * probe_rows / len(sample[axes[0]])
-        shards = np.ceil(sizes / TASK_ROWS.of(probes))
+        sample = self._sample(probes, len(sizes))
+        visits = np.bincount(route(sample)[1], minlength=len(sizes)) * probes.rows / len(sample[axes[0]])
+        shards = np.ceil(sizes / TASK_ROWS.of(frame))
         load = (visits * shards).sum() + self.rows
-        tasks = task_count(probes, math.ceil(load))
-        copies = np.ceil(visits * tasks * _TILES_PER_TASK / load)
+        tasks = task_count(frame, math.ceil(load))
+        copies = np.ceil(visits * tasks * _CALLS_PER_TASK / load)
 
         def add_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -88,8 +90,8 @@ class Tiles:
                 visiting = batch.take(probe).append_column("reach", pa.array(reach[probe]))
                 yield visiting.append_column("tile", pa.array(tile))
 
-        added = StructField("reach", DoubleType()), StructField("tile", LongType())
-        visitors = probes.mapInArrow(add_visits, StructType([*probes.schema, *added]))
+        routed = spread(frame) if tasks > 1 else frame
+        visitors = routed.mapInArrow(add_visits, StructType([*frame.schema, StructField("reach", DoubleType()), _TILE]))
 
         def grouped(side: DataFrame, dealt: tuple[str, np.ndarray], repeated: tuple[str, np.ndarray]):
             keyed = side.selectExpr(
@@ -103,10 +105,11 @@ class Tiles:
         meetings = grouped(visitors, by_copy, by_shard).cogroup(grouped(self._tiled, by_shard, by_copy))
         return meetings.applyInArrow(_skipping_empty(compare, schema), schema)
 
-    def _sample(self, points: DataFrame, rows: int, tiles: int) -> dict[str, np.ndarray]:
-        size = min(tiles * _SAMPLES_PER_TILE, max(_SAMPLES_PER_TILE, BROADCAST_ROWS.of(points)))
-        columns = [name for name in points.columns if name in (*self._axes, GROUP, VALUE)]
-        return as_points(points.select(*columns).sample(min(1.0, size / rows), seed=1).toArrow(), self._axes)
+    def _sample(self, points: Checkpoint, tiles: int) -> dict[str, np.ndarray]:
+        size = min(tiles * _SAMPLES_PER_TILE, max(_SAMPLES_PER_TILE, BROADCAST_ROWS.of(points.frame)))
+        columns = [name for name in points.frame.columns if name in (*self._axes, GROUP, VALUE)]
+        sampled = points.frame.select(*columns).sample(min(1.0, size / points.rows), seed=1)
+        return as_points(sampled.toArrow(), self._axes)
 
     def _measure(self, tiles: int) -> Level:
         names = list(self.sample)

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from cornerlot.functions.values import double
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, resolve_coordinates
 from cornerlot.operators.nearest import NearestSearch
+from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
-from cornerlot.operators.spots import Spots
+from cornerlot.operators.spots import COORDINATES, Spots
 from cornerlot.session import concurrently
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
 TRANSIT_DISTANCE = "nearest_transit_distance_m"
 SHORT_WALK_M = 400
 LONG_WALK_M = 800
 
+_ACCESS_COUNTS = ("stops_400m", "stops_800m", "agencies_800m")
+
 
 def located_stops(stops: DataFrame, *keep: str) -> DataFrame:
     """``keep``, ``latitude`` and ``longitude`` of the stops that have both coordinates."""
@@ -28,11 +31,11 @@ class StopFinder:
     def __init__(self, stops: DataFrame):
         spots = Spots(located_stops(stops))
         self.count = spots.count
-        self._search = NearestSearch(spots.targets(GLOBE).drop("weight"), GLOBE)
+        self._search = NearestSearch(spots.counted(GLOBE), GLOBE)
 
     def distances(self, spots: Spots) -> DataFrame:
         """The unrounded ``nearest_transit_distance_m`` of each spot; no rows if there is no stop."""
-        nearest = self._search.search(spots.probes(GLOBE), spots.keys)
+        nearest = self._search.search(spots.counted(GLOBE), spots.keys)
         return nearest.selectExpr(*spots.keys, f"distance AS {TRANSIT_DISTANCE}")
 
 
@@ -43,15 +46,11 @@ def nearest_distance(stores: DataFrame, stops: DataFrame) -> DataFrame:
     return spots.attach(stores, finder.distances(spots))
 
 
-def distance_at_listing(stores: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per ``store_id``, the distance to the closest stop added no later than the store was listed."""
-    dated = drop_missing_coordinates(stores).selectExpr(
-        "store_id", "latitude", "longitude", "unix_micros(listed_at) AS since"
-    )
+def distances_at_the_time(spots: Spots, stops: DataFrame) -> DataFrame:
+    """For spots that are also keyed by the instant ``since``, the distance to the closest stop added by then."""
     stop_spots = Spots(located_stops(stops, "added_at"), since="min(unix_micros(added_at))")
-    search = NearestSearch(stop_spots.targets(GLOBE).drop("weight"), GLOBE, since="since")
-    nearest = search.search(GLOBE.place(dated), ["store_id"]).selectExpr("store_id", f"distance AS {TRANSIT_DISTANCE}")
-    return dated.select("store_id").join(nearest, "store_id", "left")
+    search = NearestSearch(stop_spots.counted(GLOBE, "since"), GLOBE, since="since")
+    return search.search(spots.counted(GLOBE), spots.keys).selectExpr(*spots.keys, f"distance AS {TRANSIT_DISTANCE}")
 
 
 def transit_access(stores: DataFrame, stops: DataFrame) -> DataFrame:
@@ -59,27 +58,29 @@ def transit_access(stores: DataFrame, stops: DataFrame) -> DataFrame:
     spark = stores.sparkSession
     stores = drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
     stops = located_stops(stops, "stop_id", "agency")
-    spots, stop_spots, served = concurrently(
+    spots, stop_spots, agencies = concurrently(
         spark,
         lambda: Spots(stores),
-        lambda: Spots(stops, stop_id="min(stop_id)", first_agency="min(agency)"),
-        lambda: Spots(stops, by=["agency"]),
+        lambda: Spots(stops, stop_id="min(stop_id)"),
+        lambda: checkpoint(stops.select("agency").distinct().selectExpr("*", "monotonically_increasing_id() AS bit")),
     )
 
     def within_walk() -> DataFrame:
-        # A position is searched once per agency that serves it, and counted under the first of them.
-        marked = stop_spots.attach(served.frame, stop_spots.frame.select(*stop_spots.keys, "first_agency"))
-        targets = checkpoint(marked.selectExpr("*", "bigint(agency <=> first_agency) AS stops")).frame
-        search = RadiusSearch(GLOBE.place(targets), GLOBE, [SHORT_WALK_M, LONG_WALK_M], {"stops": "sum"}, label="agency")
-        per_agency = search.neighbours(spots.probes(GLOBE)).groupBy(*spots.keys, "near_agency").agg(
-            F.expr(f"sum(if(ring <= {SHORT_WALK_M}, near_stops, 0)) AS close"), F.expr("sum(near_stops) AS walkable")
-        )
-        return per_agency.groupBy(*spots.keys).agg(
-            F.expr("sum(close) AS stops_400m"), F.expr("sum(walkable) AS stops_800m"), F.expr("count(*) AS agencies_800m")
+        # Agencies are bits in words of 64, so that a set of them can be merged before it is counted.
+        served = lookup_join(stops, agencies.frame, ["agency"], "inner", lookup_rows=agencies.rows)
+        facts = served.selectExpr(*COORDINATES, "bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS bits", "0L AS stops")
+        facts = facts.union(stop_spots.frame.selectExpr(*COORDINATES, "0L", "0L", "1L"))
+        targets = Spots(facts, by=["word"], bits="bit_or(bits)", stops="sum(stops)").targets(GLOBE)
+        search = RadiusSearch(targets, GLOBE, [SHORT_WALK_M, LONG_WALK_M], {"stops": "sum", "bits": "bit_or"}, label="word")
+        per_word = search.neighbours(spots.probes(GLOBE)).groupBy(*COORDINATES, "near_word").agg(
+            F.expr(f"sum(if(ring <= {SHORT_WALK_M}, near_stops, 0)) AS stops_400m"),
+            F.expr("sum(near_stops) AS stops_800m"),
+            F.expr("bit_count(bit_or(near_bits)) AS agencies_800m"),
         )
+        return per_word.groupBy(*COORDINATES).agg(*[F.expr(f"sum({name}) AS {name}") for name in _ACCESS_COUNTS])
 
-    features = concurrently(spark, lambda: _closest_stop(spots, stop_spots.frame), within_walk)
-    counts = [f"coalesce({name}, 0) AS {name}" for name in ("stops_400m", "stops_800m", "agencies_800m")]
+    features = concurrently(spark, lambda: _closest_stop(spots, stop_spots.counted(GLOBE, "stop_id")), within_walk)
+    counts = [f"coalesce({name}, 0) AS {name}" for name in _ACCESS_COUNTS]
     return spots.attach(stores, *features).selectExpr("store_id", "stop_id", "distance_m", *counts)
 
 
@@ -95,10 +96,10 @@ def nearly_nearest_stop(stores: DataFrame, stops: DataFrame, tolerance_m: float
     spots, kept = concurrently(
         stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(thinned.select("stop_id", "latitude", "longitude"))
     )
-    return spots.attach(stores, _closest_stop(spots, kept.frame)).select("store_id", "stop_id", "distance_m")
+    closest = _closest_stop(spots, kept.map(GLOBE.place))
+    return spots.attach(stores, closest).select("store_id", "stop_id", "distance_m")
 
 
-def _closest_stop(spots: Spots, stops: DataFrame) -> DataFrame:
-    search = NearestSearch(GLOBE.place(stops.select("stop_id", "latitude", "longitude")), GLOBE, tie_break="stop_id")
-    nearest = search.search(spots.probes(GLOBE), spots.keys)
+def _closest_stop(spots: Spots, stops: Checkpoint) -> DataFrame:
+    nearest = NearestSearch(stops, GLOBE, tie_break="stop_id").search(spots.counted(GLOBE), spots.keys)
     return nearest.selectExpr(*spots.keys, "near_stop_id AS stop_id", "distance AS distance_m")

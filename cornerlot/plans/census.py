@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerlot.operators.catchments import with_centroids
 from cornerlot.operators.cleaning import require_columns
+from cornerlot.operators.shapes import with_centroids
 from cornerlot.session import concurrently
 from cornerlot.sources.census import download_records, rejected_downloads
 from cornerlot.sources.tables import read_declared, read_table, write_parquet
@@ -17,7 +17,7 @@ def build_area_centroids(spark: SparkSession, extract: str, output: str) -> Data
     """Write the projected centroid and surface of every area of a census extract."""
     areas = read_table(spark, extract)
     require_columns(areas, ["area_id", "geojson"], "census")
-    return write_parquet(with_centroids(areas.select("area_id", "geojson")).drop("geojson"), output)
+    return write_parquet(with_centroids(areas.select("area_id", "geojson")), output)
 
 
 def load_census_files(spark: SparkSession, downloads: str, output: str) -> DataFrame:

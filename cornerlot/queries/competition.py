@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cornerlot.operators import competition, transit
+from cornerlot.operators import competition, enrichment, transit
 from cornerlot.operators.cleaning import attach_features
 from cornerlot.operators.competition import COMPETITOR_COUNT
 from cornerlot.operators.enrichment import COMPETITION_FEATURES
@@ -10,7 +10,6 @@ from cornerlot.operators.saturation import market_saturation
 from cornerlot.operators.transit import TRANSIT_DISTANCE
 from cornerlot.plans import maintenance, steps
 from cornerlot.queries.inputs import STORE_COLUMNS
-from cornerlot.session import concurrently
 from cornerlot.sources.tables import load, table_path
 from cornerlot.storage import new_folder
 
@@ -82,11 +81,7 @@ def approx_nearest_transit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competition_at_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both competition features as they stood when each store was listed, free of later knowledge."""
-    stores, stops = _stores_and_stops(spark, data_dir)
-    counts, distances = concurrently(
-        spark, lambda: competition.count_at_listing(stores), lambda: transit.distance_at_listing(stores, stops)
-    )
-    return attach_features(counts, distances, "store_id")
+    return enrichment.competition_at_listing(*_stores_and_stops(spark, data_dir))
 
 
 def refresh_competition_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ built-in string functions only. Blank lines and a byte-order mark are skipped.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cornerlot.functions.values import text
 
@@ -20,6 +21,19 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _RECORDS_PER_RUN = 1000
 
 
+def delivered_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The CSV files of a folder as rows of ``file_id``, ``path``, ``content`` and ``delivered_at``.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``. The id is a hash of the path. Spark passes
+    over files of zero length.
+    """
+    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = reader.format("binaryFile").schema(listing).option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
+    return files.selectExpr(
+        "xxhash64(path) AS file_id", "path", "string(content) AS content", "modificationTime AS delivered_at"
+    )
+
+
 def header(content: str) -> str:
     """An expression for a file's array of labels, NULL if it has no record."""
     first = f"nullif(regexp_extract({_without_mark(content)}, {text(_RECORD)}, 0), '')"

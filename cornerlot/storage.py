@@ -1,13 +1,15 @@
 """The cluster's shared folder: checkpoints, fresh output folders and small metadata files.
 
 Paths go through Hadoop's file system API, so any scheme Spark can read (``hdfs:``, ``s3a:``,
-``file:``) works. Nothing here deletes a file.
+``file:``) works. Only ``scratch_folder`` deletes anything, and only the folder it made.
 """
 
 import json
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,13 +37,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path under the shared folder, removed again when the block ends."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 @dataclass(frozen=True)
 class Checkpoint:
     """Rows that are safe on shared storage, with figures measured while they were written."""
 
     frame: DataFrame
     rows: int
-    measured: dict[str, Any]
+    measured: Mapping[str, Any] = field(default_factory=dict)
+
+    def map(self, projection: Callable[[DataFrame], DataFrame]) -> "Checkpoint":
+        """The same rows with other columns."""
+        return Checkpoint(projection(self.frame), self.rows)
 
 
 def checkpoint(frame: DataFrame, **measures: str) -> Checkpoint:

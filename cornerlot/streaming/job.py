@@ -1,16 +1,17 @@
 """What all streaming jobs share: declared inputs, a checkpoint, and a table written exactly once per batch."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cornerlot.sources.keyed_table import KeyedTable
 from cornerlot.sources.tables import SCHEMAS
-from cornerlot.storage import new_folder
+from cornerlot.storage import scratch_folder
 
 # State grows with the number of keys, so it is kept off the heap and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its table under ``folder``, and resumes from there.
@@ -38,6 +41,10 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
         self.table = KeyedTable(spark, f"{folder}/table", self.key, self.precedence)
 
+    def open(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
+        """The stream of the input ``name``, from the Parquet files that land in ``inbox``."""
+        return reader.schema(SCHEMAS[name]).parquet(inbox)
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The stream of rows to hand to ``store``."""
@@ -58,13 +65,13 @@ class StreamJob(ABC):
         files_per_batch: int = 1000,
         state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Read each input from the folder of Parquet files that ``inboxes`` names for it.
+        """Read each input from the folder that ``inboxes`` names for it.
 
         The job stops when it has caught up, unless an ``interval`` such as ``"1 minute"`` is given.
         ``state_partitions`` is fixed by the first start; it defaults to the session's shuffle partitions.
         """
         streams = [
-            self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(inboxes[name])
+            self.open(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), name, inboxes[name])
             for name in self.inputs
         ]
         writer = (
@@ -78,11 +85,12 @@ class StreamJob(ABC):
         with _settings(self.spark, {**_STATE_SETTINGS, **partitions}):
             return writer.start()
 
-    def landed(self, batch: DataFrame) -> DataFrame:
-        """The batch as a stored table of the job's own session, for work that reads it more than once."""
-        location = new_folder(self.spark, "batch")
-        batch.write.parquet(location)
-        return self.spark.read.schema(batch.schema).parquet(location)
+    @contextmanager
+    def landed(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The batch as a scratch table of the job's own session, for work that reads it more than once."""
+        with scratch_folder(self.spark) as location:
+            batch.write.parquet(location)
+            yield self.spark.read.schema(batch.schema).parquet(location)
 
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:
         stored = self.table.latest_version()
@@ -98,14 +106,15 @@ class StreamJob(ABC):
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings while a query starts. The query keeps a copy, and the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

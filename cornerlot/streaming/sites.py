@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cornerlot.functions.demographics import DEMOGRAPHIC_FEATURES
 from cornerlot.functions.values import is_located
@@ -12,6 +13,7 @@ from cornerlot.operators.enrichment import COMPETITION_FEATURES, Market
 from cornerlot.operators.spots import COORDINATES
 from cornerlot.operators.statistics import feature_values
 from cornerlot.session import concurrently
+from cornerlot.sources.csv_text import delivered_files
 from cornerlot.sources.keyed_table import KeyedTable
 from cornerlot.sources.store_files import STORE_FILE_SCHEMA, file_verdicts, parse_store_files
 from cornerlot.streaming.job import StreamJob
@@ -33,16 +35,23 @@ class StoreFiles(StreamJob):
         return files
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        parsed = self.landed(parse_store_files(batch, "delivered_at"))
-        rejected = file_verdicts(parsed).where("verdict != 'ok'").select("file_id", "verdict")
-        self.quarantine.upsert(rejected.join(batch, "file_id"), batch_no)
-        accepted = drop_missing_coordinates(parsed.where("header_problem IS NULL")).drop("header_problem")
-        self.table.upsert(keep_first(accepted, self.key, self.precedence), batch_no)
+        with self.landed(parse_store_files(batch, "delivered_at")) as parsed:
+            rejected = file_verdicts(parsed).where("verdict != 'ok'").select("file_id", "verdict")
+            self.quarantine.upsert(rejected.join(batch, "file_id"), batch_no)
+            accepted = drop_missing_coordinates(parsed.where("header_problem IS NULL")).drop("header_problem")
+            self.table.upsert(keep_first(accepted, self.key, self.precedence), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*STORE_FILE_SCHEMA, "file_id")
 
 
+class StoreFolder(StoreFiles):
+    """The same job for an inbox in which the CSV files themselves land, each under a name of its own."""
+
+    def open(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
+        return delivered_files(reader, inbox)
+
+
 class CompetitorCounts(StreamJob):
     """Every located store's competitor count; an arrival also raises the counts of its earlier neighbours."""
 
@@ -54,12 +63,12 @@ class CompetitorCounts(StreamJob):
         return drop_missing_coordinates(stores).select("store_id", *COORDINATES)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrivals = self.landed(batch)
-        if self.table.latest_version() is None:
-            changes = count_within(arrivals)
-        else:
-            changes = count_changes(self.table.read(lambda known: near_any(known, arrivals)), arrivals)
-        self.table.upsert(changes, batch_no)
+        with self.landed(batch) as arrivals:
+            if self.table.latest_version() is None:
+                changes = count_within(arrivals)
+            else:
+                changes = count_changes(self.table.read(lambda known: near_any(known, arrivals)), arrivals)
+            self.table.upsert(changes, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select("store_id", COMPETITOR_COUNT)
@@ -80,13 +89,13 @@ class CandidateFeatures(StreamJob):
         return candidates.dropDuplicates(["candidate_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        candidates = self.landed(batch)
-        described, _ = concurrently(
-            self.spark,
-            lambda: self._market.describe_sites(drop_missing_coordinates(candidates)),
-            lambda: self.quarantine.upsert(candidates.where(f"NOT ({is_located()})"), batch_no),
-        )
-        self.table.upsert(described, batch_no)
+        with self.landed(batch) as candidates:
+            described, _ = concurrently(
+                self.spark,
+                lambda: self._market.describe_sites(drop_missing_coordinates(candidates)),
+                lambda: self.quarantine.upsert(candidates.where(f"NOT ({is_located()})"), batch_no),
+            )
+            self.table.upsert(described, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select("candidate_id", *COMPETITION_FEATURES, *DEMOGRAPHIC_FEATURES)

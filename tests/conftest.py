@@ -2,20 +2,10 @@ import os
 
 import pytest
 
-from cornerlot import settings
 from cornerlot.session import start_session
+from tests.limits import limits_tightened
 from tests.made_up import write_town
 
-# Limits so low that a few hundred rows take the paths meant for billions.
-_TIGHT_LIMITS = {
-    settings.BROADCAST_ROWS.key: "0",
-    settings.HOT_KEY_ROWS.key: "10",
-    settings.CROWDED_CELL_ROWS.key: "8",
-    settings.TASK_ROWS.key: "60",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,12 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Nothing is broadcast, keys are hot, cells are crowded and tasks are tiny."""
-    for key, value in _TIGHT_LIMITS.items():
-        spark.conf.set(key, value)
-    yield
-    for key in _TIGHT_LIMITS:
-        spark.conf.unset(key)
+    with limits_tightened(spark):
+        yield
 
 
 @pytest.fixture(params=["default limits", "tight limits"])

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from cornerlot.functions import geometry, values
+from cornerlot.functions import values
 from cornerlot.functions.geodesy import LambertConic, haversine
 from cornerlot.operators.catchments import project_points, summarise_areas
 from cornerlot.operators.cleaning import coerce_round
+from cornerlot.operators.shapes import with_centroids
 from cornerlot.operators.spaces import Plane
 from cornerlot.sources.census import MEASURES
 from tests.comparing import assert_same_rows
@@ -81,6 +82,11 @@ def test_projection_reproduces_the_published_example(spark):
     assert_same_rows(projected.select("x", "y"), [(1_894_410.9, 1_564_649.5)], tolerance=0.1)
 
 
+class GraphPaper(Plane):
+    def position(self, latitude, longitude):
+        return longitude, latitude
+
+
 def test_centroids_honour_holes_parts_and_any_winding(spark):
     shapes = {
         polygon([[0, 0], [6, 0], [0, 3], [0, 0]]): (2, 1, 9),
@@ -90,8 +96,9 @@ def test_centroids_honour_holes_parts_and_any_winding(spark):
         polygon(rectangle(0, 0, 4, 4), rectangle(0, 0, 4, 4)): None,
         polygon([[0, 0], [1], [1, 1], [0, 0]]): None,
     }
-    found = evaluate(spark, geometry.centroid(geometry.polygons("v")), "STRING", shapes)
-    assert [row and tuple(row) for row in found] == [wanted and pytest.approx(wanted) for wanted in shapes.values()]
+    found = with_centroids(frame(spark, "area_id INT, geojson STRING", enumerate(shapes)), GraphPaper(None))
+    expected = [(number, *(wanted or [None] * 3)) for number, wanted in enumerate(shapes.values())]
+    assert_same_rows(found.selectExpr("area_id", "x", "y", "area_sqkm * 1e6"), expected)
 
 
 def test_demographic_formulas_keep_their_quirks(spark):

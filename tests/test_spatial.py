@@ -1,6 +1,5 @@
 """Spatial operators against worked cases and brute force."""
 
-import json
 from collections import defaultdict
 
 import numpy as np
