@@ -14,6 +14,9 @@ INFINITY = "double('inf')"
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
+_STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+)
 
 
 def quoted(name: str) -> str:
@@ -107,6 +110,5 @@ def strict_json(document: str, schema: str) -> str:
     """
     wrapped = f"""concat('{{"document":', {document}, ',"is_complete":true}}')"""
     wrapper_schema = text(f"document STRUCT<{schema}>, is_complete BOOLEAN, fault STRING")
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
-    wrapper = f"from_json({wrapped}, {wrapper_schema}, {options})"
+    wrapper = f"from_json({wrapped}, {wrapper_schema}, {_STRICT_OPTIONS})"
     return let("wrapper", wrapper, "if(wrapper.is_complete AND wrapper.fault IS NULL, wrapper.document, NULL)")

@@ -37,7 +37,9 @@ def rating_coefficients(sites: DataFrame, features: Sequence[str] = SITE_FEATURE
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            means, packed = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("means", "covariances"))
+            means, packed = (
+                batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("means", "covariances")
+            )
             solved, coefficients = _least_squares(means, packed)
             groups = batch.take(solved.repeat(len(terms)))
             yield pa.record_batch(

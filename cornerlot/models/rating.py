@@ -39,7 +39,9 @@ def train_and_test(training: DataFrame, held_out: DataFrame, output: str) -> Dat
     Without a rated training site, the model guesses the middle of the scale.
     """
     spark, rated = training.sparkSession, _rated(training)
-    encoder, mean = concurrently(spark, lambda: Encoder.fit(rated, LOCAL_PLAN), lambda: rated.selectExpr(f"avg({_RATING})").first()[0])
+    encoder, mean = concurrently(
+        spark, lambda: Encoder.fit(rated, LOCAL_PLAN), lambda: rated.selectExpr(f"avg({_RATING})").first()[0]
+    )
     fitted = fit_ridge(encoder.encode(rated), encoder, _RATING, [PENALTY])
     model = fitted[0] if fitted else LinearModel.constant(encoder, (LOWEST_RATING + HIGHEST_RATING) / 2)
     model.save(spark, f"{output}/model")

@@ -38,7 +38,11 @@ def comparable_sites(newer: DataFrame, earlier: DataFrame, k: int = 5) -> DataFr
         lambda: checkpoint(space.place(newer.select("site_id", *SITE_FEATURES))),
     )
     return search.search(probes, ["site_id"]).selectExpr(
-        "site_id", "rank_no", "near_site_id AS comparable_id", "distance", "near_target_is_successful AS comparable_success"
+        "site_id",
+        "rank_no",
+        "near_site_id AS comparable_id",
+        "distance",
+        "near_target_is_successful AS comparable_success",
     )
 
 
@@ -53,7 +57,10 @@ def segment_sites(sites: DataFrame, segments: int = 8, starts: int = 3) -> tuple
     vectors = points.frame.select(array_to_vector(F.array(*_AXES)).alias("features"))
     centres, summary = [[0.0] * len(_AXES)], []
     if points.rows:
-        fits = [partial(KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=0.02).fit, vectors) for seed in range(starts)]
+        fits = [
+            partial(KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=0.02).fit, vectors)
+            for seed in range(starts)
+        ]
         best = min(concurrently(sites.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
         centres, summary = _use_all(points.frame, best.clusterCenters(), segments)
 

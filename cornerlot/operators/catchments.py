@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cornerlot.functions.demographics import AREA_TERMS, DEMOGRAPHIC_FEATURES, FIGURES, RESIDENTS
 from cornerlot.functions.values import is_located, rounded
 from cornerlot.operators.cleaning import drop_missing_coordinates
-from cornerlot.operators.partitioning import spread
 from cornerlot.operators.radius import RadiusSearch, pairs_within
 from cornerlot.operators.shapes import with_centroids
 from cornerlot.operators.spaces import CENSUS_PLANE, Plane
@@ -54,17 +53,17 @@ class Catchments:
         self._radii, self._plane = radii, plane
         terms = centred(areas, *[f"{term} AS {name}" for name, term in AREA_TERMS.items()], plane=plane)
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in AREA_TERMS]
-        points = checkpoint(terms.groupBy(*plane.axes).agg(*sums)).frame
+        points = checkpoint(terms.groupBy(*plane.axes).agg(*sums))
         self._search = RadiusSearch(points, plane, radii, dict.fromkeys(AREA_TERMS, "sum"))
 
     def demographics(self, spots: Spots) -> DataFrame:
         """The three features at the greatest radius, to two places, for the spots with an area in range."""
-        sums = self._search.totals(spots.probes(self._plane), spots.keys)
+        sums = self._search.totals(spots.on(self._plane), spots.keys)
         return sums.selectExpr(*spots.keys, *_rounded_features())
 
     def sums_by_radius(self, spots: Spots) -> DataFrame:
         """Per spot with an area in range, a struct ``within_<radius>`` of the summed terms for each radius."""
-        per_ring = self._search.neighbours(spots.probes(self._plane)).groupBy(*spots.keys, "ring")
+        per_ring = self._search.neighbours(spots.on(self._plane), spots.keys).groupBy(*spots.keys, "ring")
         sums = per_ring.agg(*[F.expr(f"sum(near_{name}) AS {name}") for name in AREA_TERMS])
 
         def within(radius: int) -> str:
@@ -90,23 +89,24 @@ def radius_sweep(stores: DataFrame, areas: DataFrame, radii: Sequence[int] = (50
 
 def areas_within_radius(stores: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
     """The link table ``(store_id, area_id, distance_m)`` of every store and area of its catchment."""
-    centroids = checkpoint(centred(areas))
-    probes = CENSUS_PLANE.place(spread(_store_points(stores), "store_id"))
-    links = pairs_within(probes, centroids.frame, CENSUS_PLANE, radius_m, target_rows=centroids.rows)
+    probes, centroids = concurrently(
+        stores.sparkSession,
+        lambda: checkpoint(CENSUS_PLANE.place(_store_points(stores)).select("store_id", "x", "y")),
+        lambda: checkpoint(centred(areas)),
+    )
+    links = pairs_within(probes, centroids, CENSUS_PLANE, radius_m, ["store_id"])
     return links.selectExpr("store_id", "near_area_id AS area_id", "sqrt(gap2) AS distance_m")
 
 
 def shared_demand(stores: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
     """Per ``store_id``, the residents in reach, and its share if each area is split among the stores reaching it."""
     stores, plane = _store_points(stores), CENSUS_PLANE
-    spots, homes = concurrently(
-        stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(resident_points(areas)).frame
-    )
-    rivals = RadiusSearch(spots.targets(plane), plane, [radius_m], {"weight": "sum"})
-    reached = rivals.totals(spread(homes, *plane.axes), homes.columns)
-    shares = checkpoint(reached.selectExpr("x", "y", "residents", "residents / weight AS shared_residents")).frame
+    spots, homes = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(resident_points(areas)))
+    rivals = RadiusSearch(spots.on(plane, "weight"), plane, [radius_m], {"weight": "sum"})
+    reached = rivals.totals(homes, ["x", "y", "residents"])
+    shares = checkpoint(reached.selectExpr("x", "y", "residents", "residents / weight AS shared_residents"))
     demand = RadiusSearch(shares, plane, [radius_m], {"residents": "sum", "shared_residents": "sum"})
-    attached = spots.attach(stores, demand.totals(spots.probes(plane), spots.keys))
+    attached = spots.attach(stores, demand.totals(spots.on(plane), spots.keys))
     return attached.select("store_id", "residents", "shared_residents").fillna(0.0)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cornerlot.functions.values import brand
 from cornerlot.operators.cleaning import drop_missing_coordinates
 from cornerlot.operators.components import linked_groups
-from cornerlot.operators.partitioning import lookup_join, spread
+from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
 from cornerlot.operators.spots import Spots
 from cornerlot.operators.transit import located_stops
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
 
 def dining_districts(stores: DataFrame, radius_m: float = 100, min_stores: int = 5) -> DataFrame:
@@ -22,15 +22,15 @@ def dining_districts(stores: DataFrame, radius_m: float = 100, min_stores: int =
     """
     stores = drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
     spots = Spots(stores, id="min(store_id)")
-    density = RadiusSearch(spots.targets(GLOBE), GLOBE, [radius_m], {"weight": "sum"})
-    counted = checkpoint(density.totals(spots.probes(GLOBE, "id"), [*spots.keys, "id"])).frame
+    density = RadiusSearch(spots.on(GLOBE, "weight"), GLOBE, [radius_m], {"weight": "sum"})
+    is_core = f"weight >= {min_stores}"
+    counted = checkpoint(density.totals(spots.on(GLOBE, "id"), [*spots.keys, "id"]), cores=f"count_if({is_core})")
+    cores = Checkpoint(GLOBE.place(counted.frame.where(is_core)), counted.measured["cores"])
+    others = Checkpoint(GLOBE.place(counted.frame.where(f"NOT {is_core}")), counted.rows - cores.rows)
 
-    core = linked_groups(counted.where(f"weight >= {min_stores}"), radius_m)
-    core = checkpoint(core.selectExpr(*spots.keys, "group_id AS district_id")).frame
-    districts = RadiusSearch(GLOBE.place(core), GLOBE, [radius_m], {"district_id": "min"})
-    others = spread(counted.where(f"weight < {min_stores}").select(*spots.keys), *spots.keys)
-    edge = districts.totals(GLOBE.place(others), spots.keys)
-    members = core.selectExpr("*", "'core' AS kind").union(edge.selectExpr("*", "'edge' AS kind"))
+    core = checkpoint(linked_groups(cores, radius_m).selectExpr(*spots.keys, "group_id AS district_id"))
+    edge = RadiusSearch(core.map(GLOBE.place), GLOBE, [radius_m], {"district_id": "min"}).totals(others, spots.keys)
+    members = core.frame.selectExpr("*", "'core' AS kind").union(edge.selectExpr("*", "'edge' AS kind"))
     return spots.attach(stores, members).selectExpr("store_id", "coalesce(kind, 'alone') AS kind", "district_id")
 
 
@@ -42,7 +42,7 @@ def duplicate_stores(stores: DataFrame, radius_m: float = 50) -> DataFrame:
     """
     named = stores.selectExpr("store_id", "latitude", "longitude", f"{brand('store_name')} AS brand")
     spots = Spots(named, by=["brand"], id="min(store_id)")
-    grouped = checkpoint(linked_groups(spots.frame.where("brand IS NOT NULL"), radius_m, same=["brand"])).frame
+    grouped = checkpoint(linked_groups(spots.on(GLOBE, "id", "weight"), radius_m, same=["brand"])).frame
     sizes = checkpoint(grouped.groupBy("group_id").agg(F.expr("sum(weight) AS entries")).where("entries > 1"))
     repeated = lookup_join(grouped, sizes.frame, ["group_id"], "inner", lookup_rows=sizes.rows)
     return spots.attach(named, repeated.select(*spots.keys, "group_id", "entries")).selectExpr(
@@ -54,7 +54,7 @@ def transit_hubs(stops: DataFrame, radius_m: float = 75) -> DataFrame:
     """One row per chain of nearby stops: its lowest stop's id and position, and its stops and agencies."""
     stops = checkpoint(located_stops(stops, "stop_id", "agency").distinct()).frame
     spots = Spots(stops, id="min(stop_id)")
-    hubs = linked_groups(spots.frame, radius_m).selectExpr(*spots.keys, "group_id AS hub_id")
+    hubs = linked_groups(spots.on(GLOBE, "id"), radius_m).selectExpr(*spots.keys, "group_id AS hub_id")
     per_agency = spots.attach(stops, hubs).groupBy("hub_id", "agency").agg(
         *[F.expr(f"max(if(stop_id = hub_id, {axis}, NULL)) AS {axis}") for axis in spots.keys],
         F.expr("count(*) AS stops"),

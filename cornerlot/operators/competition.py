@@ -31,7 +31,7 @@ class StoreCounter:
     def __init__(self, spots: Spots, radii: Mapping[str, float] | None = None):
         self.spots, self._radii = spots, radii or {COMPETITOR_COUNT: COMPETITOR_RADIUS_M}
         self._search = RadiusSearch(
-            spots.targets(GLOBE), GLOBE, list(self._radii.values()), {"weight": "sum"}, same=spots.by
+            spots.on(GLOBE, "weight"), GLOBE, list(self._radii.values()), {"weight": "sum"}, same=spots.by
         )
 
     def competitors(self) -> DataFrame:
@@ -44,7 +44,7 @@ class StoreCounter:
             F.expr(f"sum(if(ring <= {double(radius)}, near_weight, 0)) - {less} AS {name}")
             for name, radius in self._radii.items()
         ]
-        return self._search.neighbours(spots.probes(GLOBE)).groupBy(*spots.keys).agg(*counts)
+        return self._search.neighbours(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(*counts)
 
 
 def count_within(stores: DataFrame, radii: Mapping[str, float] | None = None) -> DataFrame:
@@ -56,8 +56,8 @@ def count_within(stores: DataFrame, radii: Mapping[str, float] | None = None) ->
 
 def counts_at_the_time(spots: Spots, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
     """For store spots that are also keyed by the instant ``since``, the competitors listed by then."""
-    search = RadiusSearch(spots.targets(GLOBE), GLOBE, [radius_m], {"weight": "sum"}, compared="since")
-    earlier = search.neighbours(spots.probes(GLOBE)).where("at_most")
+    search = RadiusSearch(spots.on(GLOBE, "weight"), GLOBE, [radius_m], {"weight": "sum"}, compared="since")
+    earlier = search.neighbours(spots.on(GLOBE), spots.keys).where("at_most")
     return earlier.groupBy(*spots.keys).agg(F.expr(f"sum(near_weight) - 1 AS {COMPETITOR_COUNT}"))
 
 
@@ -72,8 +72,8 @@ def competitor_strength(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M
     )
     sums = {"rated": "count_if(rating >= 0)", "stars": "sum(greatest(rating, 0))", "successful": "sum(is_successful)"}
     spots = Spots(rated, by=["rating"], **sums)
-    search = RadiusSearch(spots.targets(GLOBE), GLOBE, [radius_m], dict.fromkeys(sums, "sum"), compared="rating")
-    totals = search.neighbours(spots.probes(GLOBE)).groupBy(*spots.keys).agg(
+    search = RadiusSearch(spots.on(GLOBE, *sums), GLOBE, [radius_m], dict.fromkeys(sums, "sum"), compared="rating")
+    totals = search.neighbours(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(
         *[F.expr(f"sum(near_{name}) AS {name}") for name in sums], F.expr("sum(if(at_most, 0, near_rated)) AS better")
     )
     # The totals include the store itself, whose own share is taken out again.
@@ -139,8 +139,8 @@ def count_changes(known: DataFrame, arrivals: DataFrame, radius_m: float = COMPE
         known.selectExpr(*place, f"{COMPETITOR_COUNT} AS so_far").union(arrivals.selectExpr(*place, "bigint(NULL)"))
     ).frame
     spots = Spots(both, arrived="count_if(so_far IS NULL)")
-    search = RadiusSearch(spots.targets(GLOBE), GLOBE, [radius_m], {"weight": "sum", "arrived": "sum"})
-    affected = spots.attach(both, search.totals(spots.probes(GLOBE), spots.keys)).where("arrived > 0")
+    search = RadiusSearch(spots.on(GLOBE, "weight", "arrived"), GLOBE, [radius_m], {"weight": "sum", "arrived": "sum"})
+    affected = spots.attach(both, search.totals(spots.on(GLOBE), spots.keys)).where("arrived > 0")
     return affected.selectExpr(*place, f"coalesce(so_far + arrived, weight - 1) AS {COMPETITOR_COUNT}")
 
 
@@ -152,4 +152,4 @@ def _closest_stores(stores: DataFrame, spots: Spots, k: int, same: str | None =
     eligible = checkpoint(keep_first(stores.select("store_id", *spots.keys), spots.keys, ["store_id"], k))
     search = NearestSearch(eligible.map(GLOBE.place), GLOBE, k, tie_break="store_id", same=same)
     closest = "sort_array(collect_list(struct(rank_no, near_store_id AS id, distance))) AS closest"
-    return search.search(spots.counted(GLOBE), spots.keys).groupBy(*spots.keys).agg(F.expr(closest))
+    return search.search(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(F.expr(closest))

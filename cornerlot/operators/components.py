@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double
-from cornerlot.operators.partitioning import lookup_join, spread, task_count
+from cornerlot.operators.partitioning import lookup_join, task_count
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
 from cornerlot.storage import Checkpoint, checkpoint
@@ -19,24 +19,24 @@ _AXIS_BITS = 21
 _BLOCK_WIDTH = 256
 
 
-def linked_groups(points: DataFrame, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
+def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
     """Add ``group_id``: the lowest ``id`` that a point reaches in steps of at most ``radius_m``.
 
-    ``points`` are checkpointed spots with a unique ``id``. Steps join only points that agree in ``same``.
+    ``points`` lie on the globe and have a unique ``id``. Steps join only points that agree in ``same``.
     All points of a small cube are linked anyway, so one link between two cubes stands for all their
     pairs, and the number of links stays proportional to the number of points.
     """
-    placed = GLOBE.place(points).selectExpr("*", f"{_cube(0.999 * radius_m / 3**0.5)} AS cube")
-    search = RadiusSearch(placed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube")
-    probes = spread(placed, "cube").selectExpr("id", "cube", *GLOBE.axes, *same)
+    cubes = f"{_cube(0.999 * radius_m / 3**0.5)} AS cube", f"{_cube(_BLOCK_WIDTH * radius_m)} AS block"
+    cubed = points.map(lambda frame: frame.selectExpr("id", *GLOBE.axes, *same, *cubes))
+    search = RadiusSearch(cubed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube")
     links = (
-        search.neighbours(probes.selectExpr("*", f"{_cube(_BLOCK_WIDTH * radius_m)} AS block"))
+        search.neighbours(cubed, ["id"])
         .where("near_id < id")
         .groupBy(*same, "block", "cube", "near_cube", F.expr("if(cube = near_cube, id, 0) AS member"))
         .agg(F.expr("min(id) AS node"), F.expr("min(near_id) AS other"))
     )
     roots = connected_components(links.select("node", "other", "block")).frame.withColumnRenamed("node", "id")
-    return points.join(roots, "id", "left").selectExpr(*points.columns, "coalesce(root, id) AS group_id")
+    return points.frame.join(roots, "id", "left").selectExpr("* EXCEPT (root)", "coalesce(root, id) AS group_id")
 
 
 def connected_components(links: DataFrame) -> Checkpoint:
@@ -54,7 +54,9 @@ def connected_components(links: DataFrame) -> Checkpoint:
         return checkpoint(merged.drop("block"))
 
     of_node = "OVER (PARTITION BY node ORDER BY root)"
-    seen = checkpoint(merged.selectExpr("*", f"min(root) {of_node} AS lowest", f"row_number() {of_node} AS place")).frame
+    seen = checkpoint(
+        merged.selectExpr("*", f"min(root) {of_node} AS lowest", f"row_number() {of_node} AS place")
+    ).frame
     between_tasks = seen.where("root != lowest").groupBy(F.expr("root AS node"), F.expr("lowest AS other"))
     upper = connected_components(between_tasks.agg(F.expr("min(block) AS block")))
     final = upper.frame.selectExpr("node AS root", "root AS final")

@@ -1,6 +1,5 @@
 """Estimates for suppressed census incomes, from adjoining areas inwards."""
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cornerlot.functions import geometry
 from cornerlot.operators.partitioning import lookup_join, spread
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
 # A vertex shared by more areas than this is a hub; the areas on a hub are never paired one by one.
 _HUB_AREAS = 16
@@ -17,75 +16,78 @@ _HUB_AREAS = 16
 def fill_suppressed_income(areas: DataFrame) -> DataFrame:
     """Per ``area_id``, its ``median_income`` and the ``fill_round`` that gave it, 0 for a published one.
 
-    Areas adjoin if they share a vertex. At each step every area without a value that adjoins valued
-    ones takes their mean. Only the areas valued in the step before can be those, so each step joins
-    just that frontier. Areas that are never reached keep NULLs.
+    Areas adjoin if they share a vertex. Layer by layer, every area without a value that adjoins
+    valued ones takes their mean; areas that are never reached keep NULLs. As in any breadth-first
+    search a layer touches only the layers next to it, so each step needs just the last two.
     """
     adjacency = _Adjacency(areas)
-    frontier, waiting = (adjacency.areas.where(f"income IS {state}") for state in ("NOT NULL", "NULL"))
-    filled = []
-    for step_no in itertools.count(1):
-        means = adjacency.offers(frontier, waiting).groupBy("area_id").agg(F.expr("sum(total) / sum(areas) AS income"))
-        step = checkpoint(waiting.select("area_id", "hubs").join(means, "area_id", "left"), valued="count(income)")
-        frontier, waiting = (step.frame.where(f"income IS {state}") for state in ("NOT NULL", "NULL"))
-        filled.append(frontier.selectExpr("area_id", "income", f"{step_no} AS step_no"))
-        if step.measured["valued"] in (0, step.rows):
-            break
-    return areas.join(reduce(DataFrame.union, filled), "area_id", "left").selectExpr(
+    layers = [adjacency.published]
+    while layers[-1].rows:
+        means = adjacency.offers(layers[-1]).groupBy("area_id").agg(F.expr("sum(total) / sum(areas) AS income"))
+        for valued in layers[-2:]:
+            means = lookup_join(means, valued.frame, ["area_id"], "anti", lookup_rows=valued.rows, salts={})
+        layers.append(checkpoint(means))
+    numbered = [layer.frame.selectExpr("*", f"{number} AS layer_no") for number, layer in enumerate(layers)]
+    return areas.join(reduce(DataFrame.union, numbered), "area_id", "left").selectExpr(
         "area_id",
         "coalesce(median_income, income) AS median_income",
-        "if(median_income IS NULL, step_no, 0) AS fill_round",
+        "if(median_income IS NULL, layer_no, 0) AS fill_round",
     )
 
 
 class _Adjacency:
-    """Which areas adjoin those without an income.
+    """Which areas adjoin those without an income; ``published`` are the ones among them that have one.
 
     Neighbours across an ordinary vertex are listed in pairs. Areas that lie on the same set of hubs,
     as copies of one geometry do, form a class that adjoins other classes as a whole.
     """
 
     def __init__(self, areas: DataFrame):
-        points = geometry.vertices(geometry.polygons("geojson"))
-        distinct = f"array_distinct(transform({points}, point -> struct(point[0] + 0D AS x, point[1] + 0D AS y)))"
-        corners = checkpoint(spread(areas, "area_id").selectExpr("area_id", "median_income AS income", f"inline({distinct})"))
-        shared = checkpoint(
-            corners.frame.groupBy("x", "y")
-            .agg(F.expr("count(*) AS areas"), F.expr("count(income) AS valued"))
-            .where("areas > 1 AND valued < areas")
-            .selectExpr("x", "y", "monotonically_increasing_id() AS vertex", f"areas > {_HUB_AREAS} AS is_hub"),
-            hubs="count_if(is_hub)",
-        )
-        touching = lookup_join(corners.frame, shared.frame, ["x", "y"], "inner", lookup_rows=shared.rows)
-        self.areas = checkpoint(
-            touching.groupBy("area_id", "income").agg(
-                F.expr("sort_array(collect_list(if(is_hub, vertex, NULL))) AS hubs"),
-                F.expr("collect_list(if(is_hub, NULL, vertex)) AS others"),
-            )
-        ).frame
-
-        sides = self.areas.selectExpr("area_id", "income", "hubs", "explode(others) AS vertex")
+        touching = checkpoint(_shared_vertices(areas), published="count(income)")
+        self.published = Checkpoint(touching.frame.select("area_id", "income").dropna(), touching.measured["published"])
+
+        sides = touching.frame.selectExpr("area_id", "income", "hubs", "explode(others) AS vertex")
         across = sides.selectExpr("area_id AS near_id", "hubs AS near_hubs", "vertex")
         pairs = sides.where("income IS NULL").join(across, "vertex").where("NOT arrays_overlap(hubs, near_hubs)")
         self._pairs = checkpoint(pairs.select("area_id", "near_id").distinct()).frame
 
-        self._class_pairs = None
-        if shared.measured["hubs"]:
-            classes = self.areas.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS vertex")
-            meeting = classes.join(classes.withColumnRenamed("hubs", "near_hubs"), "vertex")
-            self._class_pairs = checkpoint(meeting.select("hubs", "near_hubs").distinct()).frame
-
-    def offers(self, valued: DataFrame, waiting: DataFrame) -> DataFrame:
-        """Rows ``(area_id, total, areas)`` that count each ``valued`` neighbour of a ``waiting`` area once."""
-        direct = self._pairs.join(valued.selectExpr("area_id AS near_id", "income AS total", "1L AS areas"), "near_id")
-        offers = direct.select("area_id", "total", "areas")
-        if self._class_pairs is None:
-            return offers
-        by_class = valued.groupBy(F.expr("hubs AS near_hubs")).agg(F.expr("sum(income) AS total"), F.expr("count(*) AS areas"))
-        reaching = checkpoint(
-            self._class_pairs.join(by_class, "near_hubs")
-            .groupBy("hubs")
-            .agg(F.expr("sum(total) AS total"), F.expr("sum(areas) AS areas"))
+        self._on_hubs = touching.frame.where("size(hubs) > 0")
+        classes = self._on_hubs.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS vertex")
+        meeting = classes.join(classes.withColumnRenamed("hubs", "near_hubs"), "vertex")
+        self._class_pairs = checkpoint(meeting.select("hubs", "near_hubs").distinct())
+
+    def offers(self, valued: Checkpoint) -> DataFrame:
+        """Rows ``(area_id, total, areas)`` that count each ``valued`` neighbour of a suppressed area once."""
+        neighbours = valued.frame.selectExpr("area_id AS near_id", "income AS total", "1L AS areas")
+        direct = lookup_join(self._pairs, neighbours, ["near_id"], "inner", lookup_rows=valued.rows).drop("near_id")
+        if not self._class_pairs.rows:
+            return direct
+
+        sums = F.expr("sum(total) AS total"), F.expr("sum(areas) AS areas")
+        members = self._on_hubs.selectExpr("area_id AS near_id", "hubs AS near_hubs")
+        by_class = members.join(neighbours, "near_id").groupBy("near_hubs").agg(*sums)
+        reaching = checkpoint(self._class_pairs.frame.join(by_class, "near_hubs").groupBy("hubs").agg(*sums))
+        suppressed = self._on_hubs.where("income IS NULL")
+        across_hubs = lookup_join(suppressed, reaching.frame, ["hubs"], "inner", lookup_rows=reaching.rows)
+        return direct.union(across_hubs.select(*direct.columns))
+
+
+def _shared_vertices(areas: DataFrame) -> DataFrame:
+    """The areas on a shared vertex of a suppressed area, with the numbers of those ``hubs`` and ``others``."""
+    points = geometry.vertices(geometry.polygons("geojson"))
+    each = f"inline(array_distinct(transform({points}, point -> struct(point[0] + 0D AS x, point[1] + 0D AS y))))"
+    corners = checkpoint(spread(areas, "area_id").selectExpr("area_id", "median_income AS income", each)).frame
+    shared = checkpoint(
+        corners.groupBy("x", "y")
+        .agg(F.expr("count(*) AS areas"), F.expr("count(income) AS valued"))
+        .where("areas > 1 AND valued < areas")
+        .selectExpr("x", "y", "monotonically_increasing_id() AS vertex", f"areas > {_HUB_AREAS} AS is_hub")
+    )
+    return (
+        lookup_join(corners, shared.frame, ["x", "y"], "inner", lookup_rows=shared.rows)
+        .groupBy("area_id", "income")
+        .agg(
+            F.expr("sort_array(collect_list(if(is_hub, vertex, NULL))) AS hubs"),
+            F.expr("collect_list(if(is_hub, NULL, vertex)) AS others"),
         )
-        across_hubs = lookup_join(waiting, reaching.frame, ["hubs"], "inner", lookup_rows=reaching.rows)
-        return offers.union(across_hubs.select(*offers.columns))
+    )

@@ -76,7 +76,9 @@ def search_cutoffs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         distinct_pages(pages.selectExpr("search_id", "page", "outcome", "size(businesses) AS listed"))
         .groupBy("search_id")
         .agg(F.expr(f"array({', '.join(each)}) AS slots"), F.expr("count(*) AS stored"))
-        .selectExpr("*", "array_append(transform(slots, slot -> coalesce(slot.outcome, 'absent')), 'limit') AS outcomes")
+        .selectExpr(
+            "*", "array_append(transform(slots, slot -> coalesce(slot.outcome, 'absent')), 'limit') AS outcomes"
+        )
         .selectExpr("*", "int(array_position(transform(outcomes, outcome -> outcome = 'good'), false)) - 1 AS passed")
     )
     return searches.selectExpr(
@@ -91,21 +93,26 @@ def search_cutoffs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def collapsed_listings(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The listings that lose their spot to an earlier one, each with the name and city of the one kept."""
-    listings = checkpoint(flatten_listings(usable_pages(pages, max_pages)).selectExpr("*", "struct(latitude, longitude) AS spot")).frame
+    listings = checkpoint(
+        flatten_listings(usable_pages(pages, max_pages)).selectExpr("*", "struct(latitude, longitude) AS spot")
+    ).frame
     place = f"struct({', '.join(CRAWL_ORDER)})"
     kept = first_listing_per_spot(listings).selectExpr(
         "spot", f"{place} AS kept_place", "store_name AS kept_name", "city AS kept_city"
     )
     others = lookup_join(listings, kept, ["spot"], "inner").where(f"{place} != kept_place")
     return others.selectExpr(
-        "search_id", "page", "list_pos", "store_name", "city", "kept_name", "kept_city", "store_name <=> kept_name AS same_name"
+        "search_id", "page", "list_pos", "store_name", "city", "kept_name", "kept_city",
+        "store_name <=> kept_name AS same_name",
     )
 
 
 def geocode_backlog(pages: DataFrame, responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The crawled spots that none of the raw geocoder ``responses`` has settled, with the attempts so far."""
     spots = distinct_coordinates(flatten_listings(usable_pages(pages, max_pages)))
-    requests = drop_missing_coordinates(responses).select(*COORDINATES, "response_id", "status", "fetched_at").distinct()
+    requests = drop_missing_coordinates(responses).select(
+        *COORDINATES, "response_id", "status", "fetched_at"
+    ).distinct()
     asked = requests.groupBy(*COORDINATES).agg(
         F.expr("count_if(status = 200) AS answered"),
         F.expr("count(*) AS attempts"),

@@ -10,16 +10,18 @@ from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred
 from cornerlot.operators.cleaning import drop_missing_coordinates, fill_category
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.ordering import medians
-from cornerlot.operators.partitioning import lookup_join, spread
+from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import CENSUS_PLANE
 from cornerlot.operators.spots import COORDINATES, Spots
 from cornerlot.operators.transit import SHORT_WALK_M, located_stops
 from cornerlot.session import concurrently
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
 
-def underserved_areas(stores: DataFrame, areas: DataFrame, top: int = 10, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
+def underserved_areas(
+    stores: DataFrame, areas: DataFrame, top: int = 10, radius_m: float = CATCHMENT_RADIUS_M
+) -> DataFrame:
     """Each region's ``top`` areas by nearby residents per nearby store, as if one more store opened."""
     plane, spark = CENSUS_PLANE, stores.sparkSession
     spots, placed = concurrently(
@@ -27,17 +29,18 @@ def underserved_areas(stores: DataFrame, areas: DataFrame, top: int = 10, radius
         lambda: Spots(stores),
         lambda: checkpoint(centred(areas, "region_code", RESIDENTS)).frame,
     )
-    homes = checkpoint(placed.groupBy("x", "y").agg(F.expr("sum(residents) AS residents"))).frame
+    homes = checkpoint(placed.groupBy("x", "y").agg(F.expr("sum(residents) AS residents")))
     # People and stores go into one table of targets, so that one join totals both.
-    targets = homes.selectExpr("x", "y", "residents", "0L AS store_count").union(
-        spots.targets(plane).selectExpr("x", "y", "0D", "weight")
-    )
+    shops = plane.place(spots.frame).selectExpr("x", "y", "0D AS residents", "weight AS store_count")
+    targets = Checkpoint(shops.union(homes.frame.selectExpr("*", "0L")), spots.count + homes.rows)
     search = RadiusSearch(targets, plane, [radius_m], {"residents": "sum", "store_count": "sum"})
-    nearby = search.totals(spread(homes.select("x", "y"), "x", "y"), ["x", "y"])
+    nearby = search.totals(homes, ["x", "y"])
     return (
         lookup_join(placed.drop("residents"), nearby, ["x", "y"], "inner")
         .selectExpr("*", "residents / (store_count + 1) AS residents_per_store")
-        .selectExpr("*", "row_number() OVER (PARTITION BY region_code ORDER BY residents_per_store DESC, area_id) AS rank_no")
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY region_code ORDER BY residents_per_store DESC, area_id) AS rank_no"
+        )
         .where(f"rank_no <= {top}")
         .select("region_code", "rank_no", "area_id", "residents", "store_count", "residents_per_store")
     )
@@ -50,7 +53,7 @@ def transit_coverage(areas: DataFrame, stops: DataFrame, walk_m: float = SHORT_W
     homes, search = concurrently(
         areas.sparkSession,
         lambda: checkpoint(placed.groupBy(*keys).agg(F.expr("sum(residents) AS residents"))),
-        lambda: NearestSearch(Spots(located_stops(stops)).counted(plane), plane),
+        lambda: NearestSearch(Spots(located_stops(stops)).on(plane), plane),
     )
     walks = search.search(homes, keys).groupBy("region_code").agg(
         F.expr(f"sum(if(distance <= {double(walk_m)}, residents, 0)) AS covered"),
@@ -128,7 +131,8 @@ def misplaced_stores(stores: DataFrame, least_m: float = 10_000, spreads: float
     usual = checkpoint(medians(measured, ["city"], ["distance_m"]))
     problem = (
         "CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero'"
-        f" WHEN distance_m > greatest({double(least_m)}, {double(spreads)} * median_distance_m) THEN 'far' END AS problem"
+        f" WHEN distance_m > greatest({double(least_m)}, {double(spreads)} * median_distance_m) THEN 'far'"
+        " END AS problem"
     )
     implausible = lookup_join(measured, usual.frame, ["city"], lookup_rows=usual.rows)
     missing = stores.where(f"NOT ({is_located()})").selectExpr("store_id", "city", "'missing'", "double(NULL)")

@@ -17,6 +17,9 @@ from cornerlot.storage import checkpoint
 # A polygon with more vertices than this is cut into slabs, so that a point is tested against few edges.
 _VERTICES_PER_SLAB = 32
 
+# The sectors of a ring outside the circle cancel to fewer residents than this, rather than to exactly none.
+_NOISE = "1e-6"
+
 
 class BoxGrid:
     """Rows with a box (``west``, ``east``, ``south``, ``north``), filed for an equi-join with points.
@@ -61,7 +64,7 @@ def home_area(stores: DataFrame, areas: DataFrame) -> DataFrame:
         return BoxGrid(_slabs(enclosing, facts), "size(flatten(rings))")
 
     spots, slabs = concurrently(stores.sparkSession, lambda: Spots(stores), file_slabs)
-    met = slabs.join(spots.spread, "longitude", "latitude")
+    met = slabs.join(spread(spots.frame, *spots.keys), "longitude", "latitude")
     inside = met.where(geometry.contains_point("rings", "longitude", "latitude")).select(*spots.keys, *facts)
     return spots.attach(stores, keep_first(inside, spots.keys, ["area_id"]))
 
@@ -79,22 +82,44 @@ def residents_in_circle(sites: DataFrame, areas: DataFrame, radius_m: float = CA
         lambda: Spots(sites),
         lambda: BoxGrid(_rings(checkpoint(shapes.where("people > 0")).frame, radius_m), "size(edges)"),
     )
-    radius, squared = double(radius_m), double(radius_m**2)
+    radius = double(radius_m)
     farthest = f"hypot(greatest(x - west, east - x) - {radius}, greatest(y - south, north - y) - {radius})"
-    edges = (
-        rings.join(spots.probes(CENSUS_PLANE), "x", "y")
-        .selectExpr(*spots.keys, "x", "y", "density", "surface", f"inline_outer(if({farthest} <= {radius}, NULL, edges))")
-        .selectExpr("*", "x1 - x AS ax", "y1 - y AS ay", "x2 - x1 AS dx", "y2 - y1 AS dy")
-        .selectExpr("*", "ax * ax + ay * ay AS aa", "ax * dx + ay * dy AS ad", "dx * dx + dy * dy AS dd")
-        .selectExpr("*", "ax * dy - ay * dx AS turn", f"sqrt(greatest(ad * ad - dd * (aa - {squared}), 0)) AS root")
-        .selectExpr("*", "greatest(0, least((-ad - root) / dd, 1)) AS enters", "greatest(0, least((-ad + root) / dd, 1)) AS leaves")
+    met = rings.join(spread(spots.on(CENSUS_PLANE).frame, *spots.keys), "x", "y")
+    # A ring that lies wholly in the circle stays one row, without an edge.
+    edges = met.selectExpr("*", f"inline_outer(if({farthest} <= {radius}, NULL, edges))")
+    residents = F.expr("sum(density * if(x1 IS NULL, surface, in_circle)) AS residents")
+    totals = _with_part_in_circle(edges, radius_m).groupBy(*spots.keys).agg(residents)
+    return spots.attach(sites, totals).withColumn("residents", F.expr(f"if(residents > {_NOISE}, residents, 0D)"))
+
+
+def _with_part_in_circle(edges: DataFrame, radius_m: float) -> DataFrame:
+    """Add ``in_circle``: the signed surface inside the circle of the triangle from its centre to an edge.
+
+    Seen from the centre, the edge is ``a + t * d`` for t from 0 to 1. Between the t at which it
+    ``enters`` and ``leaves`` the circle it bounds a triangle, and before and after it bounds a sector.
+    """
+    squared = double(radius_m**2)
+    angle_before = "atan2(enters * a_cross_d, a_a + enters * a_d)"
+    angle_after = "if(leaves = 1, 0, atan2((1 - leaves) * a_cross_d, a_a + (1 + leaves) * a_d + leaves * d_d))"
+    return (
+        edges.selectExpr("*", "x1 - x AS ax", "y1 - y AS ay", "x2 - x1 AS dx", "y2 - y1 AS dy")
+        .selectExpr(
+            "*",
+            "ax * ax + ay * ay AS a_a",
+            "ax * dx + ay * dy AS a_d",
+            "dx * dx + dy * dy AS d_d",
+            "ax * dy - ay * dx AS a_cross_d",
+        )
+        .selectExpr("*", f"sqrt(greatest(a_d * a_d - d_d * (a_a - {squared}), 0)) AS root")
+        .selectExpr(
+            "*",
+            "greatest(0, least((-a_d - root) / d_d, 1)) AS enters",
+            "greatest(0, least((-a_d + root) / d_d, 1)) AS leaves",
+        )
+        .selectExpr(
+            "*", f"((leaves - enters) * a_cross_d + {squared} * ({angle_before} + {angle_after})) / 2 AS in_circle"
+        )
     )
-    # Along the edge, the stretch from "enters" to "leaves" gives a triangle, and the rest gives sectors.
-    before = "atan2(enters * turn, aa + enters * ad)"
-    after = "if(leaves = 1, 0, atan2((1 - leaves) * turn, aa + (1 + leaves) * ad + leaves * dd))"
-    inside = f"if(x1 IS NULL, surface, ((leaves - enters) * turn + {squared} * ({before} + {after})) / 2)"
-    totals = edges.groupBy(*spots.keys).agg(F.expr(f"sum(density * {inside}) AS residents"))
-    return spots.attach(sites, totals).withColumn("residents", F.expr("if(residents > 1e-6, residents, 0D)"))
 
 
 def _slabs(shapes: DataFrame, facts: list[str]) -> DataFrame:
@@ -112,7 +137,9 @@ def _slabs(shapes: DataFrame, facts: list[str]) -> DataFrame:
         .selectExpr("*", slabs, *geometry.bounds("flatten(polygon)"))
         .selectExpr("*", "explode(sequence(0, slabs - 1)) AS slab")
         .selectExpr(*facts, "polygon", "west", "east", f"{border('slab')} AS south", f"{border('slab + 1')} AS north")
-        .selectExpr("* EXCEPT (polygon)", f"transform(polygon, ring -> filter({geometry.edges('ring')}, {reaching})) AS rings")
+        .selectExpr(
+            "* EXCEPT (polygon)", f"transform(polygon, ring -> filter({geometry.edges('ring')}, {reaching})) AS rings"
+        )
     )
 
 

@@ -11,35 +11,40 @@ from pyspark.sql.types import StructType
 
 from cornerlot.functions.values import double
 from cornerlot.operators.boxes import GROUP, LABEL, VALUE, BoxedPoints, Points
-from cornerlot.operators.partitioning import is_small, lookup_join
+from cornerlot.operators.partitioning import is_small, lookup_join, spread
 from cornerlot.operators.spaces import Surface, as_targets
 from cornerlot.operators.tiles import Tiles, as_points
 from cornerlot.settings import CROWDED_CELL_ROWS
 from cornerlot.storage import Checkpoint, checkpoint
 
+_CELLS_ASKED = 4
 _ARRAY_FUNCTIONS = {"sum": np.add, "min": np.minimum, "bit_or": np.bitwise_or}
 
 
 def pairs_within(
-    probes: DataFrame,
-    targets: DataFrame,
+    probes: Checkpoint,
+    targets: Checkpoint,
     surface: Surface,
     radius: float,
-    *,
+    keys: Sequence[str],
     same: Sequence[str] = (),
-    target_rows: int | None = None,
 ) -> DataFrame:
     """Every probe and target at most ``radius`` apart that agree in ``same``, with their squared gap ``gap2``.
 
     It is one equi-join: a target is filed under its grid cell, and a probe asks the four cells
-    around it. Giving ``target_rows`` lets few targets be broadcast.
+    around it. A side that is small is broadcast, so that the other is only scanned. ``keys`` are the
+    probe columns by which the caller will group the pairs.
     """
-    keys = ["cell", *same]
-    filed = as_targets(surface.in_cell(targets, radius), keep=keys)
-    if is_small(filed, target_rows):
-        # Side by side in the broadcast table, a cell's targets are read without cache misses.
-        filed = filed.sortWithinPartitions(*keys)
-    candidates = lookup_join(surface.around(probes, radius), filed, keys, "inner", lookup_rows=target_rows)
+    on = ["cell", *same]
+    filed = as_targets(surface.in_cell(targets.frame, radius), keep=on)
+    # A broadcast side is sorted first, so that the rows of one cell are read without cache misses.
+    if is_small(filed, targets.rows):
+        asking = surface.around(spread(probes.frame, *keys), radius)
+        candidates = asking.join(F.broadcast(filed.sortWithinPartitions(*on)), on)
+    elif is_small(filed, _CELLS_ASKED * probes.rows):
+        candidates = F.broadcast(surface.around(probes.frame, radius).sortWithinPartitions(*on)).join(filed, on)
+    else:
+        candidates = lookup_join(surface.around(probes.frame, radius), filed, on, "inner")
     pairs = candidates.selectExpr("* EXCEPT (cell)", f"{surface.gap2} AS gap2")
     return pairs.where(f"gap2 <= {double(surface.gap(radius) ** 2)}")
 
@@ -51,7 +56,7 @@ class RadiusSearch:
     tiles instead, where a box of targets that lies wholly in range is counted in one step.
 
     Args:
-        targets: points placed on ``surface``, from a scan or a checkpoint.
+        targets: points placed on ``surface``.
         radii: one or more distances; the greatest limits the search.
         merge: target columns, never NULL, each with the function (sum, min or bit_or) that combines it.
         same: columns in which a probe and a target must agree.
@@ -62,7 +67,7 @@ class RadiusSearch:
 
     def __init__(
         self,
-        targets: DataFrame,
+        targets: Checkpoint,
         surface: Surface,
         radii: Sequence[float],
         merge: Mapping[str, str],
@@ -75,54 +80,52 @@ class RadiusSearch:
             raise ValueError(f"radii must be positive, got {list(radii)}")
         self._surface, self._radii, self._merge = surface, sorted(set(radii)), dict(merge)
         self._same, self._label, self._compared = list(same), label, compared
-        self._reach, self._keys = max(radii), ["cell", *same]
-        self._sparse = targets.select(*surface.axes, *same, *filter(None, (label, compared)), *merge)
+        self._reach, self._cell = max(radii), ["cell", *same]
         self._tiles, self._value_width = None, 2 * self._reach if compared else 0.0
 
-        filed = surface.in_cell(self._sparse, self._reach)
-        sizes = filed.groupBy(*self._keys).count()
-        is_crowded = f"count > {CROWDED_CELL_ROWS.of(targets)}"
-        self._sparse_rows, crowded_cells = sizes.selectExpr(
-            f"coalesce(sum(if({is_crowded}, 0, count)), 0)", f"count_if({is_crowded})"
-        ).first()
-        if crowded_cells:
-            numbered = sizes.where(is_crowded).selectExpr(*self._keys, f"monotonically_increasing_id() AS {GROUP}")
-            self._crowded_cells = checkpoint(numbered)
-            self._sparse = self._in_crowded_cells(filed, "anti").drop("cell")
-            self._tiles = Tiles(self._crowd_members(filed), surface.axes, per_task=1, value_width=self._value_width)
-
-    def neighbours(self, probes: DataFrame) -> DataFrame:
-        """Rows to aggregate: a probe's columns, ``ring`` and the ``near_`` columns of one or more targets.
+        points = targets.frame.select(*surface.axes, *same, *filter(None, (label, compared)), *merge)
+        filed = surface.in_cell(points, self._reach)
+        sizes = filed.groupBy(*self._cell).count()
+        crowded = sizes.where(f"count > {CROWDED_CELL_ROWS.of(points)}")
+        self._crowded_cells = checkpoint(crowded.selectExpr(*self._cell, f"monotonically_increasing_id() AS {GROUP}"))
+        self._sparse = Checkpoint(points, targets.rows)
+        if self._crowded_cells.rows:
+            crowd = self._crowd_members(filed)
+            self._sparse = Checkpoint(self._in_crowded_cells(filed, "anti").drop("cell"), targets.rows - crowd.rows)
+            self._tiles = Tiles(crowd, surface.axes, per_task=1, value_width=self._value_width)
+
+    def neighbours(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
+        """Rows to group by ``keys``: a probe's columns, ``ring`` and the ``near_`` columns of one or more targets.
 
         ``ring`` is the smallest of the radii that holds them. Every target in range of a probe is
         part of exactly one of that probe's rows.
         """
         surface = self._surface
         rings = " ".join(f"WHEN gap2 <= {double(surface.gap(r) ** 2)} THEN {double(r)}" for r in self._radii)
-        pairs = pairs_within(probes, self._sparse, surface, self._reach, same=self._same, target_rows=self._sparse_rows)
+        pairs = pairs_within(probes, self._sparse, surface, self._reach, keys, self._same)
         found = pairs.selectExpr(
-            *probes.columns,
+            *probes.frame.columns,
             f"CASE {rings} END AS ring",
             *[f"near_{name}" for name in (self._label, *self._merge) if name],
             *([f"near_{self._compared} <= {self._compared} AS at_most"] if self._compared else []),
         )
         return found.union(self._in_crowds(probes, found.schema)) if self._tiles else found
 
-    def totals(self, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def totals(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
         """The ``merge`` columns combined over all targets in range, for the probes that have any."""
         combined = [F.expr(f"{function}(near_{name}) AS {name}") for name, function in self._merge.items()]
-        return self.neighbours(probes).groupBy(*keys).agg(*combined)
+        return self.neighbours(probes, keys).groupBy(*keys).agg(*combined)
 
     def _in_crowded_cells(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, self._crowded_cells.frame, self._keys, how, lookup_rows=self._crowded_cells.rows)
+        return lookup_join(rows, self._crowded_cells.frame, self._cell, how, lookup_rows=self._crowded_cells.rows)
 
     def _crowd_members(self, rows: DataFrame) -> Checkpoint:
         value = [f"{self._compared} AS {VALUE}"] if self._compared else []
         return checkpoint(self._in_crowded_cells(rows, "inner").selectExpr("* EXCEPT (cell)", *value))
 
-    def _in_crowds(self, probes: DataFrame, schema: StructType) -> DataFrame:
+    def _in_crowds(self, probes: Checkpoint, schema: StructType) -> DataFrame:
         surface, extents, label, merge = self._surface, self._tiles.extents, self._label, self._merge
-        probe_columns, radii, value_width = probes.columns, np.array(self._radii, dtype=float), self._value_width
+        probe_columns, radii, value_width = probes.frame.columns, np.array(self._radii, float), self._value_width
         rims = np.array([surface.gap(radius) ** 2 for radius in radii])
 
         def route(points: Points) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,4 +150,5 @@ class RadiusSearch:
             }
             return pa.table(columns).select(schema.names)
 
-        return self._tiles.join(self._crowd_members(surface.around(probes, self._reach)), route, compare, schema)
+        beside_crowds = self._crowd_members(surface.around(probes.frame, self._reach))
+        return self._tiles.join(beside_crowds, route, compare, schema)

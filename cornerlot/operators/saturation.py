@@ -1,4 +1,9 @@
-"""Competitor counts over kilometres, where exact pairs are too many, with a guaranteed tolerance."""
+"""Competitor counts over kilometres, where exact pairs are too many, with a guaranteed tolerance.
+
+Stores move to the centres of raster cells, which changes no distance by more than the tolerance.
+In each band of latitude a circle covers one run of cells, whose total is the difference of two
+running counts. The work per occupied cell is thus fixed, however many stores there are.
+"""
 
 import math
 
@@ -8,73 +13,88 @@ from pyspark.sql import functions as F
 from cornerlot.functions.geodesy import EARTH_RADIUS_M
 from cornerlot.functions.values import double
 from cornerlot.operators.cleaning import drop_missing_coordinates
-from cornerlot.operators.partitioning import lookup_join
-from cornerlot.operators.spots import Spots
+from cornerlot.operators.partitioning import lookup_join, spread
+from cornerlot.operators.spots import COORDINATES, Spots
 from cornerlot.storage import checkpoint
 
-_STRIP_CELLS = 64
+# Running counts are kept in strips of this many cells, and every band is a whole number of strips.
+_STRIP = 64
 
-# A strip of running counts takes the room of about this many ordinary rows in a broadcast.
+# A strip takes the room of about this many ordinary rows in a broadcast.
 _ROWS_PER_STRIP = 8
 
 
 def market_saturation(stores: DataFrame, radius_m: float = 5000, tolerance_m: float = 250) -> DataFrame:
-    """Per ``store_id``, ``competitors``: between the exact counts for ``radius_m`` less and plus the tolerance.
-
-    Stores move to the centres of raster cells, which changes no distance by more than the tolerance.
-    In each band of latitude a circle covers one run of cells, whose total is the difference of two
-    running counts. The work per occupied cell is thus fixed, however many stores there are.
-    """
-    bands = math.ceil(math.pi * EARTH_RADIUS_M * math.sqrt(2) / tolerance_m) + 1
-    height, reach = double(math.pi / bands), double(radius_m / EARTH_RADIUS_M)
-    band_latitude = f"((band + 0.5D) * {height} - pi() / 2)"
-    longest_parallel = f"2 * pi() * cos(greatest(abs({band_latitude}) - {height} / 2, 0))"
-    cells = f"{_STRIP_CELLS} * ceil({longest_parallel} / {height} / {_STRIP_CELLS}) AS cells"
-
-    moved = (
-        drop_missing_coordinates(stores)
-        .selectExpr("store_id", "longitude", f"least(floor((latitude + 90) / 180 * {bands}), {bands - 1}) AS band")
-        .selectExpr("*", cells, "pmod(floor(longitude / 360 * cells), cells) AS cell")
-        .selectExpr(
-            "store_id", f"degrees({band_latitude}) AS latitude", "(cell + 0.5D) / cells * 360 AS longitude", "band", "cell"
-        )
-    )
-    raster = Spots(moved, by=["band", "cell"])
-    strips = checkpoint(_running_counts(raster.frame))
-
-    steps = math.floor(radius_m / EARTH_RADIUS_M * bands / math.pi)
-    spare = f"pow(sin({reach} / 2), 2) - pow(sin(({band_latitude} - radians(latitude)) / 2), 2)"
-    sine = f"sqrt(greatest({spare}, 0) / (cos(radians(latitude)) * cos({band_latitude})))"
-    runs = (
-        raster.spread.selectExpr(
-            "latitude", "longitude", f"explode(sequence(greatest(band - {steps}, 0), least(band + {steps}, {bands - 1}))) AS band"
+    """Per ``store_id``, ``competitors``: between the exact counts for ``radius_m`` less and plus the tolerance."""
+    raster = _Raster(tolerance_m)
+    moved = raster.to_centres(drop_missing_coordinates(stores).select("store_id", *COORDINATES))
+    occupied = Spots(moved, band="min(band)", cell="min(cell)")
+    strips = checkpoint(_running_counts(occupied.frame))
+    runs = raster.runs_in_circle(spread(occupied.frame, *COORDINATES), radius_m)
+    met = lookup_join(_cut_at_strips(runs), strips.frame, ["strip"], "inner", lookup_rows=strips.rows * _ROWS_PER_STRIP)
+    counts = met.groupBy(*COORDINATES).agg(F.expr("sum(before[to_cell] - before[from_cell]) - 1 AS competitors"))
+    return occupied.attach(moved, counts).select("store_id", "competitors")
+
+
+class _Raster:
+    """Bands of latitude from the south pole up, each cut into cells whose diagonal is within the tolerance."""
+
+    def __init__(self, tolerance_m: float):
+        self._bands = math.ceil(math.pi * EARTH_RADIUS_M * math.sqrt(2) / tolerance_m) + 1
+        height = double(math.pi / self._bands)
+        self._middle = f"((band + 0.5D) * {height} - pi() / 2)"
+        longest_parallel = f"2 * pi() * cos(greatest(abs({self._middle}) - {height} / 2, 0))"
+        self._cells = f"{_STRIP} * ceil({longest_parallel} / {height} / {_STRIP}) AS cells"
+
+    def to_centres(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``band`` and ``cell``, and move it to the centre of that cell."""
+        return (
+            points.selectExpr("*", f"least(floor((latitude + 90) / 180 * {self._bands}), {self._bands - 1}) AS band")
+            .selectExpr("*", self._cells)
+            .selectExpr("*", "pmod(floor(longitude / 360 * cells), cells) AS cell")
+            .withColumn("latitude", F.expr(f"degrees({self._middle})"))
+            .withColumn("longitude", F.expr("(cell + 0.5D) / cells * 360"))
         )
-        .selectExpr("*", cells, f"asin(least({sine}, 1)) / pi() AS turns")
-        .selectExpr("*", "ceil((longitude / 360 - turns) * cells - 0.5D) AS first")
-        .selectExpr("*", "if(turns < 0.5D, floor((longitude / 360 + turns) * cells - 0.5D), first + cells - 1) AS last")
-        .selectExpr("*", f"explode(sequence(first - pmod(first, {_STRIP_CELLS}), greatest(first, last), {_STRIP_CELLS})) AS start")
-        .selectExpr(
-            "latitude",
-            "longitude",
-            f"{_strip('pmod(start, cells)')} AS strip",
-            "int(greatest(first - start, 0)) AS from_cell",
-            f"int(least(last + 1 - start, {_STRIP_CELLS})) AS to_cell",
+
+    def runs_in_circle(self, centres: DataFrame, radius_m: float) -> DataFrame:
+        """For each centre and each band that its circle reaches, the ``first`` and ``last`` cell inside it.
+
+        Cell numbers run on past the end of the band; around a pole a run is the whole band.
+        """
+        reach = radius_m / EARTH_RADIUS_M
+        steps = math.floor(reach * self._bands / math.pi)
+        bands = f"sequence(greatest(band - {steps}, 0), least(band + {steps}, {self._bands - 1}))"
+        # The haversine formula, solved for the difference in longitude.
+        spare = f"{double(math.sin(reach / 2) ** 2)} - pow(sin(({self._middle} - radians(latitude)) / 2), 2)"
+        sine = f"sqrt(greatest({spare}, 0) / (cos(radians(latitude)) * cos({self._middle})))"
+        last = "if(turns < 0.5D, floor((longitude / 360 + turns) * cells - 0.5D), first + cells - 1)"
+        return (
+            centres.selectExpr(*COORDINATES, f"explode({bands}) AS band")
+            .selectExpr("*", self._cells, f"asin(least({sine}, 1)) / pi() AS turns")
+            .selectExpr("*", "ceil((longitude / 360 - turns) * cells - 0.5D) AS first")
+            .selectExpr("*", f"{last} AS last")
         )
-    )
-    met = lookup_join(runs, strips.frame, ["strip"], "inner", lookup_rows=strips.rows * _ROWS_PER_STRIP)
-    counts = met.groupBy("latitude", "longitude").agg(F.expr("sum(before[to_cell] - before[from_cell]) - 1 AS competitors"))
-    keyed = raster.frame.drop("weight").join(counts, ["latitude", "longitude"])
-    return raster.attach(moved, keyed).select("store_id", "competitors")
 
 
-def _strip(cell: str) -> str:
-    return f"shiftleft(band, 32) + {cell} div {_STRIP_CELLS}"
+def _strip_of(cell: str) -> str:
+    return f"shiftleft(band, 32) + {cell} div {_STRIP} AS strip"
+
+
+def _running_counts(occupied: DataFrame) -> DataFrame:
+    """Per occupied strip, the array ``before`` of the number of its stores west of each cell."""
+    strips = occupied.groupBy(F.expr(_strip_of("cell"))).agg(
+        F.expr(f"collect_list(struct(cell % {_STRIP} AS place, weight)) AS members")
+    )
+    west_of = "aggregate(members, 0L, (total, member) -> total + if(member.place < place, member.weight, 0))"
+    return strips.selectExpr("strip", f"transform(sequence(0, {_STRIP}), place -> {west_of}) AS before")
 
 
-def _running_counts(raster: DataFrame) -> DataFrame:
-    """Per occupied strip of a band, the array ``before`` of the number of stores west of each of its cells."""
-    occupied = raster.groupBy(F.expr(f"{_strip('cell')} AS strip")).agg(
-        F.expr(f"collect_list(struct(cell % {_STRIP_CELLS} AS place, weight)) AS occupied")
+def _cut_at_strips(runs: DataFrame) -> DataFrame:
+    """Each run as one piece per strip, from ``from_cell`` up to but not including ``to_cell``."""
+    starts = f"sequence(first - pmod(first, {_STRIP}), greatest(first, last), {_STRIP})"
+    return runs.selectExpr("*", f"explode({starts}) AS start").selectExpr(
+        *COORDINATES,
+        _strip_of("pmod(start, cells)"),
+        "int(greatest(first - start, 0)) AS from_cell",
+        f"int(least(last + 1 - start, {_STRIP})) AS to_cell",
     )
-    west_of = "aggregate(occupied, 0L, (total, one) -> total + if(one.place < place, one.weight, 0))"
-    return occupied.selectExpr("strip", f"transform(sequence(0, {_STRIP_CELLS}), place -> {west_of}) AS before")

@@ -38,7 +38,7 @@ def expansion_plan(
         lambda: Spots(candidates.where("city IS NOT NULL"), by=["city"], candidate_id="min(candidate_id)"),
         lambda: checkpoint(resident_points(areas).where("residents > 0")),
     )
-    links = pairs_within(spots.probes(plane, "candidate_id"), homes.frame, plane, radius_m, target_rows=homes.rows)
+    links = pairs_within(spots.on(plane, "candidate_id"), homes, plane, radius_m, ["candidate_id"])
     uncovered = checkpoint(links.drop("latitude", "longitude", "gap2")).frame
     chosen = []
     for pick_no in range(1, picks + 1):
@@ -50,7 +50,9 @@ def expansion_plan(
         picked = best.frame.selectExpr("city", "x AS pick_x", "y AS pick_y")
         uncovered = (
             lookup_join(uncovered, picked, ["city"], "inner", lookup_rows=best.rows)
-            .where(f"(pick_x - near_x) * (pick_x - near_x) + (pick_y - near_y) * (pick_y - near_y) > {double(radius_m**2)}")
+            .where(
+                f"(pick_x - near_x) * (pick_x - near_x) + (pick_y - near_y) * (pick_y - near_y) > {double(radius_m**2)}"
+            )
             .drop("pick_x", "pick_y")
         )
     covered = "sum(gain) OVER (PARTITION BY city ORDER BY pick_no) AS covered_population"
@@ -72,14 +74,14 @@ def spaced_shortlist(
     spots, homes = concurrently(
         candidates.sparkSession,
         lambda: Spots(sites, id="min(candidate_id)"),
-        lambda: checkpoint(resident_points(areas)).frame,
+        lambda: checkpoint(resident_points(areas)),
     )
     search = RadiusSearch(homes, CENSUS_PLANE, [radius_m], {"residents": "sum"})
-    reached = spots.frame.join(search.totals(spots.probes(CENSUS_PLANE, "id"), ["id"]), "id", "left")
+    reached = spots.frame.join(search.totals(spots.on(CENSUS_PLANE, "id"), ["id"]), "id", "left")
     ranked = checkpoint(GLOBE.place(reached.selectExpr(*spots.keys, "id", "coalesce(residents, 0D) AS residents")))
 
     accepted = _accept_in_order(ranked, spacing_m)
-    rivals = pairs_within(ranked.frame, accepted.frame, GLOBE, spacing_m, target_rows=accepted.rows)
+    rivals = pairs_within(ranked, accepted, GLOBE, spacing_m, spots.keys)
     earliest = keep_first(rivals, spots.keys, ["near_residents DESC", "near_id"])
     return spots.attach(sites, earliest.select(*spots.keys, "residents", "near_id")).selectExpr(
         "candidate_id", "residents", "near_id = candidate_id AS accepted", "nullif(near_id, candidate_id) AS blocked_by"
@@ -96,7 +98,7 @@ def _accept_in_order(undecided: Checkpoint, spacing_m: float) -> Checkpoint:
     for pass_no in itertools.count():
         accepted = checkpoint(_sweep_blocks(undecided, spacing_m, shift=pass_no * 0.382 % 1))
         passes.append(accepted)
-        decided = pairs_within(undecided.frame, accepted.frame, GLOBE, spacing_m, target_rows=accepted.rows)
+        decided = pairs_within(undecided, accepted, GLOBE, spacing_m, ["id"])
         undecided = checkpoint(undecided.frame.join(decided, "id", "anti"))
         if not undecided.rows:
             break

@@ -48,5 +48,7 @@ def with_centroids(areas: DataFrame, plane: Plane = CENSUS_PLANE) -> DataFrame:
     """Replace ``geojson`` by the area-weighted centroid ``x``, ``y`` and ``area_sqkm``, NULL if it encloses nothing."""
     keep = [quoted(name) for name in areas.columns if name != "geojson"]
     surface = f"if(sum(sense * surface) > {SMALLEST_SURFACE}, sum(sense * surface), NULL)"
-    figures = [f"sum(sense * mx) / {surface} AS x", f"sum(sense * my) / {surface} AS y", f"{surface} / 1e6 AS area_sqkm"]
+    figures = [
+        f"sum(sense * mx) / {surface} AS x", f"sum(sense * my) / {surface} AS y", f"{surface} / 1e6 AS area_sqkm"
+    ]
     return measured_rings(areas, plane).groupBy(*keep).agg(*map(F.expr, figures))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import is_located, quoted
-from cornerlot.operators.partitioning import hot_keys, lookup_join, spread
+from cornerlot.operators.partitioning import hot_keys, lookup_join
 from cornerlot.operators.spaces import Surface
 from cornerlot.settings import HOT_KEY_ROWS
 from cornerlot.storage import Checkpoint, checkpoint
@@ -19,7 +19,6 @@ class Spots:
 
     A spot has a ``weight``, its number of rows, and one column for each SQL aggregate in ``measures``.
     A geocoder's fallback point that holds a third of all stores is thus a single row in every search.
-    ``frame`` holds the spots as stored, and ``spread`` the same rows dealt over all cores.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str] = (), **measures: str):
@@ -32,20 +31,11 @@ class Spots:
         )
         self.frame = stored.frame.where(is_located())
         self.count = stored.measured["located"]
-        self.spread = spread(self.frame, *self.keys)
         is_skewed = stored.measured["heaviest"] > HOT_KEY_ROWS.of(rows)
         self._salts = hot_keys(stored.frame, self.keys, "weight") if is_skewed else {}
 
-    def targets(self, surface: Surface) -> DataFrame:
-        """The spots as the targets of a radius search."""
-        return surface.place(self.frame)
-
-    def probes(self, surface: Surface, *measures: str) -> DataFrame:
-        """The keys and the named measures as the probes of a radius search."""
-        return surface.place(self.spread.select(*self.keys, *measures))
-
-    def counted(self, surface: Surface, *measures: str) -> Checkpoint:
-        """The keys and the named measures as points for either side of a nearest-neighbour search."""
+    def on(self, surface: Surface, *measures: str) -> Checkpoint:
+        """The keys and the named measures, as points on ``surface`` for either side of a search."""
         return Checkpoint(surface.place(self.frame.select(*self.keys, *measures)), self.count)
 
     def attach(self, rows: DataFrame, *features: DataFrame) -> DataFrame:

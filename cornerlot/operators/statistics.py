@@ -55,7 +55,9 @@ def outcomes_by_decile(sites: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def quantiles_by_city(sites: DataFrame, features: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def quantiles_by_city(
+    sites: DataFrame, features: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Sketched quantiles of each feature per city and, with a NULL city, overall."""
     shares = ", ".join(double(percent / 100) for percent in percents)
     values = feature_values(sites, features, "city").where("value IS NOT NULL")
@@ -64,4 +66,6 @@ def quantiles_by_city(sites: DataFrame, features: Sequence[str], percents: Seque
         F.expr(f"percentile_approx(value, array({shares}), {_QUANTILE_ACCURACY}) AS estimates"),
     )
     each = ", ".join(f"{percent}, present_count, estimates[{place}]" for place, percent in enumerate(percents))
-    return sketched.selectExpr("city", "feature", f"stack({len(percents)}, {each}) AS (percent_no, present_count, estimate)")
+    return sketched.selectExpr(
+        "city", "feature", f"stack({len(percents)}, {each}) AS (percent_no, present_count, estimate)"
+    )

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -29,6 +29,9 @@ _FEWEST_SAMPLES_PER_TILE = 8
 # Given probes, the probe and tile of every visit, and each probe's reach.
 Router = Callable[[Points], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+# The name of a column that numbers the pieces of a tile, and how many pieces each tile has.
+Pieces = tuple[str, np.ndarray]
+
 
 def as_points(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> dict[str, np.ndarray]:
     """The columns of ``rows`` that locate a point."""
@@ -93,16 +96,11 @@ class Tiles:
         routed = spread(frame) if tasks > 1 else frame
         visitors = routed.mapInArrow(add_visits, StructType([*frame.schema, StructField("reach", DoubleType()), _TILE]))
 
-        def grouped(side: DataFrame, dealt: tuple[str, np.ndarray], repeated: tuple[str, np.ndarray]):
-            keyed = side.selectExpr(
-                "*",
-                f"int(pmod(xxhash64(*), {_per_tile(dealt[1])})) AS {dealt[0]}",
-                f"explode(sequence(0, {_per_tile(repeated[1])} - 1)) AS {repeated[0]}",
-            )
-            return keyed.repartition(tasks, "tile", "copy", "shard").groupBy("tile", "copy", "shard")
-
-        by_copy, by_shard = ("copy", copies), ("shard", shards)
-        meetings = grouped(visitors, by_copy, by_shard).cogroup(grouped(self._tiled, by_shard, by_copy))
+        # With all probes in the sample, as in a small batch of a stream, unvisited tiles need not be shuffled.
+        is_exact = len(sample[axes[0]]) == probes.rows
+        targets = self._tiled.where(f"{_per_tile(copies)} > 0") if is_exact else self._tiled
+        copy, shard = ("copy", np.maximum(copies, 1)), ("shard", np.maximum(shards, 1))
+        meetings = _grouped(visitors, tasks, copy, shard).cogroup(_grouped(targets, tasks, shard, copy))
         return meetings.applyInArrow(_skipping_empty(compare, schema), schema)
 
     def _sample(self, points: Checkpoint, tiles: int) -> dict[str, np.ndarray]:
@@ -126,10 +124,18 @@ class Tiles:
         )
 
 
+def _grouped(side: DataFrame, tasks: int, dealt: Pieces, repeated: Pieces) -> GroupedData:
+    """Each row in one of its tile's ``dealt`` pieces and in all of its ``repeated`` ones."""
+    keyed = side.selectExpr(
+        "*",
+        f"int(pmod(xxhash64(*), {_per_tile(dealt[1])})) AS {dealt[0]}",
+        f"explode(sequence(0, {_per_tile(repeated[1])} - 1)) AS {repeated[0]}",
+    )
+    return keyed.repartition(tasks, "tile", "copy", "shard").groupBy("tile", "copy", "shard")
+
+
 def _per_tile(counts: np.ndarray) -> str:
-    """An expression for the count of a row's tile, which is at least 1."""
-    entries = ", ".join(f"{tile}L, {int(counts[tile])}" for tile in np.flatnonzero(counts > 1))
-    return f"coalesce(try_element_at(map({entries}), tile), 1)" if entries else "1"
+    return f"array({', '.join(str(int(count)) for count in counts)})[tile]"
 
 
 def _skipping_empty(compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType):

@@ -31,11 +31,11 @@ class StopFinder:
     def __init__(self, stops: DataFrame):
         spots = Spots(located_stops(stops))
         self.count = spots.count
-        self._search = NearestSearch(spots.counted(GLOBE), GLOBE)
+        self._search = NearestSearch(spots.on(GLOBE), GLOBE)
 
     def distances(self, spots: Spots) -> DataFrame:
         """The unrounded ``nearest_transit_distance_m`` of each spot; no rows if there is no stop."""
-        nearest = self._search.search(spots.counted(GLOBE), spots.keys)
+        nearest = self._search.search(spots.on(GLOBE), spots.keys)
         return nearest.selectExpr(*spots.keys, f"distance AS {TRANSIT_DISTANCE}")
 
 
@@ -49,8 +49,8 @@ def nearest_distance(stores: DataFrame, stops: DataFrame) -> DataFrame:
 def distances_at_the_time(spots: Spots, stops: DataFrame) -> DataFrame:
     """For spots that are also keyed by the instant ``since``, the distance to the closest stop added by then."""
     stop_spots = Spots(located_stops(stops, "added_at"), since="min(unix_micros(added_at))")
-    search = NearestSearch(stop_spots.counted(GLOBE, "since"), GLOBE, since="since")
-    return search.search(spots.counted(GLOBE), spots.keys).selectExpr(*spots.keys, f"distance AS {TRANSIT_DISTANCE}")
+    search = NearestSearch(stop_spots.on(GLOBE, "since"), GLOBE, since="since")
+    return search.search(spots.on(GLOBE), spots.keys).selectExpr(*spots.keys, f"distance AS {TRANSIT_DISTANCE}")
 
 
 def transit_access(stores: DataFrame, stops: DataFrame) -> DataFrame:
@@ -68,18 +68,22 @@ def transit_access(stores: DataFrame, stops: DataFrame) -> DataFrame:
     def within_walk() -> DataFrame:
         # Agencies are bits in words of 64, so that a set of them can be merged before it is counted.
         served = lookup_join(stops, agencies.frame, ["agency"], "inner", lookup_rows=agencies.rows)
-        facts = served.selectExpr(*COORDINATES, "bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS bits", "0L AS stops")
+        facts = served.selectExpr(
+            *COORDINATES, "bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS bits", "0L AS stops"
+        )
         facts = facts.union(stop_spots.frame.selectExpr(*COORDINATES, "0L", "0L", "1L"))
-        targets = Spots(facts, by=["word"], bits="bit_or(bits)", stops="sum(stops)").targets(GLOBE)
-        search = RadiusSearch(targets, GLOBE, [SHORT_WALK_M, LONG_WALK_M], {"stops": "sum", "bits": "bit_or"}, label="word")
-        per_word = search.neighbours(spots.probes(GLOBE)).groupBy(*COORDINATES, "near_word").agg(
+        targets = Spots(facts, by=["word"], bits="bit_or(bits)", stops="sum(stops)").on(GLOBE, "bits", "stops")
+        search = RadiusSearch(
+            targets, GLOBE, [SHORT_WALK_M, LONG_WALK_M], {"stops": "sum", "bits": "bit_or"}, label="word"
+        )
+        per_word = search.neighbours(spots.on(GLOBE), spots.keys).groupBy(*COORDINATES, "near_word").agg(
             F.expr(f"sum(if(ring <= {SHORT_WALK_M}, near_stops, 0)) AS stops_400m"),
             F.expr("sum(near_stops) AS stops_800m"),
             F.expr("bit_count(bit_or(near_bits)) AS agencies_800m"),
         )
         return per_word.groupBy(*COORDINATES).agg(*[F.expr(f"sum({name}) AS {name}") for name in _ACCESS_COUNTS])
 
-    features = concurrently(spark, lambda: _closest_stop(spots, stop_spots.counted(GLOBE, "stop_id")), within_walk)
+    features = concurrently(spark, lambda: _closest_stop(spots, stop_spots.on(GLOBE, "stop_id")), within_walk)
     counts = [f"coalesce({name}, 0) AS {name}" for name in _ACCESS_COUNTS]
     return spots.attach(stores, *features).selectExpr("store_id", "stop_id", "distance_m", *counts)
 
@@ -94,12 +98,14 @@ def nearly_nearest_stop(stores: DataFrame, stops: DataFrame, tolerance_m: float
     cubes = {f"cube_{axis}": F.expr(f"floor({axis} / {double(tolerance_m / 3**0.5)})") for axis in GLOBE.axes}
     thinned = keep_first(GLOBE.place(located_stops(stops, "stop_id")).withColumns(cubes), list(cubes), ["stop_id"])
     spots, kept = concurrently(
-        stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(thinned.select("stop_id", "latitude", "longitude"))
+        stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(
+            thinned.select("stop_id", "latitude", "longitude")
+        )
     )
     closest = _closest_stop(spots, kept.map(GLOBE.place))
     return spots.attach(stores, closest).select("store_id", "stop_id", "distance_m")
 
 
 def _closest_stop(spots: Spots, stops: Checkpoint) -> DataFrame:
-    nearest = NearestSearch(stops, GLOBE, tie_break="stop_id").search(spots.counted(GLOBE), spots.keys)
+    nearest = NearestSearch(stops, GLOBE, tie_break="stop_id").search(spots.on(GLOBE), spots.keys)
     return nearest.selectExpr(*spots.keys, "near_stop_id AS stop_id", "distance AS distance_m")

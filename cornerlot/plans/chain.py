@@ -37,7 +37,9 @@ class SiteChain:
     ``<stage>.json``. A half-written output is therefore never read.
     """
 
-    def __init__(self, spark: SparkSession, pages: str, responses: str, feeds: Sequence[str], extract: str, folder: str):
+    def __init__(
+        self, spark: SparkSession, pages: str, responses: str, feeds: Sequence[str], extract: str, folder: str
+    ):
         self._spark, self._folder = spark, folder
         self._inputs = {"pages": pages, "responses": responses, "feeds": list(feeds), "extract": extract}
 

@@ -52,7 +52,9 @@ def merge_crawl(table: KeyedTable, listings: DataFrame) -> DataFrame:
         *[f"coalesce(new.{name}, old.{name}) AS {name}" for name in _CRAWLED],
         f"CASE WHEN old IS NULL THEN 'inserted' WHEN {changed} THEN 'updated' ELSE 'unchanged' END AS outcome",
     )
-    result = checkpoint(label_success(merged).select(*_STORE_COLUMNS, "outcome"), changes="count_if(outcome != 'unchanged')")
+    result = checkpoint(
+        label_success(merged).select(*_STORE_COLUMNS, "outcome"), changes="count_if(outcome != 'unchanged')"
+    )
     if result.measured["changes"]:
         table.upsert(result.frame.where("outcome != 'unchanged'").drop("outcome"))
     return result.frame

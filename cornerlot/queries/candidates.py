@@ -19,7 +19,9 @@ def candidate_site_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located candidate's chance of success under a logistic baseline trained on the existing stores."""
     market, candidates = standing_market(spark, data_dir), load(spark, data_dir, "candidate_sites")
-    return score_candidates(market, candidates, new_folder(spark, "scores")).select("candidate_id", "city", "probability")
+    return score_candidates(market, candidates, new_folder(spark, "scores")).select(
+        "candidate_id", "city", "probability"
+    )
 
 
 def overlap_weighted_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ served AS (
     SELECT homes.*, count(store_id) AS store_count, residents / (store_count + 1) AS residents_per_store
     FROM homes LEFT JOIN (SELECT area_id, store_id FROM {_LINKS}) USING (area_id)
     GROUP BY region_code, homes.area_id, residents)
-SELECT region_code, (row_number() OVER (PARTITION BY region_code ORDER BY residents_per_store DESC, area_id))::INT AS rank_no,
+SELECT region_code,
+       (row_number() OVER (PARTITION BY region_code ORDER BY residents_per_store DESC, area_id))::INT AS rank_no,
        area_id, residents, store_count, residents_per_store
 FROM served QUALIFY rank_no <= 10
 """

@@ -88,7 +88,9 @@ def refresh_competition_features(spark: SparkSession, data_dir: str) -> DataFram
     """Stored competition features after and before merging in a week's new stores and stops."""
     stores, stops = _stores_and_stops(spark, data_dir)
     table = maintenance.store_table(spark, new_folder(spark, "competition"))
-    maintenance.seed_competition(table, stores.where(f"listed_at < {REFRESH_FROM}"), stops.where(f"added_at < {REFRESH_FROM}"))
+    maintenance.seed_competition(
+        table, stores.where(f"listed_at < {REFRESH_FROM}"), stops.where(f"added_at < {REFRESH_FROM}")
+    )
     previous = table.read().selectExpr(
         "store_id", f"{COMPETITOR_COUNT} AS previous_count", f"{TRANSIT_DISTANCE} AS previous_distance_m"
     )

@@ -67,7 +67,8 @@ walkable AS (
            count(DISTINCT (b.latitude, b.longitude)) FILTER (stop_id IS NOT NULL) AS stops_800m,
            count(DISTINCT agency) AS agencies_800m
     FROM {LOCATED_STORES} a LEFT JOIN {STOPS} b ON {within(800)} GROUP BY store_id)
-SELECT store_id, stop_id, distance_m, stops_400m, stops_800m, agencies_800m FROM walkable LEFT JOIN closest USING (store_id)
+SELECT store_id, stop_id, distance_m, stops_400m, stops_800m, agencies_800m
+FROM walkable LEFT JOIN closest USING (store_id)
 """
 
 COMPETITION_AT_LISTING = f"""

@@ -5,7 +5,8 @@ from cornerlot.queries.shared_sql import LOCATED_STORES, STORES
 _PAGES = """(
     SELECT *, try_cast(nullif(body, '') AS JSON) AS reply,
            from_json(reply, '{"businesses": [{"name": "VARCHAR", "rating": "DOUBLE",
-                              "coordinates": {"latitude": "DOUBLE", "longitude": "DOUBLE"}}]}').businesses AS businesses,
+                              "coordinates": {"latitude": "DOUBLE", "longitude": "DOUBLE"}}]}').businesses
+               AS businesses,
            CASE WHEN status IS DISTINCT FROM 200 THEN 'failed' WHEN reply IS NULL THEN 'malformed'
                 WHEN len(businesses) > 0 THEN 'good' ELSE 'empty' END AS outcome
     FROM (SELECT DISTINCT * FROM listing_pages))"""
@@ -30,7 +31,8 @@ _SPOT = "(PARTITION BY latitude, longitude ORDER BY city_rank, search_id, page,
 
 ANSWERS = """(
     SELECT latitude, longitude, response_id, fetched_at,
-           [one FOR one IN ['neighbourhood', 'suburb', 'quarter', 'city_district'] IF (address ->> one) <> ''][1] AS origin,
+           [one FOR one IN ['neighbourhood', 'suburb', 'quarter', 'city_district']
+            IF (address ->> one) <> ''][1] AS origin,
            address ->> origin AS neighbourhood_name
     FROM (SELECT DISTINCT *, try_cast(nullif(body, '') AS JSON) -> 'address' AS address FROM geocoder_responses
           WHERE status = 200 AND isfinite(latitude) AND isfinite(longitude)))"""

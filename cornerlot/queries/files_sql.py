@@ -22,7 +22,8 @@ def _field(*labels: str) -> str:
 
 
 def _number(field: str) -> str:
-    return rf"if(regexp_full_match({field}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), try_cast({field} AS DOUBLE), NULL)"
+    decimal = r"' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'"
+    return f"if(regexp_full_match({field}, {decimal}), try_cast({field} AS DOUBLE), NULL)"
 
 
 def _text(label: str) -> str:

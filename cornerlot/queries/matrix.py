@@ -35,7 +35,9 @@ def encode_with_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, newer = earlier_and_newer_sites(spark, data_dir)
     folder = new_folder(spark, "matrix")
     Encoder.fit(with_known_neighbourhood(earlier)).save(spark, f"{folder}/encoder")
-    rows = write_parquet(matrix.matrix_rows(newer, Encoder.load(spark, f"{folder}/encoder"), ["site_id"]), f"{folder}/matrix")
+    rows = write_parquet(
+        matrix.matrix_rows(newer, Encoder.load(spark, f"{folder}/encoder"), ["site_id"]), f"{folder}/matrix"
+    )
     return rows.drop("features", "y_regression", "y_classification")
 
 

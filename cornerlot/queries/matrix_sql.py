@@ -34,13 +34,15 @@ def _size(column: str, fitted: str = "true") -> str:
 
 
 def _slot(column: str, fitted: str = "true") -> str:
-    categories = f"(SELECT list(DISTINCT {column} ORDER BY {column}) FROM {SITES} WHERE {fitted} AND {column} IS NOT NULL)"
-    return f"list_position({categories}, site.{column}) - 1"
+    categories = f"SELECT list(DISTINCT {column} ORDER BY {column}) FROM {SITES} WHERE {fitted}"
+    return f"list_position(({categories} AND {column} IS NOT NULL), site.{column}) - 1"
 
 
 def _encoded(fitted: str) -> str:
     return f"""
-    site_id, {_size('city', fitted)} + 7 + {_size('neighbourhood', fitted)} AS width, {_slot('city', fitted)} AS city_slot,
+    site_id, {_size('city', fitted)} + 7 + {
+        _size('neighbourhood', fitted)
+    } AS width, {_slot('city', fitted)} AS city_slot,
     {', '.join(f'{_z(name, fitted)} AS z_{name}' for name in NUMBERS)},
     {_size('city', fitted)} + 7 + {_slot('neighbourhood', fitted)} AS neighbourhood_slot"""
 

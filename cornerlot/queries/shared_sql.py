@@ -70,7 +70,8 @@ VERTICES = """(
         FROM shapes),
     polygons AS (SELECT area_id, generate_subscripts(parts, 1) AS part_no, unnest(parts) AS part FROM typed),
     rings AS (SELECT area_id, part_no, generate_subscripts(part, 1) AS ring_no, unnest(part) AS ring FROM polygons),
-    points AS (SELECT area_id, part_no, ring_no, generate_subscripts(ring, 1) AS place, unnest(ring) AS point FROM rings)
+    points AS (
+        SELECT area_id, part_no, ring_no, generate_subscripts(ring, 1) AS place, unnest(ring) AS point FROM rings)
     SELECT area_id, part_no, ring_no, place, point[1] AS longitude, point[2] AS latitude FROM points)"""
 
 CENTROIDS = f"""(

@@ -34,7 +34,8 @@ DISTINCT_STOP_COORDINATES = f"SELECT DISTINCT latitude, longitude FROM {STOPS}"
 ROW_NUMBERS = "SELECT store_id, row_number() OVER (ORDER BY listed_at, store_id) - 1 AS source_row_id FROM stores"
 
 MISPLACED_STORES = f"""
-WITH centres AS (SELECT city, median(latitude) AS latitude, median(longitude) AS longitude FROM {_LOCATED} GROUP BY city),
+WITH centres AS (
+    SELECT city, median(latitude) AS latitude, median(longitude) AS longitude FROM {_LOCATED} GROUP BY city),
 measured AS (SELECT store_id, {METRES} AS distance_m FROM {_LOCATED} a JOIN centres b USING (city))
 SELECT store_id, city,
        CASE WHEN distance_m IS NULL THEN 'missing' WHEN latitude = 0 AND longitude = 0 THEN 'zero'
@@ -46,7 +47,8 @@ FROM stores LEFT JOIN measured USING (store_id) QUALIFY problem IS NOT NULL
 
 DUPLICATE_STORES = f"""
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT a.store_id AS id, b.store_id AS other FROM {_LOCATED} a JOIN {_LOCATED} b ON a.brand = b.brand AND {within(50)}),
+    SELECT a.store_id AS id, b.store_id AS other
+    FROM {_LOCATED} a JOIN {_LOCATED} b ON a.brand = b.brand AND {within(50)}),
 {_GROUPS}
 SELECT store_id, coalesce(root, store_id) AS business_id, count(*) OVER (PARTITION BY business_id) AS entries
 FROM stores LEFT JOIN roots ON id = store_id

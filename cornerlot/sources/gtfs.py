@@ -80,7 +80,9 @@ def feed_verdicts(records: DataFrame) -> DataFrame:
         "located_records": f"sum(if({is_located()}, records, 0))",
         "distinct_stops": f"count_if({is_located()})",
     }
-    counted = per_spot.groupBy(*feed).agg(*[F.expr(f"if(problem IS NULL, {sql}, NULL) AS {n}") for n, sql in counts.items()])
+    counted = per_spot.groupBy(*feed).agg(
+        *[F.expr(f"if(problem IS NULL, {sql}, NULL) AS {n}") for n, sql in counts.items()]
+    )
     verdict = "coalesce(problem, if(located_records = 0, 'no_located_rows', 'ok')) AS verdict"
     return counted.selectExpr("feed_id", "source_name", verdict, *counts)
 

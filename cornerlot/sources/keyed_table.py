@@ -1,6 +1,5 @@
 """A Parquet table that can be updated by key, and that readers see either before or after an update."""
 
-import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -60,7 +59,7 @@ class KeyedTable:
         write_json(self._spark, f"{self._folder}/commits/{version:012d}.json", commit)
 
     def _last_commit(self) -> dict | None:
-        newest_first = sorted(matching_paths(self._spark, f"{self._folder}/commits/*.json"), key=posixpath.basename)[::-1]
+        newest_first = matching_paths(self._spark, f"{self._folder}/commits/*.json")
         return next(filter(None, (read_json(self._spark, path) for path in newest_first)), None)
 
     def _layers(self, commit: dict) -> DataFrame:

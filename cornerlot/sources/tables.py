@@ -89,4 +89,4 @@ def write_parquet(frame: DataFrame, location: str) -> DataFrame:
 
 
 def _holds(spark: SparkSession, location: str, suffix: str) -> bool:
-    return location.rstrip("/").lower().endswith(suffix) or bool(matching_paths(spark, f"{location}/*{suffix}"))
+    return location.rstrip("/").lower().endswith(suffix) or any(matching_paths(spark, f"{location}/*{suffix}"))

@@ -97,10 +97,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

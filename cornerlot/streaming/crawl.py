@@ -72,7 +72,9 @@ class ListingGeocodeJoin(StreamJob):
             "response_id", "neighbourhood_name", *COORDINATES, "unix_micros(fetched_at) AS answered"
         )
         # With the clock hour in the key, a busy spot's rows spread over time and meet only their own two hours.
-        asking = listings.selectExpr("*", f"explode(array({_hour('listed')}, {_hour('listed')} + {_HOUR_MICROS})) AS hour")
+        asking = listings.selectExpr(
+            "*", f"explode(array({_hour('listed')}, {_hour('listed')} + {_HOUR_MICROS})) AS hour"
+        )
         pairs = asking.join(answers.selectExpr("*", f"{_hour('answered')} AS hour"), [*COORDINATES, "hour"])
         in_time = pairs.where(f"answered - listed BETWEEN 0 AND {_HOUR_MICROS}")
         return in_time.select(*_LISTING, "response_id", "store_name", "neighbourhood_name").unionByName(

@@ -28,10 +28,14 @@ def replay(job: StreamJob, history: Mapping[str, DataFrame], deliveries: int = 3
     on from the same inboxes afterwards.
     """
     inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
-    plans = concurrently(job.spark, *[partial(_cut, history[name], ARRIVAL_COLUMNS[name], deliveries) for name in job.inputs])
+    plans = concurrently(
+        job.spark, *[partial(_cut, history[name], ARRIVAL_COLUMNS[name], deliveries) for name in job.inputs]
+    )
     partitions = task_count(history[job.inputs[0]], sum(rows for rows, _ in plans))
     for number in range(deliveries):
-        writers = [partial(parts[number].write.parquet, inboxes[name], "append") for name, (_, parts) in zip(job.inputs, plans)]
+        writers = [
+            partial(parts[number].write.parquet, inboxes[name], "append") for name, (_, parts) in zip(job.inputs, plans)
+        ]
         concurrently(job.spark, *writers)
         job.start(inboxes, state_partitions=partitions).awaitTermination()
     return job.result()

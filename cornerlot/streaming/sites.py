@@ -16,6 +16,7 @@ from cornerlot.session import concurrently
 from cornerlot.sources.csv_text import delivered_files
 from cornerlot.sources.keyed_table import KeyedTable
 from cornerlot.sources.store_files import STORE_FILE_SCHEMA, file_verdicts, parse_store_files
+from cornerlot.storage import checkpoint
 from cornerlot.streaming.job import StreamJob
 
 
@@ -35,9 +36,10 @@ class StoreFiles(StreamJob):
         return files
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with self.landed(parse_store_files(batch, "delivered_at")) as parsed:
+        with self.landed(batch) as files:
+            parsed = checkpoint(parse_store_files(files, "delivered_at")).frame
             rejected = file_verdicts(parsed).where("verdict != 'ok'").select("file_id", "verdict")
-            self.quarantine.upsert(rejected.join(batch, "file_id"), batch_no)
+            self.quarantine.upsert(rejected.join(files, "file_id"), batch_no)
             accepted = drop_missing_coordinates(parsed.where("header_problem IS NULL")).drop("header_problem")
             self.table.upsert(keep_first(accepted, self.key, self.precedence), batch_no)
 

@@ -17,7 +17,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row) for row in zip(*columns)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-6) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-6
+) -> None:
     """Both hold the same rows; floats may differ by ``tolerance``."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     expected = sorted(expected, key=_sort_key)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cornerlot.sources.tables import SCHEMAS, table_path
 
 NAN = float("nan")
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 TOWN = (49.25, -123.1)
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -113,9 +114,9 @@ def write_town(folder: str) -> None:
 STORE_FILES = [
     None,
     "",
-    "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\n",
+    BYTE_ORDER_MARK + "\r\n\n",
     "store_name,latitude,longitude",
-    '\N{ZERO WIDTH NO-BREAK SPACE}"store_name",latitude,longitude\r\n"A, ""the""\r\nbest", 1.5 ,2e1\r\n\r\nNA,1.50,20\r\nshort',
+    BYTE_ORDER_MARK + '"store_name",latitude,longitude\r\n"A, ""the""\r\nbest", 1.5 ,2e1\r\n\r\nNA,1.50,20\r\nshort',
     'longitude,note,latitude,target_is_successful,city\n20,,1.5,1.0, x\\ ,extra\n-0.0,"",0, +1 ,"None"\n1d,,inf,7,\n',
     "Latitude,longitude\n1,2",
     "latitude,city\n1,x",
@@ -140,12 +141,24 @@ _LOOSE = [{"file_name": "stops.txt", "content": "stop_lat,latitude,longitude\r\n
 # Each feed's name, whether it is a folder, its bytes and its files, then its verdict and three counts.
 FEEDS = [
     ("a.zip", False, zipped({"stops.txt": _STOPS}), None, ("ok", 4, 3, 2)),
-    ("b.ZIP", False, zipped({"stops.txt": "\N{ZERO WIDTH NO-BREAK SPACE}latitude,stop_lon\n1,2"}), None, ("ok", 1, 1, 1)),
+    (
+        "b.ZIP",
+        False,
+        zipped({"stops.txt": BYTE_ORDER_MARK + "latitude,stop_lon\n1,2"}),
+        None,
+        ("ok", 1, 1, 1),
+    ),
     ("c.zip", True, None, _LOOSE, ("ok", 1, 1, 1)),
     ("d.zip.bak", False, zipped({"stops.txt": "stop_lat,stop_lon\n8,8"}), _LOOSE, ("not_zip", None, None, None)),
     ("e.zip", False, None, None, ("unreadable", None, None, None)),
     ("f.zip", False, zipped({"stops.txt": _STOPS})[:-30], None, ("unreadable", None, None, None)),
-    ("g.zip", False, zipped({"gtfs/stops.txt": _STOPS, "Stops.txt": _STOPS}), None, ("no_stops_file", None, None, None)),
+    (
+        "g.zip",
+        False,
+        zipped({"gtfs/stops.txt": _STOPS, "Stops.txt": _STOPS}),
+        None,
+        ("no_stops_file", None, None, None),
+    ),
     ("h", True, None, None, ("no_stops_file", None, None, None)),
     ("i", True, None, [{"file_name": "stops.txt", "content": None}], ("no_coordinate_columns", None, None, None)),
     ("j.zip", False, zipped({"stops.txt": ""}), None, ("no_coordinate_columns", None, None, None)),
@@ -202,14 +215,23 @@ def _areas(random: np.random.Generator) -> list[tuple]:
     cells = [(i, j) for i in range(10) for j in range(10)]
     grid = [rectangle(wests[i], souths[j], wests[i + 1], souths[j + 1])[:: _pick(random, [1, -1])] for i, j in cells]
     angles = np.linspace(0, 2 * np.pi, 300, endpoint=False)
-    star = (np.column_stack([np.cos(angles), np.sin(angles)]) * (0.02 + 0.008 * np.sin(9 * angles))[:, None] + (-123.06, 49.26)).tolist()
+    star = (
+        np.column_stack([np.cos(angles), np.sin(angles)]) * (
+            0.02 + 0.008 * np.sin(9 * angles)
+        )[:, None] + (-123.06, 49.26)
+    ).tolist()
     shapes = [
         *map(polygon, grid),
         polygon([*star, star[0]]),
         polygon(rectangle(-126, 48, -119, 53), rectangle(-123.21, 49.19, -123.19, 49.21)),
         multi_polygon([rectangle(-123.14, 49.25, -123.13, 49.26)], [rectangle(-123.1, 49.28, -123.09, 49.29)[::-1]]),
         *[polygon(grid[0])] * 25,
-        *[polygon([[-123.075, 49.275], [-123.07 + n / 1e3, 49.28], [-123.07 + (n + 1) / 1e3, 49.28], [-123.075, 49.275]]) for n in range(20)],
+        *[
+            polygon(
+                [[-123.075, 49.275], [-123.07 + n / 1e3, 49.28], [-123.07 + (n + 1) / 1e3, 49.28], [-123.075, 49.275]]
+            )
+            for n in range(20)
+        ],
         polygon(rectangle(-100, 60, -99.9, 60.1)),
         polygon([[-123.1, 49.25], [-123.09, 49.25], [-123.1, 49.25], [-123.1, 49.25]]),
         polygon(),
@@ -224,7 +246,9 @@ def _areas(random: np.random.Generator) -> list[tuple]:
         population, density, income, *ages = (_sometimes_missing(random, n) for n in random.integers(0, 40, 7) ** 2)
         is_suppressed = 20 <= number < 100 or (number >= 100 and number % 2 == 0)
         region = "59933" if number % 3 else "other"
-        rows.append((area_id, "CA21", region, "DA", shape, population, density, None if is_suppressed else income, *ages))
+        rows.append(
+            (area_id, "CA21", region, "DA", shape, population, density, None if is_suppressed else income, *ages)
+        )
     others = [(1000, "CA16", "59933", "DA"), (1001, "CA21", "59933", "CT")]
     return rows + [(*labels, polygon(grid[55]), *[None, 9.0][n : n + 1] * 7) for n, labels in enumerate(others)]
 

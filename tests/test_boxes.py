@@ -43,7 +43,9 @@ def test_closest_returns_the_first_k_and_their_ties(seed, count, extras, k):
 @given(seeds, sizes, roles, st.booleans())
 def test_totals_count_every_point_in_range_once(seed, count, extras, is_labelled):
     random = np.random.default_rng(seed)
-    probes, targets = some_points(random, 40, extras), some_points(random, count, extras | ({LABEL} if is_labelled else set()))
+    probes, targets = some_points(random, 40, extras), some_points(
+        random, count, extras | ({LABEL} if is_labelled else set())
+    )
     weights, rims = random.integers(1, 9, count), np.array([4.0, 49.0, 250_000.0])
     gaps, members = squared_gaps(probes, targets), defaultdict(list)
     for probe, target in zip(*np.nonzero(gaps <= rims[-1])):

@@ -20,13 +20,17 @@ def test_vectors_follow_the_plan_and_saved_parameters(spark, tmp_path, any_limit
     plan = {"flat": STANDARD, "absent": DROP, "kind": ONE_HOT, "the size": STANDARD, "blank": STANDARD}
     Encoder.fit(frame(spark, schema, fitted_on), plan).save(spark, str(tmp_path))
 
-    later = frame(spark, schema, [(0, 1, "a", 0.1, 5), (1, None, "b", 2.1, 5), (2, 2, "new", NAN, 5), (3, 3, None, 0.1, 5)])
+    later = frame(
+        spark, schema, [(0, 1, "a", 0.1, 5), (1, None, "b", 2.1, 5), (2, 2, "new", NAN, 5), (3, 3, None, 0.1, 5)]
+    )
     expected = [[0, 1, 0, -1.224745, NAN], [2, 0, 1, NAN, NAN], [NAN, 0, 0, 0, NAN], [0, 0, 0, 1.224745, NAN]]
     np.testing.assert_allclose(dense(Encoder.load(spark, str(tmp_path)), later), expected, atol=1e-6)
 
 
 def test_categories_sort_by_code_point_and_numbers_by_value(spark):
-    table = frame(spark, "name STRING, number DOUBLE", zip(["b", "Z", "É", "Unknown", "N_10", "N_2"], [10, 9, NAN, None, 9, -1]))
+    table = frame(
+        spark, "name STRING, number DOUBLE", zip(["b", "Z", "É", "Unknown", "N_10", "N_2"], [10, 9, NAN, None, 9, -1])
+    )
     names, numbers = (fit_vocabulary(table, column).frame.select("slot", "category") for column in table.columns)
     assert_same_rows(names, enumerate(["N_10", "N_2", "Unknown", "Z", "b", "É"]))
     assert_same_rows(numbers, enumerate([-1, 9, 10]))
@@ -40,7 +44,11 @@ def test_a_curve_levels_off_and_keeps_gaps(spark):
 
 @pytest.mark.parametrize(
     ("plan", "message"),
-    [({"id": "onehot"}, "unknown action onehot"), ({"other": STANDARD}, "no column other"), ({"id": DROP}, "no column")],
+    [
+        ({"id": "onehot"}, "unknown action onehot"),
+        ({"other": STANDARD}, "no column other"),
+        ({"id": DROP}, "no column"),
+    ],
 )
 def test_a_faulty_plan_is_refused(spark, plan, message):
     with pytest.raises(InputError, match=message):

@@ -57,7 +57,9 @@ def test_literals_survive_any_characters(spark):
 
 def test_only_wholly_valid_json_parses(spark):
     # These documents are corrupted on purpose.
-    invalid = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", None]
+    invalid = [
+        '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", None
+    ]
     parsed = evaluate(spark, values.strict_json("v", "a: DOUBLE"), "STRING", [' {"b": [], "a": 1}\n', "{}", *invalid])
     assert parsed == [(1.0,), (None,), *[None] * len(invalid)]
 
@@ -70,7 +72,9 @@ def test_haversine_across_the_meridian_the_pole_and_the_globe(spark):
 
 
 def test_projection_to_the_census_grid(spark):
-    points = frame(spark, "latitude DOUBLE, longitude DOUBLE", [(49.25, -123.1), (63.390675, -91 - 52 / 60), (NAN, 1), (None, 1)])
+    points = frame(
+        spark, "latitude DOUBLE, longitude DOUBLE", [(49.25, -123.1), (63.390675, -91 - 52 / 60), (NAN, 1), (None, 1)]
+    )
     expected = [(4018447.83, 2003423.83), (6_200_000, 3_000_000), (None, None), (None, None)]
     assert_same_rows(project_points(points).select("x", "y"), expected, tolerance=0.005)
 

@@ -11,7 +11,16 @@ from cornerlot.models.city_effects import rating_coefficients
 from cornerlot.models.linear import LinearModel
 from cornerlot.models.similarity import segment_sites
 from cornerlot.operators.enrichment import SITE_FEATURES
-from cornerlot.queries import candidates, catchments_sql, competition_sql, crawl, crawl_sql, learning, matrix_sql, streams_sql
+from cornerlot.queries import (
+    candidates,
+    catchments_sql,
+    competition_sql,
+    crawl,
+    crawl_sql,
+    learning,
+    matrix_sql,
+    streams_sql,
+)
 from cornerlot.queries.inputs import earlier_and_newer_sites
 from cornerlot.sources.tables import load
 from tests.comparing import assert_same_rows, rows_of, sql_rows
@@ -29,7 +38,9 @@ def numbers(folder, sql):
 
 def scaled(values, fitted_on):
     is_constant = np.nanmin(fitted_on, axis=0) == np.nanmax(fitted_on, axis=0)
-    return np.nan_to_num((values - np.nanmean(fitted_on, axis=0)) / np.where(is_constant, 1, np.nanstd(fitted_on, axis=0)))
+    return np.nan_to_num(
+        (values - np.nanmean(fitted_on, axis=0)) / np.where(is_constant, 1, np.nanstd(fitted_on, axis=0))
+    )
 
 
 def roc_area(probability, actual):
@@ -70,7 +81,9 @@ def test_odd_sites_get_predictions_too(spark, town, query, highest):
     assert all(0 <= row[1] <= highest for row in predictions)
 
 
-@pytest.mark.parametrize(("kept", "expected"), [("target_is_successful = 1", 1), ("target_is_successful = 0", 0), ("false", 0.5)])
+@pytest.mark.parametrize(
+    ("kept", "expected"), [("target_is_successful = 1", 1), ("target_is_successful = 0", 0), ("false", 0.5)]
+)
 def test_with_one_label_or_none_the_chance_is_constant(spark, town, tmp_path, kept, expected):
     sites = load(spark, town, "site_profiles")
     success.fit_success(sites.where(kept)).save(spark, str(tmp_path))
@@ -142,7 +155,9 @@ def ridge_by_dense_algebra(folder):
     report = []
     for penalty in rating.PENALTY_GRID:
         shrinkage = np.diag([0, *[penalty * training.sum()] * (design.shape[1] - 1)])
-        weights = np.linalg.solve(design[training].T @ design[training] + shrinkage, design[training].T @ target[training])
+        weights = np.linalg.solve(
+            design[training].T @ design[training] + shrinkage, design[training].T @ target[training]
+        )
         errors = [float(np.sqrt(((design @ weights - target)[part] ** 2).mean())) for part in (training, validation)]
         report.append((penalty, *errors))
     return [(*row, row[2] == min(error for *_, error in report)) for row in report]
@@ -160,7 +175,10 @@ def test_ridge_tuning_on_odd_sites_with_either_solver(spark, town, any_limits):
 def test_city_coefficients_match_least_squares(spark, request, tables):
     folder = request.getfixturevalue(tables)
     complete = f"{' + '.join(SITE_FEATURES)} + target_rating IS NOT NULL"
-    rows = np.array(sql_rows(folder, f"SELECT city, target_rating, {FEATURES} FROM {matrix_sql.SITES} WHERE {complete}"), dtype=object)
+    rows = np.array(
+        sql_rows(folder, f"SELECT city, target_rating, {FEATURES} FROM {matrix_sql.SITES} WHERE {complete}"),
+        dtype=object,
+    )
     target, measures = rows[:, 1].astype(float), rows[:, 2:].astype(float)
     design, expected = np.column_stack([scaled(measures, measures), np.ones(len(rows))]), []
     for city in [None, *set(rows[:, 0])]:
@@ -220,4 +238,6 @@ def test_crawl_reach_is_close_to_the_exact_count(spark, request, tables):
     counted = f"""SELECT city, count(*), count(DISTINCT (latitude, longitude)) FROM {crawl_sql.ALL_LISTINGS}
                   WHERE latitude + longitude IS NOT NULL GROUP BY ROLLUP (city)"""
     exact = {city: (listings, pytest.approx(spots, rel=0.03)) for city, listings, spots in sql_rows(folder, counted)}
-    assert {city: (listings, spots) for city, listings, spots in rows_of(crawl.approx_crawl_reach(spark, folder))} == exact
+    assert {
+        city: (listings, spots) for city, listings, spots in rows_of(crawl.approx_crawl_reach(spark, folder))
+    } == exact

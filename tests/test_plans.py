@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cornerlot.operators.competition import StoreCounter
 from cornerlot.operators.ordering import medians, number_rows
 from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
@@ -52,6 +53,15 @@ def test_only_a_counted_small_lookup_is_broadcast(spark, capsys):
     assert ["Broadcast" in plan for plan in plans] == [True, False, False]
 
 
+def test_a_few_sites_scan_many_stores_without_shuffling_them(spark, tight_limits, capsys):
+    spark.conf.set(BROADCAST_ROWS.key, 100)
+    stores = Spots(spark.range(1000).selectExpr("0D AS latitude", "id * 0.002D AS longitude"))
+    sites = Spots(spark.range(3).selectExpr("0D AS latitude", "id * 1.001D AS longitude"))
+    counts = StoreCounter(stores).around(sites)
+    assert "BroadcastHashJoin Inner BuildLeft" in plan_of(counts, capsys)
+    assert_same_rows(counts, [(0, 0, 3), (0, 1.001, 4), (0, 2.002, 1)])
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, tight_limits, hot_key):
     rows = spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
@@ -63,7 +73,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, tight_limits
 
 def test_a_dense_crowd_is_counted_without_listing_its_pairs(spark):
     spots = Spots(spark.range(22_500).selectExpr("49 + id div 150 * 1e-6 AS latitude", "id % 150 * 1e-6 AS longitude"))
-    found = RadiusSearch(spots.targets(GLOBE), GLOBE, [500], {"weight": "sum"}).neighbours(spots.probes(GLOBE))
+    found = RadiusSearch(
+        spots.on(GLOBE, "weight"), GLOBE, [500], {"weight": "sum"}
+    ).neighbours(spots.on(GLOBE), spots.keys)
     rows, pairs = found.selectExpr("count(*)", "sum(near_weight)").first()
     assert pairs == 22_500**2
     assert rows < 10 * 22_500
@@ -72,7 +84,9 @@ def test_a_dense_crowd_is_counted_without_listing_its_pairs(spark):
 def test_medians_of_groups_that_span_many_ranges(spark, tight_limits):
     random = np.random.default_rng(6)
     groups = {"huge": random.normal(size=2000), "ties": random.integers(0, 4, 501) * 1.0, "one": np.ones(1)}
-    table = frame(spark, "name STRING, v DOUBLE", [(name, v) for name, values in groups.items() for v in [*values, None]])
+    table = frame(
+        spark, "name STRING, v DOUBLE", [(name, v) for name, values in groups.items() for v in [*values, None]]
+    )
     assert_same_rows(medians(table, ["name"], ["v"]), [(name, np.median(values)) for name, values in groups.items()], 0)
 
 

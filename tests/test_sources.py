@@ -29,14 +29,18 @@ def awkward_texts(count):
 
 def test_csv_export_keeps_every_value(spark, tmp_path):
     numbers = np.random.default_rng(1).normal(0, 1, 2001) * 10.0 ** (np.arange(2001) % 40 - 20)
-    rows = [(text, number, n, text[::-1]) for n, (text, number) in enumerate(zip(awkward_texts(2000), numbers.tolist()))]
+    rows = [
+        (text, number, n, text[::-1]) for n, (text, number) in enumerate(zip(awkward_texts(2000), numbers.tolist()))
+    ]
     table = frame(spark, "first STRING, number DOUBLE, id BIGINT, last STRING", rows)
     assert [write_csv(table, str(tmp_path)) for _ in range(2)] == [len(rows)] * 2
     assert sorted(rows_of(read_csv(spark, str(tmp_path), dict(table.dtypes), missing=ONLY_EMPTY))) == sorted(rows)
 
 
 def test_csv_export_is_plain_csv_for_other_tools(spark, tmp_path):
-    write_csv(frame(spark, "a STRING, b DOUBLE", [('say "hi"', NAN), ("", None), (" x\\", 1.5)]).coalesce(1), str(tmp_path))
+    write_csv(
+        frame(spark, "a STRING, b DOUBLE", [('say "hi"', NAN), ("", None), (" x\\", 1.5)]).coalesce(1), str(tmp_path)
+    )
     assert next(tmp_path.glob("*.csv")).read_bytes() == b'a,b\n"say ""hi""",\n,\n x\\,1.5\n'
 
 
@@ -72,7 +76,9 @@ def test_csv_text_reads_what_the_csv_module_writes(spark, quoting):
     csv.writer(content, quoting=quoting).writerows([("a", 'b,"\n', "c"), *records])
     delivered = frame(spark, "id INT, content STRING", [(1, content.getvalue())])
     headed = delivered.selectExpr("*", f"{csv_text.header('content')} AS header")
-    positions = {"a": csv_text.position_of("a"), "b": csv_text.position_of('b,"\n'), "c": csv_text.position_of("z", "c")}
+    positions = {
+        "a": csv_text.position_of("a"), "b": csv_text.position_of('b,"\n'), "c": csv_text.position_of("z", "c")
+    }
     parsed = csv_text.records(headed, ["id"], positions)
     assert sorted(rows_of(parsed)) == [(1, number, *record) for number, record in enumerate(records)]
 
@@ -93,24 +99,33 @@ def stop_records_by_hand(feed):
     if not content or not (feed["is_folder"] or feed["source_name"].lower().endswith(".zip")):
         return []
     reader = csv.DictReader(io.StringIO(content.encode().decode("utf-8-sig"), newline=""), restval="")
-    axes = [short if short in reader.fieldnames else full for short, full in (("stop_lat", "latitude"), ("stop_lon", "longitude"))]
+    axes = [
+        short if short in reader.fieldnames else full
+        for short, full in (("stop_lat", "latitude"), ("stop_lon", "longitude"))
+    ]
     if not set(axes) <= set(reader.fieldnames):
         return []
     return [tuple(float(r[a]) if re.fullmatch(r" *-?\d+(\.\d+)? *", r[a]) else None for a in axes) for r in reader]
 
 
 def test_sample_feeds_match_the_standard_library(spark, data_dir):
-    feeds = [(feed, stop_records_by_hand(feed)) for feed in pq.read_table(table_path(data_dir, "transit_feeds")).to_pylist()]
+    feeds = [
+        (feed, stop_records_by_hand(feed)) for feed in pq.read_table(table_path(data_dir, "transit_feeds")).to_pylist()
+    ]
     archived = [(f["feed_id"], n, *stop) for f, stops in feeds if not f["is_folder"] for n, stop in enumerate(stops)]
     assert_same_rows(files.archive_stop_records(spark, data_dir), archived)
-    assert_same_rows(files.build_transit_stops(spark, data_dir), {s for _, stops in feeds for s in stops if None not in s})
+    assert_same_rows(
+        files.build_transit_stops(spark, data_dir), {s for _, stops in feeds for s in stops if None not in s}
+    )
 
 
 def test_feeds_are_read_from_a_file_system(spark, tmp_path):
     stops = "stop_lat,stop_lon\n1,2\n"
     contents = {
         "folder.zip/stops.txt": stops.encode(), "blank/stops.txt": b"", "other/agency.txt": b"x",
-        "a [1] 100%.ZIP": zipped({"stops.txt": stops}), "nested.zip": zipped({"gtfs/stops.txt": stops}), "feed.tar": b"x",
+        "a [1] 100%.ZIP": zipped({"stops.txt": stops}), "nested.zip": zipped(
+            {"gtfs/stops.txt": stops}
+        ), "feed.tar": b"x",
     }
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -11,8 +11,10 @@ from cornerlot.operators.clusters import transit_hubs
 from cornerlot.operators.competition import count_within, nearest_competitors
 from cornerlot.operators.components import connected_components
 from cornerlot.operators.enrichment import competition_features
+from cornerlot.operators.income import fill_suppressed_income
 from cornerlot.operators.saturation import market_saturation
 from cornerlot.operators.selection import spaced_shortlist
+from cornerlot.operators.transit import transit_access
 from cornerlot.queries import candidates, census, competition, shared_sql
 from cornerlot.queries.inputs import current_areas
 from cornerlot.sources.census import census_areas
@@ -37,7 +39,9 @@ def awkward_places(count, spread_degrees):
 
 
 def test_worked_competition_case(spark):
-    stores = frame(spark, POINTS, [(n, lat, -123.1) for n, lat in enumerate([49.25, 49.25, 49.254, 49.259, 50.25, None])])
+    stores = frame(
+        spark, POINTS, [(n, lat, -123.1) for n, lat in enumerate([49.25, 49.25, 49.254, 49.259, 50.25, None])]
+    )
     enriched = competition_features(stores, frame(spark, STOPS, [(49.251, -123.1), (49.35, -123.1)]))
     expected = [(0, 2, 111.19), (1, 2, 111.19), (2, 2, 333.58), (3, 0, 889.56), (4, 0, 100_075.43)]
     assert_same_rows(enriched.drop("latitude", "longitude"), expected, tolerance=0.005)
@@ -61,7 +65,9 @@ def test_counts_at_poles_and_meridian(spark, any_limits):
     points = awkward_places(150, 0.02)
     metres = haversine_matrix(points, points)
     counted = count_within(numbered(spark, points), {"close": 120, "far": 500}).select("store_id", "close", "far")
-    assert_same_rows(counted, [(n, int((row <= 120).sum()) - 1, int((row <= 500).sum()) - 1) for n, row in enumerate(metres)])
+    assert_same_rows(
+        counted, [(n, int((row <= 120).sum()) - 1, int((row <= 500).sum()) - 1) for n, row in enumerate(metres)]
+    )
 
 
 def test_a_radius_may_span_continents(spark):
@@ -78,11 +84,21 @@ def test_fewer_stores_than_wanted_neighbours(spark):
 def test_catchments_use_planar_not_haversine_metres(spark):
     # The first centroid is 998.75 m away on the globe but 1,000.83 m away on the map.
     shapes = [polygon(rectangle(east - 1e-4, 49.2499, east + 1e-4, 49.2501)) for east in (-123.08624, -123.0863)]
-    extract = frame(spark, "census_areas", [(n, "CA21", "r", "DA", shape, *[1.0] * 7) for n, shape in enumerate(shapes)])
+    extract = frame(
+        spark, "census_areas", [(n, "CA21", "r", "DA", shape, *[1.0] * 7) for n, shape in enumerate(shapes)]
+    )
     links = areas_within_radius(frame(spark, POINTS, [(9, 49.25, -123.1)]), census_areas(extract))
     assert_same_rows(links.drop("distance_m"), [(9, 1)])
 
 
+def test_more_agencies_than_bits_in_a_word(spark, any_limits):
+    stops = spark.range(300).selectExpr(
+        "id AS stop_id", "string(id % 150) AS agency", "0D AS latitude", "id div 2 * 4e-5 AS longitude"
+    )
+    access = transit_access(frame(spark, POINTS, [(1, 0.0, 0.0), (2, 0.0, -0.007)]), stops).drop("distance_m")
+    assert_same_rows(access, [(1, 0, 90, 150, 150), (2, 0, 0, 5, 10)])
+
+
 def test_saturation_stays_within_its_tolerance(spark, any_limits):
     points = np.concatenate([awkward_places(400, 0.09), np.zeros((50, 2)), [[20, 180], [20, -180]]])
     metres = haversine_matrix(points, points)
@@ -112,7 +128,9 @@ def test_components_of_a_shuffled_path_and_a_star(spark, any_limits):
 
 
 def test_a_hub_may_be_a_chain_of_thousands_of_stops(spark):
-    stops = spark.range(30_000).selectExpr("id AS stop_id", "'Bus' AS agency", "0D AS latitude", "id * 6e-4 AS longitude")
+    stops = spark.range(30_000).selectExpr(
+        "id AS stop_id", "'Bus' AS agency", "0D AS latitude", "id * 6e-4 AS longitude"
+    )
     assert_same_rows(transit_hubs(stops), [(0, 0, 0, 30_000, 1)])
 
 
@@ -155,7 +173,9 @@ def test_income_fills_inwards(spark, request, tables):
     neighbours = dict(sql_rows(folder, touching))
     known = {area: (income, 0) for area, income in incomes.items() if income is not None}
     for step in range(1, len(incomes)):
-        offers = {area: [known[n][0] for n in neighbours.get(area, []) if n in known] for area in incomes.keys() - known}
+        offers = {
+            area: [known[n][0] for n in neighbours.get(area, []) if n in known] for area in incomes.keys() - known
+        }
         if not (filled := {area: (float(np.mean(found)), step) for area, found in offers.items() if found}):
             break
         known |= filled
@@ -164,6 +184,12 @@ def test_income_fills_inwards(spark, request, tables):
     assert_same_rows(census.fill_suppressed_income(spark, folder), expected)
 
 
+def test_income_crosses_a_long_strip(spark):
+    strip = [(n, polygon(rectangle(n, 50, n + 1, 51)), {0: 10.0, 60: 30.0}.get(n)) for n in range(61)]
+    filled = fill_suppressed_income(frame(spark, "area_id INT, geojson STRING, median_income DOUBLE", strip))
+    assert_same_rows(filled, [(n, 20 + 10 * np.sign(n - 30).item(), min(n, 60 - n)) for n in range(61)])
+
+
 def test_residents_in_circle_match_a_fine_scan(spark, town, any_limits):
     corners = shared_sql.projected(shared_sql.VERTICES)
     rings = f"""SELECT people / area_sqkm / 1e6 * if(ring_no = 1, 1, -1), list([c.x, c.y] ORDER BY place)
