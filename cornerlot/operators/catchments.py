@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cornerlot.functions.demographics import AREA_TERMS, DEMOGRAPHIC_FEATURES, FIGURES, RESIDENTS
 from cornerlot.functions.values import is_located, rounded
-from cornerlot.operators.cleaning import drop_missing_coordinates
+from cornerlot.operators.cleaning import store_points
 from cornerlot.operators.radius import RadiusSearch, pairs_within
 from cornerlot.operators.shapes import with_centroids
 from cornerlot.operators.spaces import CENSUS_PLANE, Plane
@@ -75,7 +75,7 @@ class Catchments:
 
 def radius_sweep(stores: DataFrame, areas: DataFrame, radii: Sequence[int] = (500, 1000, 2000)) -> DataFrame:
     """One row per located store and radius, with the number of areas, their population and the features."""
-    stores = _store_points(stores)
+    stores = store_points(stores)
     spots, catchments = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: Catchments(areas, radii))
     each = ", ".join(f"{radius}, within_{radius}" for radius in radii)
     figures = ["coalesce(areas, 0) AS areas", f"{FIGURES['population']} AS population", *_rounded_features()]
@@ -91,7 +91,7 @@ def areas_within_radius(stores: DataFrame, areas: DataFrame, radius_m: float = C
     """The link table ``(store_id, area_id, distance_m)`` of every store and area of its catchment."""
     probes, centroids = concurrently(
         stores.sparkSession,
-        lambda: checkpoint(CENSUS_PLANE.place(_store_points(stores)).select("store_id", "x", "y")),
+        lambda: checkpoint(CENSUS_PLANE.place(store_points(stores)).select("store_id", "x", "y")),
         lambda: checkpoint(centred(areas)),
     )
     links = pairs_within(probes, centroids, CENSUS_PLANE, radius_m, ["store_id"])
@@ -100,7 +100,7 @@ def areas_within_radius(stores: DataFrame, areas: DataFrame, radius_m: float = C
 
 def shared_demand(stores: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
     """Per ``store_id``, the residents in reach, and its share if each area is split among the stores reaching it."""
-    stores, plane = _store_points(stores), CENSUS_PLANE
+    stores, plane = store_points(stores), CENSUS_PLANE
     spots, homes = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(resident_points(areas)))
     rivals = RadiusSearch(spots.on(plane, "weight"), plane, [radius_m], {"weight": "sum"})
     reached = rivals.totals(homes, ["x", "y", "residents"])
@@ -110,9 +110,5 @@ def shared_demand(stores: DataFrame, areas: DataFrame, radius_m: float = CATCHME
     return attached.select("store_id", "residents", "shared_residents").fillna(0.0)
 
 
-def _store_points(stores: DataFrame) -> DataFrame:
-    return drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
-
-
 def _rounded_features() -> list[str]:
     return [f"{rounded(FIGURES[name])} AS {name}" for name in DEMOGRAPHIC_FEATURES]

@@ -71,6 +71,11 @@ def drop_missing_coordinates(frame: DataFrame) -> DataFrame:
     return frame.where(is_located())
 
 
+def store_points(stores: DataFrame) -> DataFrame:
+    """The id and coordinates of the located stores."""
+    return drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
+
+
 def distinct_coordinates(frame: DataFrame) -> DataFrame:
     """The numerically distinct coordinate pairs of the located rows."""
     return drop_missing_coordinates(frame).select("latitude", "longitude").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import brand
-from cornerlot.operators.cleaning import drop_missing_coordinates
+from cornerlot.operators.cleaning import store_points
 from cornerlot.operators.components import linked_groups
 from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
@@ -20,7 +20,7 @@ def dining_districts(stores: DataFrame, radius_m: float = 100, min_stores: int =
     A ``core`` store has ``min_stores`` in range, itself included. Chains of core stores form a district,
     named by its lowest core id. An ``edge`` store joins the lowest district in range; the rest are ``alone``.
     """
-    stores = drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
+    stores = store_points(stores)
     spots = Spots(stores, id="min(store_id)")
     density = RadiusSearch(spots.on(GLOBE, "weight"), GLOBE, [radius_m], {"weight": "sum"})
     is_core = f"weight >= {min_stores}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import brand, double, present
-from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first
+from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, store_points
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
@@ -89,7 +89,7 @@ def competitor_strength(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M
 
 def nearest_competitors(stores: DataFrame, k: int = 5) -> DataFrame:
     """Each store's ``k`` closest other stores, ranked by distance and then by id."""
-    stores = drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
+    stores = store_points(stores)
     spots = Spots(stores)
     others = f"slice(filter(closest, other -> other.id != store_id), 1, {k})"
     return (

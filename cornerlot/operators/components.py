@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerlot.functions.values import double
 from cornerlot.operators.partitioning import lookup_join, task_count
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
@@ -15,8 +14,8 @@ from cornerlot.storage import Checkpoint, checkpoint
 
 _AXIS_BITS = 21
 
-# Links are kept together in blocks this many link distances wide, so that few chains leave a task.
-_BLOCK_WIDTH = 256
+# Links are kept together in blocks this many link distances across, so that few chains leave a task.
+_BLOCK_WIDTH = 512
 
 
 def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +25,7 @@ def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = ())
     All points of a small cube are linked anyway, so one link between two cubes stands for all their
     pairs, and the number of links stays proportional to the number of points.
     """
-    cubes = f"{_cube(0.999 * radius_m / 3**0.5)} AS cube", f"{_cube(_BLOCK_WIDTH * radius_m)} AS block"
+    cubes = f"{_cube(radius_m)} AS cube", f"{_cube(_BLOCK_WIDTH * radius_m)} AS block"
     cubed = points.map(lambda frame: frame.selectExpr("id", *GLOBE.axes, *same, *cubes))
     search = RadiusSearch(cubed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube")
     links = (
@@ -54,9 +53,8 @@ def connected_components(links: DataFrame) -> Checkpoint:
         return checkpoint(merged.drop("block"))
 
     of_node = "OVER (PARTITION BY node ORDER BY root)"
-    seen = checkpoint(
-        merged.selectExpr("*", f"min(root) {of_node} AS lowest", f"row_number() {of_node} AS place")
-    ).frame
+    compared = merged.selectExpr("*", f"min(root) {of_node} AS lowest", f"row_number() {of_node} AS place")
+    seen = checkpoint(compared).frame
     between_tasks = seen.where("root != lowest").groupBy(F.expr("root AS node"), F.expr("lowest AS other"))
     upper = connected_components(between_tasks.agg(F.expr("min(block) AS block")))
     final = upper.frame.selectExpr("node AS root", "root AS final")
@@ -64,11 +62,10 @@ def connected_components(links: DataFrame) -> Checkpoint:
     return checkpoint(relabelled.selectExpr("node", "coalesce(final, root) AS root"))
 
 
-def _cube(side: float) -> str:
+def _cube(diameter: float) -> str:
     """A number for the cube that holds a point. Only cubes two million sides apart can share one."""
     mask = 2**_AXIS_BITS - 1
-    fields = [f"shiftleft(floor({a} / {double(side)}) & {mask}, {_AXIS_BITS * n})" for n, a in enumerate(GLOBE.axes)]
-    return " | ".join(fields)
+    return " | ".join(f"shiftleft({along} & {mask}, {_AXIS_BITS * n})" for n, along in enumerate(GLOBE.cube(diameter)))
 
 
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

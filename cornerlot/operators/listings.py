@@ -72,13 +72,12 @@ def store_listings(pages: DataFrame, answers: DataFrame, max_pages: int = MAX_PA
 def search_cutoffs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per search: how many pages are usable, why it stopped, and the page at which a new crawl should resume."""
     each = [f"max(if(page = {n}, struct(outcome, listed), NULL))" for n in range(max_pages)]
+    outcomes = "transform(slots, slot -> coalesce(slot.outcome, 'absent'))"
     searches = (
         distinct_pages(pages.selectExpr("search_id", "page", "outcome", "size(businesses) AS listed"))
         .groupBy("search_id")
         .agg(F.expr(f"array({', '.join(each)}) AS slots"), F.expr("count(*) AS stored"))
-        .selectExpr(
-            "*", "array_append(transform(slots, slot -> coalesce(slot.outcome, 'absent')), 'limit') AS outcomes"
-        )
+        .selectExpr("*", f"array_append({outcomes}, 'limit') AS outcomes")
         .selectExpr("*", "int(array_position(transform(outcomes, outcome -> outcome = 'good'), false)) - 1 AS passed")
     )
     return searches.selectExpr(
@@ -93,9 +92,9 @@ def search_cutoffs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def collapsed_listings(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The listings that lose their spot to an earlier one, each with the name and city of the one kept."""
-    listings = checkpoint(
-        flatten_listings(usable_pages(pages, max_pages)).selectExpr("*", "struct(latitude, longitude) AS spot")
-    ).frame
+    found = flatten_listings(usable_pages(pages, max_pages))
+    # Inside a struct, missing coordinates join like any others.
+    listings = checkpoint(found.selectExpr("*", "struct(latitude, longitude) AS spot")).frame
     place = f"struct({', '.join(CRAWL_ORDER)})"
     kept = first_listing_per_spot(listings).selectExpr(
         "spot", f"{place} AS kept_place", "store_name AS kept_name", "city AS kept_city"
@@ -110,10 +109,8 @@ def collapsed_listings(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFram
 def geocode_backlog(pages: DataFrame, responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The crawled spots that none of the raw geocoder ``responses`` has settled, with the attempts so far."""
     spots = distinct_coordinates(flatten_listings(usable_pages(pages, max_pages)))
-    requests = drop_missing_coordinates(responses).select(
-        *COORDINATES, "response_id", "status", "fetched_at"
-    ).distinct()
-    asked = requests.groupBy(*COORDINATES).agg(
+    requests = drop_missing_coordinates(responses).select(*COORDINATES, "response_id", "status", "fetched_at")
+    asked = requests.distinct().groupBy(*COORDINATES).agg(
         F.expr("count_if(status = 200) AS answered"),
         F.expr("count(*) AS attempts"),
         F.expr("max_by(status, struct(fetched_at, response_id)) AS last_status"),

@@ -35,12 +35,11 @@ def underserved_areas(
     targets = Checkpoint(shops.union(homes.frame.selectExpr("*", "0L")), spots.count + homes.rows)
     search = RadiusSearch(targets, plane, [radius_m], {"residents": "sum", "store_count": "sum"})
     nearby = search.totals(homes, ["x", "y"])
+    rank = "row_number() OVER (PARTITION BY region_code ORDER BY residents_per_store DESC, area_id)"
     return (
         lookup_join(placed.drop("residents"), nearby, ["x", "y"], "inner")
         .selectExpr("*", "residents / (store_count + 1) AS residents_per_store")
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY region_code ORDER BY residents_per_store DESC, area_id) AS rank_no"
-        )
+        .selectExpr("*", f"{rank} AS rank_no")
         .where(f"rank_no <= {top}")
         .select("region_code", "rank_no", "area_id", "residents", "store_count", "residents_per_store")
     )
@@ -72,12 +71,12 @@ def transit_coverage(areas: DataFrame, stops: DataFrame, walk_m: float = SHORT_W
 def market_grid(stores: DataFrame, stops: DataFrame, areas: DataFrame, cell_m: float = 1000) -> DataFrame:
     """Stores, successes, mean rating, stop positions and population for every occupied map cell."""
     plane = CENSUS_PLANE
-    points = (
-        plane.place(drop_missing_coordinates(stores))
-        .selectExpr("x", "y", "true AS is_store", "target_is_successful", f"{present('target_rating')} AS rating")
-        .unionByName(plane.place(located_stops(stops).distinct()).selectExpr("x", "y", "true AS is_stop"), True)
-        .unionByName(centred(areas, "population_2021"), True)
+    shops = plane.place(drop_missing_coordinates(stores)).selectExpr(
+        "x", "y", "true AS is_store", "target_is_successful", f"{present('target_rating')} AS rating"
     )
+    positions = plane.place(located_stops(stops).distinct()).selectExpr("x", "y", "true AS is_stop")
+    homes = centred(areas, "population_2021")
+    points = shops.unionByName(positions, allowMissingColumns=True).unionByName(homes, allowMissingColumns=True)
     cells = [F.expr(f"floor({axis} / {double(cell_m)}) AS cell_{axis}") for axis in plane.axes]
     return points.groupBy(*cells).agg(
         F.expr("count(is_store) AS store_count"),
@@ -104,8 +103,8 @@ def success_rollup(stores: DataFrame) -> DataFrame:
 def largest_chains(stores: DataFrame, share: float = 0.002) -> DataFrame:
     """The brands with at least ``share`` of all branded stores, and their ``outlets``.
 
-    Most names occur once, so shuffling them all would be wasted. A frequent-items sketch of fixed
-    size names every brand that can qualify, and a second scan counts only those.
+    Most names occur once, so shuffling them all would be wasted. A frequent-items sketch names
+    every brand that can qualify, ``2 / share`` at most; they are broadcast, and a second scan counts them.
     """
     brands = stores.selectExpr(f"{brand('store_name')} AS brand").where("brand IS NOT NULL")
     suspects = brands.freqItems(["brand"], support=share / 2).selectExpr("explode(brand_freqItems) AS suspect")

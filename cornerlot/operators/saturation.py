@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cornerlot.functions.geodesy import EARTH_RADIUS_M
 from cornerlot.functions.values import double
-from cornerlot.operators.cleaning import drop_missing_coordinates
+from cornerlot.operators.cleaning import store_points
 from cornerlot.operators.partitioning import lookup_join, spread
 from cornerlot.operators.spots import COORDINATES, Spots
 from cornerlot.storage import checkpoint
@@ -27,7 +27,7 @@ _ROWS_PER_STRIP = 8
 def market_saturation(stores: DataFrame, radius_m: float = 5000, tolerance_m: float = 250) -> DataFrame:
     """Per ``store_id``, ``competitors``: between the exact counts for ``radius_m`` less and plus the tolerance."""
     raster = _Raster(tolerance_m)
-    moved = raster.to_centres(drop_missing_coordinates(stores).select("store_id", *COORDINATES))
+    moved = raster.to_centres(store_points(stores))
     occupied = Spots(moved, band="min(band)", cell="min(cell)")
     strips = checkpoint(_running_counts(occupied.frame))
     runs = raster.runs_in_circle(spread(occupied.frame, *COORDINATES), radius_m)

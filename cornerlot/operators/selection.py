@@ -23,6 +23,9 @@ from cornerlot.storage import Checkpoint, checkpoint
 _BLOCK_WIDTH = 64
 _SEEN_PER_CUBE = 16
 
+# Between passes the blocks move by this share of their width, which keeps new borders far from old ones.
+_BLOCK_SHIFT = 0.382
+
 
 def expansion_plan(
     candidates: DataFrame, areas: DataFrame, picks: int = 5, radius_m: float = CATCHMENT_RADIUS_M
@@ -40,6 +43,7 @@ def expansion_plan(
     )
     links = pairs_within(spots.on(plane, "candidate_id"), homes, plane, radius_m, ["candidate_id"])
     uncovered = checkpoint(links.drop("latitude", "longitude", "gap2")).frame
+    beyond_pick = f"pow(pick_x - near_x, 2) + pow(pick_y - near_y, 2) > {double(radius_m**2)}"
     chosen = []
     for pick_no in range(1, picks + 1):
         gains = uncovered.groupBy("city", "candidate_id", "x", "y").agg(F.expr("sum(near_residents) AS gain"))
@@ -48,13 +52,8 @@ def expansion_plan(
         if not best.rows:
             break
         picked = best.frame.selectExpr("city", "x AS pick_x", "y AS pick_y")
-        uncovered = (
-            lookup_join(uncovered, picked, ["city"], "inner", lookup_rows=best.rows)
-            .where(
-                f"(pick_x - near_x) * (pick_x - near_x) + (pick_y - near_y) * (pick_y - near_y) > {double(radius_m**2)}"
-            )
-            .drop("pick_x", "pick_y")
-        )
+        beside_pick = lookup_join(uncovered, picked, ["city"], "inner", lookup_rows=best.rows)
+        uncovered = beside_pick.where(beyond_pick).drop("pick_x", "pick_y")
     covered = "sum(gain) OVER (PARTITION BY city ORDER BY pick_no) AS covered_population"
     return reduce(DataFrame.union, chosen).selectExpr("*", covered)
 
@@ -96,7 +95,7 @@ def _accept_in_order(undecided: Checkpoint, spacing_m: float) -> Checkpoint:
     """
     passes = []
     for pass_no in itertools.count():
-        accepted = checkpoint(_sweep_blocks(undecided, spacing_m, shift=pass_no * 0.382 % 1))
+        accepted = checkpoint(_sweep_blocks(undecided, spacing_m, shift=pass_no * _BLOCK_SHIFT % 1))
         passes.append(accepted)
         decided = pairs_within(undecided, accepted, GLOBE, spacing_m, ["id"])
         undecided = checkpoint(undecided.frame.join(decided, "id", "anti"))
@@ -106,8 +105,9 @@ def _accept_in_order(undecided: Checkpoint, spacing_m: float) -> Checkpoint:
 
 
 def _sweep_blocks(undecided: Checkpoint, spacing_m: float, shift: float) -> DataFrame:
+    """The candidates that are sure to be accepted. A block has a fixed number of cubes, so its rows are bounded."""
     gap, width = GLOBE.gap(spacing_m), _BLOCK_WIDTH * spacing_m
-    cube = ", ".join(f"floor({axis} / {double(0.999 * gap / 3**0.5)})" for axis in GLOBE.axes)
+    cube = ", ".join(GLOBE.cube(spacing_m))
     place = f"row_number() OVER (PARTITION BY {cube} ORDER BY residents DESC, id) AS place"
     seen = undecided.frame.selectExpr("*", f"concat_ws(' ', {cube}) AS cube", place).where(f"place <= {_SEEN_PER_CUBE}")
 

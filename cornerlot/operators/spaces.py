@@ -40,6 +40,11 @@ class Space:
         """The straight-line gap between points that are ``distance`` apart."""
         return float(distance)
 
+    def cube(self, diameter: float) -> list[str]:
+        """The number, along each axis, of a point's cube. Any two points of a cube are within ``diameter``."""
+        side = 0.999 * self.gap(diameter) / math.sqrt(len(self.axes))
+        return [f"floor({axis} / {double(side)})" for axis in self.axes]
+
 
 class FeatureSpace(Space):
     """Numeric columns, each measured in its own unit, such as its standard deviation.

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerlot.functions.values import double
-from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, resolve_coordinates
+from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, resolve_coordinates, store_points
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
@@ -55,35 +54,13 @@ def distances_at_the_time(spots: Spots, stops: DataFrame) -> DataFrame:
 
 def transit_access(stores: DataFrame, stops: DataFrame) -> DataFrame:
     """Per ``store_id``, the closest stop, and the stop positions and agencies within walking distance."""
-    spark = stores.sparkSession
-    stores = drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
-    stops = located_stops(stops, "stop_id", "agency")
-    spots, stop_spots, agencies = concurrently(
+    spark, stores, stops = stores.sparkSession, store_points(stores), located_stops(stops, "stop_id", "agency")
+    spots, stop_spots = concurrently(spark, lambda: Spots(stores), lambda: Spots(stops, stop_id="min(stop_id)"))
+    features = concurrently(
         spark,
-        lambda: Spots(stores),
-        lambda: Spots(stops, stop_id="min(stop_id)"),
-        lambda: checkpoint(stops.select("agency").distinct().selectExpr("*", "monotonically_increasing_id() AS bit")),
+        lambda: _closest_stop(spots, stop_spots.on(GLOBE, "stop_id")),
+        lambda: _within_walk(spots, _services(stops, stop_spots)),
     )
-
-    def within_walk() -> DataFrame:
-        # Agencies are bits in words of 64, so that a set of them can be merged before it is counted.
-        served = lookup_join(stops, agencies.frame, ["agency"], "inner", lookup_rows=agencies.rows)
-        facts = served.selectExpr(
-            *COORDINATES, "bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS bits", "0L AS stops"
-        )
-        facts = facts.union(stop_spots.frame.selectExpr(*COORDINATES, "0L", "0L", "1L"))
-        targets = Spots(facts, by=["word"], bits="bit_or(bits)", stops="sum(stops)").on(GLOBE, "bits", "stops")
-        search = RadiusSearch(
-            targets, GLOBE, [SHORT_WALK_M, LONG_WALK_M], {"stops": "sum", "bits": "bit_or"}, label="word"
-        )
-        per_word = search.neighbours(spots.on(GLOBE), spots.keys).groupBy(*COORDINATES, "near_word").agg(
-            F.expr(f"sum(if(ring <= {SHORT_WALK_M}, near_stops, 0)) AS stops_400m"),
-            F.expr("sum(near_stops) AS stops_800m"),
-            F.expr("bit_count(bit_or(near_bits)) AS agencies_800m"),
-        )
-        return per_word.groupBy(*COORDINATES).agg(*[F.expr(f"sum({name}) AS {name}") for name in _ACCESS_COUNTS])
-
-    features = concurrently(spark, lambda: _closest_stop(spots, stop_spots.on(GLOBE, "stop_id")), within_walk)
     counts = [f"coalesce({name}, 0) AS {name}" for name in _ACCESS_COUNTS]
     return spots.attach(stores, *features).selectExpr("store_id", "stop_id", "distance_m", *counts)
 
@@ -92,18 +69,39 @@ def nearly_nearest_stop(stores: DataFrame, stops: DataFrame, tolerance_m: float
     """Per ``store_id``, a stop at most ``tolerance_m`` farther than the closest, and the true distance to it.
 
     Stops are first thinned to one per small cube, so that bays, entrances and the slightly different
-    coordinates of overlapping feeds are not shuffled and searched.
+    coordinates of overlapping feeds are not searched.
+    """
+    stores = store_points(stores)
+    cube = f"array({', '.join(GLOBE.cube(tolerance_m))}) AS cube"
+    cubed = GLOBE.place(located_stops(stops, "stop_id")).selectExpr("*", cube)
+    thinned = keep_first(cubed, ["cube"], ["stop_id"]).drop("cube")
+    spots, kept = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(thinned))
+    return spots.attach(stores, _closest_stop(spots, kept)).select("store_id", "stop_id", "distance_m")
+
+
+def _services(stops: DataFrame, stop_spots: Spots) -> Spots:
+    """Each stop position once in ``stops``, and its agencies as ``bits`` of 64-bit words.
+
+    Sets of bits can be merged on the way, whereas a distinct count would need every pair of store and agency.
     """
-    stores = drop_missing_coordinates(stores).select("store_id", "latitude", "longitude")
-    cubes = {f"cube_{axis}": F.expr(f"floor({axis} / {double(tolerance_m / 3**0.5)})") for axis in GLOBE.axes}
-    thinned = keep_first(GLOBE.place(located_stops(stops, "stop_id")).withColumns(cubes), list(cubes), ["stop_id"])
-    spots, kept = concurrently(
-        stores.sparkSession, lambda: Spots(stores), lambda: checkpoint(
-            thinned.select("stop_id", "latitude", "longitude")
-        )
+    agencies = checkpoint(stops.select("agency").distinct().selectExpr("*", "monotonically_increasing_id() AS bit"))
+    served = lookup_join(stops, agencies.frame, ["agency"], "inner", lookup_rows=agencies.rows).selectExpr(
+        *COORDINATES, "bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS bits", "0L AS stops"
+    )
+    positions = stop_spots.frame.selectExpr(*COORDINATES, "0L AS word", "0L AS bits", "1L AS stops")
+    return Spots(served.union(positions), by=["word"], bits="bit_or(bits)", stops="sum(stops)")
+
+
+def _within_walk(spots: Spots, services: Spots) -> DataFrame:
+    merge = {"stops": "sum", "bits": "bit_or"}
+    search = RadiusSearch(services.on(GLOBE, *merge), GLOBE, [SHORT_WALK_M, LONG_WALK_M], merge, label="word")
+    nearby = search.neighbours(spots.on(GLOBE), spots.keys)
+    per_word = nearby.groupBy(*spots.keys, "near_word").agg(
+        F.expr(f"sum(if(ring <= {SHORT_WALK_M}, near_stops, 0)) AS stops_400m"),
+        F.expr("sum(near_stops) AS stops_800m"),
+        F.expr("bit_count(bit_or(near_bits)) AS agencies_800m"),
     )
-    closest = _closest_stop(spots, kept.map(GLOBE.place))
-    return spots.attach(stores, closest).select("store_id", "stop_id", "distance_m")
+    return per_word.groupBy(*spots.keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in _ACCESS_COUNTS])
 
 
 def _closest_stop(spots: Spots, stops: Checkpoint) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, label_success, nan_to_null
+from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, label_success, nan_to_null, store_points
 from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter, count_changes, near_any
 from cornerlot.operators.listings import add_neighbourhood
 from cornerlot.operators.spots import COORDINATES, Spots
@@ -17,7 +17,6 @@ _CRAWLED = ("store_name", "target_rating", "neighbourhood_name")
 _STORE_COLUMNS = (
     "store_id", "store_name", "city", *COORDINATES, "target_rating", "target_is_successful", "neighbourhood_name",
 )
-_PLACE = ("store_id", *COORDINATES)
 
 
 def spot_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -78,7 +77,7 @@ def backfill_neighbourhoods(table: KeyedTable, answers: DataFrame) -> DataFrame:
 def seed_competition(table: KeyedTable, stores: DataFrame, stops: DataFrame) -> None:
     """Fill a store table with the position and competition features of the located stores."""
     spark = stores.sparkSession
-    stores = drop_missing_coordinates(stores).select(*_PLACE)
+    stores = store_points(stores)
     spots, finder = concurrently(spark, lambda: Spots(stores), lambda: StopFinder(stops))
     features = concurrently(spark, lambda: StoreCounter(spots).competitors(), lambda: finder.distances(spots))
     table.upsert(spots.attach(stores, *features))
@@ -91,7 +90,7 @@ def refresh_competition(table: KeyedTable, new_stores: DataFrame, new_stops: Dat
     the new stops. The table then equals a full rebuild.
     """
     known = checkpoint(table.read()).frame
-    arrivals = checkpoint(drop_missing_coordinates(new_stores).select(*_PLACE).join(known, "store_id", "anti")).frame
+    arrivals = checkpoint(store_points(new_stores).join(known, "store_id", "anti")).frame
     counts, of_arrivals, of_known = concurrently(
         known.sparkSession,
         lambda: count_changes(near_any(known, arrivals), arrivals),
@@ -102,7 +101,7 @@ def refresh_competition(table: KeyedTable, new_stores: DataFrame, new_stops: Dat
     news = checkpoint(counts.unionByName(of_arrivals.union(closer), allowMissingColumns=True)).frame
 
     # Counts only rise and distances only fall, so a store's row is the extreme of all that is known of it.
-    facts = news.unionByName(known.join(news, "store_id", "semi")).groupBy(*_PLACE)
+    facts = news.unionByName(known.join(news, "store_id", "semi")).groupBy("store_id", *COORDINATES)
     changes = checkpoint(
         facts.agg(F.max(COMPETITOR_COUNT).alias(COMPETITOR_COUNT), F.min(TRANSIT_DISTANCE).alias(TRANSIT_DISTANCE))
     )

@@ -35,9 +35,8 @@ def with_known_neighbourhood(sites: DataFrame) -> DataFrame:
 def matrix_rows(sites: DataFrame, encoder: Encoder, keep: Sequence[str] = IDENTIFYING_COLUMNS) -> DataFrame:
     """The encoded rows of ``sites``, with ``y_regression`` and ``y_classification`` if they are labelled."""
     encoded = encoder.encode(with_known_neighbourhood(sites))
-    columns = [
-        *[name for name in keep if name in sites.columns], "width", *encoded.columns[len(sites.columns) :], "features"
-    ]
+    spelled_out = [name for name in encoded.columns if name not in sites.columns]
+    columns = [*[name for name in keep if name in sites.columns], "width", *spelled_out, "features"]
     whole = encoded.selectExpr("*", f"{encoder.width} AS width").withColumn("features", encoder.vector())
     is_labelled = set(TARGETS.values()) <= set(sites.columns)
     return select_targets(whole, columns) if is_labelled else whole.selectExpr(*map(quoted, columns))

@@ -59,16 +59,16 @@ GROUP BY store_id, brand
 
 TRANSIT_ACCESS = f"""
 WITH closest AS (
-    SELECT store_id, min(stop_id) AS stop_id, min({METRES}) AS distance_m
-    FROM {LOCATED_STORES} a JOIN ({TRANSIT_DISTANCES}) USING (store_id), {STOPS} b
-    WHERE {METRES} <= nearest_transit_distance_m GROUP BY store_id),
+    SELECT store_id, min(stop_id) FILTER ({METRES} <= nearest_transit_distance_m) AS stop_id,
+           min(nearest_transit_distance_m) AS distance_m
+    FROM {LOCATED_STORES} a JOIN ({TRANSIT_DISTANCES}) USING (store_id), {STOPS} b GROUP BY store_id),
 walkable AS (
-    SELECT store_id, count(DISTINCT (b.latitude, b.longitude)) FILTER ({METRES} <= 400) AS stops_400m,
-           count(DISTINCT (b.latitude, b.longitude)) FILTER (stop_id IS NOT NULL) AS stops_800m,
-           count(DISTINCT agency) AS agencies_800m
-    FROM {LOCATED_STORES} a LEFT JOIN {STOPS} b ON {within(800)} GROUP BY store_id)
-SELECT store_id, stop_id, distance_m, stops_400m, stops_800m, agencies_800m
-FROM walkable LEFT JOIN closest USING (store_id)
+    SELECT store_id, count(DISTINCT (b.latitude, b.longitude)) FILTER ({METRES} <= 400) AS short_walk,
+           count(DISTINCT (b.latitude, b.longitude)) AS long_walk, count(DISTINCT agency) AS agencies
+    FROM {LOCATED_STORES} a JOIN {STOPS} b ON {within(800)} GROUP BY store_id)
+SELECT store_id, stop_id, distance_m, coalesce(short_walk, 0) AS stops_400m, coalesce(long_walk, 0) AS stops_800m,
+       coalesce(agencies, 0) AS agencies_800m
+FROM {LOCATED_STORES} LEFT JOIN closest USING (store_id) LEFT JOIN walkable USING (store_id)
 """
 
 COMPETITION_AT_LISTING = f"""

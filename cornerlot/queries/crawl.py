@@ -57,9 +57,8 @@ def geocoder_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocoded_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's neighbourhood according to the geocoder alone."""
     stores = load(spark, data_dir, "stores").select("store_id", "latitude", "longitude")
-    return listings.add_neighbourhood(
-        stores, geocoder_answers(spark, data_dir)
-    ).select("store_id", "neighbourhood_name")
+    named = listings.add_neighbourhood(stores, geocoder_answers(spark, data_dir))
+    return named.select("store_id", "neighbourhood_name")
 
 
 def backfill_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:

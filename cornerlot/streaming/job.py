@@ -14,11 +14,13 @@ from cornerlot.sources.tables import SCHEMAS
 from cornerlot.storage import scratch_folder
 
 # State grows with the number of keys, so it is kept off the heap and checkpointed as changes.
+# Counting its rows would cost a read for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTING = threading.Lock()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cornerlot.functions.demographics import DEMOGRAPHIC_FEATURES
 from cornerlot.functions.values import is_located
-from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first
+from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, store_points
 from cornerlot.operators.competition import COMPETITOR_COUNT, count_changes, count_within, near_any
 from cornerlot.operators.encoding import SITE_PLAN, STANDARD, scale_aggregates
 from cornerlot.operators.enrichment import COMPETITION_FEATURES, Market
@@ -62,7 +62,7 @@ class CompetitorCounts(StreamJob):
     key = ("store_id",)
 
     def transform(self, stores: DataFrame) -> DataFrame:
-        return drop_missing_coordinates(stores).select("store_id", *COORDINATES)
+        return store_points(stores)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with self.landed(batch) as arrivals:
