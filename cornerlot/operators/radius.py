@@ -32,19 +32,28 @@ def pairs_within(
     """Every probe and target at most ``radius`` apart that agree in ``same``, with their squared gap ``gap2``.
 
     It is one equi-join: a target is filed under its grid cell, and a probe asks the four cells
-    around it. A side that is small is broadcast, so that the other is only scanned. ``keys`` are the
-    probe columns by which the caller will group the pairs.
+    around it. The smaller side is broadcast if it is within the limit, so that the other is only
+    scanned. ``keys`` are the probe columns by which the caller will group the pairs.
     """
     on = ["cell", *same]
-    filed = as_targets(surface.in_cell(targets.frame, radius), keep=on)
-    # A broadcast side is sorted first, so that the rows of one cell are read without cache misses.
-    if is_small(filed, targets.rows):
-        asking = surface.around(spread(probes.frame, *keys), radius)
-        candidates = asking.join(F.broadcast(filed.sortWithinPartitions(*on)), on)
-    elif is_small(filed, _CELLS_ASKED * probes.rows):
-        candidates = F.broadcast(surface.around(probes.frame, radius).sortWithinPartitions(*on)).join(filed, on)
+
+    def asking(points: DataFrame) -> DataFrame:
+        return surface.around(points, radius)
+
+    def filed(points: DataFrame) -> DataFrame:
+        return as_targets(surface.in_cell(points, radius), keep=on)
+
+    def broadcast(side: DataFrame) -> DataFrame:
+        # Sorted, the rows of one cell lie side by side and are read without cache misses.
+        return F.broadcast(side.sortWithinPartitions(*on))
+
+    asking_rows = _CELLS_ASKED * probes.rows
+    if not is_small(probes.frame, min(targets.rows, asking_rows)):
+        candidates = lookup_join(asking(probes.frame), filed(targets.frame), on, "inner")
+    elif targets.rows <= asking_rows:
+        candidates = asking(spread(probes.frame, *keys)).join(broadcast(filed(targets.frame)), on)
     else:
-        candidates = lookup_join(surface.around(probes.frame, radius), filed, on, "inner")
+        candidates = broadcast(asking(probes.frame)).join(filed(spread(targets.frame, *surface.axes)), on)
     pairs = candidates.selectExpr("* EXCEPT (cell)", f"{surface.gap2} AS gap2")
     return pairs.where(f"gap2 <= {double(surface.gap(radius) ** 2)}")
 
@@ -81,18 +90,13 @@ class RadiusSearch:
         self._surface, self._radii, self._merge = surface, sorted(set(radii)), dict(merge)
         self._same, self._label, self._compared = list(same), label, compared
         self._reach, self._cell = max(radii), ["cell", *same]
-        self._tiles, self._value_width = None, 2 * self._reach if compared else 0.0
+        self._value_width = 2 * self._reach if compared else 0.0
+        self._crowded_cells = self._tiles = None
 
         points = targets.frame.select(*surface.axes, *same, *filter(None, (label, compared)), *merge)
-        filed = surface.in_cell(points, self._reach)
-        sizes = filed.groupBy(*self._cell).count()
-        crowded = sizes.where(f"count > {CROWDED_CELL_ROWS.of(points)}")
-        self._crowded_cells = checkpoint(crowded.selectExpr(*self._cell, f"monotonically_increasing_id() AS {GROUP}"))
         self._sparse = Checkpoint(points, targets.rows)
-        if self._crowded_cells.rows:
-            crowd = self._crowd_members(filed)
-            self._sparse = Checkpoint(self._in_crowded_cells(filed, "anti").drop("cell"), targets.rows - crowd.rows)
-            self._tiles = Tiles(crowd, surface.axes, per_task=1, value_width=self._value_width)
+        if targets.rows > CROWDED_CELL_ROWS.of(points):
+            self._set_crowds_apart()
 
     def neighbours(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
         """Rows to group by ``keys``: a probe's columns, ``ring`` and the ``near_`` columns of one or more targets.
@@ -116,6 +120,15 @@ class RadiusSearch:
         combined = [F.expr(f"{function}(near_{name}) AS {name}") for name, function in self._merge.items()]
         return self.neighbours(probes, keys).groupBy(*keys).agg(*combined)
 
+    def _set_crowds_apart(self) -> None:
+        filed = self._surface.in_cell(self._sparse.frame, self._reach)
+        crowded = filed.groupBy(*self._cell).count().where(f"count > {CROWDED_CELL_ROWS.of(filed)}")
+        self._crowded_cells = checkpoint(crowded.selectExpr(*self._cell, f"monotonically_increasing_id() AS {GROUP}"))
+        if self._crowded_cells.rows:
+            crowd, others = self._crowd_members(filed), self._in_crowded_cells(filed, "anti").drop("cell")
+            self._sparse = Checkpoint(others, self._sparse.rows - crowd.rows)
+            self._tiles = Tiles(crowd, self._surface.axes, per_task=1, value_width=self._value_width)
+
     def _in_crowded_cells(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, self._crowded_cells.frame, self._cell, how, lookup_rows=self._crowded_cells.rows)
 

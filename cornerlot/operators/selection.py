@@ -1,18 +1,16 @@
 """Choosing among proposed locations: a spaced shortlist, and a plan that covers the most residents."""
 
 import itertools
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double
 from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, resident_points
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first
 from cornerlot.operators.competition import COMPETITOR_RADIUS_M
-from cornerlot.operators.partitioning import lookup_join, task_count
+from cornerlot.operators.partitioning import task_count
 from cornerlot.operators.radius import RadiusSearch, pairs_within
 from cornerlot.operators.spaces import CENSUS_PLANE, GLOBE
 from cornerlot.operators.spots import Spots
@@ -33,29 +31,35 @@ def expansion_plan(
     """Greedy maximum coverage in each city: pick by pick, the candidate that adds the most residents.
 
     Ties go to the lowest id, and a city stops when nothing is left to gain. All cities advance
-    together, each pass being one aggregation of the links between candidates and uncovered areas.
+    together. Every candidate's residents are totalled once; each later pass only subtracts those of
+    the few areas that its city's picks already cover.
     """
-    plane = CENSUS_PLANE
+    plane, residents = CENSUS_PLANE, {"residents": "sum"}
     spots, homes = concurrently(
         candidates.sparkSession,
         lambda: Spots(candidates.where("city IS NOT NULL"), by=["city"], candidate_id="min(candidate_id)"),
         lambda: checkpoint(resident_points(areas).where("residents > 0")),
     )
-    links = pairs_within(spots.on(plane, "candidate_id"), homes, plane, radius_m, ["candidate_id"])
-    uncovered = checkpoint(links.drop("latitude", "longitude", "gap2")).frame
-    beyond_pick = f"pow(pick_x - near_x, 2) + pow(pick_y - near_y, 2) > {double(radius_m**2)}"
+    everyone = RadiusSearch(homes, plane, [radius_m], residents)
+    sites = checkpoint(everyone.totals(spots.on(plane, "candidate_id"), ["city", "candidate_id", "x", "y"]))
+
+    def gains_after(picked: Checkpoint) -> DataFrame:
+        links = pairs_within(picked, homes, plane, radius_m, ["candidate_id"])
+        covered = links.selectExpr("city", "near_x AS x", "near_y AS y", "near_residents AS residents").distinct()
+        search = RadiusSearch(checkpoint(covered), plane, [radius_m], residents, same=["city"])
+        overlap = search.totals(sites, ["candidate_id"]).withColumnRenamed("residents", "covered")
+        compared = sites.frame.join(overlap, "candidate_id", "left")
+        return compared.selectExpr(*sites.frame.columns, "residents - coalesce(covered, 0) AS gain")
+
     chosen = []
     for pick_no in range(1, picks + 1):
-        gains = uncovered.groupBy("city", "candidate_id", "x", "y").agg(F.expr("sum(near_residents) AS gain"))
-        best = checkpoint(keep_first(gains, ["city"], ["gain DESC", "candidate_id"]))
-        chosen.append(best.frame.selectExpr("city", f"{pick_no} AS pick_no", "candidate_id", "gain"))
-        if not best.rows:
+        gains = gains_after(Checkpoint.union(chosen)) if chosen else sites.frame.selectExpr("*", "residents AS gain")
+        best = keep_first(gains.where("gain > 0"), ["city"], ["gain DESC", "candidate_id"])
+        chosen.append(checkpoint(best.selectExpr("*", f"{pick_no} AS pick_no")))
+        if not chosen[-1].rows:
             break
-        picked = best.frame.selectExpr("city", "x AS pick_x", "y AS pick_y")
-        beside_pick = lookup_join(uncovered, picked, ["city"], "inner", lookup_rows=best.rows)
-        uncovered = beside_pick.where(beyond_pick).drop("pick_x", "pick_y")
-    covered = "sum(gain) OVER (PARTITION BY city ORDER BY pick_no) AS covered_population"
-    return reduce(DataFrame.union, chosen).selectExpr("*", covered)
+    so_far = "sum(gain) OVER (PARTITION BY city ORDER BY pick_no) AS covered_population"
+    return Checkpoint.union(chosen).frame.selectExpr("city", "pick_no", "candidate_id", "gain", so_far)
 
 
 def spaced_shortlist(
@@ -100,8 +104,7 @@ def _accept_in_order(undecided: Checkpoint, spacing_m: float) -> Checkpoint:
         decided = pairs_within(undecided, accepted, GLOBE, spacing_m, ["id"])
         undecided = checkpoint(undecided.frame.join(decided, "id", "anti"))
         if not undecided.rows:
-            break
-    return Checkpoint(reduce(DataFrame.union, [one.frame for one in passes]), sum(one.rows for one in passes))
+            return Checkpoint.union(passes)
 
 
 def _sweep_blocks(undecided: Checkpoint, spacing_m: float, shift: float) -> DataFrame:

@@ -63,6 +63,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Whatever columns are at ``location``: a file or folder of CSV, JSON lines or, by default, Parquet."""
+    if not any(matching_paths(spark, location)):
+        raise FileNotFoundError(f"there is no table at {location}")
     if not location.rstrip("/").endswith(".parquet"):
         if _holds(spark, location, ".csv"):
             return read_csv(spark, location, CSV_TYPES)

@@ -7,9 +7,10 @@ Paths go through Hadoop's file system API, so any scheme Spark can read (``hdfs:
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,6 +61,11 @@ class Checkpoint:
         """The same rows with other columns."""
         return Checkpoint(projection(self.frame), self.rows)
 
+    @classmethod
+    def union(cls, parts: Sequence["Checkpoint"]) -> "Checkpoint":
+        """The rows of all ``parts``, which have the same columns."""
+        return cls(reduce(DataFrame.union, [part.frame for part in parts]), sum(part.rows for part in parts))
+
 
 def checkpoint(frame: DataFrame, **measures: str) -> Checkpoint:
     """Compute ``frame`` once and cut its lineage, so that a lost executor costs only a re-read.

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
