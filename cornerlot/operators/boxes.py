@@ -15,6 +15,9 @@ GROUP, VALUE, LABEL = "group_no", "compared", "label"
 
 Points = Mapping[str, np.ndarray]
 
+# A function that combines values, and one value per point.
+Measure = tuple[np.ufunc, np.ndarray]
+
 _POINTS_PER_BOX = 8
 _BOXES_PER_BOX = 4
 
@@ -88,7 +91,7 @@ class Meeting:
     """Pairs of a probe and a box of ``level``, with the least and greatest squared gap between them."""
 
     level: Level
-    is_lowest: bool
+    height: int
     probe: np.ndarray
     box: np.ndarray
     least: np.ndarray
@@ -139,7 +142,7 @@ class NestedBoxes:
                 np.minimum.at(reach, met.probe[is_sure], np.sqrt(met.greatest[is_sure]))
             gap = np.sqrt(met.least)
             wanted &= gap <= reach[met.probe] + margin
-            if met.is_lowest:
+            if met.height == 0:
                 found.append((met.probe[wanted], met.box[wanted], gap[wanted]))
             return wanted
 
@@ -159,7 +162,7 @@ class NestedBoxes:
             before, beyond = level.low[axis][box] - position, position - level.high[axis][box]
             least += np.maximum(np.maximum(before, beyond), 0) ** 2
             greatest += np.minimum(before, beyond) ** 2
-        return Meeting(level, height == 0, probe, box, least, greatest)
+        return Meeting(level, height, probe, box, least, greatest)
 
 
 class BoxedPoints(NestedBoxes):
@@ -187,42 +190,42 @@ class BoxedPoints(NestedBoxes):
         return probe[kept], self._halving.order[slot[kept]], reach
 
     def totals(
-        self, probes: Points, rims: np.ndarray, measures: Sequence[tuple[np.ufunc, np.ndarray]]
+        self, probes: Points, rims: np.ndarray, measures: Sequence[Measure], enough: int | None = None
     ) -> tuple[tuple[np.ndarray, ...], list[np.ndarray]]:
-        """The measures combined per probe, label, ring and whether ``VALUE`` is at most the probe's.
+        """The measures combined per bucket: probe, label, ring and whether ``VALUE`` is at most the probe's.
 
         ``rims`` holds the squared outer radius of each ring. A box that lies in one ring counts as a
-        whole, so only boxes on a rim are opened.
+        whole, so only boxes on a rim are opened, and not even those once a bucket has ``enough`` points.
         """
-        order, lowest = self._halving.order, self.levels[0]
-        shape = len(probes[self.axes[0]]), int(np.max(lowest.low.get(LABEL, 0))) + 1, len(rims), 2
+        shape = len(probes[self.axes[0]]), int(np.max(self.levels[0].low.get(LABEL, 0))) + 1, len(rims) + 1, 2
         functions = [function for function, _ in measures]
-        of_slots = [values[order] * lowest.count if f is np.add else values[order] for f, values in measures]
-        of_boxes = {
-            len(level.count): [f.reduce(v.reshape(len(level.count), -1), axis=1) for f, v in zip(functions, of_slots)]
-            for level in self.levels
-        }
+        by_height = [[self._per_box(level, *measure) for measure in measures] for level in self.levels]
         found = []
 
         def to_open(met: Meeting) -> np.ndarray:
-            low, high, box = met.level.low, met.level.high, met.box
+            label, at_most, is_uniform = _sort_of(met, probes)
             ring = rims.searchsorted(met.least)
-            is_whole, at_most = ring == rims.searchsorted(met.greatest), np.ones(len(box), dtype=bool)
-            for name in {GROUP, LABEL} & low.keys():
-                is_whole &= low[name][box] == high[name][box]
-            if VALUE in low:
-                at_most = high[VALUE][box] <= probes[VALUE][met.probe]
-                is_whole &= at_most | (low[VALUE][box] > probes[VALUE][met.probe])
-            counts = is_whole & (ring < len(rims))
-            label = low[LABEL][box[counts]] if LABEL in low else 0
-            bucket = np.ravel_multi_index((met.probe[counts], label, ring[counts], at_most[counts]), shape)
-            found.append(_combine(functions, bucket, *[v[box[counts]] for v in of_boxes[len(met.level.count)]]))
-            return ~is_whole & (ring < len(rims))
+            bucket = np.ravel_multi_index((met.probe, label, ring, at_most), shape)
+            in_range, is_whole = ring < len(rims), is_uniform & (ring == rims.searchsorted(met.greatest))
+            filled, boxes = bucket[in_range & is_whole], met.box[in_range & is_whole]
+            found.append(_combine(functions, filled, *[values[boxes] for values in by_height[met.height]]))
+            on_rim = in_range & ~is_whole
+            if enough:
+                buckets, points = _combine([np.add], filled, met.level.count[boxes])
+                on_rim[on_rim & is_uniform] = ~np.isin(bucket[on_rim & is_uniform], buckets[points >= enough])
+            return on_rim
 
         self.descend(probes, to_open)
         bucket, *combined = _combine(functions, *[np.concatenate(column) for column in zip(*found)])
         return np.unravel_index(bucket, shape), combined
 
+    def _per_box(self, level: Level, function: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """A measure combined over each box of a level. Repeated points must not be added twice."""
+        arranged = values[self._halving.order]
+        if function is np.add:
+            arranged = arranged * self._halving.is_first
+        return function.reduce(arranged.reshape(len(level.count), -1), axis=1)
+
     def _first_guess(self, probes: Points, k: int) -> np.ndarray:
         """The gap to the k-th closest point in the small part where the probe lies."""
         lowest = self.levels[0]
@@ -242,6 +245,18 @@ class BoxedPoints(NestedBoxes):
         return np.sqrt(np.partition(gap2, k - 1, axis=1)[:, k - 1])
 
 
+def _sort_of(met: Meeting, probes: Points) -> tuple[np.ndarray | int, np.ndarray, np.ndarray]:
+    """Each box's label, whether its values are at most the probe's, and whether that holds for all its points."""
+    low, high, box = met.level.low, met.level.high, met.box
+    at_most, is_uniform = np.ones((2, len(box)), dtype=bool)
+    for name in {GROUP, LABEL} & low.keys():
+        is_uniform &= low[name][box] == high[name][box]
+    if VALUE in low:
+        at_most = high[VALUE][box] <= probes[VALUE][met.probe]
+        is_uniform &= at_most | (low[VALUE][box] > probes[VALUE][met.probe])
+    return low[LABEL][box] if LABEL in low else 0, at_most, is_uniform
+
+
 def _combine(functions: Sequence[np.ufunc], bucket: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct buckets, then each column reduced per bucket by its function."""
     order = bucket.argsort(kind="stable")

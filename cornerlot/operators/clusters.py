@@ -22,7 +22,7 @@ def dining_districts(stores: DataFrame, radius_m: float = 100, min_stores: int =
     """
     stores = store_points(stores)
     spots = Spots(stores, id="min(store_id)")
-    density = RadiusSearch(spots.on(GLOBE, "weight"), GLOBE, [radius_m], {"weight": "sum"})
+    density = RadiusSearch(spots.on(GLOBE, "weight"), GLOBE, [radius_m], {"weight": "sum"}, enough=min_stores)
     is_core = f"weight >= {min_stores}"
     counted = checkpoint(density.totals(spots.on(GLOBE, "id"), [*spots.keys, "id"]), cores=f"count_if({is_core})")
     cores = Checkpoint(GLOBE.place(counted.frame.where(is_core)), counted.measured["cores"])

@@ -27,10 +27,10 @@ def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = ())
     """
     cubes = f"{_cube(radius_m)} AS cube", f"{_cube(_BLOCK_WIDTH * radius_m)} AS block"
     cubed = points.map(lambda frame: frame.selectExpr("id", *GLOBE.axes, *same, *cubes))
-    search = RadiusSearch(cubed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube")
+    search = RadiusSearch(cubed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube", enough=1)
     links = (
         search.neighbours(cubed, ["id"])
-        .where("near_id < id")
+        .where("cube < near_cube OR (cube = near_cube AND near_id < id)")
         .groupBy(*same, "block", "cube", "near_cube", F.expr("if(cube = near_cube, id, 0) AS member"))
         .agg(F.expr("min(id) AS node"), F.expr("min(near_id) AS other"))
     )

@@ -72,6 +72,8 @@ class RadiusSearch:
         label: a target column, never NULL, whose different values are never combined in one row.
         compared: a numeric column of both sides, never NULL; ``at_most`` then tells whether the
             targets' value is at most the probe's.
+        enough: for callers that only ask whether there are this many targets (of a label) in range;
+            once that is certain, more of a crowd need not be counted.
     """
 
     def __init__(
@@ -84,11 +86,12 @@ class RadiusSearch:
         same: Sequence[str] = (),
         label: str | None = None,
         compared: str | None = None,
+        enough: int | None = None,
     ):
         if not radii or min(radii) <= 0:
             raise ValueError(f"radii must be positive, got {list(radii)}")
         self._surface, self._radii, self._merge = surface, sorted(set(radii)), dict(merge)
-        self._same, self._label, self._compared = list(same), label, compared
+        self._same, self._label, self._compared, self._enough = list(same), label, compared, enough
         self._reach, self._cell = max(radii), ["cell", *same]
         self._value_width = 2 * self._reach if compared else 0.0
         self._crowded_cells = self._tiles = None
@@ -102,7 +105,7 @@ class RadiusSearch:
         """Rows to group by ``keys``: a probe's columns, ``ring`` and the ``near_`` columns of one or more targets.
 
         ``ring`` is the smallest of the radii that holds them. Every target in range of a probe is
-        part of exactly one of that probe's rows.
+        part of exactly one of that probe's rows, unless ``enough`` was given.
         """
         surface = self._surface
         rings = " ".join(f"WHEN gap2 <= {double(surface.gap(r) ** 2)} THEN {double(r)}" for r in self._radii)
@@ -139,7 +142,7 @@ class RadiusSearch:
     def _in_crowds(self, probes: Checkpoint, schema: StructType) -> DataFrame:
         surface, extents, label, merge = self._surface, self._tiles.extents, self._label, self._merge
         probe_columns, radii, value_width = probes.frame.columns, np.array(self._radii, float), self._value_width
-        rims = np.array([surface.gap(radius) ** 2 for radius in radii])
+        rims, enough = np.array([surface.gap(radius) ** 2 for radius in radii]), self._enough
 
         def route(points: Points) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             reach = np.full(len(points[GROUP]), surface.gap(radii[-1]))
@@ -153,7 +156,8 @@ class RadiusSearch:
                 points[LABEL] = pc.index_in(targets[label], labels).to_numpy()
             measures = [(_ARRAY_FUNCTIONS[function], targets[name].to_numpy()) for name, function in merge.items()]
             boxed = BoxedPoints(points, surface.axes, value_width)
-            (probe, label_no, ring, at_most), totals = boxed.totals(as_points(visitors, surface.axes), rims, measures)
+            buckets, totals = boxed.totals(as_points(visitors, surface.axes), rims, measures, enough)
+            probe, label_no, ring, at_most = buckets
             columns = {
                 **{name: visitors[name].take(probe) for name in probe_columns},
                 **{f"near_{name}": total for name, total in zip(merge, totals)},

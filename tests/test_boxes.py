@@ -58,6 +58,17 @@ def test_totals_count_every_point_in_range_once(seed, count, extras, is_labelled
     assert dict(zip(zip(*buckets), zip(*totals))) == {key: (sum(found), min(found)) for key, found in members.items()}
 
 
+@settings(deadline=None, database=None, max_examples=60)
+@given(seeds, sizes, st.integers(1, 6))
+def test_totals_stop_early_only_when_there_are_enough(seed, count, enough):
+    random = np.random.default_rng(seed)
+    probes, boxed = some_points(random, 40, []), BoxedPoints(some_points(random, count, [LABEL]), AXES)
+    rims, ones = np.array([random.choice([9.0, 250_000.0])]), [(np.add, np.ones(count))]
+    (buckets, (exact,)), (same_buckets, (early,)) = (boxed.totals(probes, rims, ones, n) for n in (None, enough))
+    np.testing.assert_array_equal(buckets, same_buckets)
+    assert ((np.minimum(exact, enough) <= early) & (early <= exact)).all()
+
+
 def test_halving_balances_a_group_that_holds_a_third_of_the_points():
     random = np.random.default_rng(1)
     points = {axis: random.normal(0, 1000, 6000) for axis in AXES}

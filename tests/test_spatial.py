@@ -1,6 +1,6 @@
 """Spatial operators against worked cases and brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -127,6 +127,17 @@ def test_components_of_a_shuffled_path_and_a_star(spark, any_limits):
     assert_same_rows(roots, [*[(node, 0) for node in path], *[(node, 500) for node in (999, *range(500, 700))]])
 
 
+def test_crowds_join_only_where_two_of_their_stops_are_close(spark, tight_limits):
+    random = np.random.default_rng(8)
+    points = (random.uniform(0, 0.008, (40, 1, 2)) + random.uniform(0, 0.0002, (40, 15, 2))).reshape(-1, 2) + 50
+    is_linked, lowest = haversine_matrix(points, points) <= 75, np.arange(len(points))
+    for _ in points:
+        lowest = np.where(is_linked, lowest, len(points)).min(axis=1)
+    stops = numbered(spark, points, POINTS.replace("store_id", "stop_id")).selectExpr("*", "'Bus' AS agency")
+    assert 5 < len(set(lowest)) < 35
+    assert_same_rows(transit_hubs(stops).select("hub_id", "stop_count"), Counter(lowest.tolist()).items())
+
+
 def test_a_hub_may_be_a_chain_of_thousands_of_stops(spark):
     stops = spark.range(30_000).selectExpr(
         "id AS stop_id", "'Bus' AS agency", "0D AS latitude", "id * 6e-4 AS longitude"
