@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from cornerlot.functions.values import double, present, quoted, text
 from cornerlot.operators.cleaning import InputError, nan_to_null, require_columns
 from cornerlot.operators.ordering import number_rows
-from cornerlot.operators.partitioning import lookup_join
+from cornerlot.operators.partitioning import is_small, lookup_join
 from cornerlot.session import concurrently
 from cornerlot.storage import read_json, write_json
 
@@ -40,6 +41,9 @@ SITE_PLAN: FeaturePlan = {
 # A curve stays level beyond this many deviations, where a parabola would run away.
 _CURVE_LIMIT = 4
 
+# MLlib's description of a slot takes the room of about this many rows in a broadcast.
+_ROWS_PER_SLOT = 20
+
 
 def slot_column(column: str) -> str:
     """The name under which encoded rows give the slot of a one-hot column."""
@@ -164,7 +168,7 @@ class Encoder:
     def encode(self, sites: DataFrame) -> DataFrame:
         """Add ``z_<column>`` or ``<column>_slot`` for each encoded column, NULL for a missing or unseen value.
 
-        A slot is the position in the whole vector. ``vector`` and ``entries`` build on these columns.
+        A slot is the position in the whole vector. ``with_vector`` and ``entries`` build on these columns.
         """
         require_columns(sites, [block.column for block in self.blocks], "site")
         kept, added = list(map(quoted, sites.columns)), []
@@ -191,11 +195,35 @@ class Encoder:
         ]
         return f"filter(array({', '.join(listed)}), entry -> entry.slot IS NOT NULL)"
 
-    def vector(self, missing: float = float("nan")) -> Column:
-        """An encoded row's whole vector as an MLlib sparse vector, with ``missing`` for a missing number.
+    def with_vector(self, encoded: DataFrame, missing: float = float("nan")) -> DataFrame:
+        """Add ``features``, an encoded row's whole MLlib vector, with ``missing`` for a missing number."""
+        if is_small(encoded, self.width * _ROWS_PER_SLOT):
+            return self._assembled(encoded, missing)
+        return encoded.withColumn("features", self._parsed_vector(missing))
 
-        SQL has no constructor for vectors, but ``from_json`` reads their stored form, inside the JVM.
-        """
+    def _assembled(self, encoded: DataFrame, missing: float) -> DataFrame:
+        """By MLlib's transformers, which are fast but send every task a description of each slot."""
+        rows, parts = encoded, []
+        for block in self.blocks:
+            if block.values:
+                names = [f"_slot_{slot}" for slot, _ in block.entries]
+                filled = [f"coalesce({value}, {double(missing)}) AS {name}" for value, name in zip(block.values, names)]
+                rows = rows.selectExpr("*", *filled)
+                parts += names
+            elif block.width:
+                # A row without a category gets one more, the last, whose slot the encoder drops.
+                index, name = f"_index_{block.start}", f"_slot_{block.start}"
+                category = F.expr(f"coalesce({block.hot_slot} - {block.start}, {block.width})")
+                size = {"ml_attr": {"type": "nominal", "num_vals": block.width + 1}}
+                rows = rows.select("*", category.alias(index, metadata=size))
+                rows = OneHotEncoder(inputCol=index, outputCol=name).fit(rows).transform(rows)
+                parts.append(name)
+        rows = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(rows)
+        described = F.col("_vector").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return rows.select(*map(quoted, encoded.columns), described)
+
+    def _parsed_vector(self, missing: float) -> Column:
+        """For any width: SQL has no constructor for vectors, but ``from_json`` reads their stored form."""
         entries = [entry for block in self.blocks for entry in block.entries]
         indices = ", ".join(f"if({slot} IS NULL, array(), array({slot}))" for slot, _ in entries)
         values = ", ".join(

@@ -19,7 +19,7 @@ IDENTIFYING_COLUMNS = ("site_id", "store_id", "candidate_id", "latitude", "longi
 class Matrix:
     """Stored matrix rows and the encoder that made them.
 
-    A row has ``features``, an MLlib sparse vector with NaN for missing numbers, and the same values
+    A row has ``features``, an MLlib vector with NaN for missing numbers, and the same values
     spelled out as ``width``, ``z_<column>`` and ``<column>_slot``.
     """
 
@@ -37,7 +37,7 @@ def matrix_rows(sites: DataFrame, encoder: Encoder, keep: Sequence[str] = IDENTI
     encoded = encoder.encode(with_known_neighbourhood(sites))
     spelled_out = [name for name in encoded.columns if name not in sites.columns]
     columns = [*[name for name in keep if name in sites.columns], "width", *spelled_out, "features"]
-    whole = encoded.selectExpr("*", f"{encoder.width} AS width").withColumn("features", encoder.vector())
+    whole = encoder.with_vector(encoded).selectExpr("*", f"{encoder.width} AS width")
     is_labelled = set(TARGETS.values()) <= set(sites.columns)
     return select_targets(whole, columns) if is_labelled else whole.selectExpr(*map(quoted, columns))
 

@@ -10,7 +10,7 @@ from tests.made_up import NAN, frame
 
 
 def dense(encoder, table):
-    rows = encoder.encode(table).select("id", encoder.vector()).collect()
+    rows = encoder.with_vector(encoder.encode(table)).select("id", "features").collect()
     return np.array([vector.toArray() for _, vector in sorted(rows, key=lambda row: row.id)])
 
 
