@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> Checkpoint:
     """
     stored = checkpoint(links)
     tasks = task_count(links, stored.rows)
-    ranges = stored.frame.repartitionByRange(tasks, "block", "node", "other")
+    ranges = stored.frame.repartitionByRange(tasks, "block", "node", "other") if tasks > 1 else stored.frame.coalesce(1)
     merged = ranges.mapInArrow(_merge_links, "node BIGINT, root BIGINT, block BIGINT")
     if tasks == 1:
         return checkpoint(merged.drop("block"))

@@ -8,6 +8,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -109,6 +110,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files of a folder that Spark has just written, whose suffix its writer does not let one choose."""
+    file_system, location = _resolve(spark, folder)
+
+    def rename(status) -> None:
+        source = status.getPath()
+        if (name := source.getName()).endswith(old):
+            target = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+            if not file_system.rename(source, target):
+                raise OSError(f"could not rename {name} in {folder}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, file_system.listStatus(location)))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON document. A write that is cut short reads back as absent."""
     file_system, location = _resolve(spark, path)

@@ -4,12 +4,11 @@ import math
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from cornerlot.sources.tables import SCHEMAS, table_path
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
@@ -36,8 +35,8 @@ def assert_same_rows(
 def connect(data_dir: str):
     """An in-memory DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 
