@@ -37,6 +37,8 @@ class ByteBpe:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("the split pattern must not have capturing groups")
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -79,8 +81,8 @@ class _Encoder:
 
     def _encode(self, text: str) -> list[int]:
         ids = []
-        for piece in self._pieces.finditer(text):
-            ids += self._transducer.encode(piece[0].encode())
+        for piece in self._pieces.findall(text):
+            ids += self._transducer.encode(piece.encode())
         return ids
 
 

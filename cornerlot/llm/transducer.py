@@ -11,6 +11,7 @@ vocabulary bounds and the text does not.
 import math
 from collections.abc import Mapping
 from itertools import pairwise
+from typing import Any
 
 # Finished tokens that are held back, and the bytes read so far of the token after them.
 type Guess = tuple[tuple[int, ...], bytes]
@@ -18,51 +19,52 @@ type Guess = tuple[tuple[int, ...], bytes]
 # For each stage of merging a token's bytes: the rank of the next merge, and the first and the last part.
 type History = list[tuple[float, bytes, bytes]]
 
+# Maps each byte seen in this state to the next state and the ids to emit, and two more keys to what they name.
+type State = dict[int, Any]
+_GUESSES, _FINAL_OUTPUT = 256, 257
+
 _START: tuple[Guess, ...] = (((), b""),)
 
 
 class MergeTransducer:
     """Encodes pieces of text in one pass. States and arcs are built when input first needs them.
 
-    Beyond ``max_arcs`` they are all forgotten and built again, which bounds memory and changes no output.
+    Beyond ``max_states`` they are all forgotten and built again, which bounds memory and changes no output.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 250_000):
-        self._ranks, self._max_arcs = ranks, max_arcs
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 200_000):
+        self._ranks, self._max_states = ranks, max_states
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:size] for token in ranks for size in range(1, len(token))}
         self._histories: dict[int, History] = {}
-        self._forget()
+        self._states: dict[tuple[Guess, ...], State] = {}
+        self._state(_START)
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids that merging the lowest-ranked, leftmost pair first gives. A piece that is a token is that token."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, state = [], 0
+        ids, state = [], self._states[_START]
         for byte in piece:
-            state, emitted = self._arcs.get(state << 8 | byte) or self._add_arc(state, byte)
+            state, emitted = state.get(byte) or self._add_arc(state, byte)
             ids += emitted
-        held, _ = self._states[state][-1]
-        return [*ids, *held]
+        ids += state[_FINAL_OUTPUT]
+        return ids
 
     def longest_delay(self) -> int:
         """The most bytes that any state built so far has read without emitting them."""
         return max(sum(len(self._tokens[token]) for token in guesses[-1][0]) for guesses in self._states)
 
-    def _forget(self) -> None:
-        self._states, self._numbers = [_START], {_START: 0}
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-
-    def _add_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        guesses, emitted = self._advance(self._states[state], bytes([byte]))
-        if full := len(self._arcs) >= self._max_arcs:
-            self._forget()
-        target = self._numbers.setdefault(guesses, len(self._states))
-        if target == len(self._states):
-            self._states.append(guesses)
-        if not full:
-            self._arcs[state << 8 | byte] = target, emitted
-        return target, emitted
+    def _state(self, guesses: tuple[Guess, ...]) -> State:
+        return self._states.setdefault(guesses, {_GUESSES: guesses, _FINAL_OUTPUT: guesses[-1][0]})
+
+    def _add_arc(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        guesses, emitted = self._advance(state[_GUESSES], bytes([byte]))
+        if len(self._states) >= self._max_states:
+            self._states = {}
+            self._state(_START)
+        state[byte] = self._state(guesses), emitted
+        return state[byte]
 
     def _advance(self, guesses: tuple[Guess, ...], byte: bytes) -> tuple[tuple[Guess, ...], tuple[int, ...]]:
         """The guesses after one more byte, ending with the only one whose token ends here, and what they agree on."""

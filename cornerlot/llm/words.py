@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cornerlot.llm.batches import byte_view
 
@@ -12,15 +13,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 TOKEN_LISTS = pa.list_(pa.int32())
 
-# Words that become Python objects at a time.
-_NEW_WORDS_AT_ONCE = 2**14
-
 
 class WordCache:
     """Encodes texts word by word and remembers up to ``max_bytes`` of words with their token ids.
 
-    A word here begins at a space that a visible ASCII character follows. A piece of ``SPLIT_PATTERN``
-    always begins there too, so encoding the words apart gives the ids of the whole text.
+    Texts are cut before a space that a visible ASCII character follows, and between an ASCII letter
+    and any other kind of ASCII character. ``SPLIT_PATTERN`` always cuts there too, so encoding the
+    words apart gives the ids of the whole text.
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], max_bytes: int = 16 << 20):
@@ -31,7 +30,9 @@ class WordCache:
         """The token ids of each of ``texts``, which are valid UTF-8 and not NULL."""
         data, offsets = byte_view(texts)
         begins = np.zeros(len(data) + 1, bool)
-        begins[: len(data[1:])] = (data[:-1] == 32) & (data[1:] - np.uint8(33) < 94)
+        letter = (data | 32) - np.uint8(ord("a")) < 26
+        begins[:-2] = (data[:-1] == 32) & (data[1:] - np.uint8(33) < 94)
+        begins[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
@@ -41,14 +42,17 @@ class WordCache:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, encoded = numbered.dictionary, [self._ids]
-        for first in range(known, len(self._words), _NEW_WORDS_AT_ONCE):
-            new = self._words[first : first + _NEW_WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
-            encoded.append(pa.array(list(map(self._encode, new)), TOKEN_LISTS))
-        self._ids = pa.concat_arrays(encoded)
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._words[known:])])
         found = self._ids.take(numbered.indices[known:])
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
         while self._words.nbytes + self._ids.nbytes > self._max_bytes and len(self._words):
             keep = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:keep], self._ids[:keep]
         return found
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """In sorted order, neighbours need the same entries of the encoder's tables, which keeps those in cache."""
+        order = pc.sort_indices(words).to_numpy()
+        encoded = list(map(self._encode, words.take(order).to_numpy(zero_copy_only=False)))
+        return pa.array(encoded, TOKEN_LISTS).take(np.argsort(order))
