@@ -32,6 +32,7 @@ class WordCache:
         begins = np.zeros(len(data) + 1, bool)
         letter = (data | 32) - np.uint8(ord("a")) < 26
         begins[:-2] = (data[:-1] == 32) & (data[1:] - np.uint8(33) < 94)
+        begins[offsets - 1] = False
         begins[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
