@@ -73,6 +73,12 @@ def parsed(field: str, data_type: str, tokens: Iterable[str] = MISSING_TOKENS) -
     return f"try_cast({without_tokens(field, tokens)} AS {data_type})"
 
 
+def narrowest_type(value: str) -> str:
+    """An aggregate: the first of bigint, double and string that holds every ``value``; NULL if all are NULL."""
+    cases = " ".join(f"WHEN count({parsed(value, kind)}) THEN '{kind}'" for kind in ("bigint", "double"))
+    return f"CASE count({value}) WHEN 0 THEN NULL {cases} ELSE 'string' END"
+
+
 def percentage(part: str, whole: str) -> str:
     """``part`` as an unclamped percentage of ``whole``; NULL if either is missing or ``whole`` is 0."""
     return f"(try_divide({present(part)}, {present(whole)}) * 100)"
@@ -107,8 +113,10 @@ def strict_json(document: str, schema: str) -> str:
 
     On its own ``from_json`` accepts single quotes, NaN and trailing text, and keeps what it read
     before an error. The document is therefore parsed inside a wrapper whose end must be reached.
+    Text that carries on the wrapper's object cannot also be the only element of an array.
     """
     wrapped = f"""concat('{{"document":', {document}, ',"is_complete":true}}')"""
     wrapper_schema = text(f"document STRUCT<{schema}>, is_complete BOOLEAN, fault STRING")
     wrapper = f"from_json({wrapped}, {wrapper_schema}, {_STRICT_OPTIONS})"
-    return let("wrapper", wrapper, "if(wrapper.is_complete AND wrapper.fault IS NULL, wrapper.document, NULL)")
+    is_valid = f"wrapper.is_complete AND wrapper.fault IS NULL AND json_array_length(concat('[', {document}, ']')) = 1"
+    return let("wrapper", wrapper, f"if({is_valid}, wrapper.document, NULL)")

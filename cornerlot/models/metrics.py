@@ -5,31 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Probabilities are ranked in this many steps, which bounds the rows that one task has to order.
-_RANK_STEPS = 100_000
+from cornerlot.operators.ordering import running_weight
 
 
 def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``sites``, ``roc_area``, ``log_loss`` and the four confusion counts at one half."""
+    """Per group: ``sites``, the exact ``roc_area``, ``log_loss`` and the four confusion counts at one half."""
     counts = {
         "true_positives": "actual = 1 AND probability >= 0.5",
         "false_positives": "actual = 0 AND probability >= 0.5",
         "false_negatives": "actual = 1 AND probability < 0.5",
         "true_negatives": "actual = 0 AND probability < 0.5",
     }
-    steps = scored.groupBy(*by, F.expr(f"floor(probability * {_RANK_STEPS}) AS step")).agg(
+    ties = scored.groupBy(*by, "probability").agg(
         F.expr("count_if(actual = 1) AS successes"),
         F.expr("count_if(actual = 0) AS failures"),
         F.expr("sum(-ln(greatest(if(actual = 1, probability, 1 - probability), 1e-15))) AS loss"),
         *[F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()],
     )
-    outranked = f"sum(failures) OVER (PARTITION BY {', '.join(by)} ORDER BY step) - failures / 2 AS outranked"
+    ordered_pairs = "sum(successes * (weight_before + failures / 2))"
     return (
-        steps.selectExpr("*", outranked)
+        running_weight(ties, by, "probability", "failures")
         .groupBy(*by)
         .agg(
             F.expr("sum(successes + failures) AS sites"),
-            F.expr("try_divide(sum(successes * outranked), double(sum(successes)) * sum(failures)) AS roc_area"),
+            F.expr(f"try_divide({ordered_pairs}, double(sum(successes)) * sum(failures)) AS roc_area"),
             F.expr("sum(loss) / sum(successes + failures) AS log_loss"),
             *[F.expr(f"sum({name}) AS {name}") for name in counts],
         )

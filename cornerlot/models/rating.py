@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double, present
 from cornerlot.models.fitting import fit_ridge
-from cornerlot.models.linear import LinearModel
+from cornerlot.models.linear import LinearModel, with_scores
 from cornerlot.models.success import LOCAL_PLAN
 from cornerlot.operators.encoding import SITE_PLAN, Encoder
 from cornerlot.session import concurrently
@@ -76,9 +76,8 @@ def tune_penalty(
     def errors(encoded: DataFrame) -> list[float | None]:
         if not models:
             return [None] * len(penalties)
-        for number, model in enumerate(models):
-            encoded = model.score(encoded, f"score_{number}")
-        return list(encoded.selectExpr(*[_rmse(f"score_{number}", _RATING) for number in range(len(models))]).first())
+        named = {f"score_{number}": model for number, model in enumerate(models)}
+        return list(with_scores(encoded, named).selectExpr(*[_rmse(name, _RATING) for name in named]).first())
 
     trained, validated = concurrently(spark, lambda: errors(parts[0]), lambda: errors(parts[1]))
     best = min(range(len(penalties)), key=lambda n: (math.inf if validated[n] is None else validated[n], -penalties[n]))

@@ -120,3 +120,12 @@ def coerce_round(frame: DataFrame, columns: Iterable[str], places: int = 2) -> D
 def attach_features(rows: DataFrame, features: DataFrame, key: str) -> DataFrame:
     """Join ``features`` to all ``rows`` by a unique row key; rows without features stay, with NULLs."""
     return rows.join(features, key, "left")
+
+
+def or_if_empty(result: DataFrame, source: DataFrame, *columns: str) -> DataFrame:
+    """``result``, plus the rows that the expressions ``columns`` give if ``source`` is empty, NULL in all others.
+
+    A grouped aggregate of no rows has no groups, not even the overall one of a roll-up.
+    """
+    once_if_empty = source.limit(1).selectExpr("count(*) AS found").where("found = 0")
+    return result.unionByName(once_if_empty.selectExpr(*columns), allowMissingColumns=True)

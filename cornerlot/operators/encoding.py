@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cornerlot.functions.values import double, present, quoted, text
+from cornerlot.functions.values import double, let, present, quoted, text
 from cornerlot.operators.cleaning import InputError, nan_to_null, require_columns
 from cornerlot.operators.ordering import number_rows
 from cornerlot.operators.partitioning import is_small, lookup_join
@@ -165,6 +165,11 @@ class Encoder:
         }
         return cls(saved["plan"], saved["scales"], vocabularies)
 
+    def without(self, columns: Sequence[str]) -> "Encoder":
+        """The same parameters without the slots of ``columns``."""
+        parts = (self.plan, self.scales, self.vocabularies)
+        return Encoder(*[{column: value for column, value in part.items() if column not in columns} for part in parts])
+
     def encode(self, sites: DataFrame) -> DataFrame:
         """Add ``z_<column>`` or ``<column>_slot`` for each encoded column, NULL for a missing or unseen value.
 
@@ -198,8 +203,11 @@ class Encoder:
     def with_vector(self, encoded: DataFrame, missing: float = float("nan")) -> DataFrame:
         """Add ``features``, an encoded row's whole MLlib vector, with ``missing`` for a missing number."""
         if is_small(encoded, self.width * _ROWS_PER_SLOT):
-            return self._assembled(encoded, missing)
-        return encoded.withColumn("features", self._parsed_vector(missing))
+            rows = self._assembled(encoded, missing)
+        else:
+            rows = encoded.withColumn("_vector", self._parsed_vector(missing))
+        described = F.col("_vector").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return rows.select(*map(quoted, encoded.columns), described)
 
     def _assembled(self, encoded: DataFrame, missing: float) -> DataFrame:
         """By MLlib's transformers, which are fast but send every task a description of each slot."""
@@ -218,18 +226,28 @@ class Encoder:
                 rows = rows.select("*", category.alias(index, metadata=size))
                 rows = OneHotEncoder(inputCol=index, outputCol=name).fit(rows).transform(rows)
                 parts.append(name)
-        rows = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(rows)
-        described = F.col("_vector").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return rows.select(*map(quoted, encoded.columns), described)
+        return VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(rows)
 
     def _parsed_vector(self, missing: float) -> Column:
-        """For any width: SQL has no constructor for vectors, but ``from_json`` reads their stored form."""
-        entries = [entry for block in self.blocks for entry in block.entries]
-        indices = ", ".join(f"if({slot} IS NULL, array(), array({slot}))" for slot, _ in entries)
-        values = ", ".join(
-            f"if({slot} IS NULL, array(), array(coalesce({value}, {double(missing)})))" for slot, value in entries
+        """The same vectors at any width: SQL has no constructor for them, but ``from_json`` reads their stored form.
+
+        As in MLlib, zeros are left out of a sparse vector, and a vector is dense where that takes less room.
+        """
+        listed = ", ".join(
+            f"struct({slot} AS slot, coalesce({value}, {double(missing)}) AS value)"
+            for block in self.blocks
+            for slot, value in block.entries
+        )
+        every_slot = f"slice(sequence(0, {self.width}), 1, {self.width})"
+        value_of_slot = "coalesce(get(used.value, int(array_position(used.slot, slot)) - 1), 0D)"
+        filled = f"transform({every_slot}, slot -> {value_of_slot})"
+        sparse = f"struct(0Y AS type, {self.width} AS size, used.slot AS indices, used.value AS values)"
+        dense = f"struct(1Y AS type, NULL AS size, NULL AS indices, {filled} AS values)"
+        stored = let(
+            "used",
+            f"filter(array({listed}), entry -> entry.slot IS NOT NULL AND entry.value != 0)",
+            f"if(1.5 * (size(used) + 1) < {self.width}, {sparse}, {dense})",
         )
-        stored = f"struct(0Y AS type, {self.width} AS size, concat({indices}) AS indices, concat({values}) AS values)"
         holder = StructType([StructField("vector", VectorUDT())])
         return F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), holder)["vector"]
 

@@ -7,8 +7,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerlot.operators.cleaning import distinct_coordinates, drop_missing_coordinates, keep_first, label_success
-from cornerlot.operators.partitioning import Salts, lookup_join
+from cornerlot.operators.cleaning import (
+    distinct_coordinates,
+    drop_missing_coordinates,
+    keep_first,
+    label_success,
+    or_if_empty,
+)
+from cornerlot.operators.partitioning import NO_SALTS, Salts, lookup_join
 from cornerlot.operators.spots import COORDINATES
 from cornerlot.storage import checkpoint
 
@@ -66,7 +72,7 @@ def add_neighbourhood(stores: DataFrame, answers: DataFrame, salts: Salts | None
 def store_listings(pages: DataFrame, answers: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """One labelled store per spot of the usable pages, with its neighbourhood."""
     stores = first_listing_per_spot(flatten_listings(usable_pages(pages, max_pages))).select(*LISTING_COLUMNS)
-    return add_neighbourhood(label_success(stores), answers, salts={}).drop("origin")
+    return add_neighbourhood(label_success(stores), answers, salts=NO_SALTS).drop("origin")
 
 
 def search_cutoffs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -131,6 +137,7 @@ def daily_reach(pages: DataFrame) -> DataFrame:
 
 def crawl_reach(days: DataFrame) -> DataFrame:
     """Listings and estimated distinct spots per city and, with a NULL city, overall, from ``daily_reach`` rows."""
-    return days.rollup("city").agg(
+    reach = days.rollup("city").agg(
         F.expr("sum(listings) AS listings"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_spots")
     )
+    return or_if_empty(reach, days, "0L AS listings", "0L AS distinct_spots")

@@ -7,7 +7,7 @@ from cornerlot.functions.demographics import RESIDENTS
 from cornerlot.functions.geodesy import haversine
 from cornerlot.functions.values import brand, double, is_located, present
 from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred
-from cornerlot.operators.cleaning import drop_missing_coordinates, fill_category
+from cornerlot.operators.cleaning import drop_missing_coordinates, fill_category, or_if_empty
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.ordering import medians
 from cornerlot.operators.partitioning import lookup_join
@@ -97,7 +97,8 @@ def success_rollup(stores: DataFrame) -> DataFrame:
         F.expr(f"avg({present('target_rating')}) AS mean_rating"),
         F.expr("count_if(target_is_successful = 1) / count(*) AS success_rate"),
     )
-    return rolled.selectExpr("grain", "* EXCEPT (grain)")
+    complete = or_if_empty(rolled, stores, "'all' AS grain", "0L AS store_count", "0L AS rated_count")
+    return complete.selectExpr("grain", "* EXCEPT (grain)")
 
 
 def largest_chains(stores: DataFrame, share: float = 0.002) -> DataFrame:

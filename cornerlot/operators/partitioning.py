@@ -1,7 +1,8 @@
 """Even work for every task: parallelism for small inputs, and joins that survive hot keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +10,38 @@ from pyspark.sql.types import AtomicType
 
 from cornerlot.functions.values import double, quoted
 from cornerlot.settings import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
+from cornerlot.storage import checkpoint
 
-# Keys beyond this many hold under 1% of the rows each; they join unsalted, under adaptive skew handling.
-_SALTED_KEYS = 100
+# Bounds the broadcast table of hot keys. Where more keys than this are heavy, they balance each other,
+# and only those above this share of their rows are split.
+_MOST_HOT_KEYS = 1_000_000
 _SAMPLES_PER_HOT_KEY = 100
 
 # A task smaller than this share of TASK_ROWS costs more to schedule than it saves.
 _SMALLEST_TASK_SHARE = 0.02
 
-Salts = dict[int, int]
+
+@dataclass(frozen=True)
+class Salts:
+    """The number of ``_pieces`` to split each hot key into, by its ``_key_hash``; None if no key is hot."""
+
+    table: DataFrame | None = None
+
+    def deal(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+        """Put each row in one piece of its key. That depends on its values alone, so a retried task deals alike."""
+        values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        return self._with_salt(rows, keys, f"int(pmod({_hash(values)}, coalesce(_pieces, 1))) AS {salt}")
+
+    def copy(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+        """Repeat each row for every piece of its key."""
+        return self._with_salt(rows, keys, f"explode(sequence(0, coalesce(_pieces, 1) - 1)) AS {salt}")
+
+    def _with_salt(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+        sized = rows.join(F.broadcast(self.table), F.expr(f"{_hash(keys)} = _key_hash"), "left")
+        return sized.selectExpr("* EXCEPT (_key_hash, _pieces)", salt)
+
+
+NO_SALTS = Salts()
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -36,19 +60,28 @@ def task_count(frame: DataFrame, rows: int) -> int:
     return max(1, math.ceil(rows / largest), min(cores, worthwhile))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Salts:
-    """For the hash of each key that is too heavy for one task, the number of pieces to split it into.
+def hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    weight: str | None = None,
+    keyed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Salts:
+    """Every key that is too heavy for one task.
 
     Sizes are estimated from a sample, unless each row stands for as many as its ``weight`` says.
+    ``keyed`` adds keys that are costly to compute, so that only the sample pays for them.
     """
     limit = HOT_KEY_ROWS.of(rows)
     if weight is None:
         share = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
         rows, weight = rows.sample(share, seed=1), double(1 / share)
-    most_pieces = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    sizes = rows.groupBy(F.expr(f"{_hash(keys)} AS key_hash")).agg(F.expr(f"sum({weight}) AS size"))
-    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(_SALTED_KEYS).collect()
-    return {key_hash: min(most_pieces, math.ceil(4 * size / limit)) for key_hash, size in heaviest}
+    sizes = keyed(rows).groupBy(F.expr(f"{_hash(keys)} AS _key_hash")).agg(F.expr(f"sum({weight}) AS size"))
+    heavy = checkpoint(sizes.where(f"size > {limit}"), total="sum(size)")
+    if not heavy.rows:
+        return NO_SALTS
+    least = heavy.measured["total"] / _MOST_HOT_KEYS if heavy.rows > _MOST_HOT_KEYS else 0
+    pieces = f"int(least({4 * rows.sparkSession.sparkContext.defaultParallelism}, ceil(4 * size / {limit})))"
+    return Salts(heavy.frame.where(f"size > {double(least)}").selectExpr("_key_hash", f"{pieces} AS _pieces"))
 
 
 def is_small(frame: DataFrame, rows: int | None) -> bool:
@@ -75,18 +108,22 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if salts is None:
         salts = hot_keys(rows, keys)
-    if not salts:
+    if salts.table is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
-
-    entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in salts.items())
-    pieces = f"coalesce(try_element_at(map({entries}), {_hash(keys)}), 1)"
-    # The salt depends on the row's values alone, so a retried task sends each row to the same place.
-    values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    dealt = rows.selectExpr("*", f"int(pmod({_hash(values)}, {pieces})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
+    dealt, copies = salts.deal(rows, keys, "_salt"), salts.copy(lookup, keys, "_salt")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[Salts]) -> DataFrame:
+    """The inner join of two tables with their ``salts``. A key that is hot in both becomes a grid of tasks."""
+    sides, on = [left, right], list(keys)
+    for side, hot in enumerate(salts):
+        if hot.table is not None:
+            on.append(f"_salt_{side}")
+            sides[side], sides[1 - side] = hot.deal(sides[side], keys, on[-1]), hot.copy(sides[1 - side], keys, on[-1])
+    return sides[0].join(sides[1].hint("merge"), on).drop("_salt_0", "_salt_1")
+
+
 def computed_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     """Add or replace a costly column so that later filters read it instead of evaluating it again.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import is_located, quoted
-from cornerlot.operators.partitioning import hot_keys, lookup_join
+from cornerlot.operators.partitioning import NO_SALTS, hot_keys, lookup_join
 from cornerlot.operators.spaces import Surface
 from cornerlot.settings import HOT_KEY_ROWS
 from cornerlot.storage import Checkpoint, checkpoint
@@ -32,7 +32,7 @@ class Spots:
         self.frame = stored.frame.where(is_located())
         self.count = stored.measured["located"]
         is_skewed = stored.measured["heaviest"] > HOT_KEY_ROWS.of(rows)
-        self._salts = hot_keys(stored.frame, self.keys, "weight") if is_skewed else {}
+        self._salts = hot_keys(stored.frame, self.keys, "weight") if is_skewed else NO_SALTS
 
     def on(self, surface: Surface, *measures: str) -> Checkpoint:
         """The keys and the named measures, as points on ``surface`` for either side of a search."""
@@ -43,5 +43,5 @@ class Spots:
         names = list(rows.columns)
         for table in features:
             names += [name for name in table.columns if name not in self.keys]
-            rows = lookup_join(rows, table, self.keys, salts=self._salts)
+            rows = lookup_join(rows, table, self.keys, lookup_rows=self.count, salts=self._salts)
         return rows.selectExpr(*map(quoted, names))

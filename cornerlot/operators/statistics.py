@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double, present, quoted, text
+from cornerlot.operators.cleaning import or_if_empty
 from cornerlot.operators.ordering import running_weight
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -33,7 +34,8 @@ def correlations(sites: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS correlation"),
     )
     names = [f"array({', '.join(map(text, side))})[pair_no] AS feature_{end}" for end, side in zip("ab", zip(*pairs))]
-    return measured.selectExpr(*names, "site_count", "correlation")
+    complete = or_if_empty(measured, sites, f"explode(sequence(0, {len(pairs) - 1})) AS pair_no", "0L AS site_count")
+    return complete.selectExpr(*names, "site_count", "correlation")
 
 
 def outcomes_by_decile(sites: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -52,4 +52,5 @@ def stream_scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, {name: load(job.spark, data_dir, name) for name in job.inputs})
+    history = {name: load(job.spark, data_dir, name) for name in job.inputs}
+    return replay(job, history, state_partitions=job.spark.sparkContext.defaultParallelism)

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cornerlot.operators.partitioning import task_count
 from cornerlot.session import concurrently
 from cornerlot.streaming.job import StreamJob
 
@@ -20,31 +19,33 @@ ARRIVAL_COLUMNS = {
 }
 
 
-def replay(job: StreamJob, history: Mapping[str, DataFrame], deliveries: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, history: Mapping[str, DataFrame], deliveries: int = 3, state_partitions: int | None = None
+) -> DataFrame:
     """Feed all rows of each input's ``history`` to a new job in order of arrival, and return its result.
 
     The rows land in ``<job folder>/inbox/<input>`` in deliveries of similar size. The job is started
     after each one and stops when it has caught up, just as it would under a scheduler, so it can go
-    on from the same inboxes afterwards.
+    on from the same inboxes afterwards. ``state_partitions`` holds for the job's whole life, so choose
+    it for the size that the job will reach; the default is the session's shuffle partitions.
     """
     inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
     plans = concurrently(
         job.spark, *[partial(_cut, history[name], ARRIVAL_COLUMNS[name], deliveries) for name in job.inputs]
     )
-    partitions = task_count(history[job.inputs[0]], sum(rows for rows, _ in plans))
     for number in range(deliveries):
         writers = [
-            partial(parts[number].write.parquet, inboxes[name], "append") for name, (_, parts) in zip(job.inputs, plans)
+            partial(parts[number].write.parquet, inboxes[name], "append") for name, parts in zip(job.inputs, plans)
         ]
         concurrently(job.spark, *writers)
-        job.start(inboxes, state_partitions=partitions).awaitTermination()
+        job.start(inboxes, state_partitions=state_partitions).awaitTermination()
     return job.result()
 
 
-def _cut(table: DataFrame, arrival_column: str, deliveries: int) -> tuple[int, list[DataFrame]]:
-    """The number of rows, and the rows of each delivery."""
+def _cut(table: DataFrame, arrival_column: str, deliveries: int) -> list[DataFrame]:
+    """The rows of each delivery."""
     arrival = f"unix_micros({arrival_column})"
     shares = ", ".join(f"{number / deliveries}D" for number in range(1, deliveries + 1))
-    rows, ends = table.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}), 100)").first()
+    (ends,) = table.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()
     delivery = " + ".join(["0", *[f"if({arrival} > {end}, 1, 0)" for end in (ends or [])[:-1]]])
-    return rows, [table.where(f"{delivery} = {number}") for number in range(deliveries)]
+    return [table.where(f"{delivery} = {number}") for number in range(deliveries)]

@@ -6,6 +6,7 @@ import pytest
 from cornerlot.operators.cleaning import InputError
 from cornerlot.operators.encoding import CURVE, DROP, ONE_HOT, STANDARD, Encoder, fit_vocabulary
 from tests.comparing import assert_same_rows
+from tests.limits import limits_tightened
 from tests.made_up import NAN, frame
 
 
@@ -53,3 +54,14 @@ def test_a_curve_levels_off_and_keeps_gaps(spark):
 def test_a_faulty_plan_is_refused(spark, plan, message):
     with pytest.raises(InputError, match=message):
         Encoder.fit(spark.range(3), plan)
+
+
+@pytest.mark.parametrize("kinds", [2, 30])
+def test_narrow_and_wide_plans_give_the_same_vector_column(spark, kinds):
+    table = spark.range(30).selectExpr("id", f"nullif(id % {kinds}, 1) AS kind", "nullif(id % 3, 2) AS size", "7 AS flat")
+    encoder = Encoder.fit(table, {"size": STANDARD, "kind": ONE_HOT, "flat": STANDARD, "id": CURVE})
+    narrow = encoder.with_vector(encoder.encode(table))
+    with limits_tightened(spark):
+        wide = encoder.with_vector(encoder.encode(table))
+    assert wide.schema["features"].metadata == narrow.schema["features"].metadata
+    assert sorted(map(repr, wide.collect())) == sorted(map(repr, narrow.collect()))
