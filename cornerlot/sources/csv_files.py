@@ -1,15 +1,15 @@
 """CSV on a file system: UTF-8, a header, and quotes doubled inside quoted fields."""
 
 import logging
-import posixpath
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cornerlot.functions.values import MISSING_TOKENS, parsed, quoted, without_tokens
+from cornerlot.functions.values import MISSING_TOKENS, narrowest_type, parsed, quoted, without_tokens
 from cornerlot.operators.cleaning import nan_to_null
-from cornerlot.storage import matching_paths
+from cornerlot.storage import folder_contents, read_json, write_json
 
 logger = logging.getLogger(__name__)
 
@@ -22,57 +22,101 @@ _DIALECT = {
 
 ONLY_EMPTY = ("",)
 
+# A value that sorts the rows of a file scan as they are stored, in files that sort by name.
+STORED_POSITION = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS serial)"
+
+# An export lists the names and types of its columns in this file, which CSV readers pass over.
+_COLUMN_LIST = "_columns.json"
+
+# What an export consists of, finished or not, with the checksum files of local storage.
+_EXPORT_PART = re.compile(rf"\.?(part-\d+-[\w-]+\.csv|_SUCCESS|_temporary|{_COLUMN_LIST})(\.crc)?")
+
 
 def read_csv(
     spark: SparkSession,
     location: str,
     types: Mapping[str, str] | None = None,
     *,
-    missing: Iterable[str] = MISSING_TOKENS,
-    multiline: bool = True,
+    missing: Collection[str] = MISSING_TOKENS,
+    multiline: bool | None = None,
+    keep_codes: bool = False,
+    position: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share a header. Columns are bound by name, never by position.
 
     Args:
-        types: the SQL type of each column that is not text. If None, numeric columns are recognised
-            in one extra pass. A field that does not fit its type is NULL.
+        types: the SQL types of those columns that are known. Numbers in the others are recognised in
+            one extra pass. A field that does not fit its type is NULL.
         missing: the fields that mean "no value"; ``ONLY_EMPTY`` keeps names such as ``NA``.
-        multiline: whether quoted fields may hold line breaks. Without it Spark can split a large file.
+        multiline: whether quoted fields hold line breaks. Only without them can several tasks share
+            a file. If None, a parallel scan for an unclosed quote finds out.
+        keep_codes: leave a column as text if a value has leading zeros, as postal codes do.
+        position: the name of one more column, which sorts the rows in input order.
     """
+    if multiline is None:
+        multiline = _has_quoted_line_breaks(spark, location)
     fields = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(location)
-    if types is None:
-        types = _numeric_types(fields, missing)
-    return fields.selectExpr(
-        *[f"{parsed(quoted(name), types.get(name, 'string'), missing)} AS {quoted(name)}" for name in fields.columns]
-    )
+    types = dict(types or {})
+    if unknown := [name for name in fields.columns if name not in types]:
+        verdicts = [_recognised_type(without_tokens(quoted(name), missing), keep_codes) for name in unknown]
+        types |= dict(zip(unknown, fields.selectExpr(*verdicts).first()))
+    return _typed(fields, {name: (name, types[name]) for name in fields.columns}, missing, position)
+
 
+def is_export(spark: SparkSession, location: str) -> bool:
+    """Whether ``write_csv`` wrote the folder."""
+    return read_json(spark, f"{location}/{_COLUMN_LIST}") is not None
+
+
+def read_export(
+    spark: SparkSession, location: str, columns: Sequence[str] | None = None, position: str | None = None
+) -> DataFrame:
+    """What ``write_csv`` wrote, or those of ``columns`` that it has, with the same types and with ``NA`` as text."""
+    listed = read_json(spark, f"{location}/{_COLUMN_LIST}")
+    sources = {name: (f"field_{number}", data_type) for number, (name, data_type) in enumerate(listed)}
+    reader = spark.read.schema(", ".join(f"{field} STRING" for field, _ in sources.values()))
+    fields = reader.options(**_DIALECT, multiLine=_has_quoted_line_breaks(spark, location)).csv(location)
+    return _typed(fields, {name: sources[name] for name in columns or sources if name in sources}, ONLY_EMPTY, position)
 
-def write_csv(frame: DataFrame, location: str) -> int:
+
+def write_csv(frame: DataFrame, location: str, position: str | None = None) -> int:
     """Overwrite a folder of CSV files, each with a header, and return the number of rows written.
 
-    NULL, NaN and empty text become empty fields; every other value reads back unchanged.
+    NULL, NaN and empty text become empty fields; every other value reads back unchanged. With the
+    name of a ``position`` column, the files in name order are sorted by it, and it is not written.
 
     Raises:
-        FileExistsError: if the folder holds anything but an earlier export, which overwriting would destroy.
+        FileExistsError: if anything but an earlier export is there, which overwriting would destroy.
     """
-    for path in matching_paths(frame.sparkSession, f"{location}/*"):
-        name = posixpath.basename(path)
-        if not name.startswith(("_", ".")) and not (name.startswith("part-") and name.endswith(".csv")):
+    spark = frame.sparkSession
+    for name in folder_contents(spark, location):
+        if not _EXPORT_PART.fullmatch(name):
             raise FileExistsError(f"{location} holds {name}, which is no part of a CSV export")
+    if position:
+        frame = frame.orderBy(quoted(position)).drop(position)
     written = Observation()
     counted = nan_to_null(frame).observe(written, F.expr("count(*) AS row_count"))
     options = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     counted.write.mode("overwrite").options(**options).csv(location)
+    write_json(spark, f"{location}/{_COLUMN_LIST}", frame.dtypes)
     rows = written.get["row_count"]
     logger.info("wrote %d rows to %s", rows, location)
     return rows
 
 
-def _numeric_types(fields: DataFrame, missing: Iterable[str]) -> dict[str, str]:
-    """The narrowest numeric type that holds every present value, for each column that has one."""
-    verdicts = []
-    for field in map(quoted, fields.columns):
-        values = f"count({without_tokens(field, missing)})"
-        cases = " ".join(f"WHEN count({parsed(field, kind)}) THEN '{kind}'" for kind in ("bigint", "double"))
-        verdicts.append(f"CASE {values} WHEN 0 THEN 'string' {cases} ELSE 'string' END")
-    return dict(zip(fields.columns, fields.selectExpr(*verdicts).first() or ()))
+def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
+    has_odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return not spark.read.text(location).where(has_odd_quotes).isEmpty()
+
+
+def _recognised_type(value: str, keep_codes: bool) -> str:
+    is_code = f"bool_or({value} RLIKE '^ *0[0-9]')" if keep_codes else "false"
+    return f"if({is_code}, 'string', coalesce({narrowest_type(value)}, 'string'))"
+
+
+def _typed(
+    fields: DataFrame, sources: Mapping[str, tuple[str, str]], missing: Collection[str], position: str | None
+) -> DataFrame:
+    """``sources`` maps each wanted name to its field and its type."""
+    typed = [f"{parsed(quoted(field), kind, missing)} AS {quoted(name)}" for name, (field, kind) in sources.items()]
+    return fields.selectExpr(*typed, *([f"{STORED_POSITION} AS {quoted(position)}"] if position else []))

@@ -4,13 +4,16 @@ Spark's CSV reader applies one header to all files. Here every file binds its ow
 built-in string functions only. Blank lines and a byte-order mark are skipped.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from typing import TextIO
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cornerlot.functions.values import text
+from cornerlot.operators.partitioning import spread
 
 # Possessive repeats keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -19,6 +22,14 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The records of one file are dealt out in runs of this length, so that a huge file is parsed by many tasks.
 _RECORDS_PER_RUN = 1000
+_RUN = rf"(?:{_RECORD}[\r\n]*+){{1,{_RECORDS_PER_RUN}}}+"
+
+# In a text of which more is still to come, a record counts only once its quotes are closed and its line has ended.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_FULL_RUN = re.compile(rf"(?:[\r\n]*+{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n]){{{_RECORDS_PER_RUN}}}+")
+
+# A file up to this size is a single run, and a stream is read in steps of this size.
+_SHORT_FILE_BYTES = 1 << 17
 
 
 def delivered_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -46,20 +57,58 @@ def position_of(*labels: str) -> str:
     return f"coalesce({', '.join(positions)}) - 1"
 
 
+def runs(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, which starts with the file's id, and each file's ``content`` as numbered runs: ``run_no`` and ``run``.
+
+    A short file is one run and stays in its task. Only the runs of long files are shuffled.
+    """
+    is_long, content = f"coalesce(octet_length(content), 0) > {_SHORT_FILE_BYTES}", _without_mark("content")
+    short = spread(files.where(f"NOT {is_long}"), keep[0]).selectExpr(*keep, "0 AS run_no", f"{content} AS run")
+    cut = f"posexplode_outer(regexp_extract_all({content}, {text(_RUN)}, 0)) AS (run_no, run)"
+    return short.union(files.where(is_long).selectExpr(*keep, cut).repartition(keep[0], "run_no"))
+
+
+def stream_runs(file: TextIO) -> Iterator[tuple[str, str]]:
+    """The header line with each run of an open file, of which only a bounded part is held at a time."""
+    pending, first = "", None
+    while more := file.read(max(_SHORT_FILE_BYTES, len(pending))):
+        pending, done = pending + more, 0
+        while run := _FULL_RUN.match(pending, done):
+            first, done = first or re.search(_RECORD, run[0]), run.end()
+            yield first[0], run[0]
+        pending = pending[done:]
+    if first is None or pending.strip("\r\n"):
+        first = first or re.search(_RECORD, pending)
+        yield first[0] if first else "", pending
+
+
+def split_runs(file_runs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per data record: ``keep``, ``record_no`` from 0, and its ``fields``, which are still quoted.
+
+    A file without data records gives one row with a NULL ``record_no`` and no fields.
+    """
+    lines = f"slice(regexp_extract_all(run, {text(_RECORD)}, 0), if(run_no = 0, 2, 1), {2**31 - 2})"
+    return file_runs.selectExpr(*keep, "run_no", f"posexplode_outer({lines}) AS (place, line)").selectExpr(
+        *keep,
+        f"greatest(run_no * {_RECORDS_PER_RUN}L - 1, 0) + place AS record_no",
+        f"explode(array({_fields('line')})) AS fields",
+    )
+
+
+def field(position: str) -> str:
+    """An expression for the text of one of a record's ``fields``, NULL if the record is too short."""
+    return _unquoted(f"get(fields, {position})")
+
+
 def records(files: DataFrame, keep: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
-    """One row per data record of each file's ``content``: ``keep``, ``record_no`` from 0, and text fields.
+    """The rows of ``split_runs`` with named text fields, for files with a ``content`` or for their runs.
 
-    ``keep`` starts with the file's id. ``positions`` gives each wanted field's position as an
-    expression over the file's row; a field is NULL if it has no position or its record is too short.
-    A file without data records gives one row with a NULL ``record_no``.
+    ``positions`` gives each wanted field's position as an expression over the file's row, NULL if it has none.
     """
-    lines = f"slice(regexp_extract_all({_without_mark('content')}, {text(_RECORD)}, 0), 2, {2**31 - 2})"
-    bound = files.selectExpr(*keep, "content", f"array({', '.join(positions.values())}) AS positions")
-    split = bound.selectExpr(*keep, "positions", f"posexplode_outer({lines}) AS (record_no, line)")
-    dealt = split.repartition(F.col(keep[0]), F.expr(f"record_no div {_RECORDS_PER_RUN}"))
-    wanted = [f"{_unquoted(f'get(fields, positions[{n}])')} AS {name}" for n, name in enumerate(positions)]
-    parsed = dealt.selectExpr(*keep, "record_no", "positions", f"explode(array({_fields('line')})) AS fields")
-    return parsed.selectExpr(*keep, "bigint(record_no) AS record_no", f"inline(array(struct({', '.join(wanted)})))")
+    bound = files.withColumn("positions", F.expr(f"explode(array(array({', '.join(positions.values())})))"))
+    split = split_runs(bound if "run" in files.columns else runs(bound, [*keep, "positions"]), [*keep, "positions"])
+    wanted = [f"{field(f'positions[{number}]')} AS {name}" for number, name in enumerate(positions)]
+    return split.selectExpr(*keep, "record_no", f"inline(array(struct({', '.join(wanted)})))")
 
 
 def _without_mark(content: str) -> str:

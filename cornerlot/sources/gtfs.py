@@ -1,17 +1,23 @@
 """Stop coordinates from GTFS feeds, delivered as folders or zip archives.
 
-A table of feeds has ``feed_id``, ``source_name``, ``is_folder``, an archive's ``file_bytes`` and a
-folder's ``folder_files``. ``read_feeds`` makes one from paths. One bad feed never affects another.
+A stored table of feeds has ``feed_id``, ``source_name``, ``is_folder``, an archive's ``file_bytes`` and
+a folder's ``folder_files``. A listed one has a ``path`` in place of the last three, which the executors
+open. Stop files are inflated and handed on in bounded runs. One bad feed never affects another.
 """
 
 import io
 import lzma
+import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,41 +26,34 @@ from cornerlot.operators.cleaning import COORDINATE_ALIASES
 from cornerlot.operators.partitioning import computed_once, spread
 from cornerlot.sources import csv_text
 from cornerlot.sources.tables import read_declared
-from cornerlot.storage import exists, is_folder, qualified
+from cornerlot.storage import qualified
 
 STOPS_FILE = "stops.txt"
 
 # What the zipfile module raises for cut-off, corrupt, encrypted or exotically compressed archives.
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
+_URI = re.compile(r"([a-zA-Z][\w+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
+
+_RUNS = "feed_id BIGINT, source_name STRING, problem STRING, header STRING, run_no INT, run STRING"
+_RUN_TYPES = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.string())
+_RUNS_PER_BATCH = 64
+
+# A stop file up to this size is inflated at once.
+_CHUNK_BYTES = 1 << 20
+
 
 def read_feeds(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """A table of feeds for folders and archives on a file system. The executors read the files.
+    """A listed table of feeds for folders and archives. Executors open them with PyArrow: local, HDFS, S3 or GCS.
 
     A single path that ends in ``.parquet`` is taken to be a stored table of feeds.
     """
     if len(paths) == 1 and paths[0].rstrip("/").endswith(".parquet"):
         return read_declared(spark, paths[0], "transit_feeds")
-    sources = []
-    for feed_id, path in enumerate(paths):
-        folder = is_folder(spark, path)
-        file = f"{path}/{STOPS_FILE}" if folder else path
-        sources.append((feed_id, path, folder, qualified(spark, file) if exists(spark, file) else None))
-    listed = spark.createDataFrame(sources, "feed_id BIGINT, source_name STRING, is_folder BOOLEAN, path STRING")
-
-    if files := sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for *_, file in sources if file}):
-        contents = spark.read.format("binaryFile").load(files).select("path", "content")
-        listed = listed.join(contents.hint("merge"), "path", "left")
-    else:
-        listed = listed.selectExpr("*", "binary(NULL) AS content")
-    loose = f"array(struct('{STOPS_FILE}' AS file_name, string(content) AS content))"
-    return listed.selectExpr(
-        "feed_id",
-        "source_name",
-        "is_folder",
-        "if(is_folder, NULL, content) AS file_bytes",
-        f"if(is_folder AND path IS NOT NULL, {loose}, NULL) AS folder_files",
-    )
+    scheme, host, folder = _URI.fullmatch(qualified(spark, ".")).groups("")
+    full = [path if _URI.fullmatch(path) else f"{scheme}://{host}{posixpath.join(folder, path)}" for path in paths]
+    listed = pa.table({"feed_id": list(range(len(paths))), "source_name": list(paths), "path": full})
+    return spark.createDataFrame(listed, "feed_id BIGINT, source_name STRING, path STRING")
 
 
 def stop_records(feeds: DataFrame) -> DataFrame:
@@ -64,10 +63,10 @@ def stop_records(feeds: DataFrame) -> DataFrame:
     """
     positions = {axis: csv_text.position_of(*aliases) for axis, aliases in COORDINATE_ALIASES.items()}
     lacks_axis = " OR ".join(f"{position} IS NULL" for position in positions.values())
-    files = computed_once(_stop_files(feeds), "header", csv_text.header("content")).withColumn(
+    runs = _stop_runs(feeds).withColumn(
         "problem", F.expr(f"coalesce(problem, if({lacks_axis}, 'no_coordinate_columns', NULL))")
     )
-    fields = csv_text.records(files, ["feed_id", "source_name", "problem"], positions)
+    fields = csv_text.records(runs, ["feed_id", "source_name", "problem"], positions)
     return fields.withColumns({axis: F.expr(decimal_number(axis)) for axis in positions})
 
 
@@ -87,8 +86,10 @@ def feed_verdicts(records: DataFrame) -> DataFrame:
     return counted.selectExpr("feed_id", "source_name", verdict, *counts)
 
 
-def _stop_files(feeds: DataFrame) -> DataFrame:
-    """Per feed, the ``content`` of the stop file at its root, or the ``problem`` that there is none."""
+def _stop_runs(feeds: DataFrame) -> DataFrame:
+    """The runs of the stop file at each feed's root with its ``header``, or the ``problem`` that there is none."""
+    if "path" in feeds.columns:
+        return _opened_runs(feeds)
     loose = f"get(filter(folder_files, file -> file.file_name = '{STOPS_FILE}'), 0)"
     is_zip = r"NOT is_folder AND source_name RLIKE '\\.[zZ][iI][pP]\\z'"
     others = feeds.where(f"NOT ({is_zip})").selectExpr(
@@ -97,22 +98,62 @@ def _stop_files(feeds: DataFrame) -> DataFrame:
         f"CASE WHEN NOT is_folder THEN 'not_zip' WHEN {loose} IS NULL THEN 'no_stops_file' END AS problem",
         f"if(is_folder, {loose}.content, NULL) AS content",
     )
-    archives = spread(feeds.where(is_zip).select("feed_id", "source_name", "file_bytes"), "feed_id")
-    return others.union(archives.mapInArrow(_unzip, others.schema))
-
-
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_stop_file(archive.as_py()) for archive in batch["file_bytes"]]
-        problems, contents = (pa.array([one[part] for one in found], pa.string()) for part in (0, 1))
-        yield batch.drop_columns("file_bytes").append_column("problem", problems).append_column("content", contents)
-
-
-def _stop_file(archive: bytes | None) -> tuple[str | None, str | None]:
+    headed = computed_once(others, "header", csv_text.header("content"))
+    archives = feeds.where(is_zip).select("feed_id", "source_name", "file_bytes")
+    return csv_text.runs(headed, ["feed_id", "source_name", "problem", "header"]).union(_opened_runs(archives))
+
+
+def _opened_runs(feeds: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for feed in batch.to_struct_array() for row in _runs_of(feed.as_py()))
+        for some in batched(rows, _RUNS_PER_BATCH):
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*some), _RUN_TYPES)]
+            yield pa.record_batch(columns, ["feed_id", "source_name", "problem", "header", "run_no", "run"])
+
+    dealt = spread(feeds, "feed_id").mapInArrow(read, _RUNS).repartition("feed_id", "run_no")
+    return computed_once(dealt, "header", csv_text.header("header"))
+
+
+def _runs_of(feed: dict) -> Iterator[tuple]:
+    with ExitStack() as opened:
+        found = _open_stop_file(feed, opened)
+        if isinstance(found, str):
+            yield feed["feed_id"], feed["source_name"], found, None, 0, None
+            return
+        file = io.TextIOWrapper(found, "utf-8-sig", errors="replace", newline="")
+        for run_no, (header, run) in enumerate(csv_text.stream_runs(file)):
+            yield feed["feed_id"], feed["source_name"], None, header, run_no, run
+
+
+def _open_stop_file(feed: dict, opened: ExitStack) -> BinaryIO | str:
+    """The stop file of a listed feed or a stored archive, or the name of the problem."""
+    if "path" not in feed:
+        return _open_member(io.BytesIO(feed["file_bytes"] or b""), opened)
+    scheme, host, path = _URI.fullmatch(feed["path"]).groups("")
+    files, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    path = root.rstrip("/") + path.rstrip("/")
+    kind = files.get_file_info(path).type
+    if kind == FileType.Directory:
+        is_there = files.get_file_info(f"{path}/{STOPS_FILE}").is_file
+        return opened.enter_context(files.open_input_file(f"{path}/{STOPS_FILE}")) if is_there else "no_stops_file"
+    if not path.lower().endswith(".zip"):
+        return "not_zip"
+    if kind != FileType.File:
+        return "unreadable"
+    return _open_member(opened.enter_context(files.open_input_file(path)), opened)
+
+
+def _open_member(archive: BinaryIO, opened: ExitStack) -> BinaryIO | str:
+    """A large member is first read through and dropped, so that damage shows before any run is handed on."""
     try:
-        with zipfile.ZipFile(io.BytesIO(archive or b"")) as members:
-            return None, members.read(STOPS_FILE).decode(errors="replace")
+        members = opened.enter_context(zipfile.ZipFile(archive))
+        with members.open(STOPS_FILE) as member:
+            if len(start := member.read(_CHUNK_BYTES)) < _CHUNK_BYTES:
+                return io.BytesIO(start)
+            while member.read(_CHUNK_BYTES):
+                pass
+        return opened.enter_context(members.open(STOPS_FILE))
     except KeyError:
-        return "no_stops_file", None
+        return "no_stops_file"
     except _ARCHIVE_ERRORS:
-        return "unreadable", None
+        return "unreadable"

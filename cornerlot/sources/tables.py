@@ -1,10 +1,14 @@
 """The declared schemas of the stored tables, and reading and writing a table by its location."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cornerlot.functions.values import MISSING_TOKENS, quoted
 from cornerlot.operators.cleaning import require_columns
-from cornerlot.sources.csv_files import read_csv
+from cornerlot.sources.csv_files import STORED_POSITION, is_export, read_csv, read_export
 from cornerlot.storage import matching_paths
 
 _STORE = (
@@ -41,9 +45,11 @@ SCHEMAS = {
     ),
     "census_files": "extract_id BIGINT, content STRING",
     "store_files": "file_id BIGINT, content STRING, delivered_at TIMESTAMP",
+    "store_closures": "closure_id BIGINT, store_id BIGINT, closed_at TIMESTAMP, reported_at TIMESTAMP",
+    "stop_removals": "removal_id BIGINT, stop_id BIGINT, removed_at TIMESTAMP, reported_at TIMESTAMP",
 }
 
-# The types that the jobs give to CSV columns of these names. Other columns pass through as text.
+# The types that the jobs give to CSV columns of these names. Those of other columns are recognised from their values.
 CSV_TYPES = {
     **dict.fromkeys(("latitude", "longitude", "stop_lat", "stop_lon", "target_rating"), "double"),
     **dict.fromkeys(("nearest_transit_distance_m", "median_income", "pop_density_sqkm", "pct_age_20_39"), "double"),
@@ -51,6 +57,18 @@ CSV_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """How a job reads CSV input that is not one of the library's own exports; see ``read_csv``."""
+
+    missing: Collection[str] = MISSING_TOKENS
+    multiline: bool | None = None
+    keep_codes: bool = True
+
+
+USUAL_CSV = CsvOptions()
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -61,16 +79,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Whatever columns are at ``location``: a file or folder of CSV, JSON lines or, by default, Parquet."""
-    if not any(matching_paths(spark, location)):
-        raise FileNotFoundError(f"there is no table at {location}")
+def read_table(
+    spark: SparkSession, location: str, csv: CsvOptions = USUAL_CSV, position: str | None = None
+) -> DataFrame:
+    """Whatever columns are at ``location``: a file or folder of CSV, JSON lines or, by default, Parquet.
+
+    ``position`` names one more column, which sorts the rows in input order.
+    """
+    read = spark.read.parquet
     if not location.rstrip("/").endswith(".parquet"):
-        if _holds(spark, location, ".csv"):
-            return read_csv(spark, location, CSV_TYPES)
+        if is_export(spark, location):
+            return read_export(spark, location, position=position)
+        if any(matching_paths(spark, location)) and _holds(spark, location, ".csv"):
+            return read_csv(spark, location, CSV_TYPES, position=position, **vars(csv))
         if _holds(spark, location, ".json") or _holds(spark, location, ".jsonl"):
-            return spark.read.json(location)
-    return spark.read.parquet(location)
+            read = spark.read.json
+    if not any(matching_paths(spark, location)):
+        raise FileNotFoundError(f"there is no table at {location}")
+    return read(location).selectExpr("*", f"{STORED_POSITION} AS {quoted(position)}") if position else read(location)
 
 
 def read_declared(spark: SparkSession, location: str, name: str) -> DataFrame:

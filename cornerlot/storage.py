@@ -5,7 +5,6 @@ Paths go through Hadoop's file system API, so any scheme Spark can read (``hdfs:
 """
 
 import json
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +13,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it uses its own scratch folder, which
+    Spark removes when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cornerlot-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -81,6 +82,13 @@ def checkpoint(frame: DataFrame, **measures: str) -> Checkpoint:
     return Checkpoint(stored, measured.pop("row_count"), measured)
 
 
+def filed_by(frame: DataFrame, column: str) -> DataFrame:
+    """``frame`` stored in the shared folder with a subfolder per value of ``column``, so that filters skip files."""
+    folder = new_folder(frame.sparkSession, f"by-{column}")
+    frame.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -92,10 +100,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a folder is at ``path``."""
+def folder_contents(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder at exactly ``path``, which is no pattern; none if nothing is there.
+
+    Raises:
+        FileExistsError: if a file is there.
+    """
     file_system, location = _resolve(spark, path)
-    return file_system.isDirectory(location)
+    if not file_system.exists(location):
+        return []
+    if not file_system.isDirectory(location):
+        raise FileExistsError(f"{path} is a file, not a folder")
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
