@@ -57,3 +57,17 @@ def contains_point(rings: str, x: str, y: str) -> str:
     is_inside = f"size(filter(ring, edge -> {crosses_ray})) % 2 = 1"
     excludes = f"({is_inside}) = (ring_no > 0) AND NOT exists(ring, edge -> {touches})"
     return f"size(filter({rings}, (ring, ring_no) -> {excludes})) = 0"
+
+
+def touches_box(rings: str, left: str, right: str, low: str, high: str) -> str:
+    """Whether one of the edges in ``rings`` has a point in a box: their bounds overlap, and its line meets the box."""
+    turns = ", ".join(
+        f"(edge.x2 - edge.x1) * ({y} - edge.y1) - (edge.y2 - edge.y1) * ({x} - edge.x1)"
+        for x in (left, right)
+        for y in (low, high)
+    )
+    overlaps = " AND ".join(
+        f"least(edge.{axis}1, edge.{axis}2) <= {end} AND greatest(edge.{axis}1, edge.{axis}2) >= {start}"
+        for axis, start, end in (("x", left, right), ("y", low, high))
+    )
+    return f"exists(flatten({rings}), edge -> {overlaps} AND least({turns}) <= 0 AND greatest({turns}) >= 0)"

@@ -1,6 +1,7 @@
 """Who lives around a place. A catchment is the census areas whose centroid is within a planar radius.
 
-An area counts whole or not at all. ``areas`` have the standard measure names and ``geojson``.
+An area counts whole or not at all. ``areas`` have the standard measure names and ``geojson``, and
+may have a ``centroid`` on the census plane that was computed earlier.
 """
 
 from collections.abc import Sequence
@@ -29,6 +30,8 @@ def project_points(points: DataFrame, plane: Plane = CENSUS_PLANE) -> DataFrame:
 
 def centred(areas: DataFrame, *keep: str, plane: Plane = CENSUS_PLANE) -> DataFrame:
     """``area_id``, the expressions ``keep``, and ``x`` and ``y`` of the areas that have a centroid."""
+    if "centroid" in areas.columns and plane is CENSUS_PLANE:
+        return areas.selectExpr("area_id", *keep, "centroid.*").where("x IS NOT NULL")
     placed = with_centroids(areas.selectExpr("area_id", "geojson", *keep), plane)
     return placed.where("x IS NOT NULL").drop("area_sqkm")
 
@@ -54,16 +57,16 @@ class Catchments:
         terms = centred(areas, *[f"{term} AS {name}" for name, term in AREA_TERMS.items()], plane=plane)
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in AREA_TERMS]
         points = checkpoint(terms.groupBy(*plane.axes).agg(*sums))
-        self._search = RadiusSearch(points, plane, radii, dict.fromkeys(AREA_TERMS, "sum"))
+        self.search = RadiusSearch(points, plane, radii, dict.fromkeys(AREA_TERMS, "sum"))
 
     def demographics(self, spots: Spots) -> DataFrame:
         """The three features at the greatest radius, to two places, for the spots with an area in range."""
-        sums = self._search.totals(spots.on(self._plane), spots.keys)
+        sums = self.search.totals(spots.on(self._plane), spots.keys)
         return sums.selectExpr(*spots.keys, *_rounded_features())
 
     def sums_by_radius(self, spots: Spots) -> DataFrame:
         """Per spot with an area in range, a struct ``within_<radius>`` of the summed terms for each radius."""
-        per_ring = self._search.neighbours(spots.on(self._plane), spots.keys).groupBy(*spots.keys, "ring")
+        per_ring = self.search.neighbours(spots.on(self._plane), spots.keys).groupBy(*spots.keys, "ring")
         sums = per_ring.agg(*[F.expr(f"sum(near_{name}) AS {name}") for name in AREA_TERMS])
 
         def within(radius: int) -> str:
@@ -94,7 +97,7 @@ def areas_within_radius(stores: DataFrame, areas: DataFrame, radius_m: float = C
         lambda: checkpoint(CENSUS_PLANE.place(store_points(stores)).select("store_id", "x", "y")),
         lambda: checkpoint(centred(areas)),
     )
-    links = pairs_within(probes, centroids, CENSUS_PLANE, radius_m, ["store_id"])
+    links = pairs_within(probes, centroids, CENSUS_PLANE, radius_m, ["store_id"], crowded_targets=True)
     return links.selectExpr("store_id", "near_area_id AS area_id", "sqrt(gap2) AS distance_m")
 
 

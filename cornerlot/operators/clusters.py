@@ -28,8 +28,10 @@ def dining_districts(stores: DataFrame, radius_m: float = 100, min_stores: int =
     cores = Checkpoint(GLOBE.place(counted.frame.where(is_core)), counted.measured["cores"])
     others = Checkpoint(GLOBE.place(counted.frame.where(f"NOT {is_core}")), counted.rows - cores.rows)
 
-    core = checkpoint(linked_groups(cores, radius_m).selectExpr(*spots.keys, "group_id AS district_id"))
-    edge = RadiusSearch(core.map(GLOBE.place), GLOBE, [radius_m], {"district_id": "min"}).totals(others, spots.keys)
+    linked = linked_groups(cores, radius_m, may_crowd=density.has_crowds)
+    core = checkpoint(linked.selectExpr(*spots.keys, "group_id AS district_id"))
+    rims = RadiusSearch(core.map(GLOBE.place), GLOBE, [radius_m], {"district_id": "min"}, may_crowd=density.has_crowds)
+    edge = rims.totals(others, spots.keys)
     members = core.frame.selectExpr("*", "'core' AS kind").union(edge.selectExpr("*", "'edge' AS kind"))
     return spots.attach(stores, members).selectExpr("store_id", "coalesce(kind, 'alone') AS kind", "district_id")
 

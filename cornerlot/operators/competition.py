@@ -24,13 +24,16 @@ COMPETITOR_COUNT = "competitor_count_500m"
 # Stands in for a missing rating where a number is needed; ratings are never negative.
 _UNRATED = -1
 
+# Towards the broadcast limit, a long name counts as one more row for each so many bytes.
+_ROW_BYTES = 64
+
 
 class StoreCounter:
     """Counts the stores of ``spots`` around any spots. ``radii`` maps each output column to its radius."""
 
     def __init__(self, spots: Spots, radii: Mapping[str, float] | None = None):
         self.spots, self._radii = spots, radii or {COMPETITOR_COUNT: COMPETITOR_RADIUS_M}
-        self._search = RadiusSearch(
+        self.search = RadiusSearch(
             spots.on(GLOBE, "weight"), GLOBE, list(self._radii.values()), {"weight": "sum"}, same=spots.by
         )
 
@@ -44,7 +47,7 @@ class StoreCounter:
             F.expr(f"sum(if(ring <= {double(radius)}, near_weight, 0)) - {less} AS {name}")
             for name, radius in self._radii.items()
         ]
-        return self._search.neighbours(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(*counts)
+        return self.search.neighbours(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(*counts)
 
 
 def count_within(stores: DataFrame, radii: Mapping[str, float] | None = None) -> DataFrame:
@@ -107,8 +110,10 @@ def nearest_same_brand(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M)
         .where("brand IS NOT NULL")
     )
     sizes = branded.groupBy("brand").agg(F.expr("min(store_id) AS chain_id"), F.expr("count(*) AS outlets"))
-    chains = checkpoint(sizes.where("outlets > 1").drop("outlets"))
-    outlets = checkpoint(lookup_join(branded, chains.frame, ["brand"], "inner", lookup_rows=chains.rows)).frame
+    room = f"sum(1 + octet_length(brand) div {_ROW_BYTES})"
+    chains = checkpoint(sizes.where("outlets > 1").drop("outlets"), room=room)
+    with_chain = lookup_join(branded, chains.frame, ["brand"], "inner", lookup_rows=chains.measured["room"] or 0)
+    outlets = checkpoint(with_chain).frame
     spots = Spots(outlets, by=["chain_id"])
     features = concurrently(
         stores.sparkSession,
@@ -132,16 +137,26 @@ def count_changes(known: DataFrame, arrivals: DataFrame, radius_m: float = COMPE
     """The counts of newly arrived stores, and the raised counts of the ``known`` stores they affect.
 
     Both tables have ``store_id`` and coordinates. ``known`` also has the counts so far, and needs to
-    hold only the stores near the arrivals.
+    hold only the stores near the arrivals. Known stores are never compared with each other.
     """
-    place = ["store_id", "latitude", "longitude"]
-    both = checkpoint(
-        known.selectExpr(*place, f"{COMPETITOR_COUNT} AS so_far").union(arrivals.selectExpr(*place, "bigint(NULL)"))
-    ).frame
-    spots = Spots(both, arrived="count_if(so_far IS NULL)")
-    search = RadiusSearch(spots.on(GLOBE, "weight", "arrived"), GLOBE, [radius_m], {"weight": "sum", "arrived": "sum"})
-    affected = spots.attach(both, search.totals(spots.on(GLOBE), spots.keys)).where("arrived > 0")
-    return affected.selectExpr(*place, f"coalesce(so_far + arrived, weight - 1) AS {COMPETITOR_COUNT}")
+    both = checkpoint(known.unionByName(arrivals, allowMissingColumns=True)).frame
+    spots, arrived = concurrently(known.sparkSession, lambda: Spots(both), lambda: Spots(arrivals))
+    counts = concurrently(
+        known.sparkSession,
+        lambda: StoreCounter(arrived, {"_arrived": radius_m}).around(spots),
+        lambda: StoreCounter(spots, {"_all": radius_m}).around(arrived, less=1),
+    )
+    affected = spots.attach(both, *counts).where("_arrived > 0")
+    count = F.expr(f"coalesce({COMPETITOR_COUNT} + _arrived, _all)")
+    return affected.withColumn(COMPETITOR_COUNT, count).drop("_arrived", "_all")
+
+
+def lowered_counts(remaining: DataFrame, closed: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
+    """Those ``remaining`` stores that had ``closed`` ones in range, with these taken out of their counts."""
+    remaining = checkpoint(remaining).frame
+    spots, gone = concurrently(remaining.sparkSession, lambda: Spots(remaining), lambda: Spots(closed))
+    affected = spots.attach(remaining, StoreCounter(gone, {"_closed": radius_m}).around(spots)).where("_closed > 0")
+    return affected.withColumn(COMPETITOR_COUNT, F.expr(f"{COMPETITOR_COUNT} - _closed")).drop("_closed")
 
 
 def _closest_stores(stores: DataFrame, spots: Spots, k: int, same: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ _AXIS_BITS = 21
 _BLOCK_WIDTH = 512
 
 
-def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
+def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = (), may_crowd: bool = True) -> DataFrame:
     """Add ``group_id``: the lowest ``id`` that a point reaches in steps of at most ``radius_m``.
 
     ``points`` lie on the globe and have a unique ``id``. Steps join only points that agree in ``same``.
@@ -27,7 +27,9 @@ def linked_groups(points: Checkpoint, radius_m: float, same: Sequence[str] = ())
     """
     cubes = f"{_cube(radius_m)} AS cube", f"{_cube(_BLOCK_WIDTH * radius_m)} AS block"
     cubed = points.map(lambda frame: frame.selectExpr("id", *GLOBE.axes, *same, *cubes))
-    search = RadiusSearch(cubed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube", enough=1)
+    search = RadiusSearch(
+        cubed, GLOBE, [radius_m], {"id": "min"}, same=same, label="cube", enough=1, may_crowd=may_crowd
+    )
     links = (
         search.neighbours(cubed, ["id"])
         .where("cube < near_cube OR (cube = near_cube AND near_id < id)")

@@ -35,9 +35,7 @@ def competition_features(stores: DataFrame, stops: DataFrame) -> DataFrame:
     spark = stores.sparkSession
     stores = nan_to_null(drop_missing_coordinates(stores.drop(*COMPETITION_FEATURES)))
     spots, finder = concurrently(spark, lambda: Spots(stores), lambda: StopFinder(stops))
-    for kind, count in (("store", spots.count), ("stop", finder.count)):
-        if not count:
-            raise InputError(f"no {kind} has both a latitude and a longitude")
+    _require_located(spots, finder)
     features = concurrently(spark, lambda: StoreCounter(spots).competitors(), lambda: finder.distances(spots))
     return spots.attach(stores, *features)
 
@@ -53,10 +51,12 @@ def competition_at_listing(stores: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def demographic_features(
-    stores: DataFrame, areas: DataFrame, radius_m: int = CATCHMENT_RADIUS_M, plane: Plane = CENSUS_PLANE
+    stores: DataFrame, areas: DataFrame | Catchments, radius_m: int = CATCHMENT_RADIUS_M, plane: Plane = CENSUS_PLANE
 ) -> DataFrame:
     """All stores with the three demographic features, NULL without coordinates or an area in range.
 
+    ``areas`` may be catchments that were prepared earlier, with their own radius and plane.
+
     Raises:
         InputError: if a coordinate column is absent, or the stores already have one of the features.
     """
@@ -64,7 +64,9 @@ def demographic_features(
     forbid_columns(stores, DEMOGRAPHIC_FEATURES, "store")
     stores = nan_to_null(stores)
     spots, catchments = concurrently(
-        stores.sparkSession, lambda: Spots(stores), lambda: Catchments(areas, [radius_m], plane)
+        stores.sparkSession,
+        lambda: Spots(stores),
+        lambda: areas if isinstance(areas, Catchments) else Catchments(areas, [radius_m], plane),
     )
     return spots.attach(stores, catchments.demographics(spots))
 
@@ -81,6 +83,15 @@ class Market:
             lambda: Catchments(areas),
         )
 
+    def require_stores_and_stops(self) -> None:
+        """Raise an ``InputError`` if no store or no stop has coordinates."""
+        _require_located(self._counter.spots, self._finder)
+
+    def file_by_place(self) -> None:
+        """Store the tables by place, so that describing a few sites reads only the files around them."""
+        searches = (self._counter.search, self._finder.search, self._catchments.search)
+        concurrently(self._stores.sparkSession, *[search.file_by_place for search in searches])
+
     def describe_stores(self) -> DataFrame:
         """The market's own located stores with the five features."""
         return self._describe(self._stores, self._counter.spots, own_stores=1)
@@ -99,3 +110,9 @@ class Market:
             lambda: self._catchments.demographics(spots),
         )
         return spots.attach(rows, *features)
+
+
+def _require_located(stores: Spots, stops: StopFinder) -> None:
+    for kind, count in (("store", stores.count), ("stop", stops.count)):
+        if not count:
+            raise InputError(f"no {kind} has both a latitude and a longitude")

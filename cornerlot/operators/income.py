@@ -1,17 +1,21 @@
 """Estimates for suppressed census incomes, from adjoining areas inwards."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions import geometry
-from cornerlot.operators.partitioning import lookup_join, spread
+from cornerlot.operators.partitioning import NO_SALTS, hot_keys, lookup_join, many_to_many_join, spread
 from cornerlot.storage import Checkpoint, checkpoint
 
 # A vertex shared by more areas than this is a hub; the areas on a hub are never paired one by one.
 _HUB_AREAS = 16
 
+# After this many layers, they are stored as one table and the pairs of the areas in them are dropped.
+_LAYERS_PER_SWEEP = 8
+
 
 def fill_suppressed_income(areas: DataFrame) -> DataFrame:
     """Per ``area_id``, its ``median_income`` and the ``fill_round`` that gave it, 0 for a published one.
@@ -21,14 +25,21 @@ def fill_suppressed_income(areas: DataFrame) -> DataFrame:
     search a layer touches only the layers next to it, so each step needs just the last two.
     """
     adjacency = _Adjacency(areas)
-    layers = [adjacency.published]
-    while layers[-1].rows:
-        means = adjacency.offers(layers[-1]).groupBy("area_id").agg(F.expr("sum(total) / sum(areas) AS income"))
-        for valued in layers[-2:]:
-            means = lookup_join(means, valued.frame, ["area_id"], "anti", lookup_rows=valued.rows, salts={})
-        layers.append(checkpoint(means))
-    numbered = [layer.frame.selectExpr("*", f"{number} AS layer_no") for number, layer in enumerate(layers)]
-    return areas.join(reduce(DataFrame.union, numbered), "area_id", "left").selectExpr(
+    last_two, recent, older = [adjacency.published], [], []
+    for layer_no in count(1):
+        means = adjacency.offers(last_two[-1]).groupBy("area_id").agg(F.expr("sum(total) / sum(areas) AS income"))
+        valued = Checkpoint.union(last_two)
+        unvalued = lookup_join(means, valued.frame, ["area_id"], "anti", lookup_rows=valued.rows, salts=NO_SALTS)
+        layer = checkpoint(unvalued)
+        last_two = [last_two[-1], layer]
+        recent.append(layer.frame.selectExpr("*", f"{layer_no} AS layer_no"))
+        if not layer.rows:
+            break
+        if len(recent) == _LAYERS_PER_SWEEP:
+            settled = checkpoint(reduce(DataFrame.union, recent).hint("rebalance"))
+            adjacency.settle(settled)
+            recent, older = [], [*older, settled.frame]
+    return areas.join(reduce(DataFrame.union, [*older, *recent]), "area_id", "left").selectExpr(
         "area_id",
         "coalesce(median_income, income) AS median_income",
         "if(median_income IS NULL, layer_no, 0) AS fill_round",
@@ -39,11 +50,12 @@ class _Adjacency:
     """Which areas adjoin those without an income; ``published`` are the ones among them that have one.
 
     Neighbours across an ordinary vertex are listed in pairs. Areas that lie on the same set of hubs,
-    as copies of one geometry do, form a class that adjoins other classes as a whole.
+    as copies of one geometry do, form a class that adjoins other classes as a whole. Across its
+    busiest hub a class is not paired at all: it takes the total of all areas on that hub.
     """
 
     def __init__(self, areas: DataFrame):
-        touching = checkpoint(_shared_vertices(areas), published="count(income)")
+        touching = checkpoint(_shared_vertices(areas), published="count(income)", on_hubs="count_if(size(hubs) > 0)")
         self.published = Checkpoint(touching.frame.select("area_id", "income").dropna(), touching.measured["published"])
 
         sides = touching.frame.selectExpr("area_id", "income", "hubs", "explode(others) AS vertex")
@@ -52,28 +64,50 @@ class _Adjacency:
         self._pairs = checkpoint(pairs.select("area_id", "near_id").distinct()).frame
 
         self._on_hubs = touching.frame.where("size(hubs) > 0")
-        classes = self._on_hubs.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS vertex")
-        meeting = classes.join(classes.withColumnRenamed("hubs", "near_hubs"), "vertex")
-        self._class_pairs = checkpoint(meeting.select("hubs", "near_hubs").distinct())
+        self._class_pairs = _class_pairs(self._on_hubs) if touching.measured["on_hubs"] else None
+        self._class_salts = hot_keys(self._class_pairs, ["near_hubs"]) if touching.measured["on_hubs"] else NO_SALTS
+
+    def settle(self, valued: Checkpoint) -> None:
+        """Forget the neighbours of areas that have their value, so that later layers scan less."""
+        waiting = lookup_join(self._pairs, valued.frame, ["area_id"], "anti", lookup_rows=valued.rows, salts=NO_SALTS)
+        self._pairs = checkpoint(waiting).frame
 
     def offers(self, valued: Checkpoint) -> DataFrame:
         """Rows ``(area_id, total, areas)`` that count each ``valued`` neighbour of a suppressed area once."""
         neighbours = valued.frame.selectExpr("area_id AS near_id", "income AS total", "1L AS areas")
         direct = lookup_join(self._pairs, neighbours, ["near_id"], "inner", lookup_rows=valued.rows).drop("near_id")
-        if not self._class_pairs.rows:
+        if self._class_pairs is None:
             return direct
 
         sums = F.expr("sum(total) AS total"), F.expr("sum(areas) AS areas")
         members = self._on_hubs.selectExpr("area_id AS near_id", "hubs AS near_hubs")
         by_class = members.join(neighbours, "near_id").groupBy("near_hubs").agg(*sums)
-        reaching = checkpoint(self._class_pairs.frame.join(by_class, "near_hubs").groupBy("hubs").agg(*sums))
+        on_each_hub = by_class.selectExpr("explode(near_hubs) AS vertex", "total", "areas")
+        offered = by_class.union(on_each_hub.groupBy(F.expr(f"{_whole_hub('vertex')} AS near_hubs")).agg(*sums))
+        received = lookup_join(self._class_pairs, offered, ["near_hubs"], "inner", salts=self._class_salts)
+        reaching = checkpoint(received.groupBy("hubs").agg(*sums))
         suppressed = self._on_hubs.where("income IS NULL")
         across_hubs = lookup_join(suppressed, reaching.frame, ["hubs"], "inner", lookup_rows=reaching.rows)
         return direct.union(across_hubs.select(*direct.columns))
 
 
+def _whole_hub(vertex: str) -> str:
+    """Stands in the place of a class for all areas on one hub. Vertex numbers are never negative."""
+    return f"array(-1 - {vertex})"
+
+
+def _class_pairs(on_hubs: DataFrame) -> DataFrame:
+    """``hubs`` of each class with the ``near_hubs`` of its busiest hub and of the other classes that it adjoins."""
+    classes = checkpoint(on_hubs.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS vertex")).frame
+    asking, near = classes.where("vertex != hubs[0]"), classes.withColumnRenamed("hubs", "near_hubs")
+    salts = hot_keys(asking.groupBy("vertex").count(), ["vertex"], "double(count) * count")
+    others = many_to_many_join(asking, near, ["vertex"], [salts]).where("NOT array_contains(near_hubs, hubs[0])")
+    busiest = classes.selectExpr("hubs", f"{_whole_hub('hubs[0]')} AS near_hubs")
+    return checkpoint(busiest.union(others.select("hubs", "near_hubs")).distinct()).frame
+
+
 def _shared_vertices(areas: DataFrame) -> DataFrame:
-    """The areas on a shared vertex of a suppressed area, with the numbers of those ``hubs`` and ``others``."""
+    """The areas on a shared vertex of a suppressed area, with its ``hubs``, busiest first, and ``others``."""
     points = geometry.vertices(geometry.polygons("geojson"))
     each = f"inline(array_distinct(transform({points}, point -> struct(point[0] + 0D AS x, point[1] + 0D AS y))))"
     corners = checkpoint(spread(areas, "area_id").selectExpr("area_id", "median_income AS income", each)).frame
@@ -81,13 +115,13 @@ def _shared_vertices(areas: DataFrame) -> DataFrame:
         corners.groupBy("x", "y")
         .agg(F.expr("count(*) AS areas"), F.expr("count(income) AS valued"))
         .where("areas > 1 AND valued < areas")
-        .selectExpr("x", "y", "monotonically_increasing_id() AS vertex", f"areas > {_HUB_AREAS} AS is_hub")
+        .selectExpr("x", "y", "areas", "monotonically_increasing_id() AS vertex", f"areas > {_HUB_AREAS} AS is_hub")
     )
     return (
         lookup_join(corners, shared.frame, ["x", "y"], "inner", lookup_rows=shared.rows)
         .groupBy("area_id", "income")
         .agg(
-            F.expr("sort_array(collect_list(if(is_hub, vertex, NULL))) AS hubs"),
+            F.expr("sort_array(collect_list(if(is_hub, struct(areas, vertex), NULL)), false).vertex AS hubs"),
             F.expr("collect_list(if(is_hub, NULL, vertex)) AS others"),
         )
     )

@@ -48,6 +48,10 @@ class NearestSearch:
         self._answer = targets.frame.drop(*space.derived_axes)
         self._tiles = Tiles(targets.map(self._with_roles), space.axes, per_task=4)
 
+    def file_by_place(self) -> None:
+        """Store the targets by tile, so that a search with few probes reads only the tiles around them."""
+        self._tiles.file_by_tile()
+
     def search(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
         """Up to ``k`` rows per probe: its columns, the target's as ``near_``, ``distance`` and ``rank_no``.
 

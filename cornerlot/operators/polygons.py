@@ -1,14 +1,16 @@
 """Joins of points with the actual shapes of census areas, rather than with their centroids."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions import geometry
 from cornerlot.functions.values import double
-from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, centred
+from cornerlot.operators.catchments import CATCHMENT_RADIUS_M
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first
-from cornerlot.operators.partitioning import lookup_join, spread
-from cornerlot.operators.shapes import SMALLEST_SURFACE, measured_rings
+from cornerlot.operators.partitioning import computed_once, lookup_join, spread
+from cornerlot.operators.shapes import SMALLEST_SURFACE, over_rings, signed_surface, with_centroids, with_rings
 from cornerlot.operators.spaces import CENSUS_PLANE
 from cornerlot.operators.spots import Spots
 from cornerlot.session import concurrently
@@ -17,6 +19,12 @@ from cornerlot.storage import checkpoint
 # A polygon with more vertices than this is cut into slabs, so that a point is tested against few edges.
 _VERTICES_PER_SLAB = 32
 
+# A cell with more than _BUSY_SLABS is subdivided until each of its parts has few slabs or few points.
+_BUSY_SLABS, _FEW_SLABS, _FEW_POINTS = 128, 16, 2
+
+# A ring with more edges than this is cut into fans of this many, so that a circle meets only those near its rim.
+_EDGES_PER_FAN = 64
+
 # The sectors of a ring outside the circle cancel to fewer residents than this, rather than to exactly none.
 _NOISE = "1e-6"
 
@@ -35,20 +43,53 @@ class BoxGrid:
             boxes.selectExpr("*", scale), scales="collect_set(scale)", edges=f"coalesce(sum({size}), 0)"
         )
 
-    def join(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Each point with each row whose box holds it, borders included."""
+    def filed(self) -> DataFrame:
+        """Each row once for every ``cell`` that its box reaches."""
+        rows = self._boxes.frame.selectExpr("*", f"explode(sequence({_step('west')}, {_step('east')})) AS cell_x")
+        rows = rows.selectExpr("*", f"explode(sequence({_step('south')}, {_step('north')})) AS cell_y")
+        return rows.selectExpr("* EXCEPT (scale, cell_x, cell_y)", "xxhash64(scale, cell_x, cell_y) AS cell")
 
-        def cell(position: str) -> str:
-            return f"floor({position} / pow(4, scale))"
-
-        filed = self._boxes.frame.selectExpr("*", f"explode(sequence({cell('west')}, {cell('east')})) AS cell_x")
-        filed = filed.selectExpr("*", f"explode(sequence({cell('south')}, {cell('north')})) AS cell_y")
+    def asking(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Each point with its ``cell`` in every grid that has boxes."""
         scales = ", ".join(f"{scale}L" for scale in self._boxes.measured["scales"] or [0])
-        asking = points.selectExpr("*", f"explode(array({scales})) AS scale")
-        asking = asking.selectExpr("*", f"{cell(x)} AS cell_x", f"{cell(y)} AS cell_y")
-        keys, most_edges = ["scale", "cell_x", "cell_y"], 4 * self._boxes.measured["edges"]
-        met = lookup_join(asking, filed, keys, "inner", lookup_rows=most_edges)
-        return met.where(f"{x} BETWEEN west AND east AND {y} BETWEEN south AND north")
+        rows = points.selectExpr("*", f"explode(array({scales})) AS scale")
+        return rows.selectExpr("* EXCEPT (scale)", f"xxhash64(scale, {_step(x)}, {_step(y)}) AS cell")
+
+    def join(self, asking: DataFrame, filed: DataFrame, x: str, y: str) -> DataFrame:
+        """Each asking point with each of the ``filed`` rows whose box holds it, borders included."""
+        met = lookup_join(asking, filed, ["cell"], "inner", lookup_rows=4 * self._boxes.measured["edges"])
+        return met.where(_in_box(x, y))
+
+
+def meet_slabs(points: DataFrame, slabs: BoxGrid) -> DataFrame:
+    """Each of the distinct ``points`` with some slabs, among which is that of the lowest area that holds it.
+
+    Where many slabs lie over many points, the points are split into sixteen boxes, again and again. A box
+    keeps the lowest area that covers it, and of the lower ones only those whose edge runs through it.
+    """
+    asking, filed = slabs.asking(points, "longitude", "latitude"), slabs.filed()
+    meetings = []
+    while True:
+        most_slabs = _FEW_SLABS if meetings else _BUSY_SLABS
+        busy = checkpoint(filed.groupBy("cell").count().where(f"count > {most_slabs}").drop("count"))
+        if busy.rows:
+            there = lookup_join(asking, busy.frame, ["cell"], "semi", lookup_rows=busy.rows)
+            busy = checkpoint(_point_boxes(there, "cell").where(f"points > {_FEW_POINTS}"))
+        calm = lookup_join(filed, busy.frame, ["cell"], "anti", lookup_rows=busy.rows) if busy.rows else filed
+        if meetings:
+            meetings.append(lookup_join(asking, calm, ["cell"], "inner").where(_in_box("longitude", "latitude")))
+        else:
+            meetings.append(slabs.join(asking, calm, "longitude", "latitude"))
+        if not busy.rows:
+            return reduce(DataFrame.unionByName, meetings)
+
+        quarters = "try_divide(4 * (longitude - left), right - left)", "try_divide(4 * (latitude - low), high - low)"
+        part = f"xxhash64(cell, {', '.join(f'least(floor({quarter}), 3)' for quarter in quarters)})"
+        crowded = lookup_join(asking, busy.frame, ["cell"], "inner", lookup_rows=busy.rows)
+        parted = checkpoint(crowded.selectExpr(*points.columns, "cell", f"{part} AS part")).frame
+        pairs = lookup_join(filed, _point_boxes(parted, "cell", "part"), ["cell"], "inner")
+        filed = checkpoint(_slabs_of_parts(pairs)).frame
+        asking = parted.selectExpr(*points.columns, "part AS cell")
 
 
 def home_area(stores: DataFrame, areas: DataFrame) -> DataFrame:
@@ -56,19 +97,20 @@ def home_area(stores: DataFrame, areas: DataFrame) -> DataFrame:
 
     Degrees are treated as plane coordinates. Outlines belong to an area, and so do the rims of its holes.
     """
-    facts = [name for name in areas.columns if name != "geojson"]
-
-    def file_slabs() -> BoxGrid:
-        shapes = checkpoint(keep_first(areas, ["geojson"], ["area_id"])).frame
-        enclosing = spread(shapes, "area_id").join(centred(shapes), "area_id", "semi")
-        return BoxGrid(_slabs(enclosing, facts), "size(flatten(rings))")
-
-    spots, slabs = concurrently(stores.sparkSession, lambda: Spots(stores), file_slabs)
-    met = slabs.join(spread(spots.frame, *spots.keys), "longitude", "latitude")
+    facts = [name for name in areas.columns if name not in ("geojson", "centroid")]
+    spots, slabs = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: file_slabs(areas, facts))
+    met = meet_slabs(spread(spots.frame.select(*spots.keys), *spots.keys), slabs)
     inside = met.where(geometry.contains_point("rings", "longitude", "latitude")).select(*spots.keys, *facts)
     return spots.attach(stores, keep_first(inside, spots.keys, ["area_id"]))
 
 
+def file_slabs(areas: DataFrame, facts: list[str]) -> BoxGrid:
+    """The slabs of each distinct shape that encloses something, with the ``facts`` of its lowest area."""
+    shapes = checkpoint(keep_first(areas, ["geojson"], ["area_id"])).frame
+    enclosing = with_centroids(shapes.select(*facts, "geojson"), keep_geometry=True).where("x IS NOT NULL")
+    return BoxGrid(_slabs(enclosing, facts), "size(flatten(rings))")
+
+
 def residents_in_circle(sites: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
     """The located sites with ``residents``: each area's population times its share inside the circle.
 
@@ -76,22 +118,78 @@ def residents_in_circle(sites: DataFrame, areas: DataFrame, radius_m: float = CA
     part of a triangle inside the circle has a closed form.
     """
     sites = drop_missing_coordinates(sites)
-    shapes = areas.groupBy("geojson").agg(F.expr("min(area_id) AS area_id"), F.expr("sum(population_2021) AS people"))
-    spots, rings = concurrently(
-        sites.sparkSession,
-        lambda: Spots(sites),
-        lambda: BoxGrid(_rings(checkpoint(shapes.where("people > 0")).frame, radius_m), "size(edges)"),
-    )
-    radius = double(radius_m)
-    farthest = f"hypot(greatest(x - west, east - x) - {radius}, greatest(y - south, north - y) - {radius})"
-    met = rings.join(spread(spots.on(CENSUS_PLANE).frame, *spots.keys), "x", "y")
-    # A ring that lies wholly in the circle stays one row, without an edge.
-    edges = met.selectExpr("*", f"inline_outer(if({farthest} <= {radius}, NULL, edges))")
+    spots, fans = concurrently(sites.sparkSession, lambda: Spots(sites), lambda: file_fans(areas, radius_m))
+    edges = meet_edges(spread(spots.on(CENSUS_PLANE).frame, *spots.keys), fans, radius_m)
     residents = F.expr("sum(density * if(x1 IS NULL, surface, in_circle)) AS residents")
     totals = _with_part_in_circle(edges, radius_m).groupBy(*spots.keys).agg(residents)
     return spots.attach(sites, totals).withColumn("residents", F.expr(f"if(residents > {_NOISE}, residents, 0D)"))
 
 
+def file_fans(areas: DataFrame, radius_m: float) -> BoxGrid:
+    """The inhabited shapes as small signed polygons that add up to them, with boxes widened by the radius.
+
+    Runs of a long ring's edges are closed by their chords, and the ring of those chords is cut the same way.
+    """
+    shapes = areas.groupBy("geojson").agg(F.expr("min(area_id) AS area_id"), F.expr("sum(population_2021) AS people"))
+    measured = with_rings(checkpoint(shapes.where("people > 0")).frame, CENSUS_PLANE)
+    radius, fan = double(radius_m), _EDGES_PER_FAN
+    strides = f"filter(array({', '.join(str(fan**level) for level in range(5))}), stride -> stride < size(points))"
+    places = f"sequence(first, least(first + {fan} * stride, size(points) + stride - 1), stride)"
+    corner = "points[if(place < size(points), place, 0)]"
+    edges = f"filter({geometry.edges('pairs')}, edge -> edge.x1 != edge.x2 OR edge.y1 != edge.y2)"
+    box = [f"array_min(fan.x) - {radius} AS west", f"array_max(fan.x) + {radius} AS east"]
+    box += [f"array_min(fan.y) - {radius} AS south", f"array_max(fan.y) + {radius} AS north"]
+    fans = (
+        computed_once(measured, "whole", over_rings("surface"))
+        .where(f"whole > {SMALLEST_SURFACE}")
+        .selectExpr("people / whole AS density", "inline(filter(rings, ring -> ring.sense != 0))")
+        .selectExpr("sense * density AS density", "points", f"explode({strides}) AS stride")
+        .selectExpr(
+            "density",
+            f"explode(transform(sequence(0, size(points) - 1, {fan} * stride),"
+            f" first -> transform({places}, place -> {corner}))) AS fan",
+        )
+        .selectExpr("*", "transform(fan, point -> array(point.x, point.y)) AS pairs")
+        .selectExpr("density", f"{signed_surface('fan')} AS surface", f"{edges} AS edges", *box)
+    )
+    return BoxGrid(fans, "size(edges)")
+
+
+def meet_edges(centres: DataFrame, fans: BoxGrid, radius_m: float) -> DataFrame:
+    """Each circle with every edge of the fans that its rim may cut. A fan wholly inside is one row, without an edge."""
+    radius = double(radius_m)
+    across, along = "greatest(x - west, east - x)", "greatest(y - south, north - y)"
+    beside, beyond = f"{radius} - least(x - west, east - x)", f"{radius} - least(y - south, north - y)"
+    met = fans.join(fans.asking(centres, "x", "y"), fans.filed(), "x", "y")
+    reached = met.where(f"hypot(greatest({beside}, 0), greatest({beyond}, 0)) < {radius}")
+    is_inside = f"hypot({across} - {radius}, {along} - {radius}) <= {radius}"
+    return reached.selectExpr("* EXCEPT (edges)", f"inline_outer(if({is_inside}, NULL, edges))")
+
+
+def _step(position: str) -> str:
+    return f"floor({position} / pow(4, scale))"
+
+
+def _in_box(x: str, y: str) -> str:
+    return f"{x} BETWEEN west AND east AND {y} BETWEEN south AND north"
+
+
+def _point_boxes(points: DataFrame, *by: str) -> DataFrame:
+    sides = "min(longitude) AS left", "max(longitude) AS right", "min(latitude) AS low", "max(latitude) AS high"
+    return points.groupBy(*by).agg(*map(F.expr, [*sides, "count(*) AS points"]))
+
+
+def _slabs_of_parts(pairs: DataFrame) -> DataFrame:
+    """Of slabs paired with the boxes of points in their cell, those that can be a point's lowest area."""
+    overlapping = pairs.where("left <= east AND right >= west AND low <= north AND high >= south")
+    is_cut = f"low < south OR high > north OR {geometry.touches_box('rings', 'left', 'right', 'low', 'high')}"
+    covers = geometry.contains_point("rings", "left", "low")
+    judged = computed_once(overlapping, "is_cut", is_cut).where(f"is_cut OR {covers}")
+    kept = checkpoint(judged.selectExpr("* EXCEPT (cell, part, left, right, low, high, points)", "part AS cell")).frame
+    covering = kept.where("NOT is_cut").groupBy("cell").agg(F.expr("min(area_id) AS lowest"))
+    return lookup_join(kept, covering, ["cell"]).where("area_id <= coalesce(lowest, area_id)").drop("is_cut", "lowest")
+
+
 def _with_part_in_circle(edges: DataFrame, radius_m: float) -> DataFrame:
     """Add ``in_circle``: the signed surface inside the circle of the triangle from its centre to an edge.
 
@@ -141,17 +239,3 @@ def _slabs(shapes: DataFrame, facts: list[str]) -> DataFrame:
             "* EXCEPT (polygon)", f"transform(polygon, ring -> filter({geometry.edges('ring')}, {reaching})) AS rings"
         )
     )
-
-
-def _rings(shapes: DataFrame, radius_m: float) -> DataFrame:
-    """Each projected ring with its edges, its box widened by the radius, and residents per signed square metre."""
-    radius = double(radius_m)
-    box = {"west": f"min(x1) - {radius}", "east": f"max(x1) + {radius}"}
-    box |= {"south": f"min(y1) - {radius}", "north": f"max(y1) + {radius}"}
-    edges = "collect_list(if(x1 != x2 OR y1 != y2, struct(x1, y1, x2, y2), NULL)) AS edges"
-    return (
-        measured_rings(shapes, CENSUS_PLANE, edges, *[f"{sql} AS {side}" for side, sql in box.items()])
-        .selectExpr("*", "sum(sense * surface) OVER (PARTITION BY area_id) AS whole")
-        .where(f"whole > {SMALLEST_SURFACE} AND sense != 0")
-        .selectExpr("sense * people / whole AS density", "surface", "edges", *box)
-    )

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from cornerlot.functions.values import double
 from cornerlot.operators.boxes import GROUP, LABEL, VALUE, BoxedPoints, Points
-from cornerlot.operators.partitioning import is_small, lookup_join, spread
+from cornerlot.operators.partitioning import NO_SALTS, hot_keys, is_small, lookup_join, many_to_many_join, spread
 from cornerlot.operators.spaces import Surface, as_targets
 from cornerlot.operators.tiles import Tiles, as_points
 from cornerlot.settings import CROWDED_CELL_ROWS
-from cornerlot.storage import Checkpoint, checkpoint
+from cornerlot.storage import Checkpoint, checkpoint, filed_by
 
 _CELLS_ASKED = 4
 _ARRAY_FUNCTIONS = {"sum": np.add, "min": np.minimum, "bit_or": np.bitwise_or}
@@ -28,12 +28,14 @@ def pairs_within(
     radius: float,
     keys: Sequence[str],
     same: Sequence[str] = (),
+    crowded_targets: bool = False,
 ) -> DataFrame:
     """Every probe and target at most ``radius`` apart that agree in ``same``, with their squared gap ``gap2``.
 
     It is one equi-join: a target is filed under its grid cell, and a probe asks the four cells
     around it. The smaller side is broadcast if it is within the limit, so that the other is only
-    scanned. ``keys`` are the probe columns by which the caller will group the pairs.
+    scanned. ``keys`` are the probe columns by which the caller will group the pairs. Cells with very
+    many probes are split over tasks, and with ``crowded_targets`` so are those with very many targets.
     """
     on = ["cell", *same]
 
@@ -49,7 +51,9 @@ def pairs_within(
 
     asking_rows = _CELLS_ASKED * probes.rows
     if not is_small(probes.frame, min(targets.rows, asking_rows)):
-        candidates = lookup_join(asking(probes.frame), filed(targets.frame), on, "inner")
+        salts = [hot_keys(probes.frame, on, keyed=asking)]
+        salts.append(hot_keys(targets.frame, on, keyed=filed) if crowded_targets else NO_SALTS)
+        candidates = many_to_many_join(asking(probes.frame), filed(targets.frame), on, salts)
     elif targets.rows <= asking_rows:
         candidates = asking(spread(probes.frame, *keys)).join(broadcast(filed(targets.frame)), on)
     else:
@@ -74,6 +78,7 @@ class RadiusSearch:
             targets' value is at most the probe's.
         enough: for callers that only ask whether there are this many targets (of a label) in range;
             once that is certain, more of a crowd need not be counted.
+        may_crowd: False if the targets are some of those of a search that ``has_crowds`` denied, which spares a count.
     """
 
     def __init__(
@@ -87,6 +92,7 @@ class RadiusSearch:
         label: str | None = None,
         compared: str | None = None,
         enough: int | None = None,
+        may_crowd: bool = True,
     ):
         if not radii or min(radii) <= 0:
             raise ValueError(f"radii must be positive, got {list(radii)}")
@@ -94,13 +100,25 @@ class RadiusSearch:
         self._same, self._label, self._compared, self._enough = list(same), label, compared, enough
         self._reach, self._cell = max(radii), ["cell", *same]
         self._value_width = 2 * self._reach if compared else 0.0
-        self._crowded_cells = self._tiles = None
+        self._crowded_cells = self._tiles = self._by_region = None
 
         points = targets.frame.select(*surface.axes, *same, *filter(None, (label, compared)), *merge)
         self._sparse = Checkpoint(points, targets.rows)
-        if targets.rows > CROWDED_CELL_ROWS.of(points):
+        if may_crowd and targets.rows > CROWDED_CELL_ROWS.of(points):
             self._set_crowds_apart()
 
+    @property
+    def has_crowds(self) -> bool:
+        """Whether any cell has too many targets for the grid join."""
+        return self._tiles is not None
+
+    def file_by_place(self) -> None:
+        """Store the targets by region, so that each later search reads only the regions around its probes."""
+        region = self._surface.region(self._surface.axes)
+        self._by_region = filed_by(self._sparse.frame.selectExpr("*", f"{region} AS region"), "region")
+        if self._tiles:
+            self._tiles.file_by_tile()
+
     def neighbours(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
         """Rows to group by ``keys``: a probe's columns, ``ring`` and the ``near_`` columns of one or more targets.
 
@@ -109,7 +127,7 @@ class RadiusSearch:
         """
         surface = self._surface
         rings = " ".join(f"WHEN gap2 <= {double(surface.gap(r) ** 2)} THEN {double(r)}" for r in self._radii)
-        pairs = pairs_within(probes, self._sparse, surface, self._reach, keys, self._same)
+        pairs = pairs_within(probes, self._sparse_around(probes), surface, self._reach, keys, self._same)
         found = pairs.selectExpr(
             *probes.frame.columns,
             f"CASE {rings} END AS ring",
@@ -123,6 +141,12 @@ class RadiusSearch:
         combined = [F.expr(f"{function}(near_{name}) AS {name}") for name, function in self._merge.items()]
         return self.neighbours(probes, keys).groupBy(*keys).agg(*combined)
 
+    def _sparse_around(self, probes: Checkpoint) -> Checkpoint:
+        if self._by_region is None:
+            return self._sparse
+        is_near = F.col("region").isin(self._surface.regions_around(probes.frame, self._reach))
+        return self._sparse.map(lambda _: self._by_region.where(is_near).drop("region"))
+
     def _set_crowds_apart(self) -> None:
         filed = self._surface.in_cell(self._sparse.frame, self._reach)
         crowded = filed.groupBy(*self._cell).count().where(f"count > {CROWDED_CELL_ROWS.of(filed)}")

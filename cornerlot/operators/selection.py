@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cornerlot.functions.values import double
 from cornerlot.operators.catchments import CATCHMENT_RADIUS_M, resident_points
@@ -15,12 +16,16 @@ from cornerlot.operators.radius import RadiusSearch, pairs_within
 from cornerlot.operators.spaces import CENSUS_PLANE, GLOBE
 from cornerlot.operators.spots import Spots
 from cornerlot.session import concurrently
+from cornerlot.settings import TASK_ROWS
 from cornerlot.storage import Checkpoint, checkpoint
 
 # One task sweeps a block this many spacings wide, seeing this many candidates of each small cube per pass.
 _BLOCK_WIDTH = 64
 _SEEN_PER_CUBE = 16
 
+# After a pass, blocks grow by this factor unless one would then hold too many rows for a task.
+_BLOCK_GROWTH = 8
+
 # Between passes the blocks move by this share of their width, which keeps new borders far from old ones.
 _BLOCK_SHIFT = 0.382
 
@@ -95,21 +100,29 @@ def _accept_in_order(undecided: Checkpoint, spacing_m: float) -> Checkpoint:
     """The candidates that a visit in order accepts.
 
     Each pass sweeps all blocks in parallel and accepts what cannot depend on anything a block does not
-    see. Their neighbours drop out, the block borders move, and the rest is decided in a later pass.
+    see. Their neighbours drop out, the blocks move and widen, and the rest is decided in a later pass.
     """
-    passes = []
+    passes, width = [], _BLOCK_WIDTH * spacing_m
     for pass_no in itertools.count():
-        accepted = checkpoint(_sweep_blocks(undecided, spacing_m, shift=pass_no * _BLOCK_SHIFT % 1))
+        accepted = checkpoint(_sweep_blocks(undecided, spacing_m, width, shift=pass_no * _BLOCK_SHIFT % 1))
         passes.append(accepted)
         decided = pairs_within(undecided, accepted, GLOBE, spacing_m, ["id"])
         undecided = checkpoint(undecided.frame.join(decided, "id", "anti"))
         if not undecided.rows:
             return Checkpoint.union(passes)
+        if _blocks_fit_tasks(undecided, _BLOCK_GROWTH * width):
+            width *= _BLOCK_GROWTH
+
+
+def _blocks_fit_tasks(undecided: Checkpoint, width: float) -> bool:
+    limit = TASK_ROWS.of(undecided.frame)
+    blocks = undecided.frame.groupBy(*[F.expr(f"floor({axis} / {double(width)})") for axis in GLOBE.axes])
+    return undecided.rows <= limit or blocks.count().where(f"count > {limit}").isEmpty()
 
 
-def _sweep_blocks(undecided: Checkpoint, spacing_m: float, shift: float) -> DataFrame:
-    """The candidates that are sure to be accepted. A block has a fixed number of cubes, so its rows are bounded."""
-    gap, width = GLOBE.gap(spacing_m), _BLOCK_WIDTH * spacing_m
+def _sweep_blocks(undecided: Checkpoint, spacing_m: float, width: float, shift: float) -> DataFrame:
+    """The candidates that are sure to be accepted, going by what blocks of this ``width`` see."""
+    gap = GLOBE.gap(spacing_m)
     cube = ", ".join(GLOBE.cube(spacing_m))
     place = f"row_number() OVER (PARTITION BY {cube} ORDER BY residents DESC, id) AS place"
     seen = undecided.frame.selectExpr("*", f"concat_ws(' ', {cube}) AS cube", place).where(f"place <= {_SEEN_PER_CUBE}")

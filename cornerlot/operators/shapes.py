@@ -1,54 +1,62 @@
-"""Surfaces and centroids of census areas, by the shoelace formula over a table of their projected edges."""
+"""Surfaces and centroids of census areas, by the shoelace formula. Each area is measured within its own row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cornerlot.functions import geometry
-from cornerlot.functions.values import quoted
+from cornerlot.functions.values import let, quoted
 from cornerlot.operators.partitioning import computed_once, spread
 from cornerlot.operators.spaces import CENSUS_PLANE, Plane
 
 # A surface below this many square metres is floating-point noise from a shape that encloses nothing.
 SMALLEST_SURFACE = "1e-4"
 
+CENTROID_COLUMNS = ("x", "y", "area_sqkm")
 
-def measured_rings(areas: DataFrame, plane: Plane, *more: str) -> DataFrame:
-    """One row per ring of each area's ``geojson``, or one row of NULLs for an area without rings.
 
-    A row has the area's other columns, the ring's signed ``surface``, its moments ``mx`` and ``my``,
-    the ``sense`` (1 or -1) that makes outlines add and holes subtract, and any ``more`` aggregates of
-    its edges ``(x1, y1, x2, y2)``. A ring's edges stay in one task, so only the sums are shuffled.
+def with_rings(areas: DataFrame, plane: Plane) -> DataFrame:
+    """Add ``rings``: every ring of an area's ``geojson``, or NULL if that is unusable.
+
+    A ring has its projected ``points``, its signed ``surface``, its moments ``mx`` and ``my``, and
+    the ``sense`` (1 or -1) that makes outlines add and holes subtract.
     """
-    keep = [quoted(name) for name in areas.columns if name != "geojson"]
-
-    def placed(vertex: str, suffix: int) -> list[str]:
-        position = plane.position(f"{vertex}[1]", f"{vertex}[0]")
-        return [f"{sql} AS {axis}{suffix}" for axis, sql in zip(plane.axes, position)]
-
-    edges = (
-        computed_once(spread(areas, "area_id"), "parts", geometry.polygons("geojson"))
-        .selectExpr(*keep, "posexplode_outer(parts) AS (part_no, part)")
-        .selectExpr(*keep, "part_no", "posexplode_outer(part) AS (ring_no, ring)")
-        .selectExpr("*", *placed("get(ring, 0)", 0))
-        .selectExpr("*", "posexplode_outer(ring) AS (place, vertex)")
-        .selectExpr("*", *placed("vertex", 1), *placed("ring[(place + 1) % greatest(size(ring), 1)]", 2))
-    )
-    # Triangles fan out from the ring's first vertex; from the grid's far corner they would cancel badly.
-    triangle = "((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2"
-    sums = [
-        f"sum({triangle}) AS surface",
-        f"sum({triangle} * (x0 + x1 + x2) / 3) AS mx",
-        f"sum({triangle} * (y0 + y1 + y2) / 3) AS my",
-        f"if(ring_no = 0, 1, -1) * sign(sum({triangle})) AS sense",
-    ]
-    return edges.groupBy(*keep, "part_no", "ring_no").agg(*map(F.expr, [*sums, *more]))
-
-
-def with_centroids(areas: DataFrame, plane: Plane = CENSUS_PLANE) -> DataFrame:
+    points = f"transform(ring, vertex -> {plane.point('vertex[1]', 'vertex[0]')})"
+    ring = let("points", points, let("sums", _shoelace_sums("points"), _measured_ring()))
+    rings = f"flatten(transform({geometry.polygons('geojson')}, part -> transform(part, (ring, ring_no) -> {ring})))"
+    return computed_once(spread(areas, "area_id"), "rings", rings)
+
+
+def over_rings(measure: str) -> str:
+    """The total of a ``measure`` of ``rings``, with holes subtracted."""
+    return f"aggregate(rings, 0D, (total, ring) -> total + ring.sense * ring.{measure})"
+
+
+def signed_surface(points: str) -> str:
+    """The surface that an array of ``(x, y)`` encloses, negative if it winds clockwise."""
+    return f"{_shoelace_sums(points)}.twice / 2"
+
+
+def with_centroids(areas: DataFrame, plane: Plane = CENSUS_PLANE, keep_geometry: bool = False) -> DataFrame:
     """Replace ``geojson`` by the area-weighted centroid ``x``, ``y`` and ``area_sqkm``, NULL if it encloses nothing."""
-    keep = [quoted(name) for name in areas.columns if name != "geojson"]
-    surface = f"if(sum(sense * surface) > {SMALLEST_SURFACE}, sum(sense * surface), NULL)"
-    figures = [
-        f"sum(sense * mx) / {surface} AS x", f"sum(sense * my) / {surface} AS y", f"{surface} / 1e6 AS area_sqkm"
-    ]
-    return measured_rings(areas, plane).groupBy(*keep).agg(*map(F.expr, figures))
+    dropped = CENTROID_COLUMNS if keep_geometry else (*CENTROID_COLUMNS, "geojson")
+    figures = f"struct({over_rings('mx')} / whole AS x, {over_rings('my')} / whole AS y, whole / 1e6 AS area_sqkm)"
+    centroid = let("whole", over_rings("surface"), f"if(whole > {SMALLEST_SURFACE}, {figures}, NULL)")
+    kept = [quoted(name) for name in areas.columns if name not in dropped]
+    return with_rings(areas, plane).selectExpr(*kept, f"inline(array({centroid}))")
+
+
+def _shoelace_sums(points: str) -> str:
+    """Triangles fan out from the first point; from the grid's far corner they would cancel badly."""
+    u, v = f"(point.x - {points}[0].x)", f"(point.y - {points}[0].y)"
+    triangle = f"(so_far.u * {v} - {u} * so_far.v)"
+    added = (
+        f"struct({u} AS u, {v} AS v, so_far.twice + {triangle} AS twice,"
+        f" so_far.mu + {triangle} * (so_far.u + {u}) AS mu, so_far.mv + {triangle} * (so_far.v + {v}) AS mv)"
+    )
+    return f"aggregate({points}, struct(0D AS u, 0D AS v, 0D AS twice, 0D AS mu, 0D AS mv), (so_far, point) -> {added})"
+
+
+def _measured_ring() -> str:
+    """A ring's struct, from the names ``ring_no``, ``points`` and their shoelace ``sums``."""
+    mx, my = (f"coalesce(sums.m{u} / 6 + sums.twice / 2 * get(points, 0).{x}, 0D)" for u, x in ("ux", "vy"))
+    sense = "if(ring_no = 0, 1, -1) * sign(sums.twice)"
+    return f"struct(points, sums.twice / 2 AS surface, {mx} AS mx, {my} AS my, {sense} AS sense)"

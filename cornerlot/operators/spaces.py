@@ -7,15 +7,19 @@ In a joined row the probing point keeps its column names and the point it met ha
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from cornerlot.functions.geodesy import CANADA_LAMBERT, EARTH_RADIUS_M, LambertConic, haversine
-from cornerlot.functions.values import double, quoted
+from cornerlot.functions.values import double, let, quoted
 
 # Cells are this much wider than needed, so that floating-point noise cannot hide a match at a border.
 _CELL_MARGIN_M = 0.01
 
+# Stored tables are split into regions this wide. Their numbers repeat after so many along an axis, which bounds them.
+_REGION_M, _REGIONS_PER_AXIS = 400_000, 32
+
 
 class Space:
     """Euclidean space over the columns ``axes``."""
@@ -81,6 +85,20 @@ class Surface(Space, ABC):
         position = self.position("latitude", "longitude")
         return points.selectExpr("*", *[f"coalesce({sql}, 0D) AS {axis}" for axis, sql in zip(self.axes, position)])
 
+    def region(self, position: Sequence[str]) -> str:
+        """The number of the region that holds a ``position``, which is 0 if that is unknown."""
+        along = [f"pmod(floor(({axis}) / {_REGION_M}), {_REGIONS_PER_AXIS})" for axis in position]
+        return f"int(coalesce({' + '.join(f'{step} * {_REGIONS_PER_AXIS**n}' for n, step in enumerate(along))}, 0))"
+
+    def regions_around(self, points: DataFrame, radius: float) -> set[int]:
+        """The regions that may hold a point within ``radius`` of one of the placed ``points``."""
+        reach = radius + _CELL_MARGIN_M
+        steps = math.ceil(2 * reach / _REGION_M)
+        shifts = [double(reach * (2 * step / steps - 1)) for step in range(steps + 1)]
+        corners = product(*[[f"{axis} + {shift}" for shift in shifts] for axis in self.axes])
+        regions = points.selectExpr(f"explode(array({', '.join(map(self.region, corners))})) AS region")
+        return set(regions.selectExpr("collect_set(region)").first()[0])
+
     @abstractmethod
     def in_cell(self, points: DataFrame, radius: float) -> DataFrame:
         """Add the ``cell`` in which each point lies."""
@@ -160,6 +178,12 @@ class Plane(Surface):
         polar = self.projection.radius(latitude), self.projection.bearing(longitude)
         return self.projection.easting(*polar), self.projection.northing(*polar)
 
+    def point(self, latitude: str, longitude: str) -> str:
+        """The ``position`` as one struct, for use in lambdas, where Spark does not share work between its axes."""
+        polar = f"struct({self.projection.radius(latitude)} AS radius, {self.projection.bearing(longitude)} AS bearing)"
+        x, y = (axis("polar.radius", "polar.bearing") for axis in (self.projection.easting, self.projection.northing))
+        return let("polar", polar, f"struct({x} AS x, {y} AS y)")
+
     def in_cell(self, points: DataFrame, radius: float) -> DataFrame:
         side = double(2 * (radius + _CELL_MARGIN_M))
         return points.selectExpr("*", self._cell(f"floor(x / {side})", f"floor(y / {side})"))
@@ -179,6 +203,9 @@ class Plane(Surface):
 GLOBE = Sphere()
 CENSUS_PLANE = Plane(CANADA_LAMBERT)
 
+# The region of a row that has a latitude and a longitude.
+REGION = GLOBE.region(GLOBE.position("latitude", "longitude"))
+
 
 def as_targets(points: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Prefix every column but those in ``keep`` with ``near_``."""

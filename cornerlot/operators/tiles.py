@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from cornerlot.operators.boxes import GROUP, VALUE, Halving, Level, NestedBoxes, Points
 from cornerlot.operators.partitioning import spread, task_count
 from cornerlot.settings import BROADCAST_ROWS, TASK_ROWS
-from cornerlot.storage import Checkpoint
+from cornerlot.storage import Checkpoint, checkpoint, filed_by
 
 _TILE = StructField("tile", LongType())
 _CALLS_PER_TASK = 4
@@ -60,9 +60,14 @@ class Tiles:
             for batch in batches:
                 yield batch.append_column("tile", pa.array(halving.locate(as_points(batch, axes))))
 
-        self._tiled = targets.frame.mapInArrow(add_tile, StructType([*targets.frame.schema, _TILE]))
+        self._tiled = checkpoint(targets.frame.mapInArrow(add_tile, StructType([*targets.frame.schema, _TILE]))).frame
         self.extents = NestedBoxes(self._measure(2**depth), axes)
 
+    def file_by_tile(self) -> None:
+        """Store the targets by tile, so that a join with few probes reads only the tiles that they visit."""
+        if self.rows:
+            self._tiled = filed_by(self._tiled, "tile")
+
     def join(
         self,
         probes: Checkpoint,

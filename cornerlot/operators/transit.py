@@ -16,6 +16,9 @@ TRANSIT_DISTANCE = "nearest_transit_distance_m"
 SHORT_WALK_M = 400
 LONG_WALK_M = 800
 
+# Reaches are rounded up to powers of four metres, from 256 m to more than the diameter of the globe.
+_FINEST_SCALE, _WIDEST_SCALE = 4, 13
+
 _ACCESS_COUNTS = ("stops_400m", "stops_800m", "agencies_800m")
 
 
@@ -30,11 +33,11 @@ class StopFinder:
     def __init__(self, stops: DataFrame):
         spots = Spots(located_stops(stops))
         self.count = spots.count
-        self._search = NearestSearch(spots.on(GLOBE), GLOBE)
+        self.search = NearestSearch(spots.on(GLOBE), GLOBE)
 
     def distances(self, spots: Spots) -> DataFrame:
         """The unrounded ``nearest_transit_distance_m`` of each spot; no rows if there is no stop."""
-        nearest = self._search.search(spots.on(GLOBE), spots.keys)
+        nearest = self.search.search(spots.on(GLOBE), spots.keys)
         return nearest.selectExpr(*spots.keys, f"distance AS {TRANSIT_DISTANCE}")
 
 
@@ -45,6 +48,22 @@ def nearest_distance(stores: DataFrame, stops: DataFrame) -> DataFrame:
     return spots.attach(stores, finder.distances(spots))
 
 
+def within_reach(stores: DataFrame, stops: DataFrame) -> DataFrame:
+    """Some of ``stores``, among them all that have one of ``stops`` within their ``nearest_transit_distance_m``.
+
+    Each store asks one cube, of a size that fits its distance, so few stops sift a large table in one scan.
+    """
+    every_scale = f"explode(sequence({_FINEST_SCALE}, {_WIDEST_SCALE})) AS scale"
+    spots = GLOBE.place(located_stops(stops)).selectExpr("*", every_scale)
+    for axis in GLOBE.axes:
+        spots = spots.withColumn(axis, F.expr(f"explode(array({axis} - pow(4, scale), {axis} + pow(4, scale)))"))
+    cube = f"xxhash64(scale, {', '.join(f'floor({axis} / 2 / pow(4, scale))' for axis in GLOBE.axes)}) AS cube"
+    watched = checkpoint(spots.selectExpr(cube).distinct())
+    scale = f"int(greatest({_FINEST_SCALE}, coalesce(ceil(log(4, {TRANSIT_DISTANCE} + 1)), {_WIDEST_SCALE}))) AS scale"
+    asking = GLOBE.place(stores).selectExpr("*", scale).selectExpr(*stores.columns, cube)
+    return lookup_join(asking, watched.frame, ["cube"], "semi", lookup_rows=watched.rows).drop("cube")
+
+
 def distances_at_the_time(spots: Spots, stops: DataFrame) -> DataFrame:
     """For spots that are also keyed by the instant ``since``, the distance to the closest stop added by then."""
     stop_spots = Spots(located_stops(stops, "added_at"), since="min(unix_micros(added_at))")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cornerlot.operators.catchments import Catchments
 from cornerlot.operators.cleaning import InputError
 from cornerlot.operators.enrichment import competition_features, demographic_features
 from cornerlot.plans.matrix import write_matrix
@@ -73,9 +74,12 @@ class SiteChain:
     def demographics(self) -> DataFrame:
         """The fully enriched stores."""
 
+        def prepare_census() -> Catchments:
+            return Catchments(census_areas(read_table(self._spark, self._inputs["extract"])))
+
         def build(output: str) -> DataFrame:
-            areas = census_areas(read_table(self._spark, self._inputs["extract"]))
-            return write_parquet(demographic_features(self.competition(), areas), f"{output}/table")
+            stores, catchments = concurrently(self._spark, self.competition, prepare_census)
+            return write_parquet(demographic_features(stores, catchments), f"{output}/table")
 
         return self._stage("demographics", build)
 

@@ -9,7 +9,7 @@ from cornerlot.functions.values import quoted
 from cornerlot.operators.cleaning import TARGETS, fill_category, require_columns, select_targets
 from cornerlot.operators.encoding import SITE_PLAN, Encoder, FeaturePlan
 from cornerlot.session import concurrently
-from cornerlot.sources.tables import read_table, write_parquet
+from cornerlot.sources.tables import USUAL_CSV, CsvOptions, read_table, write_parquet
 
 # Those of these columns that a site table has are copied to the matrix, to tell its rows apart.
 IDENTIFYING_COLUMNS = ("site_id", "store_id", "candidate_id", "latitude", "longitude")
@@ -55,12 +55,14 @@ def write_matrix(sites: DataFrame, output: str, plan: FeaturePlan = SITE_PLAN) -
     return Matrix(rows, encoder)
 
 
-def build_feature_matrix(spark: SparkSession, sites: str, output: str, plan: FeaturePlan = SITE_PLAN) -> Matrix:
+def build_feature_matrix(
+    spark: SparkSession, sites: str, output: str, plan: FeaturePlan = SITE_PLAN, csv: CsvOptions = USUAL_CSV
+) -> Matrix:
     """Fit a feature plan on the enriched site table and write the matrix with its fitted parameters."""
-    return write_matrix(read_table(spark, sites), output, plan)
+    return write_matrix(read_table(spark, sites, csv), output, plan)
 
 
-def encode_sites(spark: SparkSession, sites: str, encoder: str, output: str) -> Matrix:
+def encode_sites(spark: SparkSession, sites: str, encoder: str, output: str, csv: CsvOptions = USUAL_CSV) -> Matrix:
     """Encode sites with parameters saved earlier, so that their vectors fit an existing model."""
     saved = Encoder.load(spark, encoder)
-    return Matrix(write_parquet(matrix_rows(read_table(spark, sites), saved), output), saved)
+    return Matrix(write_parquet(matrix_rows(read_table(spark, sites, csv), saved), output), saved)

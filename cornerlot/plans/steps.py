@@ -1,6 +1,7 @@
 """The four steps from raw inputs to the enriched store table, each runnable alone with CSV output.
 
 Inputs may be Parquet, CSV or JSON lines. Each job returns the rows it wrote, with their number.
+With ``in_order``, the files in name order hold the stores in input order, which costs a sort.
 """
 
 import logging
@@ -16,17 +17,19 @@ from cornerlot.session import concurrently
 from cornerlot.sources import census, gtfs
 from cornerlot.sources.csv_files import write_csv
 from cornerlot.sources.replies import parse_answers, parse_pages
-from cornerlot.sources.tables import read_declared, read_table
+from cornerlot.sources.tables import USUAL_CSV, CsvOptions, read_declared, read_table
 from cornerlot.storage import Checkpoint, checkpoint
 
 logger = logging.getLogger(__name__)
 
+_POSITION = "_input_position"
 
-def export(frame: DataFrame, output: str) -> Checkpoint:
+
+def export(frame: DataFrame, output: str, position: str | None = None) -> Checkpoint:
     """Overwrite the CSV at ``output``, but only once the rows are computed, so that a failed job keeps the old one."""
     stored = checkpoint(frame)
-    write_csv(stored.frame, output)
-    return stored
+    write_csv(stored.frame, output, position)
+    return stored.map(lambda rows: rows.drop(position)) if position else stored
 
 
 def transit_stops(spark: SparkSession, sources: Sequence[str], rejected_output: str) -> DataFrame:
@@ -69,10 +72,15 @@ def build_store_listings(
     return export(listed_stores(spark, pages, responses, max_pages), output)
 
 
-def add_competition_features(spark: SparkSession, stores: str, stops: str, output: str) -> Checkpoint:
+def add_competition_features(
+    spark: SparkSession, stores: str, stops: str, output: str, in_order: bool = False, csv: CsvOptions = USUAL_CSV
+) -> Checkpoint:
     """Give every located store its competitors within 500 m and its distance to the nearest stop."""
-    tables = concurrently(spark, lambda: read_table(spark, stores), lambda: read_table(spark, stops))
-    return export(competition_features(*tables), output)
+    position = _POSITION if in_order else None
+    tables = concurrently(
+        spark, lambda: read_table(spark, stores, csv, position), lambda: read_table(spark, stops, csv)
+    )
+    return export(competition_features(*tables), output, position)
 
 
 def add_demographic_features(
@@ -84,7 +92,16 @@ def add_demographic_features(
     level: str = census.LEVEL,
     region: str | None = None,
     radius_m: int = CATCHMENT_RADIUS_M,
+    in_order: bool = False,
+    csv: CsvOptions = USUAL_CSV,
 ) -> Checkpoint:
-    """Give every store the income, density and share of young adults of the census areas around it."""
-    rows, areas = concurrently(spark, lambda: read_table(spark, stores), lambda: read_table(spark, extract))
-    return export(demographic_features(rows, census.census_areas(areas, dataset, level, region), radius_m), output)
+    """Give every store the income, density and share of young adults of the census areas around it.
+
+    The ``extract`` may be a table that already has centroids, which spares parsing its geometry.
+    """
+    position = _POSITION if in_order else None
+    rows, areas = concurrently(
+        spark, lambda: read_table(spark, stores, csv, position), lambda: read_table(spark, extract, csv)
+    )
+    chosen = census.census_areas(areas, dataset, level, region)
+    return export(demographic_features(rows, chosen, radius_m), output, position)

@@ -9,6 +9,7 @@ from cornerlot.functions import geometry
 from cornerlot.functions.values import decimal_number, present, quoted, text
 from cornerlot.operators.cleaning import InputError, require_columns
 from cornerlot.operators.partitioning import computed_once
+from cornerlot.operators.shapes import CENTROID_COLUMNS
 from cornerlot.sources import csv_text
 
 # The 2021 Canadian census by dissemination area, and the vector id of each measure used.
@@ -43,7 +44,8 @@ def rename_vectors(extract: DataFrame, measures: Mapping[str, str] = MEASURES) -
     """
     names = {}
     for name, vector_id in measures.items():
-        label = find_label(extract.columns, vector_id) or find_label(extract.columns, vector_id.lower())
+        spellings = (find_label(extract.columns, spelling) for spelling in (vector_id, vector_id.lower(), name))
+        label = next(filter(None, spellings), None)
         if label is None:
             raise InputError(f"the census table has no column for {vector_id} ({name}); it has {extract.columns}")
         names[label] = name
@@ -59,7 +61,8 @@ def census_areas(
 ) -> DataFrame:
     """The areas of one dataset, level and region (None for all), with ``geojson`` and named measures.
 
-    The selection reaches the scan, so an extract partitioned by these columns is pruned.
+    The selection reaches the scan, so an extract partitioned by these columns is pruned. A stored
+    centroid, ``x`` and ``y`` beside ``area_sqkm``, is passed on as ``centroid``.
     """
     described = ["area_id", "dataset", "region_code", "geo_level", "geojson"]
     require_columns(extract, described, "census")
@@ -68,7 +71,8 @@ def census_areas(
         if wanted is not None:
             areas = areas.where(f"{column} = {text(wanted)}")
     numbers = [f"{present(f'try_cast({name} AS DOUBLE)')} AS {name}" for name in map(quoted, measures)]
-    return areas.selectExpr(*described, *numbers)
+    stored = ["struct(x, y) AS centroid"] if set(CENTROID_COLUMNS) <= set(extract.columns) else []
+    return areas.selectExpr(*described, *numbers, *stored)
 
 
 def with_geometry(areas: DataFrame) -> DataFrame:
@@ -98,14 +102,17 @@ def download_records(files: DataFrame, measures: Mapping[str, str] = MEASURES) -
     return fields.selectExpr("extract_id", "record_no", "nullif(geo_uid, '') AS geo_uid", *numbers)
 
 
-def _with_positions(files: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """Add each download's ``header``, the position ``at_<measure>`` of each measure, and what is ``lacking``."""
+def bind_measures(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Add the position ``at_<measure>`` of each measure in the array of labels ``header``, and what is ``lacking``."""
     positions = []
     for name, vector_id in measures.items():
         is_decorated = f"transform(header, label -> label RLIKE {text(_decorated(vector_id))})"
         decorated = f"nullif(int(array_position({is_decorated}, true)), 0) - 1"
         positions.append(f"coalesce({csv_text.position_of(vector_id)}, {decorated}) AS at_{name}")
     lacking = ", ".join(f"if(at_{name} IS NULL, {text(vector_id)}, NULL)" for name, vector_id in measures.items())
-    headed = computed_once(files, "header", csv_text.header("content"))
-    bound = headed.selectExpr("*", f"inline(array(struct({', '.join(positions)})))")
+    bound = rows.selectExpr("*", f"inline(array(struct({', '.join(positions)})))")
     return bound.selectExpr("*", f"array_compact(array({lacking})) AS lacking")
+
+
+def _with_positions(files: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    return bind_measures(computed_once(files, "header", csv_text.header("content")), measures)

@@ -87,8 +87,8 @@ def test_projection_reproduces_the_published_example(spark):
 
 
 class GraphPaper(Plane):
-    def position(self, latitude, longitude):
-        return longitude, latitude
+    def point(self, latitude, longitude):
+        return f"struct({longitude} AS x, {latitude} AS y)"
 
 
 def test_centroids_honour_holes_parts_and_any_winding(spark):
@@ -124,3 +124,11 @@ def test_demographic_formulas_keep_their_quirks(spark):
     schema = "members STRING, " + ", ".join(f"{name} DOUBLE" for name in MEASURES)
     table = frame(spark, schema, [(members, *areas[name]) for members, *_ in expected for name in members])
     assert_same_rows(summarise_areas(table, ["members"]), expected, tolerance=0.005)
+
+
+def test_json_with_anything_after_it_is_malformed(spark):
+    # Made-up endings that would carry on an enclosing object or array.
+    endings = [" \n", ',"x":1', ',"is_complete":true}', ',"document":{"a":2}', ",{}", "]", "}", " x"]
+    documents = frame(spark, "ending STRING", zip(endings))
+    parsed = documents.selectExpr("ending", values.strict_json("""concat('{"a":1}', ending)""", "a: INT") + ".a")
+    assert_same_rows(parsed, [(ending, 1 if ending.isspace() else None) for ending in endings])

@@ -6,17 +6,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cornerlot.operators.catchments import areas_within_radius
 from cornerlot.operators.competition import StoreCounter
 from cornerlot.operators.ordering import medians, number_rows
-from cornerlot.operators.partitioning import lookup_join
+from cornerlot.operators.partitioning import hot_keys, lookup_join
 from cornerlot.operators.radius import RadiusSearch
+from cornerlot.operators.shapes import with_centroids
 from cornerlot.operators.spaces import GLOBE
 from cornerlot.operators.spots import Spots
 from cornerlot.queries import catchments, census, competition, crawl, files
 from cornerlot.settings import BROADCAST_ROWS
+from cornerlot.sources.store_files import parse_store_files
 from cornerlot.storage import checkpoint
 from tests.comparing import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, polygon, rectangle
+
+SQUARE = polygon(rectangle(-123, 49, -122.999, 49.001))
 
 
 def plan_of(result, capsys):
@@ -36,7 +41,15 @@ def plan_of(result, capsys):
     ],
     ids=lambda query: query.__name__,
 )
-def test_ordinary_data_needs_only_equi_joins_in_the_jvm(spark, town, capsys, query):
+def test_ordinary_data_needs_only_equi_joins_in_the_jvm(spark, town, capsys, monkeypatch, query):
+    frame_class = type(spark.range(0))
+    cut_lineage = frame_class.checkpoint
+
+    def explained_first(stage):
+        stage.explain("formatted")
+        return cut_lineage(stage)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explained_first)
     assert not re.search("NestedLoop|Cartesian|InArrow|EvalPython|SinglePartition", plan_of(query(spark, town), capsys))
 
 
@@ -71,6 +84,28 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, tight_limits
     assert max(task.size for task in tasks) < 15_000
 
 
+def test_hundreds_of_hot_keys_are_all_split(spark, tight_limits):
+    rows = spark.range(30_000).selectExpr("id", "id % 300 AS key")
+    assert hot_keys(rows, ["key"]).table.where("_pieces > 1").count() == 300
+    joined = lookup_join(rows, spark.range(300).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    assert joined.groupBy("key").agg(F.expr("count(DISTINCT task) > 1 AND count(*) = 100 AS ok")).where("ok").count() == 300
+
+
+def test_a_cell_that_is_hot_in_areas_is_spread_over_tasks(spark, tight_limits):
+    areas = spark.range(2000).select(F.col("id").alias("area_id"), F.lit(SQUARE).alias("geojson"))
+    links = areas_within_radius(frame(spark, "store_id BIGINT, latitude DOUBLE, longitude DOUBLE", [(1, 49, -123)]), areas)
+    sizes = [size for _, size in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
+def test_centroids_and_short_files_stay_in_their_tasks(spark, capsys):
+    rows = spark.range(0, 640, 1, 64).selectExpr("id AS area_id", "id AS file_id", "spark_partition_id() AS origin")
+    assert "Exchange" not in plan_of(with_centroids(rows.withColumn("geojson", F.lit(SQUARE))), capsys)
+    records = parse_store_files(rows.withColumn("content", F.lit("latitude,longitude\n1,2\n3,4")), "origin")
+    tasks = records.select("origin", F.spark_partition_id()).distinct()
+    assert (records.count(), tasks.count()) == (1280, 64)
+
+
 def test_a_dense_crowd_is_counted_without_listing_its_pairs(spark):
     spots = Spots(spark.range(22_500).selectExpr("49 + id div 150 * 1e-6 AS latitude", "id % 150 * 1e-6 AS longitude"))
     found = RadiusSearch(

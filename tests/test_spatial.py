@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cornerlot.operators import income, polygons, selection
 from cornerlot.operators.catchments import areas_within_radius
 from cornerlot.operators.cleaning import InputError
 from cornerlot.operators.clusters import transit_hubs
@@ -14,6 +15,7 @@ from cornerlot.operators.enrichment import competition_features
 from cornerlot.operators.income import fill_suppressed_income
 from cornerlot.operators.saturation import market_saturation
 from cornerlot.operators.selection import spaced_shortlist
+from cornerlot.operators.spaces import CENSUS_PLANE
 from cornerlot.operators.transit import transit_access
 from cornerlot.queries import candidates, census, competition, shared_sql
 from cornerlot.queries.inputs import current_areas
@@ -223,3 +225,48 @@ def test_residents_in_circle_match_a_fine_scan(spark, town, any_limits):
             direction = (y2 > lines).astype(int) - (y1 > lines)
             residents += density * abs((direction * crossing.clip(-half_chords, half_chords)).sum())
         assert found[candidate_id] == pytest.approx(residents, rel=1e-4, abs=0.05)
+
+
+def test_overlapping_polygons_meet_points_in_about_linear_numbers(spark):
+    def joined_rows(count):
+        random = np.random.default_rng(count)
+        corners, spots = random.uniform(0, 0.004, (count, 2)), random.uniform(0, 0.024, (count, 2))
+        shapes = [polygon((corner + [[-123, 49], [-122.98, 49], [-123, 49.02], [-123, 49]]).tolist()) for corner in corners]
+        areas = frame(spark, "area_id BIGINT, geojson STRING", enumerate(shapes))
+        stores = frame(spark, POINTS, [(n, 49 + y, x - 123) for n, (x, y) in enumerate(spots.tolist())])
+        if count < 1000:
+            offsets = spots[:, None] - corners
+            holds = (offsets >= 0).all(axis=2) & (offsets.sum(axis=2) <= 0.02)
+            expected = [(n, int(row.argmax()) if row.any() else None) for n, row in enumerate(holds)]
+            assert_same_rows(polygons.home_area(stores, areas).select("store_id", "area_id"), expected)
+        return polygons.meet_slabs(stores, polygons.file_slabs(areas, ["area_id"])).count()
+
+    few, many = joined_rows(400), joined_rows(1600)
+    assert many < 8 * few and many < 1600**2 / 20
+
+
+def test_a_long_ring_is_not_exploded_for_each_site(spark):
+    turns = np.linspace(0, 2 * np.pi, 5001)
+    ring = np.column_stack([-123 + 0.15 * np.cos(turns), 49 + 0.1 * np.sin(turns)]).tolist()
+    areas = frame(spark, "area_id BIGINT, geojson STRING, population_2021 DOUBLE", [(1, polygon(ring), 1e6)])
+    sites = frame(spark, POINTS, [(-1, 49, -123), *[(n, *ring[n][::-1]) for n in range(0, 5000, 250)]])
+    assert polygons.meet_edges(CENSUS_PLANE.place(sites), polygons.file_fans(areas, 1000), 1000).count() < 21 * 400
+    residents = dict(polygons.residents_in_circle(sites, areas).select("store_id", "residents").collect())
+    whole_circle = residents.pop(-1)
+    assert whole_circle == pytest.approx(1e6 / (10.976 * 11.121), rel=1e-3)
+    assert all(0.485 < half / whole_circle < 0.495 for half in residents.values())
+
+
+def test_a_longer_road_of_candidates_costs_few_more_passes(spark, monkeypatch):
+    sweep, passes = selection._sweep_blocks, Counter()
+    nobody = frame(spark, "area_id BIGINT, geojson STRING, population_2021 DOUBLE", [(1, None, 0)])
+    for count in (300, 1200):
+        monkeypatch.setattr(selection, "_sweep_blocks", lambda *given, **named: passes.update([count]) or sweep(*given, **named))
+        road = spark.range(count).selectExpr("id AS candidate_id", "49 + id * 0.003D AS latitude", "-123D AS longitude")
+        assert spaced_shortlist(road, nobody).where("accepted = (candidate_id % 2 = 0)").count() == count
+    assert passes[1200] <= passes[300] + 2
+
+
+def test_different_areas_on_one_busy_vertex_are_not_paired(spark):
+    on_hubs = spark.range(3000).selectExpr("array(0L, id + 1, id + 2) AS hubs")
+    assert income._class_pairs(on_hubs).count() == 3000
