@@ -1,16 +1,20 @@
 """Keeping stored tables up to date. Each job writes only rows that change, so repeating it changes nothing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, label_success, nan_to_null, store_points
-from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter, count_changes, near_any
+from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter, count_changes, lowered_counts, near_any
 from cornerlot.operators.listings import add_neighbourhood
+from cornerlot.operators.partitioning import NO_SALTS, lookup_join
+from cornerlot.operators.spaces import REGION
 from cornerlot.operators.spots import COORDINATES, Spots
-from cornerlot.operators.transit import TRANSIT_DISTANCE, StopFinder, nearest_distance
+from cornerlot.operators.transit import TRANSIT_DISTANCE, StopFinder, within_reach
 from cornerlot.session import concurrently
 from cornerlot.sources.keyed_table import KeyedTable
-from cornerlot.storage import checkpoint
+from cornerlot.storage import Checkpoint, checkpoint
 
 # What a new crawl may change about a known spot.
 _CRAWLED = ("store_name", "target_rating", "neighbourhood_name")
@@ -21,12 +25,12 @@ _STORE_COLUMNS = (
 
 def spot_table(spark: SparkSession, folder: str) -> KeyedTable:
     """A stored table with one store per coordinate pair."""
-    return KeyedTable(spark, folder, COORDINATES)
+    return KeyedTable(spark, folder, COORDINATES, part=REGION)
 
 
 def store_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """A stored table with one row per ``store_id``."""
-    return KeyedTable(spark, folder, ["store_id"])
+    """A stored table with one row per ``store_id``, whose coordinates never change."""
+    return KeyedTable(spark, folder, ["store_id"], part=REGION)
 
 
 def seed_spots(table: KeyedTable, stores: DataFrame) -> None:
@@ -86,25 +90,57 @@ def seed_competition(table: KeyedTable, stores: DataFrame, stops: DataFrame) ->
 def refresh_competition(table: KeyedTable, new_stores: DataFrame, new_stops: DataFrame, all_stops: DataFrame) -> int:
     """Bring seeded competition features up to date, and return the number of rows that were written.
 
-    Competitors are counted only around the new stores, and known stores are measured only against
-    the new stops. The table then equals a full rebuild.
+    Competitors are counted only around the new stores, and only those known stores are measured
+    again that a new stop can be closest to. The table then equals a full rebuild.
     """
-    known = checkpoint(table.read()).frame
+    known = table.read()
     arrivals = checkpoint(store_points(new_stores).join(known, "store_id", "anti")).frame
-    counts, of_arrivals, of_known = concurrently(
-        known.sparkSession,
+    changes = _changed_features(
         lambda: count_changes(near_any(known, arrivals), arrivals),
-        lambda: nearest_distance(arrivals, all_stops),
-        lambda: nearest_distance(known.withColumnRenamed(TRANSIT_DISTANCE, "so_far"), new_stops),
-    )
-    closer = of_known.where(f"{TRANSIT_DISTANCE} < coalesce(so_far, double('inf'))").select(*of_arrivals.columns)
-    news = checkpoint(counts.unionByName(of_arrivals.union(closer), allowMissingColumns=True)).frame
-
-    # Counts only rise and distances only fall, so a store's row is the extreme of all that is known of it.
-    facts = news.unionByName(known.join(news, "store_id", "semi")).groupBy("store_id", *COORDINATES)
-    changes = checkpoint(
-        facts.agg(F.max(COMPETITOR_COUNT).alias(COMPETITOR_COUNT), F.min(TRANSIT_DISTANCE).alias(TRANSIT_DISTANCE))
+        lambda: within_reach(known, new_stops).unionByName(arrivals, allowMissingColumns=True),
+        all_stops,
+        growing=True,
     )
     if changes.rows:
         table.upsert(changes.frame)
     return changes.rows
+
+
+def close_stores(table: KeyedTable, closures: DataFrame, removed_stops: DataFrame, standing_stops: DataFrame) -> int:
+    """Take the stores with a ``store_id`` in ``closures``, and ``removed_stops``, out of seeded competition features.
+
+    Only their neighbours are counted or measured again, and unknown ids change nothing. Returns the
+    number of rows that were deleted or written. The table then equals a full rebuild.
+    """
+    known = table.read()
+    closed = checkpoint(known.join(closures.select("store_id").distinct(), "store_id", "semi"))
+    remaining = lookup_join(known, closed.frame, ["store_id"], "anti", lookup_rows=closed.rows, salts=NO_SALTS)
+    changes = _changed_features(
+        lambda: lowered_counts(near_any(remaining, closed.frame), closed.frame),
+        lambda: within_reach(remaining, removed_stops),
+        standing_stops,
+        growing=False,
+    )
+    if changes.rows or closed.rows:
+        table.upsert(changes.frame, deleted=closed.frame)
+    return changes.rows + closed.rows
+
+
+def _changed_features(
+    recounted: Callable[[], DataFrame], to_measure: Callable[[], DataFrame], stops: DataFrame, growing: bool
+) -> Checkpoint:
+    """The whole rows of the ``recounted`` stores, and of those ``to_measure`` whose distance to ``stops`` is new."""
+
+    def with_spots() -> tuple[DataFrame, Spots]:
+        rows = checkpoint(to_measure().withColumnRenamed(TRANSIT_DISTANCE, "so_far")).frame
+        return rows, Spots(rows)
+
+    def remeasured() -> DataFrame:
+        (rows, spots), finder = concurrently(stops.sparkSession, with_spots, lambda: StopFinder(stops))
+        return spots.attach(rows, finder.distances(spots)).where(f"NOT {TRANSIT_DISTANCE} <=> so_far").drop("so_far")
+
+    # A store in both tables has one new feature in each. Features move one way, so the new value is the extreme one.
+    news = DataFrame.unionByName(*concurrently(stops.sparkSession, recounted, remeasured))
+    count, distance = (F.max, F.min) if growing else (F.min, F.max)
+    features = count(COMPETITOR_COUNT).alias(COMPETITOR_COUNT), distance(TRANSIT_DISTANCE).alias(TRANSIT_DISTANCE)
+    return checkpoint(news.groupBy("store_id", *COORDINATES).agg(*features))

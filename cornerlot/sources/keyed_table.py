@@ -1,70 +1,93 @@
 """A Parquet table that can be updated by key, and that readers see either before or after an update."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cornerlot.operators.cleaning import keep_first
-from cornerlot.storage import matching_paths, read_json, write_json
+from cornerlot.storage import exists, folder_contents, read_json, write_json
 
-# An update that would leave more layers than this merges them into one instead.
+# A part that an update leaves with more layers than this is merged into one.
 _MOST_LAYERS = 8
 
 
 class KeyedTable:
-    """A table in ``folder`` with one row per ``key``.
+    """A table in ``folder`` with one row per ``key``, stored in parts by the integer SQL expression ``part``.
 
-    An update writes only its own rows, as a new layer, and then a small commit file that lists the
-    live layers; a job that stops in between leaves the table as it was. Among the rows of a key the
-    first by the SQL sort terms ``precedence`` wins, and then the newest. Without a key, rows are only
-    appended. Nothing is ever deleted: layers that the last commit does not list can be expired freely.
-    One job at a time may write.
+    An update writes only its own rows, as a new layer of the parts it touches, and then a commit file
+    that lists the live layers; a job that stops in between leaves the table as it was. Among the rows
+    of a key the first by the SQL sort terms ``precedence`` wins, and then the newest. Without a key,
+    rows are only appended. Unlisted layers can be expired freely. One job at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), precedence: Sequence[str] = ()):
-        self._spark, self._folder, self._key, self._precedence = spark, folder, key, precedence
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str] = (), precedence: Sequence[str] = (), part: str = ""
+    ):
+        self._spark, self._folder, self._key, self._precedence, self._part = spark, folder, key, precedence, part
+        self._commits = sum(name.endswith(".json") for name in folder_contents(spark, f"{folder}/commits"))
 
     def latest_version(self) -> int | None:
         """The number of the last complete update, or None if the table was never written."""
         commit = self._last_commit()
         return commit and commit["version"]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may discard whole keys before the layers are merged, to save that work."""
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or those of some ``parts``. ``narrow`` may discard whole keys before layers are merged."""
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
-        rows = self._layers(commit)
+        chosen = [layers for part, layers in commit["parts"].items() if parts is None or int(part) in parts]
+        rows = self._spark.read.schema(commit["schema"]).parquet(*self._at(chain(*chosen)))
         rows = narrow(rows) if narrow else rows
-        return (self._merged(rows) if len(commit["layers"]) > 1 else rows).drop("_version")
+        rows = self._merged(rows) if any(len(layers) > 1 for layers in chosen) else rows.where("NOT _deleted")
+        return rows.drop("_version", "_deleted")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key at most once.
+    def upsert(self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and remove the ``deleted`` ones; together they hold each key at most once.
 
         A caller that numbers its updates, as a stream does, can repeat one without effect.
         """
-        last = self._last_commit() or {"version": -1, "layers": []}
-        if version is None:
-            version = last["version"] + 1
-        elif version <= last["version"]:
+        last = self._last_commit() or {"serial": -1, "version": -1, "parts": {}}
+        version, parts = last["version"] + 1 if version is None else version, last["parts"]
+        if version <= last["version"]:
             return
-        rows, layers = rows.selectExpr("*", f"{version}L AS _version"), last["layers"]
-        if self._key and len(layers) >= _MOST_LAYERS:
-            rows, layers = self._merged(rows.unionByName(self._layers(last))), []
+        rows = rows.selectExpr("*", f"{version}L AS _version", "false AS _deleted")
+        if deleted is not None:
+            rows = rows.unionByName(deleted.selectExpr("*", f"{version}L AS _version", "true AS _deleted"))
+        parts |= {part: [*parts.get(part, []), layer] for part, layer in self._write(rows, version).items()}
+        if full := [layer for part in list(parts) if len(parts[part]) > _MOST_LAYERS for layer in parts.pop(part)]:
+            merged = self._merged(self._spark.read.schema(rows.schema).parquet(*self._at(full)))
+            parts |= {part: [layer] for part, layer in self._write(merged, version).items()}
+        commit = {"serial": last["serial"] + 1, "version": version, "parts": parts, "schema": rows.schema.toDDL()}
+        write_json(self._spark, self._commit_path(commit["serial"]), commit)
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Write a layer and return its folder for each part. Appended rows form parts by age."""
         layer = f"layer-{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{layer}")
-        commit = {"version": version, "layers": [*layers, layer], "schema": rows.schema.jsonValue()}
-        write_json(self._spark, f"{self._folder}/commits/{version:012d}.json", commit)
+        if not self._part:
+            rows.write.parquet(f"{self._folder}/{layer}")
+            return {str(0 if self._key else version // (_MOST_LAYERS + 1)): layer}
+        parted = rows.selectExpr("*", f"{self._part} AS part").hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(f"{self._folder}/{layer}")
+        written = folder_contents(self._spark, f"{self._folder}/{layer}")
+        return {name.removeprefix("part="): f"{layer}/{name}" for name in written if name.startswith("part=")}
 
     def _last_commit(self) -> dict | None:
-        newest_first = matching_paths(self._spark, f"{self._folder}/commits/*.json")
-        return next(filter(None, (read_json(self._spark, path) for path in newest_first)), None)
+        while exists(self._spark, self._commit_path(self._commits)):
+            self._commits += 1
+        newest_first = (read_json(self._spark, self._commit_path(serial)) for serial in reversed(range(self._commits)))
+        return next(filter(None, newest_first), None)
+
+    def _commit_path(self, serial: int) -> str:
+        return f"{self._folder}/commits/{serial:012d}.json"
 
-    def _layers(self, commit: dict) -> DataFrame:
-        paths = [f"{self._folder}/{layer}" for layer in commit["layers"]]
-        return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
+    def _at(self, layers: Iterable[str]) -> list[str]:
+        return [f"{self._folder}/{layer}" for layer in layers]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self._key, [*self._precedence, "_version DESC"]) if self._key else rows
+        current = keep_first(rows, self._key, [*self._precedence, "_version DESC"]) if self._key else rows
+        return current.where("NOT _deleted")

@@ -1,6 +1,6 @@
 """Streaming jobs over the replies of a running crawl."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerlot.operators.cleaning import drop_missing_coordinates, label_success
@@ -12,6 +12,7 @@ from cornerlot.operators.listings import (
     flatten_listings,
     usable_pages,
 )
+from cornerlot.operators.spaces import REGION
 from cornerlot.operators.spots import COORDINATES
 from cornerlot.sources.replies import parse_answers, parse_pages
 from cornerlot.streaming.job import StreamJob
@@ -29,6 +30,7 @@ class StoreListings(StreamJob):
 
     inputs = ("listing_pages",)
     key = COORDINATES
+    part = REGION
     precedence = CRAWL_ORDER
 
     def transform(self, replies: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ class GeocodeCache(StreamJob):
 
     inputs = ("geocoder_responses",)
     key = COORDINATES
+    part = REGION
 
     def transform(self, responses: DataFrame) -> DataFrame:
         latest = F.expr("max(struct(fetched_at, response_id, neighbourhood_name)) AS latest")
@@ -59,11 +62,18 @@ class ListingGeocodeJoin(StreamJob):
     No listing can be declared unanswered for good, as its answer may still arrive. The table
     therefore gets every listing once without an answer, besides the pairs, and ``result`` shows that
     row for as long as the listing has no pair.
+
+    The listings of a spot are dealt over ``salts`` keys, each with a copy of the answers, so that a
+    geocoder's fallback point does not fill one state partition. The number holds for the job's life.
     """
 
     inputs = ("listing_pages", "geocoder_responses")
     output_mode = "append"
 
+    def __init__(self, spark: SparkSession, folder: str, salts: int = 8):
+        super().__init__(spark, folder)
+        self._salts = salts
+
     def transform(self, replies: DataFrame, responses: DataFrame) -> DataFrame:
         listings = drop_missing_coordinates(flatten_listings(distinct_pages(parse_pages(replies)))).selectExpr(
             *_LISTING, "store_name", *COORDINATES, "unix_micros(fetched_at) AS listed"
@@ -73,9 +83,13 @@ class ListingGeocodeJoin(StreamJob):
         )
         # With the clock hour in the key, a busy spot's rows spread over time and meet only their own two hours.
         asking = listings.selectExpr(
-            "*", f"explode(array({_hour('listed')}, {_hour('listed')} + {_HOUR_MICROS})) AS hour"
+            "*",
+            f"explode(array({_hour('listed')}, {_hour('listed')} + {_HOUR_MICROS})) AS hour",
+            f"int(pmod(xxhash64({', '.join(_LISTING)}), {self._salts})) AS salt",
         )
-        pairs = asking.join(answers.selectExpr("*", f"{_hour('answered')} AS hour"), [*COORDINATES, "hour"])
+        every_salt = f"explode(sequence(0, {self._salts - 1})) AS salt"
+        copies = answers.selectExpr("*", f"{_hour('answered')} AS hour", every_salt)
+        pairs = asking.join(copies, [*COORDINATES, "hour", "salt"])
         in_time = pairs.where(f"answered - listed BETWEEN 0 AND {_HOUR_MICROS}")
         return in_time.select(*_LISTING, "response_id", "store_name", "neighbourhood_name").unionByName(
             listings.select(*_LISTING, "store_name"), allowMissingColumns=True

@@ -38,10 +38,11 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "update"
     key: ClassVar[Sequence[str]] = ()
     precedence: ClassVar[Sequence[str]] = ()
+    part: ClassVar[str] = ""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.precedence)
+        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.precedence, self.part)
 
     def open(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
         """The stream of the input ``name``, from the Parquet files that land in ``inbox``."""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cornerlot.functions.demographics import DEMOGRAPHIC_FEATURES
-from cornerlot.functions.values import is_located
-from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, store_points
-from cornerlot.operators.competition import COMPETITOR_COUNT, count_changes, count_within, near_any
+from cornerlot.functions.values import is_located, text
+from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, or_if_empty, store_points
+from cornerlot.operators.competition import COMPETITOR_COUNT, COMPETITOR_RADIUS_M, count_changes, count_within, near_any
 from cornerlot.operators.encoding import SITE_PLAN, STANDARD, scale_aggregates
 from cornerlot.operators.enrichment import COMPETITION_FEATURES, Market
+from cornerlot.operators.spaces import GLOBE, REGION
 from cornerlot.operators.spots import COORDINATES
 from cornerlot.operators.statistics import feature_values
 from cornerlot.session import concurrently
@@ -26,6 +27,7 @@ class StoreFiles(StreamJob):
     inputs = ("store_files",)
     output_mode = "append"
     key = COORDINATES
+    part = REGION
     precedence = ("delivered_at DESC", "file_id DESC", "record_no")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,15 +39,18 @@ class StoreFiles(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with self.landed(batch) as files:
-            parsed = checkpoint(parse_store_files(files, "delivered_at")).frame
-            rejected = file_verdicts(parsed).where("verdict != 'ok'").select("file_id", "verdict")
-            self.quarantine.upsert(rejected.join(files, "file_id"), batch_no)
-            accepted = drop_missing_coordinates(parsed.where("header_problem IS NULL")).drop("header_problem")
-            self.table.upsert(keep_first(accepted, self.key, self.precedence), batch_no)
+            self._ingest(files, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*STORE_FILE_SCHEMA, "file_id")
 
+    def _ingest(self, files: DataFrame, batch_no: int) -> None:
+        parsed = checkpoint(parse_store_files(files, "delivered_at")).frame
+        rejected = file_verdicts(parsed).where("verdict != 'ok'").select("file_id", "verdict")
+        self.quarantine.upsert(rejected.join(files, "file_id"), batch_no)
+        accepted = drop_missing_coordinates(parsed.where("header_problem IS NULL")).drop("header_problem")
+        self.table.upsert(keep_first(accepted, self.key, self.precedence), batch_no)
+
 
 class StoreFolder(StoreFiles):
     """The same job for an inbox in which the CSV files themselves land, each under a name of its own."""
@@ -53,6 +58,19 @@ class StoreFolder(StoreFiles):
     def open(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
         return delivered_files(reader, inbox)
 
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        """Spark gives no row for an empty file, but its log of the batch's files names it, so it is rejected too."""
+        log = self.spark.read.schema("path STRING, timestamp BIGINT, batchId BIGINT").json(
+            f"{self.folder}/checkpoint/sources/0/{batch_no}{{,.compact}}"
+        )
+        listed = log.where(f"batchId = {batch_no}").selectExpr(
+            "regexp_replace(url_decode(replace(path, '+', '%2B')), '^file:///', 'file:/') AS path",
+            "timestamp_millis(timestamp) AS delivered_at",
+        )
+        with self.landed(batch) as files:
+            empty = listed.join(files, "path", "anti").selectExpr("*", "xxhash64(path) AS file_id", "'' AS content")
+            self._ingest(files.unionByName(empty), batch_no)
+
 
 class CompetitorCounts(StreamJob):
     """Every located store's competitor count; an arrival also raises the counts of its earlier neighbours."""
@@ -60,6 +78,7 @@ class CompetitorCounts(StreamJob):
     inputs = ("stores",)
     output_mode = "append"
     key = ("store_id",)
+    part = REGION
 
     def transform(self, stores: DataFrame) -> DataFrame:
         return store_points(stores)
@@ -69,9 +88,14 @@ class CompetitorCounts(StreamJob):
             if self.table.latest_version() is None:
                 changes = count_within(arrivals)
             else:
-                changes = count_changes(self.table.read(lambda known: near_any(known, arrivals)), arrivals)
+                changes = count_changes(self.neighbours(arrivals), arrivals)
             self.table.upsert(changes, batch_no)
 
+    def neighbours(self, arrivals: DataFrame) -> DataFrame:
+        """The known stores around ``arrivals``, read from the files of their regions alone."""
+        regions = GLOBE.regions_around(GLOBE.place(arrivals), COMPETITOR_RADIUS_M)
+        return self.table.read(lambda known: near_any(known, arrivals), regions)
+
     def result(self) -> DataFrame:
         return self.table.read().select("store_id", COMPETITOR_COUNT)
 
@@ -86,6 +110,7 @@ class CandidateFeatures(StreamJob):
         super().__init__(spark, folder)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine")
         self._market = market
+        market.file_by_place()
 
     def transform(self, candidates: DataFrame) -> DataFrame:
         return candidates.dropDuplicates(["candidate_id"])
@@ -108,9 +133,13 @@ class ScalerParams(StreamJob):
 
     inputs = ("site_profiles",)
     key = ("city", "feature")
+    features = tuple(column for column, action in SITE_PLAN.items() if action == STANDARD)
 
     def transform(self, sites: DataFrame) -> DataFrame:
-        features = [column for column, action in SITE_PLAN.items() if action == STANDARD]
-        values = feature_values(sites, features, "city").withColumn("city", F.expr("explode(array(city, NULL))"))
+        values = feature_values(sites, self.features, "city").withColumn("city", F.expr("explode(array(city, NULL))"))
         fitted = [F.expr(f"{sql} AS {name}") for name, sql in scale_aggregates("value").items()]
         return values.groupBy(*self.key).agg(*fitted)
+
+    def result(self) -> DataFrame:
+        fitted, each = self.table.read(), f"explode(array({', '.join(map(text, self.features))})) AS feature"
+        return or_if_empty(fitted, fitted, each, "0L AS present_count")

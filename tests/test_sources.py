@@ -12,10 +12,10 @@ import pytest
 
 from cornerlot.operators.cleaning import InputError, resolve_coordinates
 from cornerlot.queries import files
-from cornerlot.sources import census, csv_text, gtfs
+from cornerlot.sources import census, csv_text, gtfs, keyed_table
 from cornerlot.sources.csv_files import ONLY_EMPTY, read_csv, write_csv
 from cornerlot.sources.keyed_table import KeyedTable
-from cornerlot.sources.tables import load, read_declared, read_table, table_path
+from cornerlot.sources.tables import CsvOptions, load, read_declared, read_table, table_path
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import FEEDS, NAN, frame, polygon, rectangle, zipped
 
@@ -51,6 +51,35 @@ def test_csv_export_refuses_a_folder_with_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize(("location", "foreign"), [("out[1]", "out[1]/notes.txt"), ("out", "out"), ("out", "out/.git")])
+def test_csv_export_leaves_foreign_files_intact_whatever_their_names(spark, tmp_path, location, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / location))
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
+def test_a_large_csv_file_is_shared_by_tasks_unless_fields_hold_line_breaks(spark, tmp_path):
+    for name, note in (("plain.csv", '"a, ""b"""'), ("broken.csv", '"a\nb"')):
+        (tmp_path / name).write_text("n,note,filler\n" + "".join(f"{n},{note},{'x' * 1000}\n" for n in range(12_000)))
+        table = read_table(spark, str(tmp_path / name), position="position")
+        assert (table.rdd.getNumPartitions() > 1) == (name == "plain.csv")
+        assert rows_of(table.orderBy("position").select("n")) == list(zip(range(12_000)))
+
+
+def test_exports_read_back_with_their_types_and_other_files_by_the_options(spark, tmp_path):
+    table = frame(spark, "name STRING, code STRING, rank INT, open BOOLEAN", [("NA", "12", 3, True), ("None", "7", None, None)])
+    write_csv(table, f"{tmp_path}/export")
+    assert read_table(spark, f"{tmp_path}/export").dtypes == table.dtypes
+    assert_same_rows(read_table(spark, f"{tmp_path}/export"), table.collect())
+
+    (tmp_path / "a.csv").write_text("name,zip,store_id\nNA,007,10\n-,02,2\n")
+    assert_same_rows(read_table(spark, f"{tmp_path}/a.csv"), [(None, "007", 10), ("-", "02", 2)])
+    options = CsvOptions(missing=["-"], keep_codes=False)
+    assert_same_rows(read_table(spark, f"{tmp_path}/a.csv", options), [("NA", 7, 10), (None, 2, 2)])
+
+
 def test_csv_types_are_inferred_after_missing_tokens(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\N{ZERO WIDTH NO-BREAK SPACE}name,count,share,blank\nNone,1,NA,\n7x,null, 2.5,\n")
     table = read_csv(spark, str(tmp_path / "a.csv"))
@@ -83,6 +112,26 @@ def test_csv_text_reads_what_the_csv_module_writes(spark, quoting):
     assert sorted(rows_of(parsed)) == [(1, number, *record) for number, record in enumerate(records)]
 
 
+def test_a_stream_is_cut_into_bounded_runs_of_whole_records():
+    records = [["a", "b\n"], *[[text, text[::-1] * 20] for text in awkward_texts(9000)[:-1]]]
+    content = io.StringIO(newline="")
+    csv.writer(content, lineterminator="\r\n\n").writerows(records)
+    headers, runs = zip(*csv_text.stream_runs(io.StringIO(content.getvalue(), newline="")))
+    parsed = [list(filter(None, csv.reader(io.StringIO(run, newline="")))) for run in runs]
+    assert set(headers) == {'a,"b\n"'}
+    assert parsed == [records[first : first + 1000] for first in range(0, len(records), 1000)]
+
+
+def test_a_large_archive_gives_all_its_records_or_none(spark, tmp_path):
+    stops = "stop_lat,stop_lon,stop_name\n" + "".join(f'{n},1,"stop\n{n:040}"\n' for n in range(30_000))
+    with zipfile.ZipFile(tmp_path / "_feed.zip", "w") as archive:
+        archive.writestr("stops.txt", stops)
+    (tmp_path / ".damaged.zip").write_bytes((tmp_path / "_feed.zip").read_bytes().replace(b"29999,1", b"29999,2"))
+    records = gtfs.stop_records(gtfs.read_feeds(spark, [f"file:{tmp_path}/_feed.zip", f"{tmp_path}/.damaged.zip"]))
+    expected = [(0, None, n, n) for n in range(30_000)] + [(1, "unreadable", None, None)]
+    assert_same_rows(records.select("feed_id", "problem", "record_no", "latitude"), expected)
+
+
 def test_every_kind_of_feed_gets_its_verdict(spark, town):
     assert_same_rows(files.check_transit_feeds(spark, town), [(n, *feed[-1]) for n, feed in enumerate(FEEDS)])
     assert_same_rows(files.build_transit_stops(spark, town), [(49.251, -123.1), (49.35, -123.1), (1, 2), (0, 0)])
@@ -199,3 +248,23 @@ def test_keyed_table_survives_a_stop_at_any_point(spark, tmp_path):
 
     table.upsert(spark.range(2, 5))
     assert_same_rows(table.read(), zip(range(5)))
+
+
+def test_keyed_table_reads_and_compacts_only_the_parts_concerned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MOST_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], part="id div 10")
+    table.upsert(spark.range(30))
+    untouched = table.read(parts=[2]).inputFiles()
+    table.upsert(spark.range(12), deleted=spark.range(12, 20))
+    table.upsert(spark.range(1), deleted=spark.range(5, 12))
+    assert_same_rows(table.read(), zip([*range(5), *range(20, 30)]))
+    assert table.read(parts=[1, 2]).inputFiles() == untouched and len(table.read().inputFiles()) == 2
+    assert table.read(parts=[7]).collect() == []
+
+
+def test_an_appended_table_is_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MOST_LAYERS", 2)
+    for _ in range(6):
+        KeyedTable(spark, str(tmp_path)).upsert(spark.range(1))
+    rows = KeyedTable(spark, str(tmp_path)).read()
+    assert rows.count() == 6 and len({path.rsplit("/", 2)[1] for path in rows.inputFiles()}) == 2
