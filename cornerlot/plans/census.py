@@ -1,6 +1,7 @@
 """Preparing census tables for reuse."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +9,22 @@ from cornerlot.operators.cleaning import require_columns
 from cornerlot.operators.shapes import with_centroids
 from cornerlot.session import concurrently
 from cornerlot.sources.census import download_records, rejected_downloads
+from cornerlot.sources.geojson import read_area_features
 from cornerlot.sources.tables import read_declared, read_table, write_parquet
 
 logger = logging.getLogger(__name__)
 
 
 def build_area_centroids(spark: SparkSession, extract: str, output: str) -> DataFrame:
-    """Write the projected centroid and surface of every area of a census extract."""
+    """Write a census extract with every area's centroid and surface, for the catchment jobs to read in its place."""
     areas = read_table(spark, extract)
     require_columns(areas, ["area_id", "geojson"], "census")
-    return write_parquet(with_centroids(areas.select("area_id", "geojson")), output)
+    return write_parquet(with_centroids(areas, keep_geometry=True), output)
+
+
+def load_census_geojson(spark: SparkSession, collections: Sequence[str], output: str) -> DataFrame:
+    """Load GeoJSON feature collections into an area table with centroids, which the demographic job accepts."""
+    return write_parquet(with_centroids(read_area_features(spark, collections), keep_geometry=True), output)
 
 
 def load_census_files(spark: SparkSession, downloads: str, output: str) -> DataFrame:

@@ -38,7 +38,8 @@ def named_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected centroid and surface of every area."""
-    return build_area_centroids(spark, table_path(data_dir, "census_areas"), new_folder(spark, "centroids"))
+    stored = build_area_centroids(spark, table_path(data_dir, "census_areas"), new_folder(spark, "centroids"))
+    return stored.select("area_id", "x", "y", "area_sqkm")
 
 
 def area_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cornerlot.operators.enrichment import COMPETITION_FEATURES
 from cornerlot.operators.saturation import market_saturation
 from cornerlot.operators.transit import TRANSIT_DISTANCE
 from cornerlot.plans import maintenance, steps
-from cornerlot.queries.inputs import STORE_COLUMNS
+from cornerlot.queries.inputs import STORE_COLUMNS, YEAR_END
 from cornerlot.sources.tables import load, table_path
 from cornerlot.storage import new_folder
 
@@ -91,12 +91,36 @@ def refresh_competition_features(spark: SparkSession, data_dir: str) -> DataFram
     maintenance.seed_competition(
         table, stores.where(f"listed_at < {REFRESH_FROM}"), stops.where(f"added_at < {REFRESH_FROM}")
     )
-    previous = table.read().selectExpr(
-        "store_id", f"{COMPETITOR_COUNT} AS previous_count", f"{TRANSIT_DISTANCE} AS previous_distance_m"
-    )
+    before = table.read()
     additions = stores.where(f"listed_at >= {REFRESH_FROM}"), stops.where(f"added_at >= {REFRESH_FROM}")
     maintenance.refresh_competition(table, *additions, stops)
-    return attach_features(table.read().select("store_id", *COMPETITION_FEATURES), previous, "store_id")
+    return _with_previous(table.read(), before)
+
+
+def close_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored competition features after and before taking out a week's closed stores and removed stops."""
+    stores, stops = _stores_and_stops(spark, data_dir)
+
+    def closed(before: str) -> DataFrame:
+        return load(spark, data_dir, "store_closures").where(f"closed_at < {before}").select("store_id").distinct()
+
+    def removed(before: str) -> DataFrame:
+        return load(spark, data_dir, "stop_removals").where(f"removed_at < {before}").select("stop_id").distinct()
+
+    stops = stops.join(removed(REFRESH_FROM), "stop_id", "anti")
+    table = maintenance.store_table(spark, new_folder(spark, "competition"))
+    maintenance.seed_competition(table, stores.join(closed(REFRESH_FROM), "store_id", "anti"), stops)
+    before = table.read()
+    gone, standing = (stops.join(removed(YEAR_END), "stop_id", how) for how in ("semi", "anti"))
+    maintenance.close_stores(table, closed(YEAR_END), gone, standing)
+    return _with_previous(table.read(), before)
+
+
+def _with_previous(features: DataFrame, before: DataFrame) -> DataFrame:
+    previous = before.selectExpr(
+        "store_id", f"{COMPETITOR_COUNT} AS previous_count", f"{TRANSIT_DISTANCE} AS previous_distance_m"
+    )
+    return attach_features(features.select("store_id", *COMPETITION_FEATURES), previous, "store_id")
 
 
 def _store_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,20 @@ LEFT JOIN (
     SELECT store_id, min({METRES}) AS previous_distance_m
     FROM {LOCATED_STORES} a, {STOPS} b WHERE listed_at {_OLD} AND added_at {_OLD} GROUP BY store_id) USING (store_id)
 """
+
+
+def _features_on(day: str) -> str:
+    instant = f"TIMESTAMPTZ '{day} 00:00:00+00'"
+    return f"""(
+    WITH open_stores AS (
+        FROM {LOCATED_STORES} WHERE store_id NOT IN (SELECT store_id FROM store_closures WHERE closed_at < {instant})),
+    served AS (FROM {STOPS} WHERE stop_id NOT IN (SELECT stop_id FROM stop_removals WHERE removed_at < {instant}))
+    FROM (SELECT a.store_id, count(*) - 1 AS rivals FROM open_stores a JOIN open_stores b ON {within(500)} GROUP BY ALL)
+    LEFT JOIN (SELECT store_id, min({METRES}) AS metres FROM open_stores a, served b GROUP BY ALL) USING (store_id))"""
+
+
+COMPETITION_AFTER_CLOSURES = f"""
+SELECT store_id, later.rivals AS competitor_count_500m, later.metres AS nearest_transit_distance_m,
+       earlier.rivals AS previous_count, earlier.metres AS previous_distance_m
+FROM {_features_on('2025-01-01')} later JOIN {_features_on('2024-12-25')} earlier USING (store_id)
+"""

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cornerlot.functions.demographics import DEMOGRAPHIC_FEATURES
+from cornerlot.operators.enrichment import COMPETITION_FEATURES
+from cornerlot.operators.ordering import number_rows
 from cornerlot.plans import census as census_jobs
-from cornerlot.plans import steps
+from cornerlot.plans import deliveries, steps
 from cornerlot.queries.inputs import STORE_COLUMNS
 from cornerlot.sources import census, gtfs, store_files
-from cornerlot.sources.csv_files import ONLY_EMPTY, read_csv, write_csv
+from cornerlot.sources.column_types import profile_columns
+from cornerlot.sources.csv_files import read_export, write_csv
 from cornerlot.sources.tables import load, table_path
 from cornerlot.storage import new_folder
 
@@ -45,7 +49,27 @@ def export_stores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stores as CSV for other tools, and return what the written files hold."""
     stores, output = load(spark, data_dir, "stores").select(*STORE_COLUMNS), new_folder(spark, "stores-csv")
     write_csv(stores, output)
-    return read_csv(spark, output, dict(stores.dtypes), missing=ONLY_EMPTY)
+    return read_export(spark, output)
+
+
+def enrich_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered store records with their five features and visit notes, numbered as the written files hold them."""
+    inputs = [table_path(data_dir, name) for name in ("store_files", "transit_stops", "census_areas")]
+    deliveries.enrich_store_files(spark, *inputs, output := new_folder(spark, "enriched"))
+    wanted = [*store_files.STORE_FILE_SCHEMA, "visit_note", *COMPETITION_FEATURES, *DEMOGRAPHIC_FEATURES]
+    written = number_rows(read_export(spark, output, wanted, position="position"), ["position"], "row_no").frame
+    columns = [name if name in written.columns else f"string(NULL) AS {name}" for name in wanted]
+    return written.selectExpr("row_no", *columns)
+
+
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type, gaps, distinct values and range of every column of every delivered store file and census download."""
+
+    def profile(name: str) -> DataFrame:
+        delivered = load(spark, data_dir, name).withColumnRenamed("extract_id", "file_id")
+        return profile_columns(delivered).selectExpr(f"'{name}' AS source", "*")
+
+    return profile("store_files").union(profile("census_files"))
 
 
 def resolve_census_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``queries.files`` in DuckDB SQL. SQL cannot open zip archives, so those have none."""
 
-from cornerlot.queries.shared_sql import STORES, TOKENS
+from cornerlot.queries.shared_sql import METRES, ROUNDED_FEATURES, STOPS, STORES, TOKENS, catchment_links, within
 
 
 def _parsed(files: str) -> str:
@@ -95,3 +95,42 @@ SELECT extract_id, record_no, nullif({_field('GeoUID')}, '') AS geo_uid,
        {_number("fields[places['v_CA21_143']]")} AS age_35_39
 FROM {_records(_COMPLETE_DOWNLOADS)}
 """
+
+ENRICHED_STORE_FILES = f"""
+WITH listed AS (
+    SELECT row_number() OVER (ORDER BY file_id, record_no) - 1 AS row_no, * EXCLUDE (file_id, record_no)
+    FROM ({STORE_FILE_RECORDS})
+    JOIN (SELECT file_id, record_no, {_text('visit_note')} FROM {_records(_parsed('store_files'))})
+        USING (file_id, record_no)
+    WHERE file_id IN (SELECT file_id FROM ({STORE_FILE_VERDICTS}) WHERE verdict = 'ok')
+        AND abs(latitude) < 90 AND abs(longitude) <= 180)
+FROM listed
+JOIN (
+    SELECT a.row_no, count(*) - 1 AS competitor_count_500m FROM listed a JOIN listed b ON {within(500)} GROUP BY ALL)
+    USING (row_no)
+JOIN (SELECT row_no, min({METRES}) AS nearest_transit_distance_m FROM listed a, {STOPS} b GROUP BY ALL) USING (row_no)
+LEFT JOIN (SELECT row_no, {ROUNDED_FEATURES} FROM {catchment_links('listed', 'row_no')} GROUP BY row_no) USING (row_no)
+"""
+
+_ALL_FILES = """(
+    SELECT 'store_files' AS source, file_id, content FROM store_files
+    UNION ALL SELECT 'census_files', extract_id, content FROM census_files)"""
+
+COLUMN_TYPES = rf"""
+WITH labelled AS (
+    SELECT *, generate_subscripts(header, 1) AS place, unnest(header) AS label FROM {_parsed(_ALL_FILES)}),
+filled AS (SELECT *, [fields[place] FOR fields IN records IF fields[place] NOT IN {TOKENS}] AS texts FROM labelled),
+typed AS (
+    SELECT *, list_transform(texts, lambda t: try_cast(regexp_extract(t, '^ *[+-]?\d+ *$') AS BIGINT)) AS wholes,
+           list_filter(list_transform(texts, lambda t: {_number('t')} + 0), lambda n: isfinite(n)) AS numbers,
+           CASE len(texts) WHEN 0 THEN NULL WHEN list_count(wholes) THEN 'bigint' WHEN len(numbers) THEN 'double'
+                ELSE 'string' END AS data_type
+    FROM filled)
+SELECT source, file_id, (place - 1)::INT AS column_no, label, data_type, len(texts) AS present_count,
+       len(records) - len(texts) AS missing_count,
+       (CASE data_type WHEN 'bigint' THEN list_unique(wholes) WHEN 'double' THEN list_unique(numbers)
+             ELSE list_unique(texts) END)::BIGINT AS categories,
+       if(data_type = 'string', NULL, list_min(numbers)) AS low,
+       if(data_type = 'string', NULL, list_max(numbers)) AS high
+FROM typed
+"""

@@ -10,6 +10,9 @@ from cornerlot.sources.tables import load
 # Models and encoders learn from the sites recorded before this instant and are tried on the others.
 HOLD_OUT_FROM = "TIMESTAMP '2024-10-01 00:00:00Z'"
 
+# Closures and removals from this instant on have not happened yet.
+YEAR_END = "TIMESTAMP '2025-01-01 00:00:00Z'"
+
 STORE_COLUMNS = (
     "store_id", "store_name", "city", "latitude", "longitude", "target_rating", "target_is_successful",
     "neighbourhood_name",

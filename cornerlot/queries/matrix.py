@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cornerlot.functions.values import text
+from cornerlot.models.drift import measure_drift
 from cornerlot.operators.cleaning import select_targets
 from cornerlot.operators.encoding import DROP, ONE_HOT, SITE_PLAN, STANDARD, Encoder, fit_standard, fit_vocabulary
 from cornerlot.plans import chain, matrix
@@ -41,6 +42,13 @@ def encode_with_saved_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("features", "y_regression", "y_classification")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the newer sites has moved from the saved parameters of the earlier ones."""
+    earlier, newer = map(with_known_neighbourhood, earlier_and_newer_sites(spark, data_dir))
+    Encoder.fit(earlier).save(spark, folder := new_folder(spark, "encoder"))
+    return measure_drift(newer, Encoder.load(spark, folder))
+
+
 def encode_custom_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of a caller's own plan, as one row per site and slot in use."""
     return _vector_entries(load(spark, data_dir, "site_profiles"), CUSTOM_PLAN)

@@ -97,3 +97,25 @@ FROM {SITES} site
 FILLED_NEIGHBOURHOODS = f"SELECT site_id, neighbourhood AS neighbourhood_name FROM {SITES}"
 
 SITE_TARGETS = f"SELECT site_id, {_TARGETS} FROM {SITES}"
+
+FEATURE_DRIFT = f"""
+WITH fitted AS (
+    SELECT feature, avg(value) AS mu, {sigma('value')} AS sigma
+    FROM {long_form(NUMBERS)} WHERE is_earlier GROUP BY ALL),
+newer AS (FROM {long_form(NUMBERS)} WHERE NOT is_earlier),
+named AS (
+    SELECT *, bool_or(is_earlier) OVER (PARTITION BY feature, value) AS is_known
+    FROM {long_form(('city', 'neighbourhood'))} QUALIFY NOT is_earlier),
+measured AS (
+    SELECT feature, count(value) AS present_count, count(site_id) - count(value) AS missing_count,
+           (avg(value) - mu) / sigma AS mean_shift, stddev_pop(value) / sigma AS spread_ratio,
+           NULL::BIGINT AS unseen_categories, NULL::DOUBLE AS unseen_share
+    FROM (SELECT unnest({list(NUMBERS)}) AS feature) LEFT JOIN fitted USING (feature) LEFT JOIN newer USING (feature)
+    GROUP BY feature, mu, sigma
+    UNION ALL
+    SELECT if(feature = 'city', 'city', 'neighbourhood_name'), count(value), 0, NULL, NULL,
+           count(DISTINCT value) FILTER (NOT is_known), avg((NOT is_known)::INT)
+    FROM (SELECT unnest(['city', 'neighbourhood']) AS feature) LEFT JOIN named USING (feature) GROUP BY feature)
+SELECT *, coalesce(abs(mean_shift) > 0.25 OR spread_ratio > 1.5 OR unseen_share > 0.01, false) AS needs_refit
+FROM measured
+"""

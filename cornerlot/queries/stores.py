@@ -6,6 +6,8 @@ from cornerlot.functions.demographics import DEMOGRAPHIC_FEATURES
 from cornerlot.operators import cleaning, clusters, markets
 from cornerlot.operators.ordering import number_rows
 from cornerlot.operators.spots import COORDINATES
+from cornerlot.operators.survival import survival_curves
+from cornerlot.queries.inputs import YEAR_END
 from cornerlot.sources.tables import load
 
 
@@ -68,3 +70,8 @@ def neighbourhood_success_rollup(spark: SparkSession, data_dir: str) -> DataFram
 def approx_largest_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chains that hold at least 0.2% of all named stores."""
     return markets.largest_chains(load(spark, data_dir, "stores"))
+
+
+def store_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long stores stay open, per city and overall, for those labelled successful and for the others."""
+    return survival_curves(load(spark, data_dir, "stores"), load(spark, data_dir, "store_closures"), YEAR_END)

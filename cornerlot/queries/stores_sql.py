@@ -87,3 +87,23 @@ LARGEST_CHAINS = f"""
 SELECT brand, count(*) AS outlets FROM {STORES} WHERE brand IS NOT NULL GROUP BY brand
 QUALIFY 500 * outlets >= sum(outlets) OVER ()
 """
+
+SURVIVAL_CURVES = """
+WITH lives AS (
+    SELECT city, target_is_successful, listed_at, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS year_end,
+           (SELECT min(closed_at) FROM store_closures c WHERE c.store_id = s.store_id) AS closing
+    FROM stores s),
+ages AS (
+    SELECT city, target_is_successful,
+           ((epoch_us(least(closing, year_end)) - epoch_us(listed_at)) // 86400000000)::INT AS age_days,
+           count(*) AS stores, count(*) FILTER (closing < year_end) AS closed
+    FROM lives WHERE listed_at < year_end AND NOT coalesce(closing < listed_at, false)
+    GROUP BY GROUPING SETS ((city, target_is_successful, age_days), (target_is_successful, age_days))),
+risks AS (
+    SELECT city, target_is_successful, age_days,
+           (sum(stores) OVER (PARTITION BY city, target_is_successful ORDER BY age_days DESC))::BIGINT AS at_risk,
+           closed, stores - closed AS still_open
+    FROM ages)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY city, target_is_successful ORDER BY age_days) AS survival
+FROM risks
+"""

@@ -1,12 +1,16 @@
 """Store lists delivered as CSV files with differing headers. ``files`` have ``file_id`` and ``content``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.demographics import DEMOGRAPHIC_FEATURES
 from cornerlot.functions.values import is_located, parsed, text
+from cornerlot.operators.cleaning import InputError
 from cornerlot.operators.partitioning import computed_once
 from cornerlot.sources import csv_text
+from cornerlot.storage import checkpoint
 
 STORE_FILE_SCHEMA = {
     "store_name": "string",
@@ -18,6 +22,9 @@ STORE_FILE_SCHEMA = {
     "neighbourhood_name": "string",
 }
 
+# Files with more different labels than this between them make no table that anyone could use.
+_MOST_COLUMNS = 2000
+
 _HEADER_PROBLEM = f"""
     CASE WHEN header IS NULL THEN 'no_header'
          WHEN NOT array_contains(header, 'latitude') THEN 'no_latitude'
@@ -41,6 +48,28 @@ def parse_store_files(files: DataFrame, *keep: str) -> DataFrame:
     return fields.selectExpr("file_id", *keep, "header_problem", "record_no", *typed)
 
 
+def all_columns(files: DataFrame, left_out: Collection[str] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """Every data record with a column for each label of any file, and the label of each of those columns.
+
+    The store columns come first and are typed. The others stay text, in the order in which they first appear.
+
+    Raises:
+        InputError: if the files have too many different labels.
+    """
+    headed = checkpoint(computed_once(files, "header", csv_text.header("content"))).frame
+    places = headed.selectExpr("file_id", "posexplode(header) AS (column_no, label)")
+    found = places.groupBy("label").agg(F.expr("min(struct(file_id, column_no)) AS first")).take(_MOST_COLUMNS + 1)
+    if len(found) > _MOST_COLUMNS:
+        raise InputError(f"the store files have more than {_MOST_COLUMNS} different column labels")
+    taken = {*STORE_FILE_SCHEMA, *left_out}
+    own = [label for label, _ in sorted(found, key=lambda row: row.first) if label not in taken]
+    labels = {name: name for name in STORE_FILE_SCHEMA} | {f"own_{number}": label for number, label in enumerate(own)}
+    positions = {name: csv_text.position_of(label) for name, label in labels.items()}
+    fields = csv_text.records(headed, ["file_id"], positions)
+    typed = [f"{parsed(name, STORE_FILE_SCHEMA.get(name, 'string'))} AS {name}" for name in labels]
+    return fields.where("record_no IS NOT NULL").selectExpr("file_id", "record_no", *typed), labels
+
+
 def store_records(parsed_files: DataFrame) -> DataFrame:
     """``file_id``, ``record_no`` and the store columns of every data record, repeats included."""
     return parsed_files.where("record_no IS NOT NULL").select("file_id", "record_no", *STORE_FILE_SCHEMA)

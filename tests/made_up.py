@@ -107,6 +107,7 @@ def write_town(folder: str) -> None:
         "census_files": list(enumerate(CENSUS_FILES)),
         "transit_feeds": [(n, *feed[:-1]) for n, feed in enumerate(FEEDS)],
     }
+    tables["store_closures"], tables["stop_removals"] = (_notices(random, tables[of]) for of in ("stores", "transit_stops"))
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), table_path(folder, name))
 
@@ -123,6 +124,7 @@ STORE_FILES = [
     "latitude,longitude,median_income\n5,5,5",
     "latitude,longitude\nx,1\n,\n",
     "latitude,longitude,store_name\n0,0.0,first\n0,0,second\n.5,5.,third",
+    'City,latitude,visit_note,,longitude,n\nX,49.25,"two\r\nlines",1,-123.1,02\nY,90,NA,2,0,2\nZ,49.25,NA,,-123.1, +3',
 ]
 
 _VECTORS = "v_CA21_6,v_CA21_560,v_CA21_89,v_CA21_107,v_CA21_125,v_CA21_143"
@@ -323,3 +325,11 @@ def _responses(random: np.random.Generator, spots: list[tuple]) -> list[tuple]:
         status = _pick(random, [200, 200, 200, 429, 503, None])
         rows.append((response_id, *_pick(random, spots), status, _pick(random, bodies), fetched, stored))
     return rows + rows[::5]
+
+
+def _notices(random: np.random.Generator, subjects: list[tuple]) -> list[tuple]:
+    """Closures or removals at and around the turn of the year, some repeated, untimed or for unknown ids."""
+    ids = [row[0] for row in subjects] + [-7] * 5
+    days = [datetime(2024, 12, 25, tzinfo=UTC) + timedelta(days) for days in (-400, -100, -1, 0, 0.5, 3, 6.9, 7, 20)]
+    rows = [(n, _pick(random, ids), _pick(random, [None, *days]), _day(370)) for n in range(len(ids) // 2)]
+    return rows + rows[::5]

@@ -6,10 +6,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cornerlot.models import rating, success
+from cornerlot.models import least_squares, rating, success
 from cornerlot.models.city_effects import rating_coefficients
 from cornerlot.models.linear import LinearModel
+from cornerlot.models.metrics import classification_report
 from cornerlot.models.similarity import segment_sites
+from cornerlot.operators.encoding import ONE_HOT, STANDARD, Encoder
 from cornerlot.operators.enrichment import SITE_FEATURES
 from cornerlot.queries import (
     candidates,
@@ -51,6 +53,16 @@ def log_loss(probability, actual):
     return -np.log(np.where(actual == 1, probability, 1 - probability)).mean()
 
 
+def logistic_weights(design, actual):
+    """Newton's method for the baseline, with the intercept in the first column."""
+    weights, curvature = np.zeros(design.shape[1]), np.diag([0, *[0.01] * (design.shape[1] - 1)])
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (chance - actual) / len(design) + curvature @ weights
+        weights -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design / len(design) + curvature, gradient)
+    return weights
+
+
 def test_success_is_predicted_on_held_out_sites(spark, data_dir, tmp_path):
     earlier, newer = earlier_and_newer_sites(spark, data_dir)
     _, probability, predicted, actual = np.array(rows_of(success.train_and_test(earlier, newer, str(tmp_path)))).T
@@ -136,11 +148,7 @@ def test_candidate_scores_are_the_penalised_optimum(spark, request, tables):
     )
     sites = numbers(folder, f"SELECT candidate_id, {FEATURES} FROM ({streams_sql.LOCATED_CANDIDATE_FEATURES})")
     known, new = (np.insert(scaled(table[:, 1:], stores[:, 1:]), 0, 1, axis=1) for table in (stores, sites))
-    weights, curvature = np.zeros(6), np.diag([0, *[0.01] * 5])
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-known @ weights))
-        gradient = known.T @ (chance - stores[:, 0]) / len(known) + curvature @ weights
-        weights -= np.linalg.solve(known.T * (chance * (1 - chance)) @ known / len(known) + curvature, gradient)
+    weights = logistic_weights(known, stores[:, 0])
     expected = zip(sites[:, 0].tolist(), (1 / (1 + np.exp(-new @ weights))).tolist())
     assert_same_rows(candidates.score_candidate_sites(spark, folder).drop("city"), expected, tolerance=1e-7)
 
@@ -167,8 +175,44 @@ def test_ridge_tuning_matches_dense_algebra(spark, data_dir):
     assert_same_rows(learning.tune_rating_model(spark, data_dir), ridge_by_dense_algebra(data_dir), tolerance=1e-10)
 
 
-def test_ridge_tuning_on_odd_sites_with_either_solver(spark, town, any_limits):
-    assert_same_rows(learning.tune_rating_model(spark, town), ridge_by_dense_algebra(town), tolerance=1e-5)
+def test_ridge_tuning_on_odd_sites_under_any_limits(spark, town, any_limits):
+    assert_same_rows(learning.tune_rating_model(spark, town), ridge_by_dense_algebra(town), tolerance=1e-9)
+
+
+def test_a_partial_preconditioner_changes_no_solution_and_too_few_steps_raise(spark, monkeypatch):
+    sites = spark.range(300).selectExpr("id % 3 AS a", "id * id % 7 AS b", "sin(id) AS v", "cos(id) + id % 3 AS y")
+    encoder = Encoder.fit(sites, {"a": ONE_HOT, "b": ONE_HOT, "v": STANDARD})
+
+    def solution():
+        ((weights, intercept),) = least_squares.solve_ridge(encoder.encode(sites), encoder, "y", [0.01])
+        return [*weights, intercept]
+
+    exact = solution()
+    monkeypatch.setattr(least_squares, "_PRECONDITIONED_COMBINATIONS", 2)
+    np.testing.assert_allclose(solution(), exact, atol=1e-11)
+    monkeypatch.setattr(least_squares, "_MOST_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        solution()
+
+
+def test_the_roc_area_tells_very_close_probabilities_apart(spark):
+    scored = spark.range(100).selectExpr("1 AS run", "0.5 + id div 4 * 1e-9 AS probability", "bigint(id >= 50) AS actual")
+    assert classification_report(scored, ["run"]).first().roc_area == pytest.approx(1 - 2 / 2500, abs=1e-12)
+
+
+def test_source_comparison_matches_dense_algebra(spark, data_dir):
+    names = ["city", "neighbourhood_name", *matrix_sql.NUMBERS]
+    columns = f"is_earlier, target_is_successful, city, neighbourhood, {', '.join(matrix_sql.NUMBERS)}"
+    rows = np.array(sql_rows(data_dir, f"SELECT {columns} FROM {matrix_sql.SITES}"), dtype=object)
+    is_earlier, actual, measures = rows[:, 0].astype(bool), rows[:, 1].astype(float), rows[:, 4:].astype(float)
+    one_hot = [rows[:, [column]] == np.unique(rows[is_earlier, column]) for column in (2, 3)]
+    blocks, figures = dict(zip(names, [*one_hot, *scaled(measures, measures[is_earlier]).T])), {}
+    for left_out, absent in {"nothing": (), **success.FEATURE_SOURCES}.items():
+        design = np.column_stack([np.ones(len(rows)), *[blocks[name] for name in names if name not in absent]])
+        chance = 1 / (1 + np.exp(-design[~is_earlier] @ logistic_weights(design[is_earlier], actual[is_earlier])))
+        figures[left_out] = float(log_loss(chance, actual[~is_earlier])), float(roc_area(chance, actual[~is_earlier]))
+    expected = [(name, loss, loss - figures["nothing"][0], area) for name, (loss, area) in figures.items()]
+    assert_same_rows(learning.compare_feature_sources(spark, data_dir), expected, tolerance=1e-7)
 
 
 @both_folders
