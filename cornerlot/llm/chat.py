@@ -111,7 +111,8 @@ def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate = D
         return F.substr(data, span["byte_start"] + 1, span["byte_end"] - span["byte_start"]).cast("string")
 
     return let(
-        formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: template.unescape(under(data, span)))
+        formatted.cast("binary"),
+        lambda data: F.transform(loss_spans, lambda span: template.unescape(under(data, span))),
     )
 
 

@@ -42,7 +42,8 @@ _BRACKETED = re.compile(r"[\[({<] {0,2}(?:(at|@)|dot|\.) {0,2}[\])}>] {0,2}", _F
 
 _LABEL, _ANY_DOT = r"[a-z0-9-]{1,63}+", r"(?: dot | \. |\.)"
 _SPOKEN_HOST = re.compile(
-    rf"(?P<at> at | @ ?|@ ?)(?P<host>(?:{_LABEL}{_ANY_DOT}){{1,8}}(?P<ending>[a-z]{{2,24}})){_EDGE_AFTER}(?![.\w-]{{0,64}}@)",
+    rf"(?P<at> at | @ ?|@ ?)(?P<host>(?:{_LABEL}{_ANY_DOT}){{1,8}}(?P<ending>[a-z]{{2,24}}))"
+    rf"{_EDGE_AFTER}(?![.\w-]{{0,64}}@)",
     _FLAGS,
 )
 _SPOKEN_MAILBOX = re.compile(rf"{_EDGE_BEFORE}(?:[\w.%+-]++ dot ){{0,4}}[\w.%+-]*\w\Z", _FLAGS)
@@ -111,7 +112,9 @@ class Deobfuscator:
         return result
 
     def _homoglyphs(self, text: str) -> Iterator[Edit]:
-        return ((*found.span(), self._plain[found[0]]) for found in self._exotic.finditer(text) if found[0] in self._plain)
+        for found in self._exotic.finditer(text):
+            if found[0] in self._plain:
+                yield *found.span(), self._plain[found[0]]
 
 
 def _plain_forms() -> dict[str, str]:
@@ -126,7 +129,7 @@ def _plain_forms() -> dict[str, str]:
 
 
 def _spelled_digits(text: str) -> Iterator[Edit]:
-    """ "plus one five-five" reads "+155"."""
+    """Read "plus one five-five" as "+155"."""
     lowered = text.lower()
     if not any(word in lowered for word in _DIGIT_WORDS):
         return
@@ -137,7 +140,7 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
 
 
 def _bracketed_marks(text: str) -> Iterator[Edit]:
-    """ "a [at] b(dot)org" reads "a@b.org"."""
+    """Read "a [at] b(dot)org" as "a@b.org"."""
     done = 0
     for found in _BRACKETED.finditer(text):
         before = text[max(done, found.start() - 2) : found.start()]
@@ -145,7 +148,7 @@ def _bracketed_marks(text: str) -> Iterator[Edit]:
 
 
 def _spoken_addresses(text: str) -> Iterator[Edit]:
-    """ "a at b dot org" reads "a@b.org". A bare "at" is an everyday word, so it needs a second sign."""
+    """Read "a at b dot org" as "a@b.org". A bare "at" is an everyday word, so it needs a second sign."""
     done = 0
     for found in _SPOKEN_HOST.finditer(text):
         if found["at"] != "@" and not _COMMON_ENDING.fullmatch(found["ending"]):
@@ -156,11 +159,13 @@ def _spoken_addresses(text: str) -> Iterator[Edit]:
 
 
 def _spoken_ips(text: str) -> Iterator[Edit]:
-    """ "10 dot 0 dot 0 dot 1" reads "10.0.0.1"."""
+    """Read "10 dot 0 dot 0 dot 1" as "10.0.0.1"."""
     if " . " in text or " dot " in text.lower():
         for found in _SPOKEN_IP.finditer(text):
             yield from _marks_between(text, *found.span())
 
 
 def _marks_between(text: str, start: int, end: int) -> Iterator[Edit]:
-    return ((*mark.span(), "@" if mark[1] else ".") for mark in _SPOKEN_MARK.finditer(text, start, end) if mark[0] != "@")
+    for mark in _SPOKEN_MARK.finditer(text, start, end):
+        if mark[0] != "@":
+            yield *mark.span(), "@" if mark[1] else "."

@@ -68,7 +68,8 @@ class ImpactIndex:
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
             hits = _Shard(shard).search(*_as_matrix(block), k + skip_own_id) if len(shard) and len(block) else ()
-            return pa.table(list(np.concatenate([np.empty((3, 0), np.int64), *hits], axis=1)), ["query_id", "id", "score"])
+            query_ids, ids, scores = np.concatenate([np.empty((3, 0), np.int64), *hits], axis=1)
+            return pa.table({"query_id": query_ids, "id": ids, "score": scores})
 
         meetings = for_each(self.table, "block", blocks).cogroup(for_each(dealt, "shard", self.shards))
         found = meetings.applyInArrow(search_shard, "query_id BIGINT, id BIGINT, score BIGINT")

@@ -57,10 +57,11 @@ class LineChunker:
         if len(hashes) < self.min_lines:
             return []
         starts.append(len(text))
-        return [
-            (starts[first], ends[stop - 1], starts[stop], stop - first, self.digest(text[starts[first] : ends[stop - 1]]))
-            for first, stop in pairwise([0, *self._boundaries(hashes), len(hashes)])
-        ]
+        chunks = []
+        for first, stop in pairwise([0, *self._boundaries(hashes), len(hashes)]):
+            start, end = starts[first], ends[stop - 1]
+            chunks.append((start, end, starts[stop], stop - first, self.digest(text[start:end])))
+        return chunks
 
     def digest(self, chunk: bytes) -> int:
         """Nominates chunks for comparison. A collision costs time and never removes anything."""
@@ -78,7 +79,9 @@ class LineChunker:
 DEFAULT_CHUNKER = LineChunker()
 
 
-def remove_repeated_chunks(docs: DataFrame, chunker: LineChunker = DEFAULT_CHUNKER, keep_first: bool = True) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, chunker: LineChunker = DEFAULT_CHUNKER, keep_first: bool = True
+) -> DataFrame:
     """Cut repeated chunks out of ``text``, and add ``removed_chunks``, ``removed_lines`` and ``removed_bytes``.
 
     A chunk is repeated if the same bytes are a chunk elsewhere, in any document or the same one. Its
@@ -92,12 +95,13 @@ def remove_repeated_chunks(docs: DataFrame, chunker: LineChunker = DEFAULT_CHUNK
     cuts = suspects.join(_survivors(texts, suspects, keep_first), "key", "left").select(
         "key", F.sort_array(F.coalesce(F.array_except("suspects", "survivors"), "suspects")).alias("cuts")
     )
+    shortened = F.when(F.size("cuts") > 0, _without(F.col("bytes"), F.col("cuts")))
     cleaned = texts.join(cuts.hint("merge"), "key", "left").select(
         "key",
-        F.when(F.size("cuts") > 0, _without(F.col("bytes"), F.col("cuts"))).otherwise(F.col("bytes").cast("string")).alias("text"),
+        F.coalesce(shortened, F.col("bytes").cast("string")).alias("text"),
         F.expr("bigint(coalesce(array_size(cuts), 0)) AS chunks"),
         F.expr("coalesce(aggregate(cuts, 0L, (total, cut) -> total + cut.lines), 0) AS lines"),
-        F.length("bytes").alias("bytes_before"),
+        F.length("bytes").cast("bigint").alias("bytes_before"),
     )
     return attach(
         docs,
@@ -106,7 +110,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: LineChunker = DEFAULT_CHUNK
             "text": result["text"],
             "removed_chunks": result["chunks"],
             "removed_lines": result["lines"],
-            "removed_bytes": F.coalesce(result["bytes_before"] - F.octet_length(result["text"]), F.lit(0)).cast("bigint"),
+            "removed_bytes": F.coalesce(result["bytes_before"] - F.octet_length(result["text"]), F.lit(0)),
         },
     )
 

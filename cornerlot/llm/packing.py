@@ -109,7 +109,8 @@ def choose_cuts(positions: list[int], penalties: list[int], length: int) -> list
 def _task_starts(texts: DataFrame, shard_bytes: int) -> tuple[list[int], list[int]]:
     """The first place of each task and the bytes before it. Every task starts where a shard starts."""
     sizes = texts.groupBy(F.lit(0).alias("corpus"), "place").agg(F.sum("size").alias("size"))
-    shards = running_weight(sizes, ["corpus"], "place", "size").groupBy(F.expr(f"weight_before div {shard_bytes} AS shard"))
+    placed = running_weight(sizes, ["corpus"], "place", "size")
+    shards = placed.groupBy(F.expr(f"weight_before div {shard_bytes} AS shard"))
     firsts = F.min("place").alias("place"), F.min("weight_before").alias("weight_before")
     stored = checkpoint(shards.agg(*firsts), span="max(shard) + 1")
     if not stored.rows:
@@ -167,7 +168,7 @@ def _pack_shard(
             "sequence_id": first_id + np.arange(len(cuts) - 1),
             "n_tokens": np.diff(cuts),
             "token_bytes": [_padded(tokens[start:stop], plan) for start, stop in pairwise(cuts)],
-            "pieces": pa.ListArray.from_arrays(np.searchsorted(bounds, cuts), pa.record_batch(pieces).to_struct_array()),
+            "pieces": pa.ListArray.from_arrays(bounds.searchsorted(cuts), pa.record_batch(pieces).to_struct_array()),
         }
     )
 

@@ -115,17 +115,25 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` into sequences of 2048 tokens, and list each piece with the checksum of its ids there."""
+    """Pack ``docs`` into sequences of 2048 tokens, and list each piece with its ids there and their checksum."""
     sequences = pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), PackingPlan(end_id=1))
-    checksum = "crc32(substr(token_bytes, int(4 * piece.offset + 1), int(4 * piece.length)))"
-    return sequences.selectExpr(
-        "sequence_id", f"inline(transform(pieces, piece -> struct(piece, {checksum}))) AS (piece, ids_crc32)"
-    ).select("piece.doc_id", "piece.start", "piece.length", "ids_crc32", "piece.doc_tokens", "sequence_id", "piece.offset")
+    own_ids = "substr(token_bytes, int(4 * piece.offset + 1), int(4 * piece.length))"
+    pieces = sequences.selectExpr("sequence_id", f"inline(transform(pieces, piece -> struct(piece, {own_ids} AS ids)))")
+    return pieces.toDF("sequence_id", "piece", "token_bytes").selectExpr(
+        "piece.doc_id",
+        "piece.start",
+        "piece.length",
+        "crc32(token_bytes) AS ids_crc32",
+        "piece.doc_tokens",
+        "sequence_id",
+        "piece.offset",
+        "token_bytes",
+    )
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document lies in the packed training sequences."""
-    return packed_pieces(load(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(load(spark, data_dir, "documents"), tokenizer_dir).drop("token_bytes")
 
 
 def _sha256(value: Column) -> Column:

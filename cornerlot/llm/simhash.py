@@ -124,11 +124,10 @@ def _links_in_crowds(crowded: DataFrame, max_distance: int) -> DataFrame:
     steps = [free.selectExpr("node", "free", "node AS point", "0 AS flips", "-1 AS last")]
     later_bits = f"explode(filter(sequence(0, {_BITS - 1}), bit -> bit > last AND getbit(free, bit) = 1)) AS bit"
     for flips in range(1, (max_distance + 1) // 2 + 1):
-        flipped = steps[-1].selectExpr("*", later_bits)
-        steps.append(
-            flipped.selectExpr("node", "free", "point ^ shiftleft(1L, bit) AS point", f"{flips} AS flips", "bit AS last")
-        )
-    reached = reduce(DataFrame.union, steps).selectExpr("node", "min(struct(flips, node)) OVER (PARTITION BY point) AS hub")
+        flipped = steps[-1].selectExpr("*", later_bits).withColumn("point", F.expr("point ^ shiftleft(1L, bit)"))
+        steps.append(flipped.selectExpr("node", "free", "point", f"{flips} AS flips", "bit AS last"))
+    nearest = "min(struct(flips, node)) OVER (PARTITION BY point) AS hub"
+    reached = reduce(DataFrame.union, steps).selectExpr("node", nearest)
     return reached.where(f"hub.flips <= {max_distance // 2}").selectExpr(
         "greatest(node, hub.node) AS node", "least(node, hub.node) AS other"
     )

@@ -30,7 +30,8 @@ def term_weights(texts: pa.Array) -> np.ndarray:
 
     sizes = np.diff(first_words)
     rows = np.repeat(np.arange(len(texts)) * TERM_SLOTS, sizes)
-    cells = np.concatenate([rows + _slot(words, WORD_SLOTS), rows + WORD_SLOTS + _slot(context << 8 | kinds, SHAPE_SLOTS)])
+    shapes = context << 8 | kinds
+    cells = np.concatenate([rows + _slot(words, WORD_SLOTS), rows + WORD_SLOTS + _slot(shapes, SHAPE_SLOTS)])
     counts = np.bincount(cells, minlength=len(texts) * TERM_SLOTS)
     used = np.flatnonzero(counts)
     weights = np.zeros(len(counts), np.uint8)

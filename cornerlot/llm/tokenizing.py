@@ -70,7 +70,7 @@ def equivalent_ranks(definition: str) -> dict[bytes, int] | None:
         model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not settings.get("normalizer")
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and all(token["special"] for token in settings.get("added_tokens", ()))
     )
     if not plain:
@@ -78,7 +78,8 @@ def equivalent_ranks(definition: str) -> dict[bytes, int] | None:
     vocabulary, byte_of = model["vocab"], _byte_alphabet()
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids, tokenize = [vocabulary[token] for token in merged], Tokenizer.from_str(definition).model.tokenize
-    if byte_of.keys() - vocabulary.keys() or ids != sorted(set(ids)) or any(len(tokenize(token)) > 1 for token in merged):
+    in_order = ids == sorted(set(ids))
+    if byte_of.keys() - vocabulary.keys() or not in_order or any(len(tokenize(token)) > 1 for token in merged):
         return None
     return {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}
 

@@ -59,7 +59,8 @@ def write_warc(
     payloads = pages.select(page.alias("page"), whole_text("html").cast("binary").alias("payload"))
     digested = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
     grouped = with_group_totals(digested, ["content"], {"original": F.max("page")}, F.col("page"))
-    rows = grouped.withColumn("copy", F.row_number().over(Window.partitionBy("content", "salt", "page").orderBy("page")))
+    repeats = Window.partitionBy("content", "salt", "page").orderBy("page")
+    rows = grouped.withColumn("copy", F.row_number().over(repeats))
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(row, date, min_revisit_bytes) for batch in batches for row in batch.to_pylist())

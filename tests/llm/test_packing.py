@@ -30,7 +30,7 @@ def assert_pieces_hold(pieces, texts):
     encode = library_encoder()
     ids, placed, filled = {n: encode(text) for n, text in texts.items()}, defaultdict(int), defaultdict(int)
     pieces = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
-    for doc_id, start, length, checksum, doc_tokens, sequence_id, offset in pieces:
+    for doc_id, start, length, checksum, doc_tokens, sequence_id, offset, *_ in pieces:
         assert (start, offset, doc_tokens) == (placed[doc_id], filled[sequence_id], len(ids[doc_id]))
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
         placed[doc_id] += length
