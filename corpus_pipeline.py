@@ -5,6 +5,7 @@ return the columns of ``docs``, with ``n_chars`` following any change of the tex
 and empty tables are treated as each stage's operator says.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from cornerlot.llm.pii import redact_pii
 from cornerlot.llm.queries import fit_quality_classifier, packed_pieces
 from cornerlot.llm.simhash import drop_near_duplicates
 from cornerlot.llm.tables import load
+from cornerlot.session import start_session
 from cornerlot.sources.tables import write_parquet
 from cornerlot.storage import new_folder
 
@@ -43,7 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, and return one row per piece."""
+    """Pack the documents into sequences of 2048 tokens, and return one row per piece with its token ids."""
     return packed_pieces(docs)
 
 
@@ -56,14 +58,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table. Each is written to the shared folder and read back by the next."""
-    docs, folder = load(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table, and return the result of the last.
+
+    Each stage is written to ``<output>/<stage>``, by default in the shared folder, and read back by the next.
+    """
+    docs, folder = load(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the table of each stage")
+    options = parser.parse_args()
+    run(start_session(), options.data_dir, options.output)
+
+
 def _on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], rewrites: bool) -> DataFrame:
     """Apply ``operator`` with all other columns packed away, so that its outputs cannot replace any of them."""
     others = F.struct(*[quoted(name) for name in docs.columns if name != "text"])
@@ -72,3 +86,7 @@ def _on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], rewri
     if rewrites and "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return result.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
+
+
+if __name__ == "__main__":
+    main()
