@@ -3,12 +3,17 @@
 from cornerlot.queries.matrix_sql import NUMBERS, SITES, long_form, sigma
 
 _SURROUNDINGS = NUMBERS[2:]
-_ALL_VALUES = long_form((*NUMBERS, "target_rating", "target_is_successful"))
+_CORRELATED = (*NUMBERS, "target_rating", "target_is_successful")
+_ALL_VALUES = long_form(_CORRELATED)
 
 CORRELATIONS = f"""
-SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS site_count,
-       nullif(corr(a.value, b.value), 'nan') AS correlation
-FROM {_ALL_VALUES} a JOIN {_ALL_VALUES} b ON a.site_id = b.site_id AND a.feature < b.feature GROUP BY ALL
+WITH features AS (SELECT unnest({list(_CORRELATED)}) AS feature),
+paired AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, a.value AS one, b.value AS other
+    FROM {_ALL_VALUES} a JOIN {_ALL_VALUES} b ON a.site_id = b.site_id
+    UNION ALL SELECT a.feature, b.feature, NULL, NULL FROM features a, features b)
+SELECT feature_a, feature_b, count(one + other) AS site_count, nullif(corr(one, other), 'nan') AS correlation
+FROM paired WHERE feature_a < feature_b GROUP BY ALL
 """
 
 OUTCOMES_BY_DECILE = f"""

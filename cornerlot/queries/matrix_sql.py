@@ -75,9 +75,9 @@ SITE_VECTOR_ENTRIES = _entries(
 )
 
 STANDARD_PARAMS = f"""
-SELECT feature, count(value) AS present_count, count(*) - count(value) AS missing_count, avg(value) AS mu,
+SELECT feature, count(value) AS present_count, count(site_id) - count(value) AS missing_count, avg(value) AS mu,
        {sigma('value')} AS sigma
-FROM {long_form(NUMBERS)} GROUP BY feature
+FROM (SELECT unnest({list(NUMBERS)}) AS feature) LEFT JOIN {long_form(NUMBERS)} USING (feature) GROUP BY feature
 """
 
 VOCABULARIES = f"""

@@ -3,7 +3,7 @@
 from cornerlot.queries.candidates_sql import CANDIDATE_FEATURES
 from cornerlot.queries.crawl_sql import ALL_LISTINGS, ANSWERS, LATEST_ANSWERS, STORE_LISTINGS
 from cornerlot.queries.files_sql import STORE_FILE_RECORDS, STORE_FILE_VERDICTS
-from cornerlot.queries.matrix_sql import NUMBERS, long_form, sigma
+from cornerlot.queries.matrix_sql import NUMBERS, STANDARD_PARAMS, long_form, sigma
 
 LISTED_STORES = f"SELECT * EXCLUDE (neighbourhood_name) FROM ({STORE_LISTINGS})"
 
@@ -37,5 +37,6 @@ LOCATED_CANDIDATE_FEATURES = f"SELECT * FROM ({CANDIDATE_FEATURES}) WHERE compet
 
 SCALER_PARAMS = f"""
 SELECT city, feature, count(value) AS present_count, avg(value) AS mu, {sigma('value')} AS sigma
-FROM {long_form(NUMBERS)} GROUP BY feature, ROLLUP (city)
+FROM {long_form(NUMBERS)} GROUP BY feature, city
+UNION ALL SELECT NULL, feature, present_count, mu, sigma FROM ({STANDARD_PARAMS})
 """
