@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerlot.operators.ordering import running_weight
+# Distinct probabilities are ranked within this many bands, and the bands among each other, so no task orders them all.
+_BANDS = 100_000
 
 
 def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -22,14 +23,20 @@ def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("sum(-ln(greatest(if(actual = 1, probability, 1 - probability), 1e-15))) AS loss"),
         *[F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()],
     )
-    ordered_pairs = "sum(successes * (weight_before + failures / 2))"
-    return (
-        running_weight(ties, by, "probability", "failures")
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(successes + failures) AS sites"),
-            F.expr(f"try_divide({ordered_pairs}, double(sum(successes)) * sum(failures)) AS roc_area"),
-            F.expr("sum(loss) / sum(successes + failures) AS log_loss"),
-            *[F.expr(f"sum({name}) AS {name}") for name in counts],
-        )
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("successes", "failures", "loss", *counts)]
+
+    def merged(rows: DataFrame, keys: Sequence[str], order: str, pairs_inside: str) -> DataFrame:
+        """Totals per ``keys``, with the ``pairs`` in which a success outranks a failure; a tie is half a pair."""
+        below = f"sum(failures) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) - failures AS below"
+        pairs = F.expr(f"sum(double(successes) * below + {pairs_inside}) AS pairs")
+        return rows.selectExpr("*", below).groupBy(*keys).agg(pairs, *totals)
+
+    banded = ties.selectExpr("*", f"floor(probability * {_BANDS}) AS band")
+    bands = merged(banded, [*by, "band"], "probability", "double(successes) * failures / 2")
+    return merged(bands, by, "band", "pairs").selectExpr(
+        *by,
+        "successes + failures AS sites",
+        "try_divide(pairs, double(successes) * failures) AS roc_area",
+        "loss / (successes + failures) AS log_loss",
+        *counts,
     )

@@ -14,7 +14,7 @@ from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
-from cornerlot.operators.spots import Spots
+from cornerlot.operators.spots import COORDINATES, Spots
 from cornerlot.session import concurrently
 from cornerlot.storage import checkpoint
 
@@ -93,10 +93,10 @@ def competitor_strength(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M
 def nearest_competitors(stores: DataFrame, k: int = 5) -> DataFrame:
     """Each store's ``k`` closest other stores, ranked by distance and then by id."""
     stores = store_points(stores)
-    spots = Spots(stores)
+    spots, search = concurrently(stores.sparkSession, lambda: Spots(stores), lambda: _store_search(stores, k + 1))
     others = f"slice(filter(closest, other -> other.id != store_id), 1, {k})"
     return (
-        spots.attach(stores, _closest_stores(stores, spots, k + 1))
+        spots.attach(stores, _closest_stores(search, spots))
         .selectExpr("store_id", f"posexplode({others}) AS (place, other)")
         .selectExpr("store_id", "place + 1 AS rank_no", "other.id AS competitor_id", "other.distance AS distance_m")
     )
@@ -117,7 +117,7 @@ def nearest_same_brand(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M)
     spots = Spots(outlets, by=["chain_id"])
     features = concurrently(
         stores.sparkSession,
-        lambda: _closest_stores(outlets, spots, 2, same="chain_id"),
+        lambda: _closest_stores(_store_search(outlets, 2, same="chain_id"), spots),
         lambda: StoreCounter(spots, {"sisters_500m": radius_m}).competitors(),
     )
     sister = "filter(closest, other -> other.id != store_id)[0]"
@@ -159,12 +159,14 @@ def lowered_counts(remaining: DataFrame, closed: DataFrame, radius_m: float = CO
     return affected.withColumn(COMPETITOR_COUNT, F.expr(f"{COMPETITOR_COUNT} - _closed")).drop("_closed")
 
 
-def _closest_stores(stores: DataFrame, spots: Spots, k: int, same: str | None = None) -> DataFrame:
-    """Per spot, the array ``closest`` of the ``k`` closest stores, those on the spot included.
+def _store_search(stores: DataFrame, k: int, same: str | None = None) -> NearestSearch:
+    """Ties go to the lower id, so only the ``k`` lowest ids of a spot can be anyone's answer."""
+    keys = [*COORDINATES, *filter(None, [same])]
+    eligible = checkpoint(keep_first(stores.select("store_id", *keys), keys, ["store_id"], k))
+    return NearestSearch(eligible.map(GLOBE.place), GLOBE, k, tie_break="store_id", same=same)
 
-    Ties go to the lower id, so only the ``k`` lowest ids of a spot can be anyone's answer.
-    """
-    eligible = checkpoint(keep_first(stores.select("store_id", *spots.keys), spots.keys, ["store_id"], k))
-    search = NearestSearch(eligible.map(GLOBE.place), GLOBE, k, tie_break="store_id", same=same)
+
+def _closest_stores(search: NearestSearch, spots: Spots) -> DataFrame:
+    """Per spot, the array ``closest`` of the stores that ``search`` finds, those on the spot included."""
     closest = "sort_array(collect_list(struct(rank_no, near_store_id AS id, distance))) AS closest"
     return search.search(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(F.expr(closest))

@@ -1,5 +1,6 @@
 """Groups of points that are linked by chains of short distances, of any length."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cornerlot.operators.partitioning import lookup_join, task_count
+from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
+from cornerlot.settings import TASK_ROWS
 from cornerlot.storage import Checkpoint, checkpoint
 
 _AXIS_BITS = 21
@@ -48,7 +50,7 @@ def connected_components(links: DataFrame) -> Checkpoint:
     fewer links are merged the same way, so the number of passes does not follow the length of a chain.
     """
     stored = checkpoint(links)
-    tasks = task_count(links, stored.rows)
+    tasks = max(1, math.ceil(stored.rows / TASK_ROWS.of(links)))
     ranges = stored.frame.repartitionByRange(tasks, "block", "node", "other") if tasks > 1 else stored.frame.coalesce(1)
     merged = ranges.mapInArrow(_merge_links, "node BIGINT, root BIGINT, block BIGINT")
     if tasks == 1:

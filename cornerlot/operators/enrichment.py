@@ -34,10 +34,10 @@ def competition_features(stores: DataFrame, stops: DataFrame) -> DataFrame:
     require_columns(stores, COORDINATES, "store")
     spark = stores.sparkSession
     stores = nan_to_null(drop_missing_coordinates(stores.drop(*COMPETITION_FEATURES)))
-    spots, finder = concurrently(spark, lambda: Spots(stores), lambda: StopFinder(stops))
+    counter, finder = concurrently(spark, lambda: StoreCounter(Spots(stores)), lambda: StopFinder(stops))
+    spots = counter.spots
     _require_located(spots, finder)
-    features = concurrently(spark, lambda: StoreCounter(spots).competitors(), lambda: finder.distances(spots))
-    return spots.attach(stores, *features)
+    return spots.attach(stores, *concurrently(spark, counter.competitors, lambda: finder.distances(spots)))
 
 
 def competition_at_listing(stores: DataFrame, stops: DataFrame) -> DataFrame:
@@ -96,9 +96,12 @@ class Market:
         """The market's own located stores with the five features."""
         return self._describe(self._stores, self._counter.spots, own_stores=1)
 
-    def describe_sites(self, sites: DataFrame) -> DataFrame:
-        """Proposed sites with the five features, all NULL without coordinates. Sites do not affect each other."""
-        described = self._describe(sites, Spots(sites), own_stores=0)
+    def describe_sites(self, sites: DataFrame, spots: Spots | None = None) -> DataFrame:
+        """Proposed sites with the five features, all NULL without coordinates. Sites do not affect each other.
+
+        A caller that already has the ``spots`` of the sites can pass them.
+        """
+        described = self._describe(sites, spots or Spots(sites), own_stores=0)
         count = f"if({is_located()}, coalesce({COMPETITOR_COUNT}, 0), NULL)"
         return described.withColumn(COMPETITOR_COUNT, F.expr(count))
 

@@ -13,6 +13,9 @@ from cornerlot.storage import Checkpoint, checkpoint
 
 COORDINATES = ("latitude", "longitude")
 
+# With fewer rows per spot, shuffling the rows is quicker than collecting and broadcasting their features.
+_ROWS_PER_BROADCAST_SPOT = 2
+
 
 class Spots:
     """One checkpointed row per located coordinate pair of ``rows`` and value of the columns ``by``.
@@ -27,10 +30,12 @@ class Spots:
         stored = checkpoint(
             rows.groupBy(*self.keys).agg(*aggregates),
             located=f"count_if({is_located()})",
+            total="coalesce(sum(weight), 0)",
             heaviest="coalesce(max(weight), 0)",
         )
         self.frame = stored.frame.where(is_located())
         self.count = stored.measured["located"]
+        self._lookup_rows = self.count if _ROWS_PER_BROADCAST_SPOT * self.count <= stored.measured["total"] else None
         is_skewed = stored.measured["heaviest"] > HOT_KEY_ROWS.of(rows)
         self._salts = hot_keys(stored.frame, self.keys, "weight") if is_skewed else NO_SALTS
 
@@ -43,5 +48,5 @@ class Spots:
         names = list(rows.columns)
         for table in features:
             names += [name for name in table.columns if name not in self.keys]
-            rows = lookup_join(rows, table, self.keys, lookup_rows=self.count, salts=self._salts)
+            rows = lookup_join(rows, table, self.keys, lookup_rows=self._lookup_rows, salts=self._salts)
         return rows.selectExpr(*map(quoted, names))

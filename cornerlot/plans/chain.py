@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,8 +49,8 @@ class SiteChain:
         """Distinct stop coordinates."""
 
         def build(output: str) -> DataFrame:
-            stops = transit_stops(self._spark, self._inputs["feeds"], f"{output}/rejected")
-            return write_parquet(stops, f"{output}/table")
+            write = partial(write_parquet, location=f"{output}/table")
+            return transit_stops(self._spark, self._inputs["feeds"], f"{output}/rejected", write).frame
 
         return self._stage("stops", build)
 

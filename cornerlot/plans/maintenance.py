@@ -82,9 +82,9 @@ def seed_competition(table: KeyedTable, stores: DataFrame, stops: DataFrame) ->
     """Fill a store table with the position and competition features of the located stores."""
     spark = stores.sparkSession
     stores = store_points(stores)
-    spots, finder = concurrently(spark, lambda: Spots(stores), lambda: StopFinder(stops))
-    features = concurrently(spark, lambda: StoreCounter(spots).competitors(), lambda: finder.distances(spots))
-    table.upsert(spots.attach(stores, *features))
+    counter, finder = concurrently(spark, lambda: StoreCounter(Spots(stores)), lambda: StopFinder(stops))
+    features = concurrently(spark, counter.competitors, lambda: finder.distances(counter.spots))
+    table.upsert(counter.spots.attach(stores, *features))
 
 
 def refresh_competition(table: KeyedTable, new_stores: DataFrame, new_stops: DataFrame, all_stops: DataFrame) -> int:

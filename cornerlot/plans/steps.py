@@ -5,7 +5,7 @@ With ``in_order``, the files in name order hold the stores in input order, which
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,29 +32,40 @@ def export(frame: DataFrame, output: str, position: str | None = None) -> Checkp
     return stored.map(lambda rows: rows.drop(position)) if position else stored
 
 
-def transit_stops(spark: SparkSession, sources: Sequence[str], rejected_output: str) -> DataFrame:
-    """The distinct stop coordinates of all usable GTFS sources. The others are reported, with reasons, as CSV.
+def transit_stops(
+    spark: SparkSession, sources: Sequence[str], rejected_output: str, write: Callable[[DataFrame], object]
+) -> Checkpoint:
+    """Hand the distinct stop coordinates of all usable GTFS sources to ``write``, and report the others as CSV.
 
     Raises:
-        InputError: if no source gives a stop.
+        InputError: if no source gives a stop. Nothing but the report is then written.
     """
     records = checkpoint(gtfs.stop_records(gtfs.read_feeds(spark, sources))).frame
-    rejected = gtfs.feed_verdicts(records).where("verdict != 'ok'").select("feed_id", "source_name", "verdict")
-    stops, rejections = concurrently(
-        spark, lambda: checkpoint(distinct_coordinates(records)), lambda: write_csv(rejected, rejected_output)
-    )
+    rejected = gtfs.rejected_feeds(records)
+
+    def write_stops() -> Checkpoint:
+        stops = checkpoint(distinct_coordinates(records))
+        if stops.rows:
+            write(stops.frame)
+        return stops
+
+    stops, rejections = concurrently(spark, write_stops, lambda: write_csv(rejected, rejected_output))
     if rejections:
         logger.warning("rejected %d transit sources; see %s", rejections, rejected_output)
     if not stops.rows:
         examples = "".join(f"; {row.source_name}: {row.verdict}" for row in rejected.take(5))
         raise InputError(f"no transit source gives a stop with coordinates{examples}")
-    return stops.frame
+    return stops
 
 
 def listed_stores(spark: SparkSession, pages: str, responses: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """One labelled store per spot of the stored search pages, with the geocoder's neighbourhood."""
-    parsed = parse_pages(read_declared(spark, pages, "listing_pages"))
-    return store_listings(parsed, parse_answers(read_declared(spark, responses, "geocoder_responses")), max_pages)
+    parsed = concurrently(
+        spark,
+        lambda: parse_pages(read_declared(spark, pages, "listing_pages")),
+        lambda: parse_answers(read_declared(spark, responses, "geocoder_responses")),
+    )
+    return store_listings(*parsed, max_pages)
 
 
 def build_transit_stops(spark: SparkSession, sources: Sequence[str], output: str) -> Checkpoint:
@@ -62,7 +73,7 @@ def build_transit_stops(spark: SparkSession, sources: Sequence[str], output: str
 
     Rejected sources are listed beside the output, in ``<output>-rejected``.
     """
-    return export(transit_stops(spark, sources, f"{output.rstrip('/')}-rejected"), output)
+    return transit_stops(spark, sources, f"{output.rstrip('/')}-rejected", lambda stops: write_csv(stops, output))
 
 
 def build_store_listings(

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cornerlot.models.success import score_candidates
 from cornerlot.operators import selection
 from cornerlot.operators.polygons import residents_in_circle
-from cornerlot.operators.spots import COORDINATES
+from cornerlot.operators.spots import COORDINATES, Spots
 from cornerlot.queries.inputs import current_areas, standing_market
+from cornerlot.session import concurrently
 from cornerlot.sources.tables import load
 from cornerlot.storage import new_folder
 
 
 def candidate_site_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every proposed location with the same five features as the existing stores."""
-    return standing_market(spark, data_dir).describe_sites(_candidate_points(spark, data_dir)).drop(*COORDINATES)
+    sites = _candidate_points(spark, data_dir)
+    market, spots = concurrently(spark, lambda: standing_market(spark, data_dir), lambda: Spots(sites))
+    return market.describe_sites(sites, spots).drop(*COORDINATES)
 
 
 def score_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,13 @@ def feed_verdicts(records: DataFrame) -> DataFrame:
     return counted.selectExpr("feed_id", "source_name", verdict, *counts)
 
 
+def rejected_feeds(records: DataFrame) -> DataFrame:
+    """The feeds of ``stop_records`` that give no stop, each with its ``verdict``."""
+    counted = records.groupBy("feed_id", "source_name", "problem").agg(F.expr(f"count_if({is_located()}) AS located"))
+    verdict = "coalesce(problem, 'no_located_rows') AS verdict"
+    return counted.where("located = 0").selectExpr("feed_id", "source_name", verdict)
+
+
 def _stop_runs(feeds: DataFrame) -> DataFrame:
     """The runs of the stop file at each feed's root with its ``header``, or the ``problem`` that there is none."""
     if "path" in feeds.columns:

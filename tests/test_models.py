@@ -13,6 +13,7 @@ from cornerlot.models.metrics import classification_report
 from cornerlot.models.similarity import segment_sites
 from cornerlot.operators.encoding import ONE_HOT, STANDARD, Encoder
 from cornerlot.operators.enrichment import SITE_FEATURES
+from cornerlot.plans.matrix import with_known_neighbourhood
 from cornerlot.queries import (
     candidates,
     catchments_sql,
@@ -129,13 +130,15 @@ def test_contributions_add_up_to_the_predicted_chance(spark, town):
     for row in learning.explain_site_scores(spark, town).orderBy("rank_no").collect():
         parts[row.site_id].append(row)
     assert len(parts) == load(spark, town, "site_profiles").count()
-    for site_id, probability, *_ in rows_of(learning.predict_success(spark, town)):
+    earlier, newer = map(with_known_neighbourhood, earlier_and_newer_sites(spark, town))
+    scored = success.with_probability(newer, success.fit_baseline(earlier, Encoder.fit(earlier)))
+    for site_id, probability in rows_of(scored.select("site_id", "probability")):
         contributions = np.array([row.contribution for row in parts[site_id]])
         log_odds = parts[site_id][0].base_log_odds + contributions.sum()
-        assert {row.feature for row in parts[site_id]} == {*SITE_FEATURES, "city"}
+        assert {row.feature for row in parts[site_id]} == {*matrix_sql.NUMBERS, "city", "neighbourhood_name"}
         assert (np.diff(np.abs(contributions)) <= 0).all()
         assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(parts[site_id][0].probability)
-        assert parts[site_id][0].probability == pytest.approx(probability, abs=1e-3)
+        assert parts[site_id][0].probability == pytest.approx(probability, abs=1e-6)
 
 
 @both_folders
