@@ -3,6 +3,8 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +47,16 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """``text`` without any control string."""
-        return F.regexp_replace(text, self._first_characters(r"\\*+"), r"$1\\")
+        return self._replace(text, self._first_characters(r"\\*+"), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
-        return F.regexp_replace(text, self._first_characters(r"\\++") + r"\\", "$1")
+        return self._replace(text, self._first_characters(r"\\++") + r"\\", "$1")
+
+    def _replace(self, text: Column, pattern: str, replacement: str) -> Column:
+        """Most texts have no character that begins a control string, and looking for one is far cheaper."""
+        may_match = reduce(or_, [text.contains(first) for first in sorted({control[0] for control in self.controls})])
+        return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
     def _first_characters(self, backslashes: str) -> str:
         return "(" + "|".join(f"{re.escape(c[0])}(?={backslashes}{re.escape(c[1:])})" for c in self.controls) + ")"
