@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cornerlot.llm.batches import with_computed
-from cornerlot.llm.frames import attach, document_key, let, whole_text, with_group_totals
+from cornerlot.llm.frames import attach, document_key, let, with_group_totals
 from cornerlot.storage import checkpoint
 
 # The odd base and the modulus of the rolling polynomial.

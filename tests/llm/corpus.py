@@ -12,8 +12,9 @@ CLASHING_NAMES = (
 )
 
 ODD_TEXTS = (
-    None, "", " ", "\n", "\n\n\t \r\n", "a", "\x00", "two words", "it's  I'LL\n\n  we've   x ", "é" * 3, "é",
-    "日本語のテキスト。次の文！", "🙂🏳️‍🌈 a‍b", "<|endoftext|> </s>", "x\x1c\x1d y\x85 z", "12345 6.7e8 ٣٤ ½", "a\r\nb\r\nc",
+    None, "", " ", "\n", "\n\n\t \r\n", "a", "\x00", "two words", "it's  I'LL\n\n  we've\u00a0\u2003 x ",
+    "日本語のテキスト。次の文！", "🙂🏳\ufe0f\u200d🌈 a\u200db", "<|endoftext|> </s>", "x\x1c\x1d y\x85 z",
+    "12345 6.7e8 ٣٤ ½", "a\r\nb\r\nc", "é" * 3, "e\u0301",
 )
 
 
@@ -32,7 +33,8 @@ def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = ("ka", "lo", "mi", "ren", "tu", "sé", "vo", "pra", "ün", "the")
     return " ".join(
-        "".join(chance.choices(syllables, k=chance.randint(1, 3))) + "." * (chance.random() < 0.12) for _ in range(words)
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) + "." * (chance.random() < 0.12)
+        for _ in range(words)
     )
 
 

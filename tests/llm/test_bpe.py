@@ -48,7 +48,7 @@ def test_lookahead_does_not_grow_with_the_piece(vocabulary):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text(" \n\t'sltdE1.é  \x1c字", max_size=14), max_size=4))
+@given(st.lists(st.text(" \n\t'sltdE1.é\u00a0\u2003\x1c字", max_size=14), max_size=4))
 def test_words_are_cut_only_where_the_pattern_cuts(texts):
     def piece_lengths(text):
         return list(map(len, regex.findall(SPLIT_PATTERN, text)))

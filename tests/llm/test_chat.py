@@ -30,10 +30,13 @@ def test_adjacent_turns_of_one_role_share_a_message(spark):
         "<|im_start|>user<|im_sep|><|im_end|>"
     )
     assert [row.formatted[span.start : span.end] for span in row.loss_spans] == ["yes", "ß🙂"]
-    assert [row.formatted.encode()[span.byte_start : span.byte_end].decode() for span in row.loss_spans] == ["yes", "ß🙂"]
+    data = row.formatted.encode()
+    assert [data[span.byte_start : span.byte_end].decode() for span in row.loss_spans] == ["yes", "ß🙂"]
 
 
-@pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, ChatTemplate("{role ", "{says}", "{and}", "{end}", ("$1", "<s>"))])
+@pytest.mark.parametrize(
+    "template", [DEFAULT_TEMPLATE, ChatTemplate("{role ", "{says}", "{and}", "{end}", ("$1", "<s>"))]
+)
 def test_any_text_and_role_reads_back_and_cannot_forge_a_marker(spark, template):
     fragments = [*template.controls, "<", "\\", "|im_end|>", "/s>", "[", "{", "end}", "<\\/s>", "$1", "\n"]
     texts = ["".join(parts) for parts in product(fragments, ["", "\\", "\\\\"], fragments)] + list(ODD_TEXTS)
@@ -49,7 +52,10 @@ def test_any_text_and_role_reads_back_and_cannot_forge_a_marker(spark, template)
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 5, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"),
+        (None, 5, None, None),
+    ]
     found = read_back(format_conversations(with_clashing_columns(turns_table(spark, rows))))
     assert {row.conv_id: [turn.text for turn in row.turns] for row in found} == {1: ["a", "a", "b", "last"], None: [""]}
     assert format_conversations(turns_table(spark, [])).collect() == []

@@ -24,7 +24,9 @@ def test_matches_sql(spark, data_dir):
 
 
 def test_odd_rows_hot_copies_and_texts_that_share_blocks(spark):
-    similar = ["abcd" * 4, "abcd" * 3, "abcd" * 3 + "abc", "abcd" * 3 + "abcD", "abcdefgh", "efghabcd", "abcd", "abcd\x00"]
+    similar = [
+        "abcd" * 4, "abcd" * 3, "abcd" * 3 + "abc", "abcd" * 3 + "abcD", "abcdefgh", "efghabcd", "abcd", "abcd\x00",
+    ]
     rows = list(enumerate([*ODD_TEXTS, *similar] * 2 + ["one very common text"] * 500, -3))
     rows += [(None, "abcd"), (None, "no id"), (7, "same id"), (7, "same id"), (7, "other text")]
     marked = mark_exact_duplicates(with_clashing_columns(documents(spark, rows)), block_bytes=4)

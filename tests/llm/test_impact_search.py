@@ -44,7 +44,10 @@ def test_the_proof_spares_most_vectors_from_rescoring(spark):
 
 
 def test_few_rows_no_rows_and_non_finite_components(spark, tmp_path):
-    rows = [(0, [0.5, -0.001]), (1, [0.0, 0.0]), (50, [float("nan"), 1.0]), (2, [float("inf"), 1.0]), (100, None), (3, [1e30, 1.0])]
+    rows = [
+        (0, [0.5, -0.001]), (1, [0.0, 0.0]), (50, [float("nan"), 1.0]), (2, [float("inf"), 1.0]), (100, None),
+        (3, [1e30, 1.0]),
+    ]
     spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 0)])
     nothing, zeros = vector_table(spark, []), vector_table(spark, [(1, [0])])

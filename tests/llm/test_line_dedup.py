@@ -56,8 +56,13 @@ def test_matches_brute_force_with_one_shuffle_of_the_texts(spark, data_dir):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_odd_rows_and_a_hot_passage(spark, keep_first):
     long = "\n".join(f"line {n % 9000}" for n in range(30_000))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "same\n" * 9, "\n\nx\n\n\ny\n\n", "\nx\n\n\ny", long, *map(around_passage, range(60))]
-    rows = [*enumerate(texts), (None, "no\nid"), (900, "no\nid"), (901, "listed\ntwice"), (901, "listed\ntwice"), (901, "p\nq")]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "same\n" * 9, "\n\nx\n\n\ny\n\n", "\nx\n\n\ny", long, *map(around_passage, range(60)),
+    ]
+    rows = [
+        *enumerate(texts), (None, "no\nid"), (900, "no\nid"), (901, "listed\ntwice"), (901, "listed\ntwice"),
+        (901, "p\nq"),
+    ]
     result = remove_repeated_chunks(with_clashing_columns(documents(spark, rows)), keep_first=keep_first)
     columns = "doc_id", "text", "removed_chunks", "removed_lines", "removed_bytes"
     assert_same_rows(result.where("cuts = 'own' AND key = 'own'").select(*columns), brute_force(rows, keep_first))

@@ -46,7 +46,8 @@ def test_cuts_cost_as_little_as_those_of_a_quadratic_search(seed):
     penalty = {position: chance.choice([0, 2, 9, 40]) for position in positions}
     best = {0: 0}
     for end in positions[1:]:
-        best[end] = penalty[end] + min(cost + length - (end - start) for start, cost in best.items() if end - start <= length)
+        costs = [cost + length - (end - start) for start, cost in best.items() if end - start <= length]
+        best[end] = penalty[end] + min(costs)
     cuts = choose_cuts(positions, list(penalty.values()), length)
     assert (cuts[0], cuts[-1]) == (0, positions[-1]) and max(np.diff(cuts)) <= length
     assert sum(length - (end - start) + penalty[end] for start, end in pairwise(cuts)) == best[positions[-1]]
@@ -61,7 +62,8 @@ def test_query_places_every_token_once(spark, data_dir):
 def test_sequences_hold_the_ids_of_odd_rows_in_order(spark, name):
     rows = [(None, "no id"), (-(2**63), "least"), *enumerate([*ODD_TEXTS, "z" * 3000, prose(1, 4000)])]
     rows += [*[(50, prose(2, 30))] * 40, (50, "~ sorts last"), (2**63 - 1, "greatest")]
-    sequences = pack_documents(with_clashing_columns(documents(spark, rows[::-1])), tokenizer_file(name), SMALL).collect()
+    docs = with_clashing_columns(documents(spark, rows[::-1]))
+    sequences = pack_documents(docs, tokenizer_file(name), SMALL).collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     stream, encode = [], library_encoder(name)
     for _, count, data, _ in sorted(sequences):

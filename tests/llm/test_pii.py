@@ -36,13 +36,18 @@ RULES = {
 
 
 def brute_force(text):
-    found = [(kind, *m.span()) for kind, (pattern, check) in RULES.items() for m in re.finditer(pattern, text) if check(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, check) in RULES.items()
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
 FRAGMENTS = [
     *"ab_@.+- ()\n0129é", "255", "256", "007", ".1", "4111 1111 1111 1111", "+1 555 010 9999", "a@b.c", " at ", " dot ",
-    "[at]", " (dot) ", "[.]", "one", "two ", "plus ", "com", "​", "а", "１", "🙂",
+    "[at]", " (dot) ", "[.]", "one", "two ", "plus ", "com", "\u200b", "а", "１", "🙂",
 ]
 
 
@@ -65,26 +70,29 @@ def test_plain_spans_are_the_leftmost_matches_and_all_spans_lie_in_the_text(text
         ("email", "jo @ example . com"),
         ("email", "jo@example dot museum"),
         ("email", "jо＠ехаmрlе．соm"),
-        ("email", "j​o@​exam­ple.com"),
+        ("email", "j\u200bo@\u200bexam\u00adple.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
-        ("card", "４１１１ １１１１–１１１１–１１１１"),
+        ("card", "４１１１\u00a0１１１１–１１１１–１１１１"),
         ("phone", "plus one five five five, zero one zero, nine nine nine nine"),
         ("phone", "＋1 (555) 010-𝟗𝟗𝟗𝟗"),
     ],
 )
 def test_disguised_identifiers_map_back_to_their_source_characters(kind, disguised):
-    before = "🙂 two​ (dot) саts wrote: "
+    before = "🙂 two\u200b (dot) саts wrote: "
     found = find_spans(f"{before}{disguised}; seven [at] noon", DEOBFUSCATOR)
     assert found == [(kind, len(before), len(before) + len(disguised), True)]
 
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.com", "meet at nine dot", "someone phoned at the dot of one", "one or two, three", "v 1.2.3 at home. In it"],
+    [
+        "look at example.com", "meet at nine dot", "someone phoned at the dot of one", "one or two, three",
+        "v 1.2.3 at home. In it",
+    ],
 )
 def test_ordinary_sentences_are_left_alone(text):
     assert find_spans(text, DEOBFUSCATOR) == []

@@ -27,8 +27,8 @@ def classifier(spark):
 
 def test_held_out_accuracy(spark, data_dir):
     scores = queries.quality_scores(spark, data_dir)
-    judged = scores.where("held_out").join(load(spark, data_dir, "labels"), "doc_id").groupBy("quality").avg("predicted")
-    accepted = dict(judged.collect())
+    judged = scores.where("held_out").join(load(spark, data_dir, "labels"), "doc_id")
+    accepted = dict(judged.groupBy("quality").avg("predicted").collect())
     assert accepted[1] > 0.98 and accepted[0] < 0.15
     assert scores.where("score BETWEEN 0 AND 1").count() == load(spark, data_dir, "documents").count()
 

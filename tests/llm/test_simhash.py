@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -28,7 +29,8 @@ def lowest_reachable(nodes, links):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    pairs = combinations(sorted(prints), 2)
+    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
 
 
 @pytest.mark.parametrize("size", [1, 3, 5])
@@ -40,7 +42,8 @@ def test_fingerprints_follow_their_definition(size):
 def test_query_matches_brute_force(spark, data_dir):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in load(spark, data_dir, "documents").collect()}
     lowest = lowest_reachable(prints, close_pairs(prints, 2))
-    assert_same_rows(queries.near_duplicate_groups(spark, data_dir), [(n, f"{prints[n]:016x}", lowest[n]) for n in prints])
+    expected = [(n, f"{prints[n]:016x}", lowest[n]) for n in prints]
+    assert_same_rows(queries.near_duplicate_groups(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(("distance", "bucket_rows"), [(0, 1), (1, 1), (2, 1), (2, 4), (2, 1000), (3, 3)])
@@ -51,7 +54,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, bucket_rows
         for bit in chance.sample(range(64) if chance.random() < 0.5 else range(56, 64), chance.randint(1, 4)):
             value ^= 1 << bit
         prints.add((value + 2**63) % 2**64 - 2**63)
-    links = rows_of(close_links(spark.createDataFrame([(p,) for p in prints], "fingerprint BIGINT"), distance, bucket_rows))
+    table = spark.createDataFrame(list(zip(prints)), "fingerprint BIGINT")
+    links = rows_of(close_links(table, distance, bucket_rows))
     pairs = close_pairs({value: value for value in prints}, distance)
     assert {link[::-1] for link in links} <= set(pairs)
     assert lowest_reachable(prints, links) == lowest_reachable(prints, pairs)
@@ -64,8 +68,10 @@ def test_a_crowded_bucket_is_not_paired_up(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_rows(spark, any_limits):
     long = prose(3, 5000)
-    rows = [(n, f"{long} {n % 30}") for n in range(100, 400)] + [(None, long.upper().replace("É", "é").replace("Ü", "ü"))]
-    rows += [(1, None), (2, ""), (3, " \n"), (4, prose(4, 50)), (4, prose(4, 50)), (4, prose(5, 50)), (None, prose(6, 50))]
+    rows = [(n, f"{long} {n % 30}") for n in range(100, 400)] + [(None, long.encode().upper().decode())]
+    rows += [
+        (1, None), (2, ""), (3, " \n"), (4, prose(4, 50)), (4, prose(4, 50)), (4, prose(5, 50)), (None, prose(6, 50)),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     staying = drop_near_duplicates(docs)
     assert staying.columns == docs.columns

@@ -14,7 +14,10 @@ from cornerlot.llm.warc_format import WarcError
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-05-01T00:00:00Z", "WARC-Target-URI": "a:b"}
+FIELDS = {
+    "WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-05-01T00:00:00Z",
+    "WARC-Target-URI": "a:b",
+}
 RECORDS = [warc_format.serialise(FIELDS, prose(seed, 200).encode()) for seed in range(40)]
 
 
@@ -32,14 +35,15 @@ def test_matches_sql(spark, data_dir):
 
 def test_revisits_odd_pages_and_a_hot_payload(spark, tmp_path):
     large, small, long = "é" * 500, "é" * 499 + "e", "\r\n\r\nWARC/1.1\r\n" + prose(1, 300_000)
-    rows = [(n, f"http://example.org/{n} ü\r\nWARC-Type: x", text) for n, text in enumerate([*ODD_TEXTS, small, small, long])]
+    texts = [*ODD_TEXTS, small, small, long]
+    rows = [(n, f"http://example.org/{n} ü\r\nWARC-Type: x", text) for n, text in enumerate(texts)]
     rows += [(n, None, large) for n in (None, *range(100, 400), 399)]
     write_warc(with_clashing_columns(page_table(spark, rows)), f"{tmp_path}/out", archive_bytes=20_000)
     records = read_warc(spark, f"{tmp_path}/out")
 
     def described(page_id, html, revisit):
         data = (html or "").encode()
-        return page_id, len(data), sha1(data).hexdigest(), "revisit" if revisit else "response", 399 if revisit else None
+        return page_id, len(data), sha1(data).hexdigest(), *(("revisit", 399) if revisit else ("response", None))
 
     expected = [described(n, html, html == large) for n, _, html in rows[:-1]] + [described(399, large, False)]
     assert_same_rows(resolve_revisits(records).drop("record_id"), expected)
@@ -53,7 +57,8 @@ def test_files_are_standard_zstandard_with_a_leading_dictionary(spark, tmp_path)
     (file,) = (tmp_path / "out").glob("*.warc.zst")
     data = file.read_bytes()
     assert data[:4] == bytes.fromhex("5d2a4d18")
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8 : 8 + int.from_bytes(data[4:8], "little")]))
+    dictionary = zstandard.ZstdCompressionDict(data[8 : 8 + int.from_bytes(data[4:8], "little")])
+    decompressor = zstandard.ZstdDecompressor(dictionary)
     whole = decompressor.stream_reader(io.BytesIO(data), read_across_frames=True).read()
     assert whole.count(b"WARC-Date: 2024-05-01T00:00:00Z\r\n") == 60
     for row in read_warc(spark, f"{tmp_path}/out").collect():
