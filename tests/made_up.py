@@ -107,7 +107,8 @@ def write_town(folder: str) -> None:
         "census_files": list(enumerate(CENSUS_FILES)),
         "transit_feeds": [(n, *feed[:-1]) for n, feed in enumerate(FEEDS)],
     }
-    tables["store_closures"], tables["stop_removals"] = (_notices(random, tables[of]) for of in ("stores", "transit_stops"))
+    tables["store_closures"] = _notices(random, tables["stores"])
+    tables["stop_removals"] = _notices(random, tables["transit_stops"])
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), table_path(folder, name))
 

@@ -58,7 +58,8 @@ def test_a_faulty_plan_is_refused(spark, plan, message):
 
 @pytest.mark.parametrize("kinds", [2, 30])
 def test_narrow_and_wide_plans_give_the_same_vector_column(spark, kinds):
-    table = spark.range(30).selectExpr("id", f"nullif(id % {kinds}, 1) AS kind", "nullif(id % 3, 2) AS size", "7 AS flat")
+    columns = f"nullif(id % {kinds}, 1) AS kind", "nullif(id % 3, 2) AS size", "7 AS flat"
+    table = spark.range(30).selectExpr("id", *columns)
     encoder = Encoder.fit(table, {"size": STANDARD, "kind": ONE_HOT, "flat": STANDARD, "id": CURVE})
     narrow = encoder.with_vector(encoder.encode(table))
     with limits_tightened(spark):

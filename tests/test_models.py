@@ -199,7 +199,8 @@ def test_a_partial_preconditioner_changes_no_solution_and_too_few_steps_raise(sp
 
 
 def test_the_roc_area_tells_very_close_probabilities_apart(spark):
-    scored = spark.range(100).selectExpr("1 AS run", "0.5 + id div 4 * 1e-9 AS probability", "bigint(id >= 50) AS actual")
+    columns = "1 AS run", "0.5 + id div 4 * 1e-9 AS probability", "bigint(id >= 50) AS actual"
+    scored = spark.range(100).selectExpr(*columns)
     assert classification_report(scored, ["run"]).first().roc_area == pytest.approx(1 - 2 / 2500, abs=1e-12)
 
 

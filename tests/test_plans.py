@@ -88,12 +88,14 @@ def test_hundreds_of_hot_keys_are_all_split(spark, tight_limits):
     rows = spark.range(30_000).selectExpr("id", "id % 300 AS key")
     assert hot_keys(rows, ["key"]).table.where("_pieces > 1").count() == 300
     joined = lookup_join(rows, spark.range(300).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
-    assert joined.groupBy("key").agg(F.expr("count(DISTINCT task) > 1 AND count(*) = 100 AS ok")).where("ok").count() == 300
+    keys = joined.groupBy("key").agg(F.expr("count(DISTINCT task) > 1 AND count(*) = 100 AS is_split"))
+    assert keys.where("is_split").count() == 300
 
 
 def test_a_cell_that_is_hot_in_areas_is_spread_over_tasks(spark, tight_limits):
     areas = spark.range(2000).select(F.col("id").alias("area_id"), F.lit(SQUARE).alias("geojson"))
-    links = areas_within_radius(frame(spark, "store_id BIGINT, latitude DOUBLE, longitude DOUBLE", [(1, 49, -123)]), areas)
+    store = frame(spark, "store_id BIGINT, latitude DOUBLE, longitude DOUBLE", [(1, 49, -123)])
+    links = areas_within_radius(store, areas)
     sizes = [size for _, size in links.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and max(sizes) < 1000
 

@@ -69,7 +69,8 @@ def test_a_large_csv_file_is_shared_by_tasks_unless_fields_hold_line_breaks(spar
 
 
 def test_exports_read_back_with_their_types_and_other_files_by_the_options(spark, tmp_path):
-    table = frame(spark, "name STRING, code STRING, rank INT, open BOOLEAN", [("NA", "12", 3, True), ("None", "7", None, None)])
+    rows = [("NA", "12", 3, True), ("None", "7", None, None)]
+    table = frame(spark, "name STRING, code STRING, rank INT, open BOOLEAN", rows)
     write_csv(table, f"{tmp_path}/export")
     assert read_table(spark, f"{tmp_path}/export").dtypes == table.dtypes
     assert_same_rows(read_table(spark, f"{tmp_path}/export"), table.collect())

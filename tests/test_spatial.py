@@ -1,6 +1,7 @@
 """Spatial operators against worked cases and brute force."""
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -231,7 +232,8 @@ def test_overlapping_polygons_meet_points_in_about_linear_numbers(spark):
     def joined_rows(count):
         random = np.random.default_rng(count)
         corners, spots = random.uniform(0, 0.004, (count, 2)), random.uniform(0, 0.024, (count, 2))
-        shapes = [polygon((corner + [[-123, 49], [-122.98, 49], [-123, 49.02], [-123, 49]]).tolist()) for corner in corners]
+        triangle = [[-123, 49], [-122.98, 49], [-123, 49.02], [-123, 49]]
+        shapes = [polygon((corner + triangle).tolist()) for corner in corners]
         areas = frame(spark, "area_id BIGINT, geojson STRING", enumerate(shapes))
         stores = frame(spark, POINTS, [(n, 49 + y, x - 123) for n, (x, y) in enumerate(spots.tolist())])
         if count < 1000:
@@ -258,13 +260,13 @@ def test_a_long_ring_is_not_exploded_for_each_site(spark):
 
 
 def test_a_longer_road_of_candidates_costs_few_more_passes(spark, monkeypatch):
-    sweep, passes = selection._sweep_blocks, Counter()
+    sweep, passes = selection._sweep_blocks, {}
     nobody = frame(spark, "area_id BIGINT, geojson STRING, population_2021 DOUBLE", [(1, None, 0)])
     for count in (300, 1200):
-        monkeypatch.setattr(selection, "_sweep_blocks", lambda *given, **named: passes.update([count]) or sweep(*given, **named))
+        monkeypatch.setattr(selection, "_sweep_blocks", passes.setdefault(count, Mock(wraps=sweep)))
         road = spark.range(count).selectExpr("id AS candidate_id", "49 + id * 0.003D AS latitude", "-123D AS longitude")
         assert spaced_shortlist(road, nobody).where("accepted = (candidate_id % 2 = 0)").count() == count
-    assert passes[1200] <= passes[300] + 2
+    assert passes[1200].call_count <= passes[300].call_count + 2
 
 
 def test_different_areas_on_one_busy_vertex_are_not_paired(spark):
