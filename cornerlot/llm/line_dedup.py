@@ -1,14 +1,13 @@
 """Removing runs of lines that recur anywhere in a corpus, found by content-defined chunking.
 
-A rolling hash over the hashes of a few consecutive lines decides where a chunk starts (as in
-Muthitacharoen, Chen and Mazieres, SOSP 2001). The decision depends on those lines alone, so the
-inside of a shared passage is cut alike in every document, whatever comes before it.
+A hash rolls over the hashes of a few consecutive lines. A chunk starts where that hash has a local
+minimum (Bjorner, Blass and Gurevich, JCSS 2010), which depends on the nearest lines alone, so a
+shared passage is cut alike in every document, whatever comes before it. A chunk also starts where
+the hash's frequency in the corpus changes, which parts such a passage from the lines around it.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,56 +23,66 @@ _BASE, _MODULUS = 0x9E3779B97F4A7C15, 2**64
 
 _NOT_BLANK = re.compile(rb"\S")
 
-_CHUNKS = "chunks ARRAY<STRUCT<start: INT, end: INT, next: INT, lines: INT, digest: BIGINT>>"
-_CHUNK = pa.struct([*((name, pa.int32()) for name in ("start", "end", "next", "lines")), ("digest", pa.int64())])
+_WINDOWS = "windows ARRAY<STRUCT<line: INT, start: INT, end: INT, next: INT, hash: BIGINT>>"
+_WINDOW = pa.struct([*((name, pa.int32()) for name in ("line", "start", "end", "next")), ("hash", pa.int64())])
 
 
 @dataclass(frozen=True)
 class LineChunker:
-    """A chunk starts at a line where the rolling hash of the last ``window`` lines is a multiple of ``divisor``.
+    """Groups the windows of ``window`` consecutive lines into chunks, three windows on average.
 
-    No chunk is shorter than ``min_lines``, and one that has reached ``max_lines`` ends as soon as it
-    can. Lines end at line feeds. Blank lines are not counted and travel with the line before them.
+    A chunk has at least ``window`` lines, and shares ``window - 1`` with the next. Lines end at line
+    feeds. Blank lines are not counted and travel with the line before them.
     """
 
     window: int = 2
-    divisor: int = 2
-    min_lines: int = 2
-    max_lines: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.window, self.divisor) < 1 or not 2 <= self.min_lines <= self.max_lines:
-            raise ValueError("window and divisor must be positive, and 2 <= min_lines <= max_lines")
+        if self.window < 2:
+            raise ValueError("a window must have at least two lines")
 
-    def chunks(self, text: bytes) -> list[tuple[int, int, int, int, int]]:
-        """Each chunk's ``(start, end, start of the next, lines, digest)``, with positions in bytes."""
+    def line_hash(self, line: bytes) -> int:
+        """Hashes only choose what is compared. A collision never removes anything."""
+        return xxh3_64_intdigest(line)
+
+    def windows(self, text: bytes) -> list[tuple[int, int, int, int, int]]:
+        """Each window's ``(first line, start, end, start of the next line, rolling hash)``, with positions in bytes."""
         starts, ends, hashes, position = [], [], [], 0
         for line in text.split(b"\n"):
             if _NOT_BLANK.search(line):
                 starts.append(position)
                 ends.append(position + len(line))
-                hashes.append(xxh3_64_intdigest(line))
+                hashes.append(self.line_hash(line))
             position += len(line) + 1
-        if len(hashes) < self.min_lines:
-            return []
         starts.append(len(text))
-        chunks = []
-        for first, stop in pairwise([0, *self._boundaries(hashes), len(hashes)]):
-            start, end = starts[first], ends[stop - 1]
-            chunks.append((start, end, starts[stop], stop - first, self.digest(text[start:end])))
-        return chunks
+        windows, rolling, leaving = [], 0, pow(_BASE, self.window - 1, _MODULUS)
+        for last, entering in enumerate(hashes):
+            rolling = (rolling * _BASE + entering) % _MODULUS
+            if (first := last + 1 - self.window) >= 0:
+                windows.append((first, starts[first], ends[last], starts[last + 1], rolling >> 1))
+                rolling -= hashes[first] * leaving
+        return windows
+
+    def chunks(self, windows: Column) -> Column:
+        """The chunks of some of a document's ``windows``, which are in order and have their ``frequency``."""
+
+        def continues(at: Column) -> Column:
+            before, here = F.get(windows, at - 1), F.get(windows, at)
+            return ((here["line"] == before["line"] + 1) & (here["frequency"] == before["frequency"])).eqNullSafe(True)
+
+        def is_boundary(at: Column) -> Column:
+            before, here, after = (F.get(windows, at + step)["hash"] for step in (-1, 0, 1))
+            return ~continues(at) | (continues(at + 1) & (here <= F.least(before, after)))
+
+        def chunk(first: Column, last: Column) -> Column:
+            lines = first["line"].alias("first_line"), (last["line"] + self.window).alias("stop_line")
+            return F.struct(*lines, first["start"].alias("start"), last["end"].alias("end"), last["next"].alias("next"))
 
-    def digest(self, chunk: bytes) -> int:
-        """Nominates chunks for comparison. A collision costs time and never removes anything."""
-        return xxh3_64_intdigest(chunk) >> 1
+        def between(bounds: Column) -> Column:
+            stops = F.slice(bounds, 2, F.size(bounds))
+            return F.transform(stops, lambda stop, n: chunk(windows[bounds[n]], windows[stop - 1]))
 
-    def _boundaries(self, hashes: list[int]) -> Iterator[int]:
-        rolling, first, leaving = 0, 0, pow(_BASE, self.window, _MODULUS)
-        for line in range(len(hashes) - self.min_lines + 1):
-            dropped = hashes[line - self.window] * leaving if line >= self.window else 0
-            rolling = (rolling * _BASE + hashes[line] - dropped) % _MODULUS
-            if line - first >= (self.max_lines if rolling % self.divisor else self.min_lines):
-                yield (first := line)
+        return let(F.filter(F.sequence(F.lit(0), F.size(windows)), is_boundary), between)
 
 
 DEFAULT_CHUNKER = LineChunker()
@@ -86,6 +95,7 @@ def remove_repeated_chunks(
 
     A chunk is repeated if the same bytes are a chunk elsewhere, in any document or the same one. Its
     first occurrence by ``doc_id`` (NULL first) and position stays, unless ``keep_first`` is false.
+    A line goes with any removed chunk that holds it, so the first occurrence of every line stays too.
 
     Every row is returned, also if nothing is left of it. Texts that are NULL, empty or a single line
     are unchanged. Rows equal in id and text are one document and get the same result.
@@ -96,11 +106,12 @@ def remove_repeated_chunks(
         "key", F.sort_array(F.coalesce(F.array_except("suspects", "survivors"), "suspects")).alias("cuts")
     )
     shortened = F.when(F.size("cuts") > 0, _without(F.col("bytes"), F.col("cuts")))
+    new_lines = "transform(cuts, (cut, n) -> cut.stop_line - greatest(cut.first_line, get(cuts, n - 1).stop_line))"
     cleaned = texts.join(cuts.hint("merge"), "key", "left").select(
         "key",
         F.coalesce(shortened, F.col("bytes").cast("string")).alias("text"),
         F.expr("bigint(coalesce(array_size(cuts), 0)) AS chunks"),
-        F.expr("coalesce(aggregate(cuts, 0L, (total, cut) -> total + cut.lines), 0) AS lines"),
+        F.expr(f"coalesce(aggregate({new_lines}, 0L, (total, lines) -> total + lines), 0) AS lines"),
         F.length("bytes").cast("bigint").alias("bytes_before"),
     )
     return attach(
@@ -116,15 +127,17 @@ def remove_repeated_chunks(
 
 
 def _suspects(texts: DataFrame, chunker: LineChunker) -> DataFrame:
-    """For each document that has any, the chunks whose digest occurs more than once."""
+    """For each document that has any, the chunks whose rolling hashes all occur more than once."""
 
-    def chunk(values: pa.Array) -> dict[str, pa.Array]:
-        return {"chunks": pa.array([chunker.chunks(text or b"") for text in values.to_pylist()], pa.list_(_CHUNK))}
+    def roll(values: pa.Array) -> dict[str, pa.Array]:
+        return {"windows": pa.array([chunker.windows(text or b"") for text in values.to_pylist()], pa.list_(_WINDOW))}
 
-    chunks = checkpoint(with_computed(texts, F.col("bytes"), chunk, _CHUNKS).select("key", F.inline("chunks"))).frame
-    repeated = with_group_totals(chunks, ["digest"], {"n": F.count("*")}, F.struct("key", "start"), having="n > 1")
-    gathered = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end", "next", "lines")).alias("suspects"))
-    return checkpoint(gathered).frame
+    windows = checkpoint(with_computed(texts, F.col("bytes"), roll, _WINDOWS).select("key", F.inline("windows"))).frame
+    counts = {"frequency": F.count("*")}
+    repeated = with_group_totals(windows, ["hash"], counts, F.struct("key", "line"), having="frequency > 1")
+    in_order = F.sort_array(F.collect_set(F.struct(*_WINDOW.names, *counts))).alias("windows")
+    gathered = repeated.groupBy("key").agg(in_order)
+    return checkpoint(gathered.select("key", let(F.col("windows"), chunker.chunks).alias("suspects"))).frame
 
 
 def _survivors(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
@@ -141,7 +154,7 @@ def _survivors(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataF
 
 
 def _without(data: Column, cuts: Column) -> Column:
-    """The text between the ordered ``cuts``. Cutting the last line also drops the line feed that led to it."""
+    """The text outside the ordered ``cuts``, which may overlap. The last line takes the line feed before it along."""
     resumes = F.concat(F.array(F.lit(0)), cuts["next"])
     stops = F.concat(cuts["start"], F.array(F.length(data)))
     pieces = F.zip_with(resumes, stops, lambda start, stop: F.substr(data, start + 1, stop - start).cast("string"))

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -11,24 +12,32 @@ from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing
 PASSAGE = [prose(seed, 9) for seed in range(1000, 1040)]
 
 
-def chunk_texts(text):
-    data = text.encode()
-    return [data[start:end] for start, end, *_ in DEFAULT_CHUNKER.chunks(data)]
+def chunks_of(data, frequency):
+    """Every chunk, repeated or not, as its bytes, its line numbers and the positions that go with it."""
+    for _, run in groupby(DEFAULT_CHUNKER.windows(data), key=lambda window: frequency[window[-1]]):
+        lines, starts, ends, nexts, hashes = zip(*run)
+        minima = [at for at in range(1, len(hashes) - 1) if hashes[at] == min(hashes[at - 1 : at + 2])]
+        for first, stop in pairwise([0, *minima, len(hashes)]):
+            start, last = starts[first], stop - 1
+            yield data[start : ends[last]], range(lines[first], lines[last] + 2), range(start, nexts[last])
 
 
 def brute_force(rows, keep_first=True):
-    distinct = sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0))
-    occurrences = Counter(chunk for _, text in distinct for chunk in chunk_texts(text or ""))
+    data = {row: (row[1] or "").encode() for row in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0))}
+    frequency = Counter(window[-1] for row in rows for window in DEFAULT_CHUNKER.windows(data[row]))
+    occurrences = Counter(chunk for text in data.values() for chunk, *_ in chunks_of(text, frequency))
     seen, results = set(), {}
-    for doc_id, text in distinct:
-        data, kept, read, chunks, lines = (text or "").encode(), b"", 0, 0, 0
-        for start, end, following, count, _ in DEFAULT_CHUNKER.chunks(data):
-            if data[start:end] in seen if keep_first else occurrences[data[start:end]] > 1:
-                kept, read, chunks, lines = kept + data[read:start], following, chunks + 1, lines + count
-            seen.add(data[start:end])
-        kept += data[read:]
-        kept = kept if data.endswith(b"\n") else kept.removesuffix(b"\n")
-        results[doc_id, text] = (doc_id, text and kept.decode(), chunks, lines, len(data) - len(kept))
+    for row, text in data.items():
+        chunks, cut_lines, cut_bytes = 0, set(), set()
+        for chunk, lines, positions in chunks_of(text, frequency):
+            if chunk in seen if keep_first else occurrences[chunk] > 1:
+                chunks += 1
+                cut_lines.update(lines)
+                cut_bytes.update(positions)
+            seen.add(chunk)
+        kept = bytes(byte for position, byte in enumerate(text) if position not in cut_bytes)
+        kept = kept if text.endswith(b"\n") else kept.removesuffix(b"\n")
+        results[row] = (row[0], row[1] and kept.decode(), chunks, len(cut_lines), len(text) - len(kept))
     return [results[row] for row in rows]
 
 
@@ -37,13 +46,33 @@ def around_passage(seed):
     return "\n".join([*own[:-2], *PASSAGE, *own[-2:]])
 
 
-def test_chunks_cover_all_lines_and_resist_shifts():
-    shared = set.intersection(*[set(chunk_texts(around_passage(seed))) for seed in range(1, 9)])
-    assert sum(chunk.count(b"\n") + 1 for chunk in shared) >= 28
-    for seed in range(1, 9):
-        text = around_passage(seed)
-        assert b"\n".join(chunk_texts(text)) == text.encode()
-        assert all(2 <= chunk[3] <= 17 for chunk in DEFAULT_CHUNKER.chunks(text.encode()))
+@pytest.mark.parametrize("window", [2, 3])
+def test_shared_passages_go_whole_wherever_they_stand_and_their_neighbours_stay(spark, window):
+    rows, expected = [], []
+    for length in (1, 2, 3, 4, 5, 7, 40):
+        passage = [f"{length} {line}" for line in PASSAGE[:length]]
+        for shift in range(6):
+            own = [f"own line {line} of text {len(rows)}" for line in range(5)]
+            text = "\n".join([*own[:shift], *passage, *own[shift:]])
+            expected.append((len(rows), "\n".join(own), length) if shift and length >= window else (len(rows), text, 0))
+            rows.append((len(rows), text))
+        expected.append((len(rows), "", length + 5))
+        rows.append((len(rows), rows[-6][1]))
+    result = remove_repeated_chunks(documents(spark, rows), LineChunker(window))
+    assert_same_rows(result.select("doc_id", "text", "removed_lines"), expected)
+
+
+def test_no_line_is_lost_from_the_corpus_and_hardly_a_pair_of_lines_is_left_twice(spark, data_dir):
+    def lines_of(table):
+        return [[line for line in (text or "").split("\n") if line.strip()] for (text,) in rows_of(table.select("text"))]
+
+    def repeats(texts):
+        pairs = [pair for lines in texts for pair in pairwise(lines)]
+        return len(pairs) - len(set(pairs))
+
+    before, after = lines_of(load(spark, data_dir, "documents")), lines_of(queries.deduplicated_lines(spark, data_dir))
+    assert set().union(*after) == set().union(*before)
+    assert repeats(after) < repeats(before) / 20
 
 
 def test_matches_brute_force_with_one_shuffle_of_the_texts(spark, data_dir):
@@ -68,9 +97,9 @@ def test_odd_rows_and_a_hot_passage(spark, keep_first):
     assert_same_rows(result.where("cuts = 'own' AND key = 'own'").select(*columns), brute_force(rows, keep_first))
 
 
-def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(spark):
+def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark):
     class Colliding(LineChunker):
-        def digest(self, chunk):
+        def line_hash(self, line):
             return 7
 
     result = remove_repeated_chunks(documents(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nB")]), Colliding())
