@@ -1,5 +1,6 @@
 """Byte-level BPE encoding and decoding of text columns, without a shuffle."""
 
+import re
 from base64 import b64decode
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -23,12 +24,25 @@ _IDS, _DECODED = "token_ids ARRAY<INT>", "decoded STRING"
 # Tokens that are handed to the streaming decoder at a time.
 _TOKENS_PER_FEED = 512
 
+# The letters, then the numbers, that Unicode assigned after version 16, in hexadecimal. The regex package
+# knows them, whereas tiktoken splits texts as if they were unassigned.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_UNASSIGNED = "\uffff"
+
 
 @dataclass(frozen=True)
 class ByteBpe:
     """A vocabulary whose ids are also its merge ranks, and the pattern whose matches are encoded separately.
 
     Rows are independent of each other. There are no special tokens, so no text can produce one.
+    The pattern's letters and numbers are those of Unicode 16.
     """
 
     ranks: Mapping[bytes, int]
@@ -72,6 +86,8 @@ class ByteBpe:
 class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._transducer, self._pieces = MergeTransducer(ranks), regex.compile(pattern)
+        ranges = ("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _AFTER_UNICODE_16.split())
+        self._too_new = re.compile(f"[{''.join(ranges)}]")
         self._cache = WordCache(self._encode) if pattern == SPLIT_PATTERN else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -81,10 +97,15 @@ class _Encoder:
 
     def _encode(self, text: str) -> list[int]:
         ids = []
-        for piece in self._pieces.findall(text):
+        for piece in self._split(text):
             ids += self._transducer.encode(piece.encode())
         return ids
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not self._too_new.search(text):
+            return self._pieces.findall(text)
+        return [text[slice(*found.span())] for found in self._pieces.finditer(self._too_new.sub(_UNASSIGNED, text))]
+
 
 class _Decoder:
     def __init__(self, ranks: Mapping[bytes, int]):

@@ -40,6 +40,16 @@ def test_transducer_equals_merging_for_arbitrary_ranks(seed):
         assert transducer.encode(text.encode()) == expected(text)
 
 
+def test_every_assigned_character_is_classed_as_the_library_does(spark):
+    # Each marker merges with the byte after it, but only if the pattern leaves the two in one piece.
+    tokens = [bytes([*marker, byte]) for marker in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    texts = ["".join(f"a{each}\n1{each}\n!{each}\n" for each in assigned[part::8]) for part in range(8)]
+    encoded, expected = ByteBpe(ranks).encode(documents(spark, list(enumerate(texts)))), library_encoder(ranks)
+    assert [row.token_ids == expected(row.text) for row in encoded.collect()] == [True] * 8
+
+
 def test_lookahead_does_not_grow_with_the_piece(vocabulary):
     transducer = MergeTransducer(vocabulary.ranks)
     for unit in ("a", "ab", " ", "=", "ha", prose(1, 9).replace(" ", "")):
