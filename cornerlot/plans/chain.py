@@ -113,7 +113,7 @@ class SiteChain:
 def build_site_table(
     spark: SparkSession, pages: str, responses: str, feeds: Sequence[str], extract: str, output: str
 ) -> DataFrame:
-    """Run the chain afresh up to the enriched store table, and overwrite the CSV ``<output>/sites``.
+    """Run the chain afresh up to the enriched store table, and export that as CSV to ``<output>/sites``.
 
     The stop, store and competition tables of the run are kept under ``<output>`` too.
     """

@@ -26,7 +26,7 @@ _POSITION = "_input_position"
 
 
 def export(frame: DataFrame, output: str, position: str | None = None) -> Checkpoint:
-    """Overwrite the CSV at ``output``, but only once the rows are computed, so that a failed job keeps the old one."""
+    """Supersede the CSV at ``output`` only once the rows are computed, so that a failed job leaves it in place."""
     stored = checkpoint(frame)
     write_csv(stored.frame, output, position)
     return stored.map(lambda rows: rows.drop(position)) if position else stored

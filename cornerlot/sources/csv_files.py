@@ -3,13 +3,14 @@
 import logging
 import re
 from collections.abc import Collection, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import MISSING_TOKENS, narrowest_type, parsed, quoted, without_tokens
 from cornerlot.operators.cleaning import nan_to_null
-from cornerlot.storage import folder_contents, read_json, write_json
+from cornerlot.storage import folder_contents, read_json, set_aside, write_json
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +29,9 @@ STORED_POSITION = "struct(_metadata.file_path, _metadata.file_block_start, monot
 # An export lists the names and types of its columns in this file, which CSV readers pass over.
 _COLUMN_LIST = "_columns.json"
 
+# Earlier exports are kept in this subfolder, which CSV readers pass over too.
+_HISTORY = "_earlier"
+
 # What an export consists of, finished or not, with the checksum files of local storage.
 _EXPORT_PART = re.compile(rf"\.?(part-\d+-[\w-]+\.csv|_SUCCESS|_temporary|{_COLUMN_LIST})(\.crc)?")
 
@@ -80,16 +84,19 @@ def read_export(
 
 
 def write_csv(frame: DataFrame, location: str, position: str | None = None) -> int:
-    """Overwrite a folder of CSV files, each with a header, and return the number of rows written.
+    """Export a folder of CSV files, each with a header, and return the number of rows written.
 
     NULL, NaN and empty text become empty fields; every other value reads back unchanged. With the
     name of a ``position`` column, the files in name order are sorted by it, and it is not written.
 
+    The files take the place of an earlier export. That is not deleted, but kept in ``_earlier/<time>``.
+
     Raises:
-        FileExistsError: if anything but an earlier export is there, which overwriting would destroy.
+        FileExistsError: if anything but an earlier export is there.
     """
     spark = frame.sparkSession
-    for name in folder_contents(spark, location):
+    earlier = [name for name in folder_contents(spark, location) if name != _HISTORY]
+    for name in earlier:
         if not _EXPORT_PART.fullmatch(name):
             raise FileExistsError(f"{location} holds {name}, which is no part of a CSV export")
     if position:
@@ -97,7 +104,9 @@ def write_csv(frame: DataFrame, location: str, position: str | None = None) -> i
     written = Observation()
     counted = nan_to_null(frame).observe(written, F.expr("count(*) AS row_count"))
     options = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    counted.write.mode("overwrite").options(**options).csv(location)
+    if earlier:
+        set_aside(spark, location, earlier, f"{_HISTORY}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+    counted.write.mode("append").options(**options).csv(location)
     write_json(spark, f"{location}/{_COLUMN_LIST}", frame.dtypes)
     rows = written.get["row_count"]
     logger.info("wrote %d rows to %s", rows, location)

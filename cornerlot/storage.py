@@ -128,17 +128,27 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files of a folder that Spark has just written, whose suffix its writer does not let one choose."""
+    names = [name for name in folder_contents(spark, folder) if name.endswith(old)]
+    _rename_within(spark, folder, {name: name.removesuffix(old) + new for name in names})
+
+
+def set_aside(spark: SparkSession, folder: str, names: Sequence[str], subfolder: str) -> None:
+    """Keep the entries ``names`` of ``folder`` in its ``subfolder`` from now on."""
+    file_system, location = _resolve(spark, f"{folder}/{subfolder}")
+    file_system.mkdirs(location)
+    _rename_within(spark, folder, {name: f"{subfolder}/{name}" for name in names})
+
+
+def _rename_within(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
     file_system, location = _resolve(spark, folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path
 
-    def rename(status) -> None:
-        source = status.getPath()
-        if (name := source.getName()).endswith(old):
-            target = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
-            if not file_system.rename(source, target):
-                raise OSError(f"could not rename {name} in {folder}")
+    def rename(name: str) -> None:
+        if not file_system.rename(path(location, name), path(location, new_names[name])):
+            raise OSError(f"could not rename {name} in {folder}")
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(rename, file_system.listStatus(location)))
+        list(pool.map(rename, new_names))
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

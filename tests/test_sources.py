@@ -37,6 +37,19 @@ def test_csv_export_keeps_every_value(spark, tmp_path):
     assert sorted(rows_of(read_csv(spark, str(tmp_path), dict(table.dtypes), missing=ONLY_EMPTY))) == sorted(rows)
 
 
+def test_csv_export_keeps_what_it_supersedes_and_takes_nothing_from_a_stopped_one(spark, tmp_path):
+    # Made up for the test: the output of a task whose job never finished.
+    unfinished = tmp_path / "_temporary/0/task_1_0001_m_000000/part-00000-stopped.csv"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_text("id\n9\n")
+    for number in range(3):
+        write_csv(spark.range(number, number + 1).coalesce(1), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path))) == [(2,)]
+    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id\n2\n"]
+    kept = sorted(tmp_path.glob("_earlier/**/*.csv"))
+    assert [file.read_text() for file in kept] == ["id\n9\n", "id\n0\n", "id\n1\n"]
+
+
 def test_csv_export_is_plain_csv_for_other_tools(spark, tmp_path):
     write_csv(
         frame(spark, "a STRING, b DOUBLE", [('say "hi"', NAN), ("", None), (" x\\", 1.5)]).coalesce(1), str(tmp_path)
