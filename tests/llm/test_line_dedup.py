@@ -64,7 +64,7 @@ def test_shared_passages_go_whole_wherever_they_stand_and_their_neighbours_stay(
 
 def test_no_line_is_lost_from_the_corpus_and_hardly_a_pair_of_lines_is_left_twice(spark, data_dir):
     def lines_of(table):
-        return [[line for line in (text or "").split("\n") if line.strip()] for (text,) in rows_of(table.select("text"))]
+        return [[line for line in (row.text or "").split("\n") if line.strip()] for row in table.collect()]
 
     def repeats(texts):
         pairs = [pair for lines in texts for pair in pairwise(lines)]
