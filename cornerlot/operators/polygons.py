@@ -1,5 +1,6 @@
 """Joins of points with the actual shapes of census areas, rather than with their centroids."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ _EDGES_PER_FAN = 64
 # The sectors of a ring outside the circle cancel to fewer residents than this, rather than to exactly none.
 _NOISE = "1e-6"
 
+# Spots are a crowd where they outnumber the small squares of a block with this many squares a side.
+_BLOCK_SIDE = 8
+
 
 class BoxGrid:
     """Rows with a box (``west``, ``east``, ``south``, ``north``), filed for an equi-join with points.
@@ -111,18 +115,42 @@ def file_slabs(areas: DataFrame, facts: list[str]) -> BoxGrid:
     return BoxGrid(_slabs(enclosing, facts), "size(flatten(rings))")
 
 
-def residents_in_circle(sites: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M) -> DataFrame:
+def residents_in_circle(
+    sites: DataFrame, areas: DataFrame, radius_m: float = CATCHMENT_RADIUS_M, tolerance_m: float = 24
+) -> DataFrame:
     """The located sites with ``residents``: each area's population times its share inside the circle.
 
-    The share is exact. A polygon is a signed sum of triangles from the site to its edges, and the
-    part of a triangle inside the circle has a closed form.
+    A polygon is a signed sum of triangles from the centre to its edges, and the part of a triangle
+    inside the circle has a closed form. So the figure is exact, except where sites crowd and share a
+    circle; there it lies between the exact figures for the radius less and plus ``tolerance_m``.
     """
     sites = drop_missing_coordinates(sites)
     spots, fans = concurrently(sites.sparkSession, lambda: Spots(sites), lambda: file_fans(areas, radius_m))
-    edges = meet_edges(spread(spots.on(CENSUS_PLANE).frame, *spots.keys), fans, radius_m)
+    centred, centre = circle_centres(spots, tolerance_m), CENSUS_PLANE.axes
+    circles = checkpoint(centred.select(*centre).distinct())
+    edges = meet_edges(spread(circles.frame, *centre), fans, radius_m)
     residents = F.expr("sum(density * if(x1 IS NULL, surface, in_circle)) AS residents")
-    totals = _with_part_in_circle(edges, radius_m).groupBy(*spots.keys).agg(residents)
-    return spots.attach(sites, totals).withColumn("residents", F.expr(f"if(residents > {_NOISE}, residents, 0D)"))
+    totals = _with_part_in_circle(edges, radius_m).groupBy(*centre).agg(residents)
+    by_spot = lookup_join(centred, totals, centre, "inner", lookup_rows=circles.rows).drop(*centre)
+    return spots.attach(sites, by_spot).withColumn("residents", F.expr(f"if(residents > {_NOISE}, residents, 0D)"))
+
+
+def circle_centres(spots: Spots, tolerance_m: float) -> DataFrame:
+    """Each spot with the ``x`` and ``y`` of its circle: its own, or in a crowd one within ``tolerance_m``.
+
+    A crowd gets one circle per square of that half diagonal. No block then has more circles than
+    squares, so an area meets a bounded number of them.
+    """
+    if tolerance_m <= 0:
+        raise ValueError(f"the tolerance must be positive, got {tolerance_m}")
+    side, square = double(tolerance_m * math.sqrt(2)), ["square_x", "square_y"]
+    placed = spots.on(CENSUS_PLANE).frame.selectExpr("*", *[f"floor({u} / {side}) AS square_{u}" for u in "xy"])
+    figures = ["count(*) AS spots", *[f"(min({u}) + max({u})) / 2 AS middle_{u}" for u in "xy"]]
+    in_block = f"sum(spots) OVER (PARTITION BY floor(square_x / {_BLOCK_SIDE}), floor(square_y / {_BLOCK_SIDE}))"
+    squares = placed.groupBy(*square).agg(*map(F.expr, figures)).withColumn("spots", F.expr(in_block))
+    crowds = checkpoint(squares.where(f"spots > {_BLOCK_SIDE**2}"))
+    centred = lookup_join(placed, crowds.frame, square, lookup_rows=crowds.rows)
+    return centred.selectExpr(*spots.keys, *[f"coalesce(middle_{u}, {u}) AS {u}" for u in "xy"])
 
 
 def file_fans(areas: DataFrame, radius_m: float) -> BoxGrid:

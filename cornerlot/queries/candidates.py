@@ -28,7 +28,7 @@ def score_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_weighted_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The residents within 1 km of each candidate, by each area's share inside the circle."""
+    """The residents within 1 km (in a crowd, give or take 24 m) of each candidate, by each area's share."""
     return residents_in_circle(_candidate_points(spark, data_dir), current_areas(spark, data_dir)).drop(*COORDINATES)
 
 

@@ -17,6 +17,7 @@ from cornerlot.operators.income import fill_suppressed_income
 from cornerlot.operators.saturation import market_saturation
 from cornerlot.operators.selection import spaced_shortlist
 from cornerlot.operators.spaces import CENSUS_PLANE
+from cornerlot.operators.spots import Spots
 from cornerlot.operators.transit import transit_access
 from cornerlot.queries import candidates, census, competition, shared_sql
 from cornerlot.queries.inputs import current_areas
@@ -259,6 +260,27 @@ def test_a_long_ring_is_not_exploded_for_each_site(spark):
     assert all(0.485 < half / whole_circle < 0.495 for half in residents.values())
 
 
+def test_crowded_sites_over_as_many_shapes_cost_linear_work_within_the_tolerance(spark):
+    def crowd(count):
+        offsets = list(enumerate((np.random.default_rng(count).random((count, 2)) / 1000).tolist()))
+        shapes = [(n, polygon(rectangle(-122.99 + x, 49 + y, -122.98 + x, 49.004 + y)), 50.0) for n, (x, y) in offsets]
+        spots = [(n, 49 + y, -123 + x) for n, (x, y) in offsets]
+        sites = frame(spark, "id BIGINT, latitude DOUBLE, longitude DOUBLE", spots)
+        return sites, frame(spark, "area_id BIGINT, geojson STRING, population_2021 DOUBLE", shapes)
+
+    def joined_rows(sites, areas):
+        centres = polygons.circle_centres(Spots(sites), 24).select("x", "y").distinct()
+        return polygons.meet_edges(centres, polygons.file_fans(areas, 1000), 1000).count()
+
+    def residents(*circle):
+        found = polygons.residents_in_circle(*crowd(200), *circle).select("id", "residents")
+        return np.array(sorted(rows_of(found)))[:, 1]
+
+    assert joined_rows(*crowd(1600)) < 5 * joined_rows(*crowd(400))
+    shared = residents()
+    assert len(shared) == 200 and ((residents(976, 1e-6) < shared) & (shared < residents(1024, 1e-6))).all()
+
+
 def test_a_longer_road_of_candidates_costs_few_more_passes(spark, monkeypatch):
     sweep, passes = selection._sweep_blocks, {}
     nobody = frame(spark, "area_id BIGINT, geojson STRING, population_2021 DOUBLE", [(1, None, 0)])
