@@ -31,8 +31,8 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest record per spot after all store files have landed."""
-    return _backfill(sites.StoreFiles(spark, new_folder(spark, "store-files")), data_dir)
+    """The newest record per spot after all store files have landed in a folder as CSV."""
+    return _backfill(sites.StoreFolder(spark, new_folder(spark, "store-files")), data_dir)
 
 
 def stream_competitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,20 +31,45 @@ _FULL_RUN = re.compile(rf"(?:[\r\n]*+{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n]
 # A file up to this size is a single run, and a stream is read in steps of this size.
 _SHORT_FILE_BYTES = 1 << 17
 
+# A restored file lies in a subfolder named for its time of delivery, in microseconds, and its id.
+_RESTORED = r"/delivery=(-?\d+)_(-?\d+)/[^/]+$"
+_FILE_NAMES = "{*.[cC][sS][vV],part-*.c[0-9][0-9][0-9].txt}"
+
 
 def delivered_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The CSV files of a folder as rows of ``file_id``, ``path``, ``content`` and ``delivered_at``.
+    """The CSV files of a folder and its subfolders, as the rows of ``identified``.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. The id is a hash of the path. Spark passes
-    over files of zero length.
+    ``reader`` is ``spark.read`` or ``spark.readStream``. Spark passes over files of zero length.
     """
     listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = reader.format("binaryFile").schema(listing).option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id", "path", "string(content) AS content", "modificationTime AS delivered_at"
+    reader = reader.format("binaryFile").options(pathGlobFilter=_FILE_NAMES, recursiveFileLookup=True)
+    return identified(reader.schema(listing).load(folder))
+
+
+def identified(listing: DataFrame) -> DataFrame:
+    """``file_id``, ``path``, ``content`` and ``delivered_at`` of files with a ``modificationTime``.
+
+    A restored file has the id and time that it was stored with. Any other has a hash of its path for an id.
+    """
+    micros, stored_id = (f"try_cast(regexp_extract(path, {text(_RESTORED)}, {group}) AS BIGINT)" for group in (1, 2))
+    return listing.selectExpr(
+        f"coalesce({stored_id}, xxhash64(path)) AS file_id",
+        "path",
+        "string(content) AS content",
+        f"coalesce(timestamp_micros({micros}), modificationTime) AS delivered_at",
     )
 
 
+def restore_files(files: DataFrame, folder: str) -> None:
+    """Add a file to ``folder`` for each row of ``file_id``, ``content`` and ``delivered_at``.
+
+    The content gains a final line feed, and NULL content is a blank line. Neither changes a record.
+    """
+    delivery = "concat(unix_micros(delivered_at), '_', file_id) AS delivery"
+    named = spread(files, "file_id").selectExpr("coalesce(content, '') AS content", delivery)
+    named.write.mode("append").partitionBy("delivery").text(folder, compression="none", lineSep="\n")
+
+
 def header(content: str) -> str:
     """An expression for a file's array of labels, NULL if it has no record."""
     first = f"nullif(regexp_extract({_without_mark(content)}, {text(_RECORD)}, 0), '')"

@@ -48,6 +48,10 @@ class StreamJob(ABC):
         """The stream of the input ``name``, from the Parquet files that land in ``inbox``."""
         return reader.schema(SCHEMAS[name]).parquet(inbox)
 
+    def deliver(self, rows: DataFrame, inbox: str) -> None:
+        """Put stored ``rows`` of an input into ``inbox``, in the form that ``open`` reads."""
+        rows.write.parquet(inbox, "append")
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The stream of rows to hand to ``store``."""

@@ -34,9 +34,7 @@ def replay(
         job.spark, *[partial(_cut, history[name], ARRIVAL_COLUMNS[name], deliveries) for name in job.inputs]
     )
     for number in range(deliveries):
-        writers = [
-            partial(parts[number].write.parquet, inboxes[name], "append") for name, parts in zip(job.inputs, plans)
-        ]
+        writers = [partial(job.deliver, parts[number], inboxes[name]) for name, parts in zip(job.inputs, plans)]
         concurrently(job.spark, *writers)
         job.start(inboxes, state_partitions=state_partitions).awaitTermination()
     return job.result()

@@ -14,7 +14,7 @@ from cornerlot.operators.spaces import GLOBE, REGION
 from cornerlot.operators.spots import COORDINATES
 from cornerlot.operators.statistics import feature_values
 from cornerlot.session import concurrently
-from cornerlot.sources.csv_text import delivered_files
+from cornerlot.sources.csv_text import delivered_files, identified, restore_files
 from cornerlot.sources.keyed_table import KeyedTable
 from cornerlot.sources.store_files import STORE_FILE_SCHEMA, file_verdicts, parse_store_files
 from cornerlot.storage import checkpoint
@@ -42,7 +42,10 @@ class StoreFiles(StreamJob):
             self._ingest(files, batch_no)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*STORE_FILE_SCHEMA, "file_id")
+        columns = {**STORE_FILE_SCHEMA, "file_id": "bigint"}
+        if self.table.latest_version() is None:
+            return self.spark.createDataFrame([], ", ".join(map(" ".join, columns.items())))
+        return self.table.read().select(*columns)
 
     def _ingest(self, files: DataFrame, batch_no: int) -> None:
         parsed = checkpoint(parse_store_files(files, "delivered_at")).frame
@@ -53,11 +56,14 @@ class StoreFiles(StreamJob):
 
 
 class StoreFolder(StoreFiles):
-    """The same job for an inbox in which the CSV files themselves land, each under a name of its own."""
+    """The same job for an inbox in which the CSV files themselves land, each under a path of its own."""
 
     def open(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
         return delivered_files(reader, inbox)
 
+    def deliver(self, rows: DataFrame, inbox: str) -> None:
+        restore_files(rows, inbox)
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
         """Spark gives no row for an empty file, but its log of the batch's files names it, so it is rejected too."""
         log = self.spark.read.schema("path STRING, timestamp BIGINT, batchId BIGINT").json(
@@ -65,10 +71,11 @@ class StoreFolder(StoreFiles):
         )
         listed = log.where(f"batchId = {batch_no}").selectExpr(
             "regexp_replace(url_decode(replace(path, '+', '%2B')), '^file:///', 'file:/') AS path",
-            "timestamp_millis(timestamp) AS delivered_at",
+            "timestamp_millis(timestamp) AS modificationTime",
+            "'' AS content",
         )
         with self.landed(batch) as files:
-            empty = listed.join(files, "path", "anti").selectExpr("*", "xxhash64(path) AS file_id", "'' AS content")
+            empty = identified(listed.join(files, "path", "anti"))
             self._ingest(files.unionByName(empty), batch_no)
 
 
