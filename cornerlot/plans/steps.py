@@ -1,6 +1,7 @@
 """The four steps from raw inputs to the enriched store table, each runnable alone with CSV output.
 
-Inputs may be Parquet, CSV or JSON lines. Each job returns the rows it wrote, with their number.
+Inputs may be Parquet, CSV or JSON lines. Each job returns the rows it wrote, with their number;
+``keep_rows=False`` returns nothing instead, which spares a stored copy of them.
 With ``in_order``, the files in name order hold the stores in input order, which costs a sort.
 """
 
@@ -18,18 +19,22 @@ from cornerlot.sources import census, gtfs
 from cornerlot.sources.csv_files import write_csv
 from cornerlot.sources.replies import parse_answers, parse_pages
 from cornerlot.sources.tables import USUAL_CSV, CsvOptions, read_declared, read_table
-from cornerlot.storage import Checkpoint, checkpoint
+from cornerlot.storage import Checkpoint, checkpoint, exists
 
 logger = logging.getLogger(__name__)
 
 _POSITION = "_input_position"
 
 
-def export(frame: DataFrame, output: str, position: str | None = None) -> Checkpoint:
-    """Supersede the CSV at ``output`` only once the rows are computed, so that a failed job leaves it in place."""
-    stored = checkpoint(frame)
-    write_csv(stored.frame, output, position)
-    return stored.map(lambda rows: rows.drop(position)) if position else stored
+def export(frame: DataFrame, output: str, position: str | None = None, keep_rows: bool = True) -> Checkpoint | None:
+    """Write ``frame`` as CSV, computing it once. Rows go straight to a new ``output`` unless they are kept or sorted.
+
+    An earlier export is superseded only once the rows are computed, so that a failed job leaves it in place.
+    """
+    if keep_rows or position or exists(frame.sparkSession, output):
+        frame = checkpoint(frame).frame
+    rows = write_csv(frame, output, position)
+    return Checkpoint(frame.drop(position) if position else frame, rows) if keep_rows else None
 
 
 def transit_stops(
@@ -77,21 +82,27 @@ def build_transit_stops(spark: SparkSession, sources: Sequence[str], output: str
 
 
 def build_store_listings(
-    spark: SparkSession, pages: str, responses: str, output: str, max_pages: int = MAX_PAGES
-) -> Checkpoint:
+    spark: SparkSession, pages: str, responses: str, output: str, max_pages: int = MAX_PAGES, keep_rows: bool = True
+) -> Checkpoint | None:
     """Turn stored search pages and geocoder replies into labelled stores, one per spot."""
-    return export(listed_stores(spark, pages, responses, max_pages), output)
+    return export(listed_stores(spark, pages, responses, max_pages), output, keep_rows=keep_rows)
 
 
 def add_competition_features(
-    spark: SparkSession, stores: str, stops: str, output: str, in_order: bool = False, csv: CsvOptions = USUAL_CSV
-) -> Checkpoint:
+    spark: SparkSession,
+    stores: str,
+    stops: str,
+    output: str,
+    in_order: bool = False,
+    csv: CsvOptions = USUAL_CSV,
+    keep_rows: bool = True,
+) -> Checkpoint | None:
     """Give every located store its competitors within 500 m and its distance to the nearest stop."""
     position = _POSITION if in_order else None
     tables = concurrently(
         spark, lambda: read_table(spark, stores, csv, position), lambda: read_table(spark, stops, csv)
     )
-    return export(competition_features(*tables), output, position)
+    return export(competition_features(*tables), output, position, keep_rows)
 
 
 def add_demographic_features(
@@ -105,7 +116,8 @@ def add_demographic_features(
     radius_m: int = CATCHMENT_RADIUS_M,
     in_order: bool = False,
     csv: CsvOptions = USUAL_CSV,
-) -> Checkpoint:
+    keep_rows: bool = True,
+) -> Checkpoint | None:
     """Give every store the income, density and share of young adults of the census areas around it.
 
     The ``extract`` may be a table that already has centroids, which spares parsing its geometry.
@@ -115,4 +127,4 @@ def add_demographic_features(
         spark, lambda: read_table(spark, stores, csv, position), lambda: read_table(spark, extract, csv)
     )
     chosen = census.census_areas(areas, dataset, level, region)
-    return export(demographic_features(rows, chosen, radius_m), output, position)
+    return export(demographic_features(rows, chosen, radius_m), output, position, keep_rows)
