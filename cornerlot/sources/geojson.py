@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from cornerlot.functions.values import decimal_number, text
 from cornerlot.operators.cleaning import InputError
 from cornerlot.sources.census import DATASET, LEVEL, MEASURES, bind_measures
+from cornerlot.sources.json_arrays import read_elements
 from cornerlot.storage import checkpoint
 
 # Reading an object as STRING gives its JSON text, and any property's value as text.
-_COLLECTION = "features ARRAY<STRUCT<geometry: STRING, properties: MAP<STRING, STRING>>>"
+_FEATURE = "geometry: STRING, properties: MAP<STRING, STRING>"
+
+_NUMERIC_CODE = r'("GeoUID"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
 
 
 def read_area_features(spark: SparkSession, paths: Sequence[str], measures: Mapping[str, str] = MEASURES) -> DataFrame:
     """One area per Feature, with ``geojson`` and named measures, as ``census_areas`` takes them.
 
     ``geo_uid`` is the property ``GeoUID`` as text, and ``area_id`` its number, or its hash if it is
-    none. ``dataset`` and ``geo_level`` default to the current dissemination areas. A collection is
-    one JSON document, so one task parses each file; the Features are then dealt out evenly.
+    none. ``dataset`` and ``geo_level`` default to the current dissemination areas. Files are UTF-8,
+    and a large one is read and parsed by many tasks.
 
     Raises:
         InputError: if the Features of a file have no property for a measure.
     """
-    collections = spark.read.schema(_COLLECTION).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    features = collections.json(list(paths)).selectExpr("_metadata.file_path", "inline(features)").hint("rebalance")
+    features = read_elements(spark, paths, "features", _FEATURE, _with_quoted_codes)
     bound = bind_measures(features.selectExpr("*", "map_keys(properties) AS header"), measures)
     code = "properties['GeoUID']"
     areas = bound.selectExpr(
@@ -46,3 +48,8 @@ def read_area_features(spark: SparkSession, paths: Sequence[str], measures: Mapp
         named = [f"{vector_id} ({name})" for name, vector_id in measures.items() if vector_id in incomplete.lacking]
         raise InputError(f"the features of {incomplete.file_path} have no property for {', '.join(named)}")
     return stored.drop("file_path", "lacking")
+
+
+def _with_quoted_codes(json: str) -> str:
+    """A code that is written as a number, such as 9330001.10, keeps all its digits only as a string."""
+    return f"regexp_replace({json}, {text(_NUMERIC_CODE)}, {text('$1"$2"')})"
