@@ -2,7 +2,8 @@
 
 Stores move to the centres of raster cells, which changes no distance by more than the tolerance.
 In each band of latitude a circle covers one run of cells, whose total is the difference of two
-running counts. The work per occupied cell is thus fixed, however many stores there are.
+running counts. The work per occupied cell is thus fixed, however many stores there are. Cells
+meet the counts block by block, so a cell is shuffled once and not once for each band of its circle.
 """
 
 import math
@@ -13,15 +14,14 @@ from pyspark.sql import functions as F
 from cornerlot.functions.geodesy import EARTH_RADIUS_M
 from cornerlot.functions.values import double
 from cornerlot.operators.cleaning import store_points
-from cornerlot.operators.partitioning import lookup_join, spread
+from cornerlot.operators.partitioning import task_count
 from cornerlot.operators.spots import COORDINATES, Spots
-from cornerlot.storage import checkpoint
 
 # Running counts are kept in strips of this many cells, and every band is a whole number of strips.
 _STRIP = 64
 
-# A strip takes the room of about this many ordinary rows in a broadcast.
-_ROWS_PER_STRIP = 8
+# A block is one sector of longitude in a zone of consecutive bands.
+_BLOCK = ["zone", "sector"]
 
 
 def market_saturation(stores: DataFrame, radius_m: float = 5000, tolerance_m: float = 250) -> DataFrame:
@@ -29,9 +29,11 @@ def market_saturation(stores: DataFrame, radius_m: float = 5000, tolerance_m: fl
     raster = _Raster(tolerance_m)
     moved = raster.to_centres(store_points(stores))
     occupied = Spots(moved, band="min(band)", cell="min(cell)")
-    strips = checkpoint(_running_counts(occupied.frame))
-    runs = raster.runs_in_circle(spread(occupied.frame, *COORDINATES), radius_m)
-    met = lookup_join(_cut_at_strips(runs), strips.frame, ["strip"], "inner", lookup_rows=strips.rows * _ROWS_PER_STRIP)
+    tasks = max(task_count(moved, occupied.count), stores.sparkSession.sparkContext.defaultParallelism)
+    strips = raster.in_blocks_around(_running_counts(occupied.frame), radius_m).repartition(tasks, *_BLOCK)
+    centres = raster.in_block(occupied.frame).repartition(tasks, *_BLOCK)
+    runs = raster.runs_in_circle(centres.join(_by_block(strips).hint("merge"), _BLOCK), radius_m)
+    met = _cut_at_strips(runs)
     counts = met.groupBy(*COORDINATES).agg(F.expr("sum(before[to_cell] - before[from_cell]) - 1 AS competitors"))
     return occupied.attach(moved, counts).select("store_id", "competitors")
 
@@ -45,6 +47,9 @@ class _Raster:
         self._middle = f"((band + 0.5D) * {height} - pi() / 2)"
         longest_parallel = f"2 * pi() * cos(greatest(abs({self._middle}) - {height} / 2, 0))"
         self._cells = f"{_STRIP} * ceil({longest_parallel} / {height} / {_STRIP}) AS cells"
+        poleward = f"abs((zone + 0.5D) * {_STRIP} * {height} - pi() / 2) + {_STRIP} * {height} / 2"
+        self._narrowest = f"cos(least({poleward}, pi() / 2))"
+        self._sectors = f"greatest(floor(2 * pi() * {self._narrowest} / {height} / {_STRIP}), 1)"
 
     def to_centres(self, points: DataFrame) -> DataFrame:
         """Add each point's ``band`` and ``cell``, and move it to the centre of that cell."""
@@ -56,45 +61,77 @@ class _Raster:
             .withColumn("longitude", F.expr("(cell + 0.5D) / cells * 360"))
         )
 
+    def in_block(self, centres: DataFrame) -> DataFrame:
+        """Add the ``zone`` and ``sector`` in which each centre lies."""
+        zoned = centres.selectExpr("*", f"band div {_STRIP} AS zone")
+        return zoned.selectExpr("*", f"floor(longitude / 360 * {self._sectors}) AS sector")
+
+    def in_blocks_around(self, strips: DataFrame, radius_m: float) -> DataFrame:
+        """Repeat each strip for every ``zone`` and ``sector`` from which a circle may reach it."""
+        reach = radius_m / EARTH_RADIUS_M
+        south, north = self._bands_around(reach)
+        sine = f"{double(math.sin(min(reach, math.pi / 2)))} / {self._narrowest}"
+        west, east = (f"((strip & 4294967295) + {side}) * {_STRIP} / cells" for side in (0, 1))
+        last = f"least(floor(({east} + turns) * sectors), first + sectors - 1)"
+        return (
+            strips.selectExpr("*", "shiftright(strip, 32) AS band")
+            .selectExpr("*", self._cells, f"explode(sequence({south} div {_STRIP}, {north} div {_STRIP})) AS zone")
+            .selectExpr("*", f"{self._sectors} AS sectors", f"if({sine} < 1, asin({sine}) / 2 / pi(), 0.5D) AS turns")
+            .selectExpr("*", f"floor(({west} - turns) * sectors) AS first")
+            .selectExpr("*", f"explode(sequence(first, {last})) AS sector")
+            .selectExpr("zone", "pmod(sector, sectors) AS sector", "band", "strip", "before")
+        )
+
     def runs_in_circle(self, centres: DataFrame, radius_m: float) -> DataFrame:
         """For each centre and each band that its circle reaches, the ``first`` and ``last`` cell inside it.
 
         Cell numbers run on past the end of the band; around a pole a run is the whole band.
         """
         reach = radius_m / EARTH_RADIUS_M
-        steps = math.floor(reach * self._bands / math.pi)
-        bands = f"sequence(greatest(band - {steps}, 0), least(band + {steps}, {self._bands - 1}))"
+        bands = f"sequence({', '.join(self._bands_around(reach))})"
         # The haversine formula, solved for the difference in longitude.
         spare = f"{double(math.sin(reach / 2) ** 2)} - pow(sin(({self._middle} - radians(latitude)) / 2), 2)"
         sine = f"sqrt(greatest({spare}, 0) / (cos(radians(latitude)) * cos({self._middle})))"
         last = "if(turns < 0.5D, floor((longitude / 360 + turns) * cells - 0.5D), first + cells - 1)"
         return (
-            centres.selectExpr(*COORDINATES, f"explode({bands}) AS band")
+            centres.selectExpr(*COORDINATES, "by_band", f"explode({bands}) AS band")
+            .selectExpr(*COORDINATES, "band", "by_band[band] AS strips")
+            .where("strips IS NOT NULL")
             .selectExpr("*", self._cells, f"asin(least({sine}, 1)) / pi() AS turns")
             .selectExpr("*", "ceil((longitude / 360 - turns) * cells - 0.5D) AS first")
             .selectExpr("*", f"{last} AS last")
         )
 
+    def _bands_around(self, reach: float) -> tuple[str, str]:
+        steps = math.floor(reach * self._bands / math.pi)
+        return f"greatest(band - {steps}, 0)", f"least(band + {steps}, {self._bands - 1})"
+
 
 def _strip_of(cell: str) -> str:
-    return f"shiftleft(band, 32) + {cell} div {_STRIP} AS strip"
+    return f"shiftleft(band, 32) + {cell} div {_STRIP}"
 
 
 def _running_counts(occupied: DataFrame) -> DataFrame:
     """Per occupied strip, the array ``before`` of the number of its stores west of each cell."""
-    strips = occupied.groupBy(F.expr(_strip_of("cell"))).agg(
+    strips = occupied.groupBy(F.expr(f"{_strip_of('cell')} AS strip")).agg(
         F.expr(f"collect_list(struct(cell % {_STRIP} AS place, weight)) AS members")
     )
     west_of = "aggregate(members, 0L, (total, member) -> total + if(member.place < place, member.weight, 0))"
     return strips.selectExpr("strip", f"transform(sequence(0, {_STRIP}), place -> {west_of}) AS before")
 
 
+def _by_block(strips: DataFrame) -> DataFrame:
+    """Per block, the map ``by_band`` from band to strip to running counts."""
+    bands = strips.groupBy(*_BLOCK, "band").agg(F.expr("map_from_entries(collect_list((strip, before))) AS strips"))
+    return bands.groupBy(*_BLOCK).agg(F.expr("map_from_entries(collect_list((band, strips))) AS by_band"))
+
+
 def _cut_at_strips(runs: DataFrame) -> DataFrame:
     """Each run as one piece per strip, from ``from_cell`` up to but not including ``to_cell``."""
     starts = f"sequence(first - pmod(first, {_STRIP}), greatest(first, last), {_STRIP})"
     return runs.selectExpr("*", f"explode({starts}) AS start").selectExpr(
         *COORDINATES,
-        _strip_of("pmod(start, cells)"),
+        f"strips[{_strip_of('pmod(start, cells)')}] AS before",
         "int(greatest(first - start, 0)) AS from_cell",
         f"int(least(last + 1 - start, {_STRIP})) AS to_cell",
     )
