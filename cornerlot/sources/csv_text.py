@@ -5,15 +5,19 @@ built-in string functions only. Blank lines and a byte-order mark are skipped.
 """
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from pathlib import Path
 from typing import TextIO
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cornerlot.functions.values import text
 from cornerlot.operators.partitioning import spread
+from cornerlot.storage import qualified
 
 # Possessive repeats keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -31,8 +35,9 @@ _FULL_RUN = re.compile(rf"(?:[\r\n]*+{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n]
 # A file up to this size is a single run, and a stream is read in steps of this size.
 _SHORT_FILE_BYTES = 1 << 17
 
-# A restored file lies in a subfolder named for its time of delivery, in microseconds, and its id.
-_RESTORED = r"/delivery=(-?\d+)_(-?\d+)/[^/]+$"
+# A restored file, or its subfolder, is named for its time of delivery, in microseconds, and its id.
+_RESTORED = r"/delivery=(-?\d*)_(-?\d+)[/_][^/]+$"
+_RESTORED_SUBFOLDERS = 64
 _FILE_NAMES = "{*.[cC][sS][vV],part-*.c[0-9][0-9][0-9].txt}"
 
 
@@ -64,10 +69,19 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """Add a file to ``folder`` for each row of ``file_id``, ``content`` and ``delivered_at``.
 
     The content gains a final line feed, and NULL content is a blank line. Neither changes a record.
+    Spark's writer needs a subfolder per file, and commits these one by one. In a mounted ``folder``,
+    which all executors must share, the tasks therefore put the files in place themselves.
     """
-    delivery = "concat(unix_micros(delivered_at), '_', file_id) AS delivery"
-    named = spread(files, "file_id").selectExpr("coalesce(content, '') AS content", delivery)
-    named.write.mode("append").partitionBy("delivery").text(folder, compression="none", lineSep="\n")
+    location, files = qualified(files.sparkSession, folder), spread(files, "file_id")
+    delivery = "concat(coalesce(string(unix_micros(delivered_at)), ''), '_', file_id) AS delivery"
+    named = files.selectExpr("coalesce(content, '') AS content", delivery)
+    if location.startswith("file:"):
+        mounted = Path(location.removeprefix("file:"))
+        mounted.mkdir(parents=True, exist_ok=True)
+        name = f"printf('%d/delivery=%s_%s.csv', pmod(hash(delivery), {_RESTORED_SUBFOLDERS}), delivery, md5(content))"
+        named.selectExpr(f"{name} AS name", "binary(content) AS content").foreach(partial(_put_file, mounted))
+    else:
+        named.write.mode("append").partitionBy("delivery").text(folder, compression="none", lineSep="\n")
 
 
 def header(content: str) -> str:
@@ -136,6 +150,15 @@ def records(files: DataFrame, keep: Sequence[str], positions: Mapping[str, str])
     return split.selectExpr(*keep, "record_no", f"inline(array(struct({', '.join(wanted)})))")
 
 
+def _put_file(folder: Path, file: Row) -> None:
+    """A reader sees the file whole or not at all, and a retried task makes no second one."""
+    target = folder / file.name
+    target.parent.mkdir(exist_ok=True)
+    unfinished = target.with_name(f".{uuid.uuid4().hex}")
+    unfinished.write_bytes(file.content + b"\n")
+    unfinished.replace(target)
+
+
 def _without_mark(content: str) -> str:
     return f"if(startswith({content}, '{_BYTE_ORDER_MARK}'), substring({content}, 2), {content})"
 

@@ -58,6 +58,9 @@ class StoreFiles(StreamJob):
 class StoreFolder(StoreFiles):
     """The same job for an inbox in which the CSV files themselves land, each under a path of its own."""
 
+    # Most files hold a few records, so a count of files says little about the work in a batch.
+    batch_limit = ("maxBytesPerTrigger", 64 << 20)
+
     def open(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
         return delivered_files(reader, inbox)
 
@@ -74,7 +77,7 @@ class StoreFolder(StoreFiles):
             "timestamp_millis(timestamp) AS modificationTime",
             "'' AS content",
         )
-        with self.landed(batch) as files:
+        with self.landed(batch.coalesce(self.spark.sparkContext.defaultParallelism)) as files:
             empty = identified(listed.join(files, "path", "anti"))
             self._ingest(files.unionByName(empty), batch_no)
 
