@@ -1,5 +1,6 @@
 """The per-tile array steps agree with comparing all pairs. Whole-number points make ties common."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -69,6 +70,19 @@ def test_totals_stop_early_only_when_there_are_enough(seed, count, enough):
     assert ((np.minimum(exact, enough) <= early) & (early <= exact)).all()
 
 
+def test_closest_needs_little_more_memory_than_its_answers():
+    random, axes = np.random.default_rng(2), tuple("abcde")
+    probes, targets = ({axis: random.normal(size=count) for axis in axes} for count in (40_000, 5000))
+    boxed = BoxedPoints(targets, axes)
+    tracemalloc.start()
+    probe, target, _ = boxed.closest(probes, np.full(40_000, np.inf), 5, 0.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25e6
+    np.testing.assert_array_equal(probe, np.arange(40_000).repeat(5))
+    np.testing.assert_array_equal(target[-5:], sum((targets[a] - probes[a][-1]) ** 2 for a in axes).argsort()[:5])
+
+
 def test_halving_balances_a_group_that_holds_a_third_of_the_points():
     random = np.random.default_rng(1)
     points = {axis: random.normal(0, 1000, 6000) for axis in AXES}
