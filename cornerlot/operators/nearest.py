@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cornerlot.operators.boxes import GROUP, VALUE, BoxedPoints, Points
+from cornerlot.operators.partitioning import task_count
 from cornerlot.operators.spaces import Space, as_targets
 from cornerlot.operators.tiles import Tiles, as_points
 from cornerlot.storage import Checkpoint
@@ -75,9 +76,12 @@ class NearestSearch:
             return pa.table([column for side in sides for column in side.columns], names=schema.names)
 
         answers = self._tiles.join(probes.map(self._with_roles), route, compare, schema)
-        rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {self._order}) AS rank_no"
-        measured = answers.selectExpr("*", f"{self._space.distance} AS distance")
-        return measured.selectExpr("*", rank).where(f"rank_no <= {k}")
+        measured = answers.selectExpr("*", f"{self._space.distance} AS distance", f"hash({', '.join(keys)}) AS _probe")
+        # There are k answers to a probe, so they get tasks of their own instead of being sorted where they arise.
+        # They are dealt by a hash, because a window would shuffle floating-point keys once more.
+        dealt = measured.repartition(task_count(answers, k * probes.rows), "_probe")
+        rank = f"row_number() OVER (PARTITION BY _probe, {', '.join(keys)} ORDER BY {self._order}) AS rank_no"
+        return dealt.selectExpr("*", rank).where(f"rank_no <= {k}").drop("_probe")
 
     def _with_roles(self, points: DataFrame) -> DataFrame:
         return points.selectExpr("*", *self._roles)
