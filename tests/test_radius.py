@@ -1,8 +1,9 @@
 """What a distance join shuffles when neither side can be broadcast."""
 
-from cornerlot.operators.competition import StoreCounter
+from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter, count_changes, count_within
 from cornerlot.operators.spots import Spots
 from cornerlot.settings import CROWDED_CELL_ROWS, HOT_KEY_ROWS
+from tests.comparing import assert_same_rows, rows_of
 from tests.stages import shuffled_rows
 
 
@@ -17,3 +18,11 @@ def test_many_probes_travel_once_to_few_targets(spark, tight_limits):
     stores = uncrowded_stores(spark)
     counts = StoreCounter(Spots(stores.where("store_id % 5 = 0"))).around(Spots(stores))
     assert max(shuffled_rows(counts)) == 1200
+
+
+def test_arrivals_do_not_multiply_the_known_stores(spark, tight_limits):
+    stores = uncrowded_stores(spark)
+    changes = count_changes(count_within(stores.where("store_id % 5 > 0")), stores.where("store_id % 5 = 0"))
+    assert max(shuffled_rows(changes)) == 1200
+    columns = "store_id", COMPETITOR_COUNT
+    assert_same_rows(changes.select(*columns), rows_of(count_within(stores).select(*columns)))
