@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerlot.functions.values import brand, double, present
+from cornerlot.operators.blocks import BLOCK, Blocks
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, store_points
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.partitioning import lookup_join
@@ -52,9 +53,14 @@ class StoreCounter:
 
 def count_within(stores: DataFrame, radii: Mapping[str, float] | None = None) -> DataFrame:
     """Add the number of other stores within each radius, by default ``competitor_count_500m``."""
-    stores = drop_missing_coordinates(stores)
-    spots = Spots(stores)
-    return spots.attach(stores, StoreCounter(spots, radii).competitors())
+    radii = radii or {COMPETITOR_COUNT: COMPETITOR_RADIUS_M}
+    blocks = Blocks(drop_missing_coordinates(stores), radii)
+    counted = blocks.counts().withColumns({name: F.expr(f"{name} - 1") for name in radii})
+    if blocks.crowds is None:
+        return counted
+    spots = Spots(blocks.crowds, by=[BLOCK])
+    in_crowds = spots.attach(blocks.crowds, StoreCounter(spots, radii).competitors())
+    return counted.unionByName(blocks.without_rims(in_crowds))
 
 
 def counts_at_the_time(spots: Spots, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
@@ -127,10 +133,17 @@ def nearest_same_brand(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M)
 
 
 def near_any(stores: DataFrame, arrivals: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
-    """The ``stores`` in the grid cells around ``arrivals``, which include all that are in range of one."""
-    cells = checkpoint(GLOBE.around(GLOBE.place(arrivals), radius_m).select("cell").distinct())
-    filed = GLOBE.in_cell(GLOBE.place(stores), radius_m)
-    return lookup_join(filed, cells.frame, ["cell"], "semi", lookup_rows=cells.rows).select(*stores.columns)
+    """The ``stores`` in the grid cells around ``arrivals``, which include all that are in range of one.
+
+    A strip of 64 adjoining cells is one row with a bit for each, so that far more of them can be broadcast.
+    """
+    # A key that is marked as never NULL spares the join a null test, which would compute each cell again.
+    strip, bit = "coalesce(shiftright(cell, 6), 0) AS _strip", "int(cell & 63)"
+    around = GLOBE.around(GLOBE.place(arrivals), radius_m)
+    strips = checkpoint(around.groupBy(F.expr(strip)).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _cells")))
+    filed = GLOBE.in_cell(GLOBE.place(stores), radius_m).selectExpr("*", strip)
+    in_strips = lookup_join(filed, strips.frame, ["_strip"], "inner", lookup_rows=strips.rows)
+    return in_strips.where(f"bit_get(_cells, {bit}) = 1").select(*stores.columns)
 
 
 def count_changes(known: DataFrame, arrivals: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
@@ -139,16 +152,14 @@ def count_changes(known: DataFrame, arrivals: DataFrame, radius_m: float = COMPE
     Both tables have ``store_id`` and coordinates. ``known`` also has the counts so far, and needs to
     hold only the stores near the arrivals. Known stores are never compared with each other.
     """
-    both = checkpoint(known.unionByName(arrivals, allowMissingColumns=True)).frame
-    spots, arrived = concurrently(known.sparkSession, lambda: Spots(both), lambda: Spots(arrivals))
-    counts = concurrently(
-        known.sparkSession,
-        lambda: StoreCounter(arrived, {"_arrived": radius_m}).around(spots),
-        lambda: StoreCounter(spots, {"_all": radius_m}).around(arrived, less=1),
-    )
-    affected = spots.attach(both, *counts).where("_arrived > 0")
-    count = F.expr(f"coalesce({COMPETITOR_COUNT} + _arrived, _all)")
-    return affected.withColumn(COMPETITOR_COUNT, count).drop("_arrived", "_all")
+    marked = known.selectExpr("*", "true AS _known"), arrivals.selectExpr("*", "false AS _known")
+    both = checkpoint(drop_missing_coordinates(marked[0].unionByName(marked[1], allowMissingColumns=True))).frame
+    blocks = Blocks(both, {"_met": radius_m})
+    affected = blocks.counts(is_known="_known")
+    if blocks.crowds is not None:
+        affected = affected.unionByName(blocks.without_rims(_met_in_crowds(blocks.crowds, radius_m)))
+    count = F.expr(f"if(_known, {COMPETITOR_COUNT} + _met, _met - 1)")
+    return affected.withColumn(COMPETITOR_COUNT, count).drop("_known", "_met")
 
 
 def lowered_counts(remaining: DataFrame, closed: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:
@@ -159,6 +170,20 @@ def lowered_counts(remaining: DataFrame, closed: DataFrame, radius_m: float = CO
     return affected.withColumn(COMPETITOR_COUNT, F.expr(f"{COMPETITOR_COUNT} - _closed")).drop("_closed")
 
 
+def _met_in_crowds(stores: DataFrame, radius_m: float) -> DataFrame:
+    """The stores of crowded blocks with an arrival in range. ``_met`` counts those, or all stores for an arrival."""
+    spots, arrived = concurrently(
+        stores.sparkSession, lambda: Spots(stores, by=[BLOCK]), lambda: Spots(stores.where("NOT _known"), by=[BLOCK])
+    )
+    counts = concurrently(
+        stores.sparkSession,
+        lambda: StoreCounter(arrived, {"_arrived": radius_m}).around(spots),
+        lambda: StoreCounter(spots, {"_all": radius_m}).around(arrived),
+    )
+    affected = spots.attach(stores, *counts).where("_arrived > 0")
+    return affected.selectExpr("* EXCEPT (_arrived, _all)", "if(_known, _arrived, _all) AS _met")
+
+
 def _store_search(stores: DataFrame, k: int, same: str | None = None) -> NearestSearch:
     """Ties go to the lower id, so only the ``k`` lowest ids of a spot can be anyone's answer."""
     keys = [*COORDINATES, *filter(None, [same])]
