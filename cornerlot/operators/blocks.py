@@ -7,7 +7,6 @@ grid cells, the pairs and their sums need no shuffle of their own, and no count
 
 import math
 from collections.abc import Mapping
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,6 @@ BLOCK = "_block"
 # Wider blocks have fewer rows on their rims, but share the work less evenly.
 _RADII_PER_BLOCK = 32
 
-# Rims are this much wider than needed, so that floating-point noise cannot hide a match at a border.
-_RIM_MARGIN_M = 0.01
-
 _SAMPLES_PER_CROWDED_CELL = 100
 
 # Inside its task, a row is repeated for each of the cells around it.
@@ -103,16 +99,9 @@ class Blocks:
         return crowds.where("_copy = 0").drop(BLOCK, "_copy")
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for each block that it reaches; ``_copy`` 0 is in its own.
-
-        Blocks are cubes in space. Two that happen to share a number are simply one block.
-        """
-        rim = GLOBE.gap(self._reach) + _RIM_MARGIN_M
-        side, axes = double(_RADII_PER_BLOCK * rim), [f"_{axis}" for axis in GLOBE.axes]
-        blocks = [
-            f"hash({', '.join(f'floor(({axis} + {double(by)}) / {side} + 0.5D)' for axis, by in zip(axes, shifts))})"
-            for shifts in [(0, 0, 0), *product((-rim, rim), repeat=3)]
-        ]
+        """Repeat each row for each block that it reaches; ``_copy`` 0 is in its own."""
+        axes = [f"_{axis}" for axis in GLOBE.axes]
+        blocks = GLOBE.blocks(axes, self._reach, _RADII_PER_BLOCK)
         placed = rows.selectExpr("*", *[f"{sql} AS {axis}" for axis, sql in zip(axes, GLOBE.position(*COORDINATES))])
         copies = f"posexplode(array_distinct(array({', '.join(blocks)}))) AS (_copy, {BLOCK})"
         return placed.selectExpr(*map(quoted, rows.columns), copies)

@@ -34,9 +34,8 @@ class StoreCounter:
 
     def __init__(self, spots: Spots, radii: Mapping[str, float] | None = None):
         self.spots, self._radii = spots, radii or {COMPETITOR_COUNT: COMPETITOR_RADIUS_M}
-        self.search = RadiusSearch(
-            spots.on(GLOBE, "weight"), GLOBE, list(self._radii.values()), {"weight": "sum"}, same=spots.by
-        )
+        targets, reaches = spots.on(GLOBE, "weight"), list(self._radii.values())
+        self.search = RadiusSearch(targets, GLOBE, reaches, {"weight": "sum"}, same=spots.by, by_block=True)
 
     def competitors(self) -> DataFrame:
         """The counts for a store on each of the counted spots, leaving out that store itself."""

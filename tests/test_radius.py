@@ -1,10 +1,16 @@
 """What a distance join shuffles when neither side can be broadcast."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from cornerlot.operators.competition import COMPETITOR_COUNT, StoreCounter, count_changes, count_within
+from cornerlot.operators.spaces import GLOBE
 from cornerlot.operators.spots import Spots
 from cornerlot.settings import CROWDED_CELL_ROWS, HOT_KEY_ROWS
 from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import frame
 from tests.stages import shuffled_rows
+from tests.test_blocks import STORES, along_a_road, counted_pair_by_pair
 
 
 def uncrowded_stores(spark):
@@ -26,3 +32,30 @@ def test_arrivals_do_not_multiply_the_known_stores(spark, tight_limits):
     assert max(shuffled_rows(changes)) == 1200
     columns = "store_id", COMPETITOR_COUNT
     assert_same_rows(changes.select(*columns), rows_of(count_within(stores).select(*columns)))
+
+
+def test_no_store_is_shuffled_once_for_each_cell_around_it(spark, tight_limits):
+    counts = StoreCounter(Spots(uncrowded_stores(spark))).competitors()
+    assert max(shuffled_rows(counts)) < 2 * 1200
+
+
+def test_a_busy_block_is_spread_over_tasks(spark, tight_limits):
+    spots = Spots(uncrowded_stores(spark))
+    spark.conf.set(HOT_KEY_ROWS.key, 50)
+    pairs = StoreCounter(spots).search.neighbours(spots.on(GLOBE), spots.keys)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.6 * sum(sizes)
+
+
+@pytest.mark.parametrize("hot_key_rows", [5, HOT_KEY_ROWS.default])
+def test_counts_are_exact_across_blocks_with_repeated_and_unlocated_stores(spark, tight_limits, hot_key_rows):
+    spark.conf.set(CROWDED_CELL_ROWS.key, CROWDED_CELL_ROWS.default)
+    spark.conf.set(HOT_KEY_ROWS.key, hot_key_rows)
+    road = along_a_road(600)
+    located = [*road, *road[:20], (None, 90.0, 0.0), (700, 89.999, 120.0), (701, 0.0, 0.0), (702, -0.0, -0.0)]
+    unlocated = [(800, None, 1.0), (801, 1.0, float("nan"))]
+    stores = frame(spark, STORES, located + unlocated)
+    spots = Spots(stores)
+    counts = spots.attach(stores, StoreCounter(spots).competitors()).select("store_id", COMPETITOR_COUNT)
+    expected = [(store_id, count) for store_id, *_, count in counted_pair_by_pair(located)]
+    assert_same_rows(counts, [*expected, (800, None), (801, None)])
