Stop shuffling whole stores that a closure cannot affect

Symptom: close_stores wrote and read 380 MB of shuffle for 0.04 GB of input, although about 6,000 of 688,000 stores close.
Evidence: Every stored row was shuffled to find the closed ones (22 MB), seeding ran its input's join twice (16 MB each), and 163,458 stores went through the nearest-stop search again.
Fix: Narrow the stores before they travel: match closures on ids alone, compute the seed's stores once, and measure again only those whose distance reaches the box around the changed stops (60,322).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 865 s, shuffle 4.80 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.48 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 3346 -> 2941 s, shuffle 34.73 -> 22.12 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 10.14 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 720 -> 765 s, shuffle 4.80 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.48 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -51,17 +51,29 @@ def nearest_distance(stores: DataFrame, stops: DataFrame) -> DataFrame:
 def within_reach(stores: DataFrame, stops: DataFrame) -> DataFrame:
     """Some of ``stores``, among them all that have one of ``stops`` within their ``nearest_transit_distance_m``.
 
-    Each store asks one cube, of a size that fits its distance, so few stops sift a large table in one scan.
+    Each store asks one cube, of a size that fits its distance, for the box around the stops that reach that
+    cube. It stays only if the box is within its distance, so few stops sift a large table without a search.
     """
     every_scale = f"explode(sequence({_FINEST_SCALE}, {_WIDEST_SCALE})) AS scale"
     spots = GLOBE.place(located_stops(stops)).selectExpr("*", every_scale)
     for axis in GLOBE.axes:
-        spots = spots.withColumn(axis, F.expr(f"explode(array({axis} - pow(4, scale), {axis} + pow(4, scale)))"))
+        corners = F.expr(f"explode(array({axis} - pow(4, scale), {axis} + pow(4, scale)))")
+        spots = spots.withColumn(f"stop_{axis}", F.col(axis)).withColumn(axis, corners)
     cube = f"xxhash64(scale, {', '.join(f'floor({axis} / 2 / pow(4, scale))' for axis in GLOBE.axes)}) AS cube"
-    watched = checkpoint(spots.selectExpr(cube).distinct())
+    reaching = spots.selectExpr(cube, *[f"stop_{axis}" for axis in GLOBE.axes])
     scale = f"int(greatest({_FINEST_SCALE}, coalesce(ceil(log(4, {TRANSIT_DISTANCE} + 1)), {_WIDEST_SCALE}))) AS scale"
     asking = GLOBE.place(stores).selectExpr("*", scale).selectExpr(*stores.columns, cube)
-    return lookup_join(asking, watched.frame, ["cube"], "semi", lookup_rows=watched.rows).drop("cube")
+
+    # Most cubes that a stop reaches are asked by no store. Leaving them out keeps the lookup small.
+    both = reaching.unionByName(asking.selectExpr("cube", "true AS is_asked"), allowMissingColumns=True)
+    ends = [F.expr(f"{end}(stop_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in GLOBE.axes]
+    boxes = both.groupBy("cube").agg(F.expr("any(is_asked) AS is_asked"), *ends)
+    watched = checkpoint(boxes.where("is_asked AND min_x IS NOT NULL").drop("is_asked"))
+
+    met = GLOBE.place(lookup_join(asking, watched.frame, ["cube"], "inner", lookup_rows=watched.rows))
+    gap2 = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0), 2)" for axis in GLOBE.axes)
+    is_in_reach = f"{TRANSIT_DISTANCE} IS NULL OR nanvl(sqrt({gap2}), 0) <= {TRANSIT_DISTANCE} + 1"
+    return met.where(is_in_reach).select(*stores.columns)
 
 
 def distances_at_the_time(spots: Spots, stops: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def backfill_neighbourhoods(table: KeyedTable, answers: DataFrame) -> DataFrame:
 def seed_competition(table: KeyedTable, stores: DataFrame, stops: DataFrame) -> None:
     """Fill a store table with the position and competition features of the located stores."""
     spark = stores.sparkSession
-    stores = store_points(stores)
+    # The stores are needed twice, and whatever joins made them should run once.
+    stores = checkpoint(store_points(stores)).frame
     counter, finder = concurrently(spark, lambda: StoreCounter(Spots(stores)), lambda: StopFinder(stops))
     features = concurrently(spark, counter.competitors, lambda: finder.distances(counter.spots))
     table.upsert(counter.spots.attach(stores, *features))
@@ -113,7 +114,9 @@ def close_stores(table: KeyedTable, closures: DataFrame, removed_stops: DataFram
     number of rows that were deleted or written. The table then equals a full rebuild.
     """
     known = table.read()
-    closed = checkpoint(known.join(closures.select("store_id").distinct(), "store_id", "semi"))
+    # The closures may go back years, so only the ids of the table are shuffled to find the new ones.
+    ids = checkpoint(known.select("store_id").join(closures.select("store_id").distinct(), "store_id", "semi"))
+    closed = checkpoint(lookup_join(known, ids.frame, ["store_id"], "semi", lookup_rows=ids.rows, salts=NO_SALTS))
     remaining = lookup_join(known, closed.frame, ["store_id"], "anti", lookup_rows=closed.rows, salts=NO_SALTS)
     changes = _changed_features(
         lambda: lowered_counts(near_any(remaining, closed.frame), closed.frame),
