Keep what can be recomputed out of the nearest-sister shuffles

Symptom: nearest_same_brand wrote and read 167 MB of shuffle for 0.03 GB of input (800,000 stores).
Evidence: Both sides of the nearest search carried derived axes and a copy of the chain id (45 MB), ranked answers were shuffled again only to be listed per spot (17 MB), and most shuffled sister counts were zero (8 MB).
Fix: Work these out where the rows arrive: derive axes after the shuffle, list a spot's answers in the task that ranks them, and fill in zero counts after the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 650 s, shuffle 4.01 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2410 -> 2328 s, shuffle 27.55 -> 16.20 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 571 -> 632 s, shuffle 4.01 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cornerlot.functions.values import brand, double, present
 from cornerlot.operators.blocks import BLOCK, Blocks
 from cornerlot.operators.cleaning import drop_missing_coordinates, keep_first, store_points
-from cornerlot.operators.nearest import NearestSearch
+from cornerlot.operators.nearest import PROBE, NearestSearch
 from cornerlot.operators.partitioning import lookup_join
 from cornerlot.operators.radius import RadiusSearch
 from cornerlot.operators.spaces import GLOBE
@@ -123,11 +123,13 @@ def nearest_same_brand(stores: DataFrame, radius_m: float = COMPETITOR_RADIUS_M)
     features = concurrently(
         stores.sparkSession,
         lambda: _closest_stores(_store_search(outlets, 2, same="chain_id"), spots),
-        lambda: StoreCounter(spots, {"sisters_500m": radius_m}).competitors(),
+        lambda: StoreCounter(spots, {"sisters_500m": radius_m}).competitors().where("sisters_500m > 0"),
     )
     sister = "filter(closest, other -> other.id != store_id)[0]"
+    # Counts of zero are filled in here instead of being shuffled. An infinite coordinate has no count.
+    sisters = "if(abs(latitude + longitude) < double('inf'), coalesce(sisters_500m, 0), NULL) AS sisters_500m"
     return spots.attach(outlets, *features).selectExpr(
-        "store_id", "brand", f"{sister}.id AS sister_id", f"{sister}.distance AS distance_m", "sisters_500m"
+        "store_id", "brand", f"{sister}.id AS sister_id", f"{sister}.distance AS distance_m", sisters
     )
 
 
@@ -192,5 +194,7 @@ def _store_search(stores: DataFrame, k: int, same: str | None = None) -> Nearest
 
 def _closest_stores(search: NearestSearch, spots: Spots) -> DataFrame:
     """Per spot, the array ``closest`` of the stores that ``search`` finds, those on the spot included."""
-    closest = "sort_array(collect_list(struct(rank_no, near_store_id AS id, distance))) AS closest"
-    return search.search(spots.on(GLOBE), spots.keys).groupBy(*spots.keys).agg(F.expr(closest))
+    spot = ", ".join([PROBE, *spots.keys])
+    closest = f"sort_array(collect_list(struct(distance, near_store_id AS id)) OVER (PARTITION BY {spot})) AS closest"
+    ranked = search.search(spots.on(GLOBE), spots.keys)
+    return ranked.selectExpr("*", closest).where("rank_no = 1").select(*spots.keys, "closest")

@@ -5,14 +5,18 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cornerlot.operators.boxes import GROUP, VALUE, BoxedPoints, Points
 from cornerlot.operators.partitioning import task_count
 from cornerlot.operators.spaces import Space, as_targets
-from cornerlot.operators.tiles import Tiles, as_points
+from cornerlot.operators.tiles import Derived, Tiles, as_points
 from cornerlot.storage import Checkpoint
 
+# The hash of a probe's keys, by which its answers are dealt to a task.
+PROBE = "_probe"
+
 # Targets this much beyond the k-th stay in play, so that the reported distance decides close calls.
 _TIE_MARGIN = 1e-6
 
@@ -45,7 +49,7 @@ class NearestSearch:
             raise ValueError(f"k must be at least 1, got {k}")
         self._space, self._k = space, k
         self._order = "distance" + (f", near_{tie_break}" if tie_break else "")
-        self._roles = [f"{column} AS {role}" for role, column in ((GROUP, same), (VALUE, since)) if column]
+        self._roles = {role: F.col(column) for role, column in ((GROUP, same), (VALUE, since)) if column}
         self._answer = targets.frame.drop(*space.derived_axes)
         self._tiles = Tiles(targets.map(self._with_roles), space.axes, per_task=4)
 
@@ -56,7 +60,7 @@ class NearestSearch:
     def search(self, probes: Checkpoint, keys: Sequence[str]) -> DataFrame:
         """Up to ``k`` rows per probe: its columns, the target's as ``near_``, ``distance`` and ``rank_no``.
 
-        ``keys`` identify a probe.
+        ``keys`` identify a probe. A window over the column ``PROBE`` and the keys needs no further shuffle.
         """
         axes, k, extents = self._space.axes, self._k, self._tiles.extents
         sampled = BoxedPoints(self._tiles.sample, axes) if self._tiles.rows else None
@@ -67,7 +71,8 @@ class NearestSearch:
         def route(points: Points) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             *_, reach = sampled.closest(points, np.full(len(points[axes[0]]), np.inf), k, _TIE_MARGIN)
             probe, tile, _ = extents.in_reach(points, reach, k, _TIE_MARGIN)
-            return probe, tile, reach
+            # A reach keeps all but the best tiles from answering. With one visit, it is not worth shuffling.
+            return probe, tile, np.where(np.bincount(probe, minlength=len(reach)) > 1, reach, np.inf)
 
         def compare(visitors: pa.Table, targets: pa.Table) -> pa.Table:
             boxed = BoxedPoints(as_points(targets, axes), axes)
@@ -75,13 +80,17 @@ class NearestSearch:
             sides = visitors.select(asking_columns).take(probe), targets.select(answer_columns).take(target)
             return pa.table([column for side in sides for column in side.columns], names=schema.names)
 
-        answers = self._tiles.join(probes.map(self._with_roles), route, compare, schema)
-        measured = answers.selectExpr("*", f"{self._space.distance} AS distance", f"hash({', '.join(keys)}) AS _probe")
+        derived = Derived([*self._space.derived_axes, *self._roles], self._with_derived)
+        answers = self._tiles.join(probes.map(self._with_roles), route, compare, schema, derived)
+        measured = answers.selectExpr("*", f"{self._space.distance} AS distance")
         # There are k answers to a probe, so they get tasks of their own instead of being sorted where they arise.
         # They are dealt by a hash, because a window would shuffle floating-point keys once more.
-        dealt = measured.repartition(task_count(answers, k * probes.rows), "_probe")
-        rank = f"row_number() OVER (PARTITION BY _probe, {', '.join(keys)} ORDER BY {self._order}) AS rank_no"
-        return dealt.selectExpr("*", rank).where(f"rank_no <= {k}").drop("_probe")
+        dealt = measured.repartition(task_count(answers, k * probes.rows), F.hash(*keys))
+        rank = f"row_number() OVER (PARTITION BY {PROBE}, {', '.join(keys)} ORDER BY {self._order}) AS rank_no"
+        return dealt.withColumn(PROBE, F.hash(*keys)).selectExpr("*", rank).where(f"rank_no <= {k}")
 
     def _with_roles(self, points: DataFrame) -> DataFrame:
-        return points.selectExpr("*", *self._roles)
+        return points.withColumns(self._roles)
+
+    def _with_derived(self, points: DataFrame) -> DataFrame:
+        return self._with_roles(self._space.place(points) if self._space.derived_axes else points)

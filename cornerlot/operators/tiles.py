@@ -8,6 +8,7 @@ decides only where rows meet, never which rows are in a result.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from cornerlot.settings import BROADCAST_ROWS, TASK_ROWS
 from cornerlot.storage import Checkpoint, checkpoint, filed_by
 
 _TILE = StructField("tile", LongType())
+_REACH = StructField("reach", DoubleType())
 _CALLS_PER_TASK = 4
 _SAMPLES_PER_TILE = 256
 _FEWEST_SAMPLES_PER_TILE = 8
@@ -33,6 +35,17 @@ Router = Callable[[Points], tuple[np.ndarray, np.ndarray, np.ndarray]]
 Pieces = tuple[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Derived:
+    """``columns`` that ``add`` computes from the others, which is cheaper than carrying them through a shuffle."""
+
+    columns: Sequence[str]
+    add: Callable[[DataFrame], DataFrame]
+
+
+_NOTHING_DERIVED = Derived((), lambda points: points)
+
+
 def as_points(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> dict[str, np.ndarray]:
     """The columns of ``rows`` that locate a point."""
     return {name: rows[name].to_numpy() for name in (*axes, GROUP, VALUE) if name in rows.schema.names}
@@ -74,12 +87,13 @@ class Tiles:
         route: Router,
         compare: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
+        derived: Derived = _NOTHING_DERIVED,
     ) -> DataFrame:
         """Send probes to the tiles that ``route`` names, and there ``compare(probes, targets)``.
 
         Both sides of a call are bounded. A tile that many probes visit is copied and its visitors are
         dealt over the copies; a tile with too many targets is sharded and visited shard by shard.
-        Visiting probes have their ``reach`` as one more column.
+        Visiting probes have their ``reach`` as one more column. The ``derived`` columns are not shuffled.
         """
         frame = probes.frame
         if not probes.rows or not self.rows:
@@ -98,14 +112,15 @@ class Tiles:
                 visiting = batch.take(probe).append_column("reach", pa.array(reach[probe]))
                 yield visiting.append_column("tile", pa.array(tile))
 
-        routed = spread(frame) if tasks > 1 else frame
-        visitors = routed.mapInArrow(add_visits, StructType([*frame.schema, StructField("reach", DoubleType()), _TILE]))
+        routed = derived.add(spread(frame.drop(*derived.columns))) if tasks > 1 else frame
+        visitors = routed.mapInArrow(add_visits, StructType([*routed.schema, _REACH, _TILE]))
 
         # With all probes in the sample, as in a small batch of a stream, unvisited tiles need not be shuffled.
         is_exact = len(sample[axes[0]]) == probes.rows
         targets = self._tiled.where(f"{_per_tile(copies)} > 0") if is_exact else self._tiled
         copy, shard = ("copy", np.maximum(copies, 1)), ("shard", np.maximum(shards, 1))
-        meetings = _grouped(visitors, tasks, copy, shard).cogroup(_grouped(targets, tasks, shard, copy))
+        visiting = _grouped(visitors, derived, tasks, copy, shard)
+        meetings = visiting.cogroup(_grouped(targets, derived, tasks, shard, copy))
         return meetings.applyInArrow(_skipping_empty(compare, schema), schema)
 
     def _sample(self, points: Checkpoint, tiles: int) -> dict[str, np.ndarray]:
@@ -129,14 +144,14 @@ class Tiles:
         )
 
 
-def _grouped(side: DataFrame, tasks: int, dealt: Pieces, repeated: Pieces) -> GroupedData:
+def _grouped(side: DataFrame, derived: Derived, tasks: int, dealt: Pieces, repeated: Pieces) -> GroupedData:
     """Each row in one of its tile's ``dealt`` pieces and in all of its ``repeated`` ones."""
-    keyed = side.selectExpr(
+    keyed = side.drop(*derived.columns).selectExpr(
         "*",
         f"int(pmod(xxhash64(*), {_per_tile(dealt[1])})) AS {dealt[0]}",
         f"explode(sequence(0, {_per_tile(repeated[1])} - 1)) AS {repeated[0]}",
     )
-    return keyed.repartition(tasks, "tile", "copy", "shard").groupBy("tile", "copy", "shard")
+    return derived.add(keyed.repartition(tasks, "tile", "copy", "shard")).groupBy("tile", "copy", "shard")
 
 
 def _per_tile(counts: np.ndarray) -> str:

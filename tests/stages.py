@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame
 def shuffled_rows(result: DataFrame) -> list[int]:
     """Compute ``result``, and give the number of rows in each shuffle since its last checkpoints."""
     result.collect()
-    return list(_written(result._jdf.queryExecution().executedPlan()))
+    shuffles = _shuffles(result._jdf.queryExecution().executedPlan())
+    return [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles]
 
 
-def _written(node) -> Iterator[int]:
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The columns of each shuffle that ``result`` plans since its last checkpoints."""
+    shuffles = _shuffles(result._jdf.queryExecution().executedPlan())
+    return [set(shuffle.schema().fieldNames()) for shuffle in shuffles]
+
+
+def _shuffles(node) -> Iterator:
     if node.nodeName() == "AdaptiveSparkPlan":
-        yield from _written(node.executedPlan())
+        yield from _shuffles(node.executedPlan())
     elif node.nodeName().endswith("QueryStage"):
-        yield from _written(node.plan())
+        yield from _shuffles(node.plan())
     elif node.nodeName() == "Exchange":
-        yield node.metrics().apply("shuffleRecordsWritten").value()
+        yield node
     for number in range(node.children().size()):
-        yield from _written(node.children().apply(number))
+        yield from _shuffles(node.children().apply(number))

@@ -1,11 +1,21 @@
-"""The answers of a nearest-neighbour search are ranked in tasks of bounded size."""
+"""A nearest-neighbour search shuffles little and ranks in tasks of bounded size. All stores are made up."""
+
+import math
 
 from pyspark.sql import functions as F
 
+from cornerlot.functions.geodesy import EARTH_RADIUS_M
+from cornerlot.operators.competition import nearest_same_brand
 from cornerlot.operators.nearest import NearestSearch
 from cornerlot.operators.spaces import GLOBE
 from cornerlot.operators.spots import Spots
 from cornerlot.settings import TASK_ROWS
+from tests.comparing import assert_same_rows
+from tests.made_up import frame
+from tests.stages import shuffled_columns
+
+NAMED_STORES = "store_id BIGINT, store_name STRING, latitude DOUBLE, longitude DOUBLE"
+DEGREE_M = math.radians(EARTH_RADIUS_M)
 
 
 def test_more_answers_get_more_tasks(spark, tight_limits):
@@ -14,3 +24,26 @@ def test_more_answers_get_more_tasks(spark, tight_limits):
     found = NearestSearch(spots.on(GLOBE), GLOBE, 6).search(spots.on(GLOBE), spots.keys)
     sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6 * 1600 and max(sizes) < 2 * 300
+
+
+def test_sisters_are_found_without_shuffling_axes_or_regrouping_answers(spark, tight_limits):
+    stores = frame(spark, NAMED_STORES, [(number, f"chain {number % 3}", 0.0, number / 10) for number in range(24)])
+    shuffles = shuffled_columns(nearest_same_brand(stores))
+    assert not set.union(*shuffles) & {*GLOBE.axes, "group_no", "_probe"}
+    # Spark gives this name to the partial lists of a grouping.
+    assert not any("buf" in columns for columns in shuffles)
+
+
+def test_sisters_of_repeated_unnamed_and_unlocated_stores(spark, any_limits):
+    stores = [
+        (1, "Bean", 0.0, 0.0), (2, " bean ", -0.0, 0.0), (3, "BEAN", 0.0, 0.001), (4, "Bean", 0.0, 2.0),
+        (5, "Bean", None, 0.0), (6, None, 0.0, 0.0), (7, None, 0.0, 0.0), (8, " ", 0.0, 0.0), (9, "Solo", 0.0, 0.0),
+        (10, "Twice", 0.0, 5.0), (10, "Twice", 0.0, 8.0), (11, "Twice", 0.0, 6.0),
+    ]
+    expected = [
+        (1, "bean", 2, 0.0, 2), (2, "bean", 1, 0.0, 2), (3, "bean", 1, 0.001 * DEGREE_M, 2),
+        (4, "bean", 3, 1.999 * DEGREE_M, 0),
+        (10, "twice", 11, DEGREE_M, 0), (10, "twice", 11, 2 * DEGREE_M, 0), (11, "twice", 10, DEGREE_M, 0),
+    ]
+    assert_same_rows(nearest_same_brand(frame(spark, NAMED_STORES, stores)), expected)
+    assert nearest_same_brand(frame(spark, NAMED_STORES, stores).limit(0)).isEmpty()
